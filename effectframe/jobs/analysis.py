@@ -16,14 +16,13 @@ from effectframe.sales import report
 from effectframe.sales.leaderboard import Protocol, evaluate_models, leaderboard, original_leaderboard, winner
 from effectframe.sales.splitting import split_listings, train_rows
 from effectframe.sales.staging import load, stage
-from effectframe.sources.csv_files import CsvFolder
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import require_columns
 
 
-def run_analysis(source: CsvFolder, output: TableStore) -> DataFrame:
+def run_analysis(csv_dir: str, output: TableStore) -> DataFrame:
     """Load, split, profile and model a folder of scraped CSV files; return the ``leaderboard``."""
-    staged = ingest_csv(source, output)
+    staged = ingest_csv(csv_dir, output)
     split = split_releases(staged, output).drop("stratum")
 
     def compare_models() -> DataFrame:

@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame
 
 from effectframe.operators.ordering import number_runs
 from effectframe.sales.staging import CHART_CSV, ROW_ID, stage
-from effectframe.sources.csv_files import STRETCH, CsvFolder
+from effectframe.sources.csv_files import STRETCH, read_lines
 from effectframe.sources.csv_lines import LINE
 from effectframe.sources.store import TableStore
 
 
-def ingest_csv(source: CsvFolder, output: TableStore) -> DataFrame:
+def ingest_csv(csv_dir: str, output: TableStore) -> DataFrame:
     """Write the tables ``staged`` and ``quarantine``, and return the staged listings.
 
     The files have no key, so records are numbered here, once, by file name and line. Nameless
     records use up a number before they are quarantined along with the malformed lines.
     """
-    lines = source.lines(output.spark)
+    lines = read_lines(output.spark, csv_dir)
 
     def staged() -> DataFrame:
-        numbered = number_runs(CHART_CSV.records(lines), STRETCH, ROW_ID)
-        return stage(CHART_CSV.parse(numbered.select(ROW_ID, LINE)))
+        return stage(number_runs(CHART_CSV.records(lines), STRETCH, ROW_ID).drop(*STRETCH))
 
     def quarantine() -> DataFrame:
         return CHART_CSV.rejects(lines.select("file_name", LINE))

@@ -1,15 +1,21 @@
-"""Refine all effects together until they no longer depend on the order of the factors."""
+"""Refine all effects together until they no longer depend on the order of the factors.
+
+Cycling through the factors crawls when they overlap, as platforms and years do. So the loss is
+minimised by preconditioned conjugate gradients, in the form of Chronopoulos and Gear (1989) that
+takes all of an iteration's sums in one job. It runs on the tally; the rows are not read again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.literals import constant
+from effectframe.functions.literals import constant, double_sql
 from effectframe.models.levelgraph import LevelGraph
 from effectframe.models.solver import NOISE_FLOOR, check_penalty
 from effectframe.models.tally import MEAN, Tally
-from effectframe.operators.snapshot import snapshot
+from effectframe.operators.snapshot import Snapshot, snapshot
 
 
 def backfit(tally: Tally, penalty: float, tolerance: float = 1e-4, max_iterations: int = 500) -> DataFrame:
@@ -17,75 +23,95 @@ def backfit(tally: Tally, penalty: float, tolerance: float = 1e-4, max_iteration
 
     The mean is held fixed. Returns ``factor``, ``level``, ``n_rows`` and ``effect``, with a loss
     that is proven to be at most ``1 + tolerance`` times the smallest possible one.
-
-    Cycling through the factors crawls when they overlap, as platforms and years do. So this uses
-    conjugate gradients, scaled by each level's own count, in the form of Chronopoulos and Gear
-    (1989) that needs a single round of sums per iteration. The rows are not read again.
     """
     if tally.by or len(tally.fits) != 1:
         raise ValueError("Backfitting needs a tally of exactly one fit.")
     if check_penalty(penalty) == 0:
         raise ValueError("Backfitting needs a positive penalty; without one the effects are not unique.")
     graph = LevelGraph(tally, both_ways=True)
-    whole = graph.levels.where(f"factor = {MEAN}").first()
-    mean = whole.sum_train / max(whole.n_train, 1)
-    loss_of_mean = whole.squares_train - mean * whole.sum_train
-    weight = f"(n_train + {float(penalty)!r}D)"
-
-    # `slope` is minus half the gradient of the loss, and `start` its value at zero effects. The
-    # effects move along `direction`; one unit of that lowers the slope by `response`.
-    state = graph.levels.where(f"factor != {MEAN}").selectExpr(
+    factors = tally.numbers(tally.factors)
+    n_rows, total, squares, n_levels = graph.levels.agg(
+        *(_sum(f"{moment}_train", MEAN) for moment in ("n", "sum", "squares")),
+        F.array(*(_sum("sign(n_train)", factor) for factor in factors)),
+    ).first()
+    mean = total / max(n_rows, 1)
+
+    # `slope` is minus half the gradient of the loss, and `first_slope` its value at zero effects.
+    # The effects move along `direction`, each unit of which lowers the slope by `response`.
+    state = graph.levels.where(f"factor != {MEAN} AND n_train > 0").selectExpr(
         "fit",
         "factor",
         "level",
-        "n_train",
-        *(f"sum_train - n_train * ({mean!r}D) AS {name}" for name in ("start", "slope")),
+        "n_train AS n_rows",
+        *(f"sum_train - n_train * {double_sql(mean)} AS {name}" for name in ("first_slope", "slope")),
         *(f"0D AS {name}" for name in ("effect", "direction", "response")),
     )
-    previous = None
+    factor_slopes = factor_responses = np.zeros(len(factors))
+    descent = step = None
     for _ in range(max_iterations):
-        # Each level's own best step is slope / weight. `change` is what all those steps do to its slope.
-        probed = graph.subtract(
-            graph.spread(state).selectExpr("*", "-slope AS change"),
-            amount=f"slope / {weight}",
-            senders=range(1, len(tally.factors) + 1),
-            balances={"change": "train"},
-        )
-        measured = snapshot(
-            probed,
-            descent=_total(f"slope * slope / {weight}"),
-            curvature=_total(f"-change * slope / {weight}"),
-            gain=_total("effect * (start + slope)"),
-            squared_slope=_total("slope * slope"),
-        )
-        totals = measured.totals
+        shifts = _factor_shifts(factor_slopes, n_rows, penalty * np.maximum(n_levels, 1))
+        probed = _probe(graph, state, factors, penalty, shifts)
+        sums = probed.totals
+
         # The loss curves by at least the penalty in every direction, which bounds what is left to gain.
-        excess = totals["squared_slope"] / penalty
-        if excess <= max(tolerance * (loss_of_mean - totals["gain"] - excess), NOISE_FLOOR * whole.squares_train):
-            names = constant([None, *tally.factors], "array<string>")
-            return measured.frame.select(names[F.col("factor")].alias("factor"), "level", F.expr("n_train AS n_rows"), "effect")
-
-        descent, curvature = totals["descent"], totals["curvature"]
-        momentum = descent / previous[0] if previous else 0.0
-        step = descent / (curvature - momentum * descent / previous[1] if previous else curvature)
-        previous = descent, step
-        state = (
-            measured.frame.withColumns(
-                {
-                    "direction": F.expr(f"slope / {weight} + ({momentum!r}D) * direction"),
-                    "response": F.expr(f"({momentum!r}D) * response - change"),
-                }
-            )
-            .withColumns(
-                {
-                    "effect": F.expr(f"effect + ({step!r}D) * direction"),
-                    "slope": F.expr(f"slope - ({step!r}D) * response"),
-                }
-            )
-            .drop("change")
-        )
+        excess = sums["squared_slope"] / penalty
+        lowest_loss = squares - mean * total - sums["gain"] - excess
+        if excess <= max(tolerance * lowest_loss, NOISE_FLOOR * squares):
+            name = constant([None, *tally.factors], "array<string>")[F.col("factor")]
+            return probed.frame.select(name.alias("factor"), "level", "n_rows", "effect")
+
+        momentum = sums["descent"] / descent if descent else 0.0
+        descent = sums["descent"]
+        step = descent / (sums["curvature"] - (momentum * descent / step if step else 0.0))
+        state = _advance(probed.frame, momentum, step)
+        factor_responses = momentum * factor_responses - np.array(sums["factor_changes"])
+        factor_slopes = np.array(sums["factor_slopes"]) - step * factor_responses
     raise RuntimeError(f"The effects did not settle within {max_iterations} iterations.")
 
 
-def _total(term: str):
-    return F.expr(f"coalesce(sum({term}), 0D)")
+def _factor_shifts(slopes: np.ndarray, n_rows: float, stiffness: np.ndarray) -> np.ndarray:
+    """The best constant to add to all effects of each factor, given each factor's summed slope.
+
+    Raising one factor and lowering another changes no prediction, so only the penalty resists it
+    and steps level by level would take long to find the balance.
+    """
+    shared = (slopes / stiffness).sum() * n_rows / (1 + n_rows * (1 / stiffness).sum())
+    return (slopes - shared) / stiffness
+
+
+def _probe(graph: LevelGraph, state: DataFrame, factors: list[int], penalty: float, shifts: np.ndarray) -> Snapshot:
+    """Add each level's own best move, ``probe``, and the ``change`` in its slope if all made theirs."""
+    weight = f"(n_rows + {double_sql(penalty)})"
+    shift = f"element_at(array({', '.join(map(double_sql, shifts))}), factor)"
+    moves = graph.spread(state).selectExpr("*", f"slope / {weight} + {shift} AS probe", f"-{weight} * probe AS change")
+    return snapshot(
+        graph.subtract(moves, amount="probe", senders=factors, balances={"change": "train"}),
+        descent=_sum("slope * probe"),
+        curvature=_sum("-change * probe"),
+        gain=_sum("effect * (first_slope + slope)"),
+        squared_slope=_sum("slope * slope"),
+        factor_slopes=F.array(*(_sum("slope", factor) for factor in factors)),
+        factor_changes=F.array(*(_sum("change", factor) for factor in factors)),
+    )
+
+
+def _advance(probed: DataFrame, momentum: float, step: float) -> DataFrame:
+    direction = f"(probe + {double_sql(momentum)} * direction)"
+    response = f"({double_sql(momentum)} * response - change)"
+    return probed.selectExpr(
+        "fit",
+        "factor",
+        "level",
+        "n_rows",
+        "first_slope",
+        f"slope - {double_sql(step)} * {response} AS slope",
+        f"effect + {double_sql(step)} * {direction} AS effect",
+        f"{direction} AS direction",
+        f"{response} AS response",
+    )
+
+
+def _sum(term: str, factor: int | None = None) -> Column:
+    """The sum of ``term`` over all levels, or over those of one factor."""
+    within = "true" if factor is None else f"factor = {factor}"
+    return F.expr(f"coalesce(sum(IF({within}, {term}, NULL)), 0D)")

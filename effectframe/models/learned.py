@@ -1,7 +1,8 @@
 """Linear challengers to the effects models, which can use scores and counts as numbers.
 
 A category enters as the shrunk mean label of its level. That is one feature however many levels
-there are, and the levels stay in a distributed table rather than in an indexer's memory.
+there are, and the levels stay in a distributed table rather than in an indexer's memory. Nothing
+here iterates: every model takes a fixed, small number of passes over its train rows.
 """
 
 from __future__ import annotations
@@ -9,23 +10,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.literals import double_sql, quoted
+from effectframe.operators.joins import lookup
 from effectframe.operators.levels import aggregate_levels, lookup_level
-from effectframe.operators.snapshot import Snapshot, checkpoint, snapshot
+from effectframe.operators.snapshot import Snapshot, snapshot
 
 # A level needs this many rows before its own mean counts as much as the overall mean.
 LEVEL_PRIOR_ROWS = 20.0
 
+# A classifier's score is cut into this many bands per class, and each band's class shares are
+# smoothed with this many rows' worth of the overall shares.
+BANDS_PER_CLASS = 8
+BAND_PRIOR_ROWS = 3.0
+
 # Just enough ridge to keep the fit defined when features are constant or repeat each other.
 _RIDGE = 1e-4
-_CLASSIFIER_ITERATIONS = 30
-_CLASSIFIER_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,7 @@ class Features:
 
 @dataclass(frozen=True)
 class _Encoder:
-    """Turns rows into feature vectors, using nothing but what the train rows taught it."""
+    """Turns rows into numeric terms, using nothing but what the train rows taught it."""
 
     features: Features
     label: str
@@ -46,63 +50,100 @@ class _Encoder:
 
     @classmethod
     def fit(cls, train: DataFrame, label: str, features: Features) -> _Encoder:
-        sums = F.array(F.count(label), F.sum(label)).cast("array<double>")
+        sums = F.array(F.count(label), F.sum(F.col(label).cast("double")))
         levels = snapshot(
             aggregate_levels(train, features.categories, n_rows=F.count("*"), sums=sums),
             mean=F.expr("try_divide(sum(sums[1]), sum(sums[0]))"),
         )
-        if levels.totals["mean"] is None:
-            raise ValueError(f"There are no rows with {label} to learn from.")
         return cls(features, label, levels)
 
-    def examples(self, train: DataFrame) -> DataFrame:
-        """The train rows' ``label`` and ``features``, stored for the solver's passes.
+    def encode(self, rows: DataFrame, is_train: bool) -> tuple[DataFrame, list[str]]:
+        """``rows`` with what the terms need, and SQL for each term. No term is ever null.
 
-        A row's own label is left out of its level's mean; otherwise rare levels would look
-        like perfect predictors.
+        A train row's own label is left out of its level's mean, or rare levels would look like
+        perfect predictors. The labels of other rows are not looked at.
         """
-        encoded = self._encode(train, own_rows=1, own_label=quoted(self.label))
-        return checkpoint(encoded.select(F.col(self.label).cast("double").alias("label"), "features"))
-
-    def inputs(self, rows: DataFrame) -> DataFrame:
-        """Other rows with their ``features``. Their labels are not looked at."""
-        return self._encode(rows, own_rows=0, own_label="0")
-
-    def _encode(self, rows: DataFrame, own_rows: int, own_label: str) -> DataFrame:
-        mean, encoded, terms = double_sql(self.levels.totals["mean"]), rows, []
+        own_rows, own_label = (1, quoted(self.label)) if is_train else (0, 0)
+        mean, terms = double_sql(self.levels.totals["mean"]), []
         for slot, category in enumerate(self.features.categories):
-            encoded = lookup_level(encoded, self.levels, category, "sums", f"_sums_{slot}", counted=own_rows > 0)
+            rows = lookup_level(rows, self.levels, category, "sums", f"_sums_{slot}", counted=is_train)
             count, total = f"(_sums_{slot}[0] - {own_rows})", f"(_sums_{slot}[1] - {own_label})"
-            terms.append(F.expr(f"coalesce(({total} - {count} * {mean}) / ({count} + {LEVEL_PRIOR_ROWS}), 0)"))
+            terms.append(f"coalesce(({total} - {count} * {mean}) / ({count} + {LEVEL_PRIOR_ROWS}), 0)")
         # Each number enters as a parabola, next to a flag that stands in for it when it is missing.
         numbers = {f"_number_{slot}": number.cast("double") for slot, number in enumerate(self.features.numbers)}
         for name in numbers:
-            terms += map(F.expr, (f"double({name} IS NULL)", f"coalesce({name}, 0)", f"coalesce({name} * {name}, 0)"))
-        return encoded.withColumns(numbers).select(*rows.columns, array_to_vector(F.array(*terms)).alias("features"))
+            terms += [f"double({name} IS NULL)", f"coalesce({name}, 0)", f"coalesce({name} * {name}, 0)"]
+        return rows.withColumns(numbers), terms
+
 
+@dataclass(frozen=True)
+class Regressor:
+    """A least-squares model of a numeric label."""
+
+    encoder: _Encoder
+    intercept: float
+    weights: Sequence[float]
 
-def regress(train: DataFrame, rows: DataFrame, label: str, features: Features) -> DataFrame:
-    """``rows`` with a ``prediction`` of ``label``, by least squares on ``train``."""
-    train = train.where(F.col(label).isNotNull())
-    encoder = _Encoder.fit(train, label, features)
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(encoder.examples(train))
-    return model.transform(encoder.inputs(rows)).drop("features")
+    @classmethod
+    def fit(cls, train: DataFrame, label: str, features: Features) -> Regressor:
+        """Learn from the rows of ``train`` that have the label. Without any, the model predicts 0."""
+        train = train.where(F.col(label).isNotNull())
+        encoder = _Encoder.fit(train, label, features)
+        encoded, terms = encoder.encode(train, is_train=True)
+        if encoder.levels.n_rows == 0:
+            return cls(encoder, 0.0, [0.0] * len(terms))
+        names = [f"term_{slot}" for slot in range(len(terms))]
+        examples = encoded.selectExpr(f"double({quoted(label)})", *terms).toDF("label", *names)
+        assembled = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+        solved = LinearRegression(solver="normal", regParam=_RIDGE).fit(assembled)
+        return cls(encoder, solved.intercept, list(solved.coefficients))
+
+    def predict(self, rows: DataFrame, is_train: bool = False) -> DataFrame:
+        """Add a finite ``prediction``. Set ``is_train`` for the rows that the model learned from."""
+        encoded, terms = self.encoder.encode(rows, is_train)
+        products = (f"{double_sql(weight)} * {term}" for weight, term in zip(self.weights, terms, strict=True))
+        return encoded.select(*rows.columns, F.expr(" + ".join([double_sql(self.intercept), *products])).alias("prediction"))
 
 
-def classify(train: DataFrame, rows: DataFrame, label: str, n_classes: int, features: Features) -> DataFrame:
-    """``rows`` with the ``probabilities`` of the classes 1 to ``n_classes`` and the likeliest as ``prediction``.
+@dataclass(frozen=True)
+class OrdinalClassifier:
+    """A model of ordered classes, numbered from 1.
 
-    The model is a multinomial logistic regression on ``train``. A tie goes to the lowest class.
+    A regression scores each row on the scale of the classes. The row's probabilities are the
+    class shares among the train rows that scored about the same.
     """
-    train = train.where(F.col(label).isNotNull())
-    encoder = _Encoder.fit(train, label, features)
-    solver = LogisticRegression(
-        family="multinomial", regParam=_RIDGE, maxIter=_CLASSIFIER_ITERATIONS, tol=_CLASSIFIER_TOLERANCE
-    )
-    model = solver.fit(encoder.examples(train).withColumn("label", F.col("label") - 1))
-    # The model knows nothing of classes above the highest that it was shown.
-    never_seen = F.array_repeat(F.lit(0.0), n_classes - model.numClasses)
-    scored = model.transform(encoder.inputs(rows)).select(
-        *rows.columns, F.concat(vector_to_array(F.col("probability")), never_seen).alias("probabilities")
-    )
-    return scored.withColumn("prediction", F.expr("int(array_position(probabilities, array_max(probabilities)))"))
+
+    scorer: Regressor
+    n_classes: int
+    bands: Snapshot
+
+    @classmethod
+    def fit(cls, train: DataFrame, label: str, n_classes: int, features: Features) -> OrdinalClassifier:
+        """Learn from the rows of ``train`` that have the label."""
+        train = train.where(F.col(label).isNotNull())
+        scorer = Regressor.fit(train, label, features)
+        classes = range(1, n_classes + 1)
+        counts = (
+            scorer.predict(train, is_train=True)
+            .groupBy(_band(n_classes))
+            .agg(*(F.count_if(F.col(label) == number).alias(f"_n_{number}") for number in classes))
+        )
+        return cls(scorer, n_classes, snapshot(counts, sizes=F.array(*(F.sum(f"_n_{number}") for number in classes))))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add each class's ``probabilities``, and the likeliest class, the lowest on a tie, as ``prediction``."""
+        # One extra row per class keeps a class that train lacks from being called impossible.
+        sizes = [(size or 0) + 1 for size in self.bands.totals["sizes"]]
+        votes = [
+            f"(coalesce(_n_{number}, 0) + {double_sql(BAND_PRIOR_ROWS * size / sum(sizes))})"
+            for number, size in enumerate(sizes, start=1)
+        ]
+        shares = ", ".join(f"{vote} / ({' + '.join(votes)})" for vote in votes)
+        banded = lookup(self.scorer.predict(rows).select(*rows.columns, _band(self.n_classes)), self.bands, ["_band"])
+        return banded.select(*rows.columns, F.expr(f"array({shares}) AS probabilities")).withColumn(
+            "prediction", F.expr("int(array_position(probabilities, array_max(probabilities)))")
+        )
+
+
+def _band(n_classes: int) -> Column:
+    return F.expr(f"floor(least(greatest(prediction, 0), {n_classes + 1}) * {BANDS_PER_CLASS}) AS _band")

@@ -15,7 +15,7 @@ from effectframe.operators.snapshot import snapshot
 from effectframe.settings import shuffle_partitions
 
 # About as many links as make a task worth starting.
-_LINKS_PER_TASK = 100_000
+_LINKS_PER_TASK = 250_000
 
 
 class LevelGraph:

@@ -15,48 +15,48 @@ from effectframe.operators.joins import lookup
 from effectframe.operators.ordering import running_totals
 from effectframe.operators.snapshot import snapshot
 
+_EVERY_ROW = "_every_row"
+
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per pair ``col_a < col_b``, correlated over the ``n_pairs`` rows that have both."""
-    return _correlate_pairs(df, columns).drop("is_complete")
+    return _correlate(df, list(combinations(sorted(columns), 2)))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The full symmetric matrix. Off the diagonal, one null in a column makes its cells null."""
-    cells = _correlate_pairs(df, columns).selectExpr(
-        "stack(2, col_a, col_b, col_b, col_a) AS (col_a, col_b)",
-        "IF(is_complete, correlation, NULL) AS correlation",
+    # A constant paired with itself counts all rows, against which the other pairs are checked.
+    pairs = _correlate(df.withColumn(_EVERY_ROW, F.lit(0.0)), [*combinations(columns, 2), (_EVERY_ROW, _EVERY_ROW)])
+    cells = (
+        pairs.withColumn("correlation", F.expr("IF(n_pairs = max(n_pairs) OVER (), correlation, NULL)"))
+        .where(F.col("col_a") != _EVERY_ROW)
+        .selectExpr("stack(2, col_a, col_b, col_b, col_a) AS (col_a, col_b)", "correlation")
     )
     diagonal = [{"col_a": name, "col_b": name, "correlation": 1.0} for name in columns]
     return cells.unionByName(constant_rows(df.sparkSession, diagonal, "col_a string, col_b string, correlation double"))
 
 
-def _correlate_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Correlate every two columns in one scan that shuffles one row per pair of columns and task.
+def _correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Correlate pairs of columns in one scan that shuffles one row per pair of columns and task.
 
     The column pairs are grouping keys rather than hundreds of aggregates side by side, which
     would be too wide for Spark to compile.
     """
-    names = sorted(columns)
-    pairs = list(combinations(range(len(names)), 2))
-    firsts, seconds = (constant([pair[side] for pair in pairs], "array<int>") for side in (0, 1))
-    values, pair = F.col("values"), F.col("pair")
+    names = sorted({name for pair in pairs for name in pair})
+    slots = [{"pair": number, "a": names.index(a), "b": names.index(b)} for number, (a, b) in enumerate(pairs)]
     correlations = (
-        df.select(F.array(*names).cast("array<double>").alias("values"))
-        .withColumn("pair", F.explode(constant(list(range(len(pairs))), "array<int>")))
-        .select(pair, values[firsts[pair]].alias("x"), values[seconds[pair]].alias("y"))
+        df.select(F.array(*names).cast("array<double>").alias("numbers"))
+        .select("numbers", F.inline(constant(slots, "array<struct<pair int, a int, b int>>")))
+        .selectExpr("pair", "get(numbers, a) AS x", "get(numbers, b) AS y")
+        .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("pair")
-        .agg(
-            F.expr("count(x, y) AS n_pairs"),
-            F.expr("count(x, y) = count(*) AS is_complete"),
-            pearson(F.col("x"), F.col("y")).alias("correlation"),
-        )
+        .agg(F.expr("count(*) AS n_pairs"), pearson(F.col("x"), F.col("y")).alias("correlation"))
     )
-    named = [{"pair": number, "col_a": names[a], "col_b": names[b]} for number, (a, b) in enumerate(pairs)]
+    named = [{"pair": number, "col_a": a, "col_b": b} for number, (a, b) in enumerate(pairs)]
     return (
         constant_rows(df.sparkSession, named, "pair int, col_a string, col_b string")
         .join(F.broadcast(correlations), "pair", "left")
-        .selectExpr("col_a", "col_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation", "is_complete")
+        .selectExpr("col_a", "col_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation")
     )
 
 

@@ -34,7 +34,7 @@ def lookup_level(
     With ``counted``, the table's ``n_rows`` is trusted to tell which levels are crowded.
     """
     own = levels.frame.where(F.col("factor") == factor).selectExpr(
-        f"CAST(level AS {rows.schema[factor].dataType.simpleString()}) AS {quoted(factor)}",
+        f"TRY_CAST(level AS {rows.schema[factor].dataType.simpleString()}) AS {quoted(factor)}",
         f"{quoted(column)} AS {quoted(name)}",
         "n_rows AS _n_rows",
     )

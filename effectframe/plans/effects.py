@@ -135,7 +135,7 @@ def largest_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(size > 10**-RESIDUAL_DECIMALS)
         .withColumn("side", F.expr("IF(residual > 0, 'over', 'under')"))
     )
-    largest_first = [F.round(size, RESIDUAL_DECIMALS).desc(), ROW_ID]
+    largest_first = [F.rint(size * 10**RESIDUAL_DECIMALS).desc(), ROW_ID]
     largest = first_rows(surprises, largest_first, TOP_PLACES, by=["genre", "side"])
     return largest.select(ROW_ID, "genre", "side", "place", "name", TARGET, "residual")
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from effectframe.operators.joins import flag_listed, listed, unlisted
 from effectframe.sales.splitting import IS_TEST, split_listings, train_rows
 from effectframe.sales.staging import ROW_ID, load, stage, with_sales
-from effectframe.sources.csv_files import CsvFolder, restore_files
+from effectframe.sources.csv_files import restore_files
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import read_table
 
@@ -58,6 +60,7 @@ def divide_by_holdout(listings: DataFrame, tables_dir: str) -> tuple[DataFrame,
     return unlisted(listings, ids, ROW_ID), listed(listings, ids, ROW_ID)
 
 
-def scraped_files(spark: SparkSession, tables_dir: str) -> CsvFolder:
-    """The archived scrape, restored to CSV files in the session's shared folder."""
-    return restore_files(read_table(spark, tables_dir, "scrape_lines"), TableStore.scratch(spark, "csv").root)
+def scraped_files(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of CSV files that the archived scrape is restored to, inside the session's shared folder."""
+    archive = read_table(spark, tables_dir, "scrape_lines")
+    return TableStore.scratch(spark, "restore").replace("csv", partial(restore_files, archive))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.numeric import parse_number
-from effectframe.models.learned import Features, classify, regress
+from effectframe.models.learned import Features, OrdinalClassifier, Regressor
 from effectframe.operators.snapshot import checkpoint
 from effectframe.plans.inputs import flag_holdout, raw_releases
 from effectframe.sales.splitting import IS_TEST, held_out_rows, train_rows
@@ -31,25 +31,24 @@ TOP_SCORES = {"critic_score": 100, "user_score": 10}
 def learned_sales_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the sales of the held-out listings from their categories, scores and review counts."""
     listings = _examples(with_sales(raw_releases(spark, tables_dir)), tables_dir)
-    predicted = regress(train_rows(listings), held_out_rows(listings), TARGET, _features(*REVIEW_COLUMNS))
-    return predicted.selectExpr(ROW_ID, TARGET, "greatest(prediction, 0) AS prediction")
+    model = Regressor.fit(train_rows(listings), TARGET, _features(*REVIEW_COLUMNS))
+    return model.predict(held_out_rows(listings)).select(ROW_ID, TARGET, "prediction")
 
 
 def learned_tier_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each held-out listing a probability for each of the six sales tiers, and the likeliest tier."""
     listings = _examples(with_sales(raw_releases(spark, tables_dir)), tables_dir).withColumn(TIER, sales_tier())
-    predicted = classify(train_rows(listings), held_out_rows(listings), TIER, len(TIER_LABELS), _features(*REVIEW_COLUMNS))
-    return predicted.selectExpr(ROW_ID, TIER, "prediction AS predicted_rank", "probabilities")
+    model = OrdinalClassifier.fit(train_rows(listings), TIER, len(TIER_LABELS), _features(*REVIEW_COLUMNS))
+    return model.predict(held_out_rows(listings)).selectExpr(ROW_ID, TIER, "prediction AS predicted_rank", "probabilities")
 
 
 def learned_score_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate critic scores from categories and user reviews, where they are missing or held back."""
     listings = _examples(raw_releases(spark, tables_dir), tables_dir)
     is_known = F.expr(f"critic_score IS NOT NULL AND NOT {IS_TEST}")
-    features = _features("user_score", "user_count")
-    predicted = regress(listings.where(is_known), listings.where(~is_known), "critic_score", features)
+    model = Regressor.fit(listings.where(is_known), "critic_score", _features("user_score", "user_count"))
     estimate = f"least(greatest(prediction, 0), {TOP_SCORES['critic_score']}) AS estimate"
-    return predicted.selectExpr(ROW_ID, "critic_score", estimate)
+    return model.predict(listings.where(~is_known)).selectExpr(ROW_ID, "critic_score", estimate)
 
 
 def _examples(raw: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from effectframe.jobs.prepare import export_table, merge_feed
 from effectframe.operators.columns import coerce_numeric
 from effectframe.plans.inputs import raw_releases, scraped_files
 from effectframe.sales.staging import CHART_CSV, NUMERIC_COLUMNS, TEXT_NUMBER_COLUMNS
+from effectframe.sources.csv_files import read_lines
 from effectframe.sources.csv_lines import LINE
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import read_table
@@ -19,9 +20,9 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Nameless records stay, nothing is rounded, and the year and the user score remain text.
     """
-    lines = scraped_files(spark, tables_dir).lines(spark).select("file_name", LINE)
+    lines = read_lines(spark, scraped_files(spark, tables_dir)).select("file_name", LINE)
     numbers = [name for name in NUMERIC_COLUMNS if name not in TEXT_NUMBER_COLUMNS]
-    return coerce_numeric(CHART_CSV.parse(CHART_CSV.records(lines)), numbers)
+    return coerce_numeric(CHART_CSV.records(lines), numbers)
 
 
 def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from effectframe.plans.inputs import sales_history, scraped_files
 from effectframe.sales.leaderboard import fit_sales_model
+from effectframe.sources.csv_files import stream_lines
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import stream_table
 from effectframe.streaming import feed, landing
@@ -14,7 +15,7 @@ from effectframe.streaming import feed, landing
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the scraped CSV files as a stream, and report what became of the lines of each file."""
     store = TableStore.scratch(spark, "landing")
-    landing.load_landing_files(scraped_files(spark, tables_dir).arriving_lines(spark), store).awaitTermination()
+    landing.load_landing_files(stream_lines(spark, scraped_files(spark, tables_dir)), store).awaitTermination()
     return landing.load_report(store)
 
 

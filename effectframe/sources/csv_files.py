@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from effectframe.operators.columns import null_non_finite
@@ -14,7 +11,7 @@ from effectframe.sources.csv_lines import LINE, MISSING
 
 # The lines that share these columns are read by one task, in file order, and the columns sort the
 # stretches of all files into reading order.
-STRETCH = ("file_name", "part_no", "part_name", "byte_offset")
+STRETCH = ("file_name", "part_no", "byte_offset")
 
 # Keeps a folder name from being empty or looking like a number.
 _FOLDER_PREFIX = "csv-"
@@ -22,6 +19,7 @@ _FOLDER_PREFIX = "csv-"
 _EXPORT_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": MISSING,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -32,38 +30,30 @@ _EXPORT_OPTIONS = {
 _EXPORT_ROWS_PER_FILE = 1_000_000
 
 
-@dataclass(frozen=True)
-class CsvFolder:
-    """A folder of CSV files with one record per line.
+def read_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Every line of the CSV files in a folder, with the ``STRETCH`` columns that tell where it lies.
 
-    With ``in_parts``, every file is a sub-folder of numbered parts, as ``restore_files`` writes them.
+    The folder holds either plain files or files in parts, as ``restore_files`` writes them.
     """
+    return _placed(spark.read.text(csv_dir))
+
+
+def stream_lines(spark: SparkSession, csv_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The same lines as a stream, which picks up files as they land."""
+    reader = spark.readStream
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return _placed(reader.text(csv_dir))
+
 
-    path: str
-    in_parts: bool = False
-
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """Every line of every file, with the ``STRETCH`` columns that tell where it lies."""
-        return self._read(spark.read)
-
-    def arriving_lines(self, spark: SparkSession, max_files_per_batch: int | None = None) -> DataFrame:
-        """The same lines as a stream, which picks up files as they land."""
-        reader = spark.readStream
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._read(reader)
-
-    def _read(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        stored_as = F.col("_metadata.file_name")
-        if self.in_parts:
-            lines = reader.schema("value string, file string").text(self.path)
-            file_name = F.url_decode(F.substr("file", F.lit(len(_FOLDER_PREFIX) + 1)))
-            part_no = F.split_part(stored_as, F.lit("-"), F.lit(2)).cast("int")
-        else:
-            lines = reader.schema("value string").text(self.path)
-            file_name, part_no = _decode_path(stored_as), F.lit(0)
-        place = (file_name, part_no, stored_as, F.col("_metadata.file_block_start"))
-        return lines.select(*place, "value").toDF(*STRETCH, LINE)
+def _placed(text: DataFrame) -> DataFrame:
+    stored_as = F.col("_metadata.file_name")
+    if "file" in text.columns:
+        file_name = F.url_decode(F.substr("file", F.lit(len(_FOLDER_PREFIX) + 1)))
+        part_no = F.substring_index(F.substring_index(stored_as, "-", 2), "-", -1).cast("int")
+    else:
+        file_name, part_no = _decode_path(stored_as), F.lit(0)
+    return text.select(file_name, part_no, "_metadata.file_block_start", "value").toDF(*STRETCH, LINE)
 
 
 def _decode_path(name: Column) -> Column:
@@ -71,16 +61,16 @@ def _decode_path(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def restore_files(archive: DataFrame, path: str) -> CsvFolder:
+def restore_files(archive: DataFrame, path: str) -> None:
     """Turn archived lines (``line_id``, ``file_name``, ``line_text``) back into CSV files at a new path.
 
-    A large file is written by many tasks, as consecutive parts.
+    So that many tasks can write one large file, each file becomes a sub-folder of numbered parts.
     """
     folder = F.concat(F.lit(_FOLDER_PREFIX), F.url_encode("file_name")).alias("file")
     lines = archive.where(F.col(LINE).isNotNull()).select(folder, "line_id", LINE)
     ordered = lines.repartitionByRange("file", "line_id").sortWithinPartitions("file", "line_id")
-    ordered.select("file", LINE).write.partitionBy("file").text(path)
-    return CsvFolder(path, in_parts=True)
+    # One part per task and file, so that the task numbers alone put the parts in order.
+    ordered.select("file", LINE).write.option("maxRecordsPerFile", 0).partitionBy("file").text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -1,9 +1,9 @@
 """Check and split CSV text one line at a time.
 
 Scraped files hold cut-off lines, stray quotes, error pages and repeated headers. Spark's CSV
-reader guesses its way through such lines, so each line is first checked against the strict
-format, and only the lines that pass are handed to ``from_csv``. A broken quote never affects
-another line, which also keeps large files splittable.
+reader guesses its way through such lines, and in ``from_csv`` a line that starts with a byte
+order mark garbles the lines after it. So lines are matched against the strict format instead.
+No line can affect another, which also keeps large files splittable.
 """
 
 from __future__ import annotations
@@ -34,10 +34,18 @@ _QUOTED = r'(?:"[^"]*+")++'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# In a well-quoted line with a comma added: a field without its outer quotes, up to the next comma.
+_FIELD_CONTENT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+,'
+
+_VALUE_KINDS = ("missing", "whole", "decimal", "text")
+
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The declared fields of a CSV file, the first being the record's name, and how its header starts."""
+    """The declared fields of a CSV file, the first being the record's name, and how its header starts.
+
+    The methods take any table of lines with the text in the column ``LINE``, and keep its other columns.
+    """
 
     fields: Sequence[str]
     header_prefix: str
@@ -45,61 +53,74 @@ class CsvLayout:
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``kind`` and its ``n_fields``, which is null if its quotes are broken."""
         line, n_fields = F.col(LINE), F.col("n_fields")
-        unquoted = F.when(~line.contains('"'), line).when(line.rlike(_WELL_QUOTED_LINE), F.regexp_replace(line, _QUOTED, ""))
+        counted = F.when(~line.contains('"'), _count_fields(line)).when(
+            line.rlike(_WELL_QUOTED_LINE), _count_fields(F.regexp_replace(line, _QUOTED, ""))
+        )
         kind = (
             F.when(line.isNull() | (F.trim(line) == ""), BLANK)
             .when(line.startswith(self.header_prefix), HEADER)
             .when(n_fields.isNull(), QUOTING)
             .when(n_fields < len(self.fields), TOO_FEW)
             .when(n_fields > len(self.fields), TOO_MANY)
-            .when(F.substring_index(line, ",", 1).isin(MISSING, f'"{MISSING}"'), NO_NAME)
+            .when(line.startswith(f"{MISSING},") | line.startswith(f'"{MISSING}",'), NO_NAME)
             .otherwise(RECORD)
         )
-        # A generator, unlike a projection, is not copied into later filters, so lines are matched once.
-        counted = lines.withColumn("n_fields", F.explode(F.array(F.array_size(F.split(unquoted, ",")))))
-        return counted.withColumn("kind", kind)
+        return lines.withColumn("n_fields", _once(counted)).withColumn("kind", kind)
+
+    def field(self, name: str) -> Column:
+        """One field of a well-formed line: its unquoted text, or null if it is missing."""
+        return F.nullif(F.get(_split(F.col(LINE)), self.fields.index(name)), F.lit(MISSING))
 
     def records(self, lines: DataFrame) -> DataFrame:
-        """The lines that hold a record, with or without a name."""
-        return self.classify(lines).where(F.col("kind").isin(*WELL_FORMED)).select(*lines.columns)
+        """The lines that hold a record, with or without a name, each replaced by its fields."""
+        fields = (f"nullif(get(_texts, {slot}), '{MISSING}') AS {quoted(name)}" for slot, name in enumerate(self.fields))
+        return self._split_records(lines).selectExpr("*", *fields).drop("_texts")
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The lines that cannot be loaded, each with its ``reason`` and ``n_fields``."""
         faulty = self.classify(lines).where(F.col("kind").isin(*MALFORMED, NO_NAME))
-        return faulty.select(*lines.columns, F.col("kind").alias("reason"), "n_fields")
-
-    def parse(self, records: DataFrame) -> DataFrame:
-        """Replace each record's line by its fields, as unquoted but otherwise unchanged text."""
-        schema = ", ".join(f"{quoted(name)} string" for name in self.fields)
-        parsed = records.withColumn(LINE, F.from_csv(LINE, schema, {"escape": '"'}))
-        # Spark reads an empty field as null, whatever it is told that null looks like.
-        fields = (f"nullif(coalesce({LINE}.{name}, ''), '{MISSING}') AS {name}" for name in map(quoted, self.fields))
-        return parsed.selectExpr("*", *fields).drop(LINE)
+        return faulty.select(*lines.columns, F.expr("kind AS reason"), "n_fields")
 
     def infer_types(self, lines: DataFrame) -> DataFrame:
         """Count each field's missing, whole, decimal and text values, and name the type that fits all."""
-        values = self.parse(self.records(lines)).select(F.posexplode(F.array(*self.fields)).alias("slot", "text"))
-        kinds = values.select(F.expr("slot + 1 AS column_no"), _value_kind(F.trim("text")).alias("kind"))
-        evidence = ("missing", "whole", "decimal", "text")
-        counts = kinds.groupBy("column_no", "kind").count()
-        columns = constant_rows(
-            lines.sparkSession,
-            [{"column_no": number, "column_name": name} for number, name in enumerate(self.fields, start=1)],
-            "column_no int, column_name string",
+        counts = (
+            self._split_records(lines)
+            .selectExpr("posexplode(_texts) AS (slot, text)")
+            .selectExpr("slot + 1 AS column_no", "trim(text) AS text")
+            .groupBy("column_no", _value_kind(F.col("text")).alias("kind"))
+            .agg(F.expr("count(*) AS n"))
         )
+        numbered = [{"column_no": number, "column_name": name} for number, name in enumerate(self.fields, start=1)]
+        widest = " ".join(f"WHEN n_{kind} > 0 THEN '{kind}'" for kind in reversed(_VALUE_KINDS[1:]))
         return (
-            columns.join(F.broadcast(counts), "column_no", "left")
+            constant_rows(lines.sparkSession, numbered, "column_no int, column_name string")
+            .join(F.broadcast(counts), "column_no", "left")
             .groupBy("column_no", "column_name")
-            .agg(*(F.expr(f"sum(IF(kind = '{kind}', count, 0)) AS n_{kind}") for kind in evidence))
-            .withColumn(
-                "inferred_type",
-                F.expr(
-                    "CASE WHEN n_text > 0 THEN 'text' WHEN n_decimal > 0 THEN 'decimal' "
-                    "WHEN n_whole > 0 THEN 'whole' ELSE 'unknown' END"
-                ),
-            )
+            .agg(*(F.expr(f"sum(IF(kind = '{kind}', n, 0)) AS n_{kind}") for kind in _VALUE_KINDS))
+            .withColumn("inferred_type", F.expr(f"CASE {widest} ELSE 'unknown' END"))
         )
 
+    def _split_records(self, lines: DataFrame) -> DataFrame:
+        well_formed = self.classify(lines).where(F.col("kind").isin(*WELL_FORMED))
+        return well_formed.withColumn("_texts", _once(_split(F.col(LINE)))).drop(LINE, "kind", "n_fields")
+
+
+def _once(value: Column) -> Column:
+    """The value as a one-row generator, which Spark does not copy into every filter that uses it."""
+    return F.explode(F.array(value))
+
+
+def _split(line: Column) -> Column:
+    """The unquoted fields of a well-quoted line."""
+    # A line holds no line break, so one can stand in for the commas that are not inside quotes.
+    separated = F.regexp_replace(F.concat(line, F.lit(",")), _FIELD_CONTENT, "\n$1")
+    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+
+
+def _count_fields(unquoted: Column) -> Column:
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+
 
 def _value_kind(text: Column) -> Column:
     return (

@@ -71,10 +71,13 @@ class TableStore:
         return self._publish(name, _FULL, uuid.uuid4().hex[:8], write)
 
     def append(self, name: str, df: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to a Parquet table. A stream's batch that is already the table's last is skipped."""
+        """Add rows to a Parquet table. A stream's batch that is replayed is added only once."""
         tag = uuid.uuid4().hex[:8] if batch_id is None else f"batch{batch_id}"
         newest = next(self._published(name), None)
-        if newest is None or newest.tag != tag:
+        if newest is not None and newest.tag == tag:
+            # A stream saves its state only if the batch is computed, so it is computed and discarded.
+            df.write.format("noop").mode("append").save()
+        else:
             self._publish(name, _APPEND, tag, df.write.parquet)
 
     def read(self, name: str) -> DataFrame:

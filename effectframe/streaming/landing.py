@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from effectframe.functions.literals import constant_rows
 from effectframe.functions.numeric import parse_number
 from effectframe.sales.staging import CHART_CSV, TARGET, stage
 from effectframe.sources.csv_lines import BLANK, HEADER, LINE, MALFORMED, NO_NAME, RECORD
@@ -22,27 +23,30 @@ def load_landing_files(lines: DataFrame, store: TableStore, every: str | None =
     """Append the staged records, the rejected lines and the line counts of each arriving file."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = CHART_CSV.classify(batch).where(F.col("kind") != BLANK)
-        parsed = CHART_CSV.parse(classified.withColumn(LINE, F.when(F.col("kind") == RECORD, F.col(LINE))))
-        parsed.persist()
-        try:
-            store.append(RECORDS, stage(parsed.select("file_name", *CHART_CSV.fields)), batch_id)
-            store.append(QUARANTINE, CHART_CSV.rejects(batch), batch_id)
-            store.append(LOAD_COUNTS, _count_lines(parsed), batch_id)
-        finally:
-            parsed.unpersist()
+        store.append(RECORDS, stage(CHART_CSV.records(batch)), batch_id)
+        store.append(QUARANTINE, CHART_CSV.rejects(batch), batch_id)
+        store.append(LOAD_COUNTS, _count_lines(batch), batch_id)
 
     return start(lines.select("file_name", LINE).writeStream.foreachBatch(load), store, RECORDS, every)
 
 
 def load_report(store: TableStore) -> DataFrame:
     """Per file: its header, nameless, loaded and malformed lines, and the sales loaded from it."""
+    if not store.exists(LOAD_COUNTS):
+        return _count_lines(constant_rows(store.spark, [], f"file_name string, {LINE} string"))
     counts = store.read(LOAD_COUNTS)
     return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in [*_COUNTED_KINDS, "na_total"]))
 
 
-def _count_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.groupBy("file_name").agg(
-        *(F.count_if(F.col("kind").isin(*kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()),
-        F.coalesce(F.sum(parse_number(F.col(TARGET))), F.lit(0.0)).alias("na_total"),
+def _count_lines(lines: DataFrame) -> DataFrame:
+    kind = F.col("kind")
+    return (
+        CHART_CSV.classify(lines)
+        .where(kind != BLANK)
+        .withColumn("loaded_sales", F.when(kind == RECORD, CHART_CSV.field(TARGET)))
+        .groupBy("file_name")
+        .agg(
+            *(F.count_if(kind.isin(*kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()),
+            F.coalesce(F.sum(parse_number(F.col("loaded_sales"))), F.lit(0.0)).alias("na_total"),
+        )
     )
