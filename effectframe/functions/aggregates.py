@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +33,12 @@ def best(value: Column, error: Column, position: Column) -> Column:
     return first_minimum(value, F.round(error, SCORE_DECIMALS), position)
 
 
+def value_where(column: str, **keys: object) -> Column:
+    """``column`` from the one row of the group that has the given ``keys``; null if there is none."""
+    matches = reduce(and_, (F.col(key) == value for key, value in keys.items()))
+    return F.max(F.when(matches, F.col(column)))
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Pearson's correlation over the rows that have both values; null if a side is constant.
 

@@ -13,7 +13,7 @@ from effectframe.jobs.prepare import split_releases
 from effectframe.operators.ordering import slice_rows
 from effectframe.operators.ranking import mark_best
 from effectframe.sales import report
-from effectframe.sales.leaderboard import Protocol, evaluate_models, leaderboard, original_leaderboard, winner
+from effectframe.sales.leaderboard import Protocol, evaluate_models, leaderboard, winner
 from effectframe.sales.splitting import split_listings, train_rows
 from effectframe.sales.staging import load, stage
 from effectframe.sources.store import TableStore
@@ -26,8 +26,9 @@ def run_analysis(csv_dir: str, output: TableStore) -> DataFrame:
     split = split_releases(staged, output).drop("stratum")
 
     def compare_models() -> DataFrame:
-        board = leaderboard(evaluate_models(split), Protocol.ORIGINAL).drop("n_factors")
-        return mark_best(board, "rmse", "model_id", by=["n_train", "n_test"])
+        sizes = ["n_train", "n_test"]
+        board = evaluate_models(split).select("model_id", "method", "penalty", Protocol.ORIGINAL.rmse(), *sizes)
+        return mark_best(board, "rmse", "model_id", by=sizes)
 
     tables = {"leaderboard": compare_models, **_chart_tables(staged), **_train_profiles(split)}
     return output.write_all(tables)["leaderboard"]
@@ -43,7 +44,7 @@ def write_report(raw: DataFrame, output: TableStore) -> DataFrame:
     loaded, split = load(raw), split_listings(stage(raw))
     written = output.write_all(
         {
-            "model_leaderboard": partial(original_leaderboard, split),
+            "model_leaderboard": partial(leaderboard, split, Protocol.ORIGINAL),
             **_train_profiles(split),
             **_chart_tables(loaded),
             "table_summary": partial(report.column_summary, loaded),
@@ -59,8 +60,8 @@ def write_report(raw: DataFrame, output: TableStore) -> DataFrame:
             "leaderboard_plain": partial(slice_rows, board, ["model_id"], 1, 3),
         }
     )
-    sizes = (table.agg(F.lit(name).alias("table_name"), F.expr("count(*) AS n_rows")) for name, table in written.items())
-    return reduce(DataFrame.unionByName, sizes)
+    sizes = (table.agg(F.lit(name), F.count("*")) for name, table in written.items())
+    return reduce(DataFrame.union, sizes).toDF("table_name", "n_rows")
 
 
 def _chart_tables(listings: DataFrame) -> dict[str, Callable[[], DataFrame]]:

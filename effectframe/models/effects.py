@@ -73,13 +73,13 @@ class EffectsModel:
 
         An unseen level has the effect 0 and counts in ``n_unseen``. Streams are welcome.
         """
-        found = [quoted(f"_{factor}_effect") for factor in self.factor_types]
-        effects = [f"coalesce({name}, 0D)" for name in found]
-        return self._with_effects(rows).select(
-            *rows.columns,
-            *(F.expr(effect).alias(f"{factor}_effect") for factor, effect in zip(self.factor_types, effects, strict=True)),
-            F.expr(" + ".join(f"int({name} IS NULL)" for name in found)).alias("n_unseen"),
-            (self.mean_column() + F.expr(" + ".join(effects))).alias("prediction"),
+        found = {factor: quoted(f"_{factor}_effect") for factor in self.factor_types}
+        effects = {factor: f"coalesce({name}, 0D)" for factor, name in found.items()}
+        return self._with_effects(rows).selectExpr(
+            *map(quoted, rows.columns),
+            *(f"{effect} AS {quoted(f'{factor}_effect')}" for factor, effect in effects.items()),
+            " + ".join(f"int({name} IS NULL)" for name in found.values()) + " AS n_unseen",
+            " + ".join([double_sql(self.mean), *effects.values()]) + " AS prediction",
         )
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +51,11 @@ class _Encoder:
     @classmethod
     def fit(cls, train: DataFrame, label: str, features: Features) -> _Encoder:
         sums = F.array(F.count(label), F.sum(F.col(label).cast("double")))
+        ranges = {"low": F.min(label), "high": F.max(label)}
         levels = snapshot(
-            aggregate_levels(train, features.categories, n_rows=F.count("*"), sums=sums),
+            aggregate_levels(train, features.categories, n_rows=F.count("*"), sums=sums, **ranges),
             mean=F.expr("try_divide(sum(sums[1]), sum(sums[0]))"),
+            label_range=F.expr("array(min(low), max(high))"),
         )
         return cls(features, label, levels)
 
@@ -95,14 +97,17 @@ class Regressor:
         names = [f"term_{slot}" for slot in range(len(terms))]
         examples = encoded.selectExpr(f"double({quoted(label)})", *terms).toDF("label", *names)
         assembled = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-        solved = LinearRegression(solver="normal", regParam=_RIDGE).fit(assembled)
+        # The same normal equations as LinearRegression, without its extra pass for a training summary.
+        solved = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(assembled)
         return cls(encoder, solved.intercept, list(solved.coefficients))
 
     def predict(self, rows: DataFrame, is_train: bool = False) -> DataFrame:
-        """Add a finite ``prediction``. Set ``is_train`` for the rows that the model learned from."""
+        """Add a ``prediction`` within the range of the train labels. Set ``is_train`` for the train rows."""
         encoded, terms = self.encoder.encode(rows, is_train)
         products = (f"{double_sql(weight)} * {term}" for weight, term in zip(self.weights, terms, strict=True))
-        return encoded.select(*rows.columns, F.expr(" + ".join([double_sql(self.intercept), *products])).alias("prediction"))
+        score = " + ".join([double_sql(self.intercept), *products])
+        low, high = map(double_sql, self.encoder.levels.totals["label_range"])
+        return encoded.select(*rows.columns, F.expr(f"least(greatest({score}, {low}), {high}) AS prediction"))
 
 
 @dataclass(frozen=True)
@@ -114,7 +119,6 @@ class OrdinalClassifier:
     """
 
     scorer: Regressor
-    n_classes: int
     bands: Snapshot
 
     @classmethod
@@ -125,10 +129,10 @@ class OrdinalClassifier:
         classes = range(1, n_classes + 1)
         counts = (
             scorer.predict(train, is_train=True)
-            .groupBy(_band(n_classes))
+            .groupBy(_band())
             .agg(*(F.count_if(F.col(label) == number).alias(f"_n_{number}") for number in classes))
         )
-        return cls(scorer, n_classes, snapshot(counts, sizes=F.array(*(F.sum(f"_n_{number}") for number in classes))))
+        return cls(scorer, snapshot(counts, sizes=F.array(*(F.sum(f"_n_{number}") for number in classes))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each class's ``probabilities``, and the likeliest class, the lowest on a tie, as ``prediction``."""
@@ -139,11 +143,11 @@ class OrdinalClassifier:
             for number, size in enumerate(sizes, start=1)
         ]
         shares = ", ".join(f"{vote} / ({' + '.join(votes)})" for vote in votes)
-        banded = lookup(self.scorer.predict(rows).select(*rows.columns, _band(self.n_classes)), self.bands, ["_band"])
+        banded = lookup(self.scorer.predict(rows).select(*rows.columns, _band()), self.bands, ["_band"])
         return banded.select(*rows.columns, F.expr(f"array({shares}) AS probabilities")).withColumn(
             "prediction", F.expr("int(array_position(probabilities, array_max(probabilities)))")
         )
 
 
-def _band(n_classes: int) -> Column:
-    return F.expr(f"floor(least(greatest(prediction, 0), {n_classes + 1}) * {BANDS_PER_CLASS}) AS _band")
+def _band() -> Column:
+    return F.floor(F.col("prediction") * BANDS_PER_CLASS).alias("_band")

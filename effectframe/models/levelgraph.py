@@ -34,7 +34,8 @@ class LevelGraph:
 
         cells = self._cells.frame
         self.levels = cells.where(f"from_factor IS NULL OR from_factor = {MEAN}").drop("from_factor", "from_level")
-        ends = ["from_factor, from_level, factor, level", "factor, level, from_factor, from_level"][: 1 + both_ways]
+        forwards, backwards = "from_factor, from_level, factor, level", "factor, level, from_factor, from_level"
+        ends = [forwards, backwards] if both_ways else [forwards]
         self._links = cells.selectExpr(
             *map(quoted, self.fit_keys),
             f"stack({len(ends)}, {', '.join(ends)}) AS (factor, level, to_factor, to_level)",
@@ -48,7 +49,8 @@ class LevelGraph:
         """Deal whole models out to tasks if the graph is small, so that no later step shuffles."""
         if self._salting:
             return state
-        n_tasks = min(math.ceil(self._cells.n_rows * n_variants / _LINKS_PER_TASK), shuffle_partitions(state.sparkSession))
+        n_links = self._cells.n_rows * n_variants
+        n_tasks = min(math.ceil(n_links / _LINKS_PER_TASK), shuffle_partitions(state.sparkSession))
         return state.repartition(n_tasks, *self.fit_keys, *variant_keys) if n_tasks > 1 else state.coalesce(1)
 
     def subtract(
@@ -80,7 +82,7 @@ class LevelGraph:
         return (
             self._join_links(copies, senders)
             .where(f"NOT sends OR (to_factor IS NOT NULL AND {receives})")
-            .groupBy(*keys, F.expr("IF(sends, to_factor, factor) AS factor"), F.expr("IF(sends, to_level, level) AS level"))
+            .groupBy(*keys, *(F.expr(f"IF(sends, to_{name}, {name}) AS {name}") for name in ("factor", "level")))
             .agg(*(F.expr(f"sum(IF(sends, {changes.get(name, 'NULL')}, {name})) AS {name}") for name in numbers))
         )
 

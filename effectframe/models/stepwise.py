@@ -2,7 +2,7 @@
 
 A factor such as the publisher has nearly as many pairs of levels as there are rows, so a tally
 would not be much smaller than the table. Here the rows look up their earlier effects instead,
-and only one residual sum per level is shuffled.
+and only residual sums per level are shuffled.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.aggregates import SCORE_DECIMALS
@@ -18,7 +18,7 @@ from effectframe.functions.literals import constant_rows, double_sql, quoted
 from effectframe.models.solver import ModelGrid, check_penalty, effect_sql, gain_sql, penalty_sql
 from effectframe.models.tally import MEAN, SIDES, Sample
 from effectframe.operators.levels import aggregate_levels, lookup_level
-from effectframe.operators.snapshot import snapshot
+from effectframe.operators.snapshot import checkpoint, snapshot
 
 
 def append_factor(grid: ModelGrid, rows: DataFrame, factor: str, sample: Sample) -> ModelGrid:
@@ -32,39 +32,14 @@ def append_factor(grid: ModelGrid, rows: DataFrame, factor: str, sample: Sample)
     fitted = snapshot(grid.levels, mean=F.expr(f"max(IF(factor = {MEAN}, effect, NULL))"))
     grid = replace(grid, levels=fitted.frame)
 
-    # One row per level, with its effects under all penalties side by side.
-    vectors = snapshot(
-        grid.effects()
-        .groupBy("factor", "level", "n_rows")
-        .agg(F.expr("sort_array(collect_list(struct(penalty_step, effect))).effect AS effects"))
-    )
-    rows = _sampled(rows, fit["target"], sample)
-    earlier = [f"_effects_{turn}" for turn in range(len(order))]
-    for known, name in zip(order, earlier, strict=True):
-        rows = lookup_level(rows, vectors, known, "effects", name)
-
-    steps = range(len(grid.penalties))
-    zeros = f"array_repeat(0D, {len(steps)})"
-    centred = f"_target - {double_sql(fitted.totals['mean'])}"
-    sums = ", ".join("sum({})".format(" - ".join([centred, *(f"{name}[{step}]" for name in earlier)])) for step in steps)
-    levels = (
-        rows.withColumns({name: F.expr(f"coalesce({name}, {zeros})") for name in earlier})
-        .transform(aggregate_levels, [factor], by=["in_train", "in_test"], n=F.count("*"), sums=F.expr(f"array({sums})"))
-        .groupBy("level")
-        .agg(
-            *(F.expr(f"sum(IF(in_{side}, n, 0)) AS n_{side}") for side in SIDES),
-            F.array(*(F.expr(f"struct({_side_sums(f'sums[{step}]')})") for step in steps)).alias("sums"),
-        )
-        .selectExpr("level", "n_train", "n_test", "posexplode(sums) AS (penalty_step, sums)")
-        .selectExpr("level", "n_train", "n_test", "penalty_step", "sums.*")
-        .selectExpr(
-            "*",
-            f"{effect_sql(penalty_sql(grid.penalties))} AS effect",
-            "0 AS fit",
-            "0 AS order_no",
-            f"{len(grid.factors) + 1} AS factor",
-            f"{len(order) + 1} AS turn",
-        )
+    centred = _sampled(rows, fit["target"], sample).transform(_subtract, double_sql(fitted.totals["mean"]))
+    levels = _residual_sums_per_penalty(grid, centred, factor).selectExpr(
+        "*",
+        f"{effect_sql(penalty_sql(grid.penalties))} AS effect",
+        "0 AS fit",
+        "0 AS order_no",
+        f"{len(grid.factors) + 1} AS factor",
+        f"{len(order) + 1} AS turn",
     )
     return replace(
         grid,
@@ -74,6 +49,33 @@ def append_factor(grid: ModelGrid, rows: DataFrame, factor: str, sample: Sample)
     )
 
 
+def _residual_sums_per_penalty(grid: ModelGrid, rows: DataFrame, factor: str) -> DataFrame:
+    """Per ``level`` of the factor and ``penalty_step``: the rows and residual sums in train and test.
+
+    Penalties lie side by side in arrays until the rows are summed, so the rows are not multiplied.
+    """
+    steps = range(len(grid.penalties))
+    vectors = snapshot(
+        grid.effects()
+        .groupBy("factor", "level", "n_rows")
+        .agg(F.expr("sort_array(collect_list(struct(penalty_step, effect))).effect AS effects"))
+    )
+    earlier = {f"_effects_{turn}": known for turn, known in enumerate(grid.orders[0])}
+    for name, known in earlier.items():
+        rows = lookup_level(rows, vectors, known, "effects", name)
+    rows = rows.withColumns({name: F.expr(f"coalesce({name}, array_repeat(0D, {len(steps)}))") for name in earlier})
+
+    residuals = (" - ".join(["_residual", *(f"{name}[{step}]" for name in earlier)]) for step in steps)
+    sums = F.array(*(F.expr(f"sum({residual})") for residual in residuals))
+    per_side = aggregate_levels(rows, [factor], by=["in_train", "in_test"], n=F.count("*"), sums=sums)
+    both_sides = (F.struct(*_side_sums(f"sums[{step}]", "sum")) for step in steps)
+    return (
+        per_side.groupBy("level")
+        .agg(*_side_sums("n", "n"), F.posexplode(F.array(*both_sides)).alias("penalty_step", "sums"))
+        .select("level", "penalty_step", "n_train", "n_test", "sums.*")
+    )
+
+
 def forward_selection(
     rows: DataFrame, target: str, candidates: Sequence[str], penalty: float, sample: Sample
 ) -> DataFrame:
@@ -81,42 +83,53 @@ def forward_selection(
 
     Returns each ``step``, the ``factor`` chosen, the earliest candidate on a tie, and the
     ``test_rmse`` reached. Earlier effects never change, so one pass tries all candidates of a step.
+    The rows are stored for those passes, so pass only their id and the columns that are needed.
     """
     effect = effect_sql(double_sql(check_penalty(penalty)))
-    narrow = snapshot(_sampled(rows, target, sample), mean=F.expr("avg(IF(in_train, _target, NULL))"))
-    residuals = narrow.frame.withColumn("_residual", F.col("_target") - F.lit(narrow.totals["mean"]).cast("double"))
-    moments = {
-        f"{moment}_{side}": F.expr(f"sum(IF(in_{side}, {term}, 0))")
-        for moment, term in {"n": "1", "sum": "_residual", "squares": "_residual * _residual"}.items()
-        for side in SIDES
-    }
+    stored = snapshot(_sampled(rows, target, sample), mean=F.expr("avg(IF(in_train, _residual, NULL))"))
+    residuals = _subtract(stored.frame, double_sql(stored.totals["mean"]))
+    moments = F.struct(
+        *_side_sums("1", "n"),
+        *_side_sums("_residual", "sum"),
+        F.expr("sum(IF(in_test, _residual * _residual, NULL)) AS squares_test"),
+    )
 
     unused, steps = list(candidates), []
     while unused:
-        levels = aggregate_levels(residuals, unused, **moments).selectExpr(
-            "*", f"{effect} AS effect", "n_train + n_test AS n_rows"
-        )
-        error = F.expr(f"greatest(squares_test - {gain_sql('test')}, 0)")
-        own = [F.col("factor") == candidate for candidate in unused]
-        scores = (F.sqrt(F.try_divide(F.sum(F.when(mine, error)), F.sum(F.when(mine, F.col("n_test"))))) for mine in own)
-        tried = snapshot(levels, scores=F.array(*scores))
-        score_of = dict(zip(unused, tried.totals["scores"], strict=True))
-        chosen = min(unused, key=lambda candidate, scores=score_of: round(scores[candidate] or 0.0, SCORE_DECIMALS))
-        is_fitted = narrow.totals["mean"] is not None
-        steps.append({"step": len(steps) + 1, "factor": chosen, "test_rmse": score_of[chosen] if is_fitted else None})
-        unused.remove(chosen)
+        levels = aggregate_levels(residuals, unused, n_rows=F.count("*"), moments=moments)
+        levels = levels.select("factor", "level", "n_rows", "moments.*").withColumn("effect", F.expr(effect))
+        tried = snapshot(levels, scores=F.array(*map(_test_rmse_with, unused)))
+        scores = tried.totals["scores"]
+        _, slot = min((round(score or 0.0, SCORE_DECIMALS), slot) for slot, score in enumerate(scores))
+        chosen = unused.pop(slot)
+        steps.append({"step": len(steps) + 1, "factor": chosen, "test_rmse": scores[slot]})
         if unused:
-            residuals = lookup_level(residuals, tried, chosen, "effect", "_effect", counted=True)
-            residuals = residuals.withColumn("_residual", F.expr("_residual - _effect")).drop("_effect")
+            effects = tried.derive(tried.frame.where(F.col("factor") == chosen))
+            residuals = lookup_level(residuals, effects, chosen, "effect", "_effect", counted=True)
+            residuals = _subtract(residuals, "_effect").drop(chosen, "_effect")
+            if not effects.is_small:
+                # That lookup shuffled the rows, which the later passes should not repeat.
+                residuals = checkpoint(residuals)
     return constant_rows(rows.sparkSession, steps, "step int, factor string, test_rmse double")
 
 
+def _test_rmse_with(candidate: str) -> Column:
+    """The test error after adding a candidate, as an aggregate over the levels that were tried."""
+    own = F.col("factor") == candidate
+    squares = F.sum(F.when(own, F.expr(f"abs(squares_test - {gain_sql('test')})")))
+    return F.sqrt(F.try_divide(squares, F.sum(F.when(own, F.col("n_test")))))
+
+
 def _sampled(rows: DataFrame, target: str, sample: Sample) -> DataFrame:
-    """The rows that have a target, as the double ``_target``, with ``in_train`` and ``in_test``."""
-    return rows.where(F.col(target).isNotNull()).selectExpr(
-        "*", f"double({quoted(target)}) AS _target", f"{sample.train} AS in_train", f"{sample.test} AS in_test"
-    )
+    """The rows that have a target, with ``in_train``, ``in_test`` and the target as their ``_residual``."""
+    sides = f"{sample.train} AS in_train", f"{sample.test} AS in_test"
+    sampled = rows.where(F.col(target).isNotNull()).selectExpr("*", f"double({quoted(target)}) AS _residual", *sides)
+    return sampled.drop(target)
+
+
+def _subtract(rows: DataFrame, explained: str) -> DataFrame:
+    return rows.withColumn("_residual", F.expr(f"_residual - {explained}"))
 
 
-def _side_sums(term: str) -> str:
-    return ", ".join(f"sum(IF(in_{side}, {term}, 0)) AS sum_{side}" for side in SIDES)
+def _side_sums(term: str, name: str) -> list[Column]:
+    return [F.expr(f"sum(IF(in_{side}, {term}, 0))").alias(f"{name}_{side}") for side in SIDES]

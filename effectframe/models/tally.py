@@ -86,11 +86,8 @@ def tally(
     shares = (
         _cells(rows, targets, factors, samples, by)
         .selectExpr("*", f"explode(sequence(0, {len(fits) - 1})) AS fit")
-        .selectExpr(
-            "*",
-            f"moments[fit % {len(targets)}] AS own",
-            *(f"bit_get(membership, fit div {len(targets)} * 2 + {bit}) = 1 AS in_{side}" for bit, side in enumerate(SIDES)),
-        )
+        .selectExpr("*", f"moments[fit % {len(targets)}] AS own", f"fit div {len(targets)} * 2 AS bit_no")
+        .selectExpr("*", *(f"bit_get(membership, bit_no + {bit}) = 1 AS in_{side}" for bit, side in enumerate(SIDES)))
         .where("own.n > 0 AND (in_train OR in_test)")
     )
     if not by:
@@ -125,7 +122,7 @@ def _cells(
     ).agg(F.expr("grouping_id() AS grouping"), F.expr(f"array({moments}) AS moments"))
 
     as_text = {column: level_text(F.col(column), narrow.schema[column].dataType) for column in columns.values()}
-    cases = " ".join(f"WHEN {_grouping_id(grouping, len(factors))} THEN {_cells_of(grouping)}" for grouping in groupings)
+    cases = " ".join(f"WHEN {_grouping_id(pair, len(factors))} THEN {_cells_of(pair)}" for pair in groupings)
     return grouped.withColumns(as_text).select(*always, "moments", F.expr(f"inline(CASE grouping {cases} END)"))
 
 
@@ -186,7 +183,7 @@ def train_on_earlier_periods(periodic: Tally) -> Tally:
         "step",
         "fit",
         *CELL,
-        *(f"coalesce(earlier_{moment}, 0) + IF(step > own_step, own_{moment}, 0) AS {moment}_train" for moment in MOMENTS),
-        *(f"IF(step = own_step, own_{moment}, 0) AS {moment}_test" for moment in MOMENTS),
+        *(f"zeroifnull(earlier_{name}) + IF(step > own_step, own_{name}, 0) AS {name}_train" for name in MOMENTS),
+        *(f"IF(step = own_step, own_{name}, 0) AS {name}_test" for name in MOMENTS),
     )
     return replace(periodic, table=lookup(filled, numbered, ["step"]).select(*periodic.table.columns))

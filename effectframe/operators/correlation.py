@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from effectframe.functions.aggregates import pearson
 from effectframe.functions.literals import constant, constant_rows
 from effectframe.operators.columns import stack_numbers
-from effectframe.operators.joins import lookup
+from effectframe.operators.joins import complete, lookup
 from effectframe.operators.ordering import running_totals
 from effectframe.operators.snapshot import snapshot
 
@@ -26,9 +26,11 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The full symmetric matrix. Off the diagonal, one null in a column makes its cells null."""
     # A constant paired with itself counts all rows, against which the other pairs are checked.
-    pairs = _correlate(df.withColumn(_EVERY_ROW, F.lit(0.0)), [*combinations(columns, 2), (_EVERY_ROW, _EVERY_ROW)])
+    pairs = [*combinations(columns, 2), (_EVERY_ROW, _EVERY_ROW)]
+    correlated = snapshot(_correlate(df.withColumn(_EVERY_ROW, F.lit(0.0)), pairs), n_rows=F.max("n_pairs"))
+    is_complete = F.col("n_pairs") == correlated.totals["n_rows"]
     cells = (
-        pairs.withColumn("correlation", F.expr("IF(n_pairs = max(n_pairs) OVER (), correlation, NULL)"))
+        correlated.frame.withColumn("correlation", F.when(is_complete, F.col("correlation")))
         .where(F.col("col_a") != _EVERY_ROW)
         .selectExpr("stack(2, col_a, col_b, col_b, col_a) AS (col_a, col_b)", "correlation")
     )
@@ -53,10 +55,8 @@ def _correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         .agg(F.expr("count(*) AS n_pairs"), pearson(F.col("x"), F.col("y")).alias("correlation"))
     )
     named = [{"pair": number, "col_a": a, "col_b": b} for number, (a, b) in enumerate(pairs)]
-    return (
-        constant_rows(df.sparkSession, named, "pair int, col_a string, col_b string")
-        .join(F.broadcast(correlations), "pair", "left")
-        .selectExpr("col_a", "col_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation")
+    return complete(correlations, ["pair"], named, "pair int, col_a string, col_b string").selectExpr(
+        "col_a", "col_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation"
     )
 
 
@@ -92,8 +92,5 @@ def rank_correlations(df: DataFrame, columns: Sequence[str], target: str) -> Dat
             F.expr("sqrt(sum(n_pairs * x_rank * x_rank) * sum(n_pairs * y_rank * y_rank))"),
         ).alias("correlation"),
     )
-    return (
-        constant_rows(df.sparkSession, [{"column_name": name} for name in columns], "column_name string")
-        .join(F.broadcast(correlations), "column_name", "left")
-        .selectExpr("column_name", "coalesce(n_pairs, 0) AS n_pairs", "correlation")
-    )
+    named = [{"column_name": name} for name in columns]
+    return complete(correlations, ["column_name"], named, "column_name string").fillna({"n_pairs": 0})

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.literals import constant_rows, double_sql
+from effectframe.functions.literals import double_sql
+from effectframe.operators.joins import complete
 
 # The bin width for a column whose values are all equal.
 CONSTANT_WIDTH = 0.1
@@ -18,6 +19,26 @@ CONSTANT_WIDTH = 0.1
 EDGE_TOLERANCE = 1e-8
 
 
+@dataclass(frozen=True)
+class _Axis:
+    """Bins of one ``width``, counted from 1, the first starting at ``origin``."""
+
+    origin: float
+    width: float
+
+    def bin_sql(self, value: str) -> str:
+        """SQL for the bin of a value; null for null."""
+        widths = f"({value} - {double_sql(self.origin)}) / {double_sql(self.width)}"
+        return f"IF({value} IS NULL, NULL, greatest(1, ceil({widths} - {double_sql(EDGE_TOLERANCE)})))"
+
+    def bins_upto(self, high: float) -> Iterator[dict[str, float]]:
+        """The number and edges of each bin, up to the one that holds ``high``."""
+        last = max(1, math.ceil((high - self.origin) / self.width - EDGE_TOLERANCE))
+        for number in range(1, last + 1):
+            lower, upper = self.origin + (number - 1) * self.width, self.origin + number * self.width
+            yield {"bin": number, "lower_edge": lower, "upper_edge": upper}
+
+
 @dataclass(frozen=True)
 class Chart:
     """The values of one histogram, cut into ``bins`` bins or into bins of a given ``width``."""
@@ -30,10 +51,10 @@ class Chart:
         if self.bins < 2 or (self.width is not None and self.width <= 0):
             raise ValueError("A histogram needs at least two bins and a positive width.")
 
-    def axis(self, low: float, high: float) -> tuple[float, float]:
-        """The lower edge of the first bin and the bin width, for values from ``low`` to ``high``."""
+    def axis(self, low: float, high: float) -> _Axis:
+        """The bins for values from ``low`` to ``high``."""
         width = self.width or (high - low) / (self.bins - 1) or CONSTANT_WIDTH
-        return width / 2 + math.floor((low - width / 2) / width) * width, width
+        return _Axis(width / 2 + math.floor((low - width / 2) / width) * width, width)
 
 
 def histograms(df: DataFrame, charts: Mapping[str, Chart]) -> DataFrame:
@@ -42,34 +63,24 @@ def histograms(df: DataFrame, charts: Mapping[str, Chart]) -> DataFrame:
     Any number of charts take two scans: one for the ranges and one for the counts. Nulls are
     left out, and a chart without values has no rows.
     """
-    values = df.select(*(chart.value.cast("double").alias(f"value_{slot}") for slot, chart in enumerate(charts.values())))
-    ranges = values.selectExpr(*(f"array(min({name}), max({name}))" for name in values.columns)).first()
+    columns = [f"value_{slot}" for slot in range(len(charts))]
+    values = df.select(*(chart.value.cast("double") for chart in charts.values())).toDF(*columns)
+    ranges = values.selectExpr(*(f"array(min({column}), max({column}))" for column in columns)).first()
 
-    axes, binned = [], []
-    for (name, chart), column, (low, high) in zip(charts.items(), values.columns, ranges, strict=True):
+    binned, bins = [], []
+    for (name, chart), column, (low, high) in zip(charts.items(), columns, ranges, strict=True):
         if low is not None:
-            origin, width = chart.axis(low, high)
-            axes.append({"slot": len(axes), "chart": name, "origin": origin, "width": width, "high": high})
-            binned.append(_bin(column, double_sql(origin), double_sql(width)))
+            axis = chart.axis(low, high)
+            bins += [{"slot": len(binned), "chart": name, **edges} for edges in axis.bins_upto(high)]
+            binned.append(axis.bin_sql(column))
 
     counts = (
         values.selectExpr(f"posexplode(CAST(array({', '.join(binned)}) AS array<int>)) AS (slot, bin)")
+        .where("bin IS NOT NULL")
         .groupBy("slot", "bin")
         .agg(F.expr("count(*) AS n_rows"))
     )
-    bins = constant_rows(
-        df.sparkSession, axes, "slot int, chart string, origin double, width double, high double"
-    ).selectExpr("*", f"explode(sequence(1, {_bin('high', 'origin', 'width')})) AS bin")
-    return bins.join(counts, ["slot", "bin"], "left").selectExpr(
-        "chart",
-        "bin",
-        "origin + (bin - 1) * width AS lower_edge",
-        "origin + bin * width AS upper_edge",
-        "coalesce(n_rows, 0) AS n_rows",
+    schema = "slot int, chart string, bin int, lower_edge double, upper_edge double"
+    return complete(counts, ["slot", "bin"], bins, schema).selectExpr(
+        "chart", "bin", "lower_edge", "upper_edge", "coalesce(n_rows, 0) AS n_rows"
     )
-
-
-def _bin(value: str, origin: str, width: str) -> str:
-    """SQL for the bin of a value, counted from 1; null for null."""
-    position = f"ceil(({value} - {origin}) / {width} - {double_sql(EDGE_TOLERANCE)})"
-    return f"IF({value} IS NULL, NULL, int(greatest(1, {position})))"

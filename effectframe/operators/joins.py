@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.literals import quoted
+from effectframe.functions.literals import constant_rows, quoted
 from effectframe.operators.snapshot import Snapshot, snapshot
 from effectframe.settings import shuffle_partitions
 
@@ -74,6 +75,15 @@ def lookup(
     return joined.drop(SALT)
 
 
+def complete(results: DataFrame, keys: Sequence[str], expected: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """The ``expected`` rows, each with its row of ``results`` or with nulls where the data gave none.
+
+    ``results`` must be aggregated by ``keys`` that take only the expected values. That bounds its
+    size whatever the data is, so it is broadcast.
+    """
+    return constant_rows(results.sparkSession, expected, schema).join(F.broadcast(results), list(keys), "left")
+
+
 def listed(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose unique ``key`` occurs in ``ids``."""
     return df.join(_distinct_ids(ids, key), key, "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from effectframe.functions.literals import quoted
 from effectframe.functions.text import level_text
 from effectframe.operators.joins import lookup
-from effectframe.operators.snapshot import Snapshot, snapshot
+from effectframe.operators.snapshot import Snapshot, with_share
 
 # 2**14 registers give a distinct count a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -43,7 +43,7 @@ def lookup_level(
 
 def level_counts(df: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Every level's ``n_rows`` and its ``share`` of the table."""
-    return _with_share(aggregate_levels(df, factors, n_rows=F.count("*")), len(factors))
+    return with_share(aggregate_levels(df, factors, n_rows=F.count("*")), "n_rows", "share", copies=len(factors))
 
 
 def unseen_levels(new: DataFrame, history: DataFrame, factors: Sequence[str]) -> DataFrame:
@@ -52,13 +52,8 @@ def unseen_levels(new: DataFrame, history: DataFrame, factors: Sequence[str]) ->
         history.select(*factors, F.lit(False).alias("_is_new"))
     )
     levels = aggregate_levels(both, factors, n_rows=F.count_if("_is_new"), is_unseen=F.every("_is_new"))
-    return _with_share(levels.where("n_rows > 0"), len(factors)).where("is_unseen").drop("is_unseen")
-
-
-def _with_share(levels: DataFrame, n_factors: int) -> DataFrame:
-    counted = snapshot(levels, n_rows=F.sum("n_rows"))
-    n_rows = (counted.totals["n_rows"] or 0) // n_factors
-    return counted.frame.withColumn("share", F.try_divide("n_rows", F.lit(n_rows)))
+    shares = with_share(levels.where("n_rows > 0"), "n_rows", "share", copies=len(factors))
+    return shares.where("is_unseen").drop("is_unseen")
 
 
 def approx_distinct_counts(df: DataFrame, by: str, columns: Mapping[str, str]) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.aggregates import strict_mean
-from effectframe.functions.literals import constant, constant_rows, quoted
+from effectframe.functions.literals import constant, quoted
 from effectframe.operators.columns import labelled_rows, numeric_columns, stack_numbers
+from effectframe.operators.joins import complete
 from effectframe.operators.quantiles import six_number_summary
-from effectframe.operators.snapshot import snapshot
+from effectframe.operators.snapshot import with_share
 
 SIX_NUMBERS = ("min_value", "q1", "median", "mean", "q3", "max_value")
 
@@ -33,8 +34,8 @@ def summarize_columns(df: DataFrame) -> DataFrame:
         }
         for number, name in enumerate(df.columns, start=1)
     ]
-    columns = constant_rows(df.sparkSession, described, "column_name string, column_no int, kind string, source string")
-    return columns.join(F.broadcast(summaries), "source", "left").selectExpr(
+    schema = "column_name string, column_no int, kind string, source string"
+    return complete(summaries, ["source"], described, schema).selectExpr(
         "column_name",
         "column_no",
         "kind",
@@ -106,6 +107,4 @@ def missing_patterns(df: DataFrame, columns: Sequence[str], **aggregates: Column
     patterns = df.groupBy(F.expr(f"concat({flags}) AS pattern")).agg(
         F.expr("count(*) AS n_rows"), *(aggregate.alias(name) for name, aggregate in aggregates.items())
     )
-    counted = snapshot(patterns, n_rows=F.sum("n_rows"))
-    share = F.try_divide("n_rows", F.lit(counted.totals["n_rows"] or 0)).alias("share")
-    return counted.frame.select("pattern", "n_rows", share, *aggregates)
+    return with_share(patterns, "n_rows", "share").select("pattern", "n_rows", "share", *aggregates)

@@ -16,6 +16,9 @@ from effectframe.operators.columns import labelled_rows
 from effectframe.operators.ordering import running_totals
 from effectframe.operators.snapshot import snapshot
 
+# A KLL sketch of this size places a value to within about 0.02% of the column's length.
+_SKETCH_SIZE = 16_384
+
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct ``value`` of the column, null included.
@@ -89,22 +92,23 @@ def exact_quantile(df: DataFrame, column: str, p: float) -> float | None:
     return distribution(df, column).agg(quantile(p)).first()[0]
 
 
-def approx_percentiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
-) -> DataFrame:
+def approx_percentiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Estimate percentiles of several columns in one pass that shuffles only sketches.
 
-    Each ``estimate`` is a value of its column, off by about ``n_values / accuracy`` positions at most.
+    Each ``estimate`` is a value of its column. The sketches are randomised, so reruns may differ.
     """
-    fractions = [percent / 100 for percent in percents]
-    sketched = {
+    sketches = {
         name: [
             F.count(name).alias("n_values"),
-            F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias("estimates"),
+            F.kll_sketch_agg_double(F.col(name).cast("double"), _SKETCH_SIZE).alias("sketch"),
         ]
         for name in columns
     }
-    per_percent = df.agg(labelled_rows("column_name", sketched)).select(
-        "*", F.posexplode(constant(percents, "array<int>")).alias("slot", "percent")
+    ranks = F.lit([percent / 100 for percent in percents])
+    estimates = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", ranks))
+    return (
+        df.agg(labelled_rows("column_name", sketches))
+        .select("column_name", "n_values", estimates.alias("estimates"))
+        .select("*", F.posexplode(constant(percents, "array<int>")).alias("slot", "percent"))
+        .selectExpr("column_name", "percent", "n_values", "estimates[slot] AS estimate")
     )
-    return per_percent.selectExpr("column_name", "percent", "n_values", "estimates[slot] AS estimate")

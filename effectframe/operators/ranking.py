@@ -54,12 +54,12 @@ def top_n_with_ties(df: DataFrame, column: str, n: int, by: Sequence[str] = ())
     highest_first = [F.desc("value")]
     upto = F.sum("n").over(Window.partitionBy(*by).orderBy(*highest_first))
     places = first_rows(counts, highest_first, n, by).select(
-        *by, F.col("value").alias(column), (upto - F.col("n") + 1).alias("place"), F.expr("n AS _n_rows")
+        *by, F.col("value").alias(column), (upto - F.col("n") + 1).alias("place")
     )
     leaders = snapshot(places.where(F.col("place") <= n), lowest=F.min(column))
     # The plain bound lets the scan skip files that hold no leader.
     contenders = df.where(F.col(column) >= F.lit(leaders.totals["lowest"]))
-    return lookup(contenders, leaders, [*by, column], "inner", weight="_n_rows").drop("_n_rows")
+    return lookup(contenders, leaders, [*by, column], "inner")
 
 
 def mark_best(grid: DataFrame, error: str, position: str, by: Sequence[str]) -> DataFrame:

@@ -31,13 +31,15 @@ class Snapshot:
         return self.n_bytes <= small_table_bytes(self.frame.sparkSession)
 
     def derive(self, frame: DataFrame) -> Snapshot:
-        """The snapshot of a table that was computed from this one without adding rows.
+        """The snapshot of a table computed from this one by adding no rows, and no columns but numbers.
 
-        A small table passes its size on as an upper bound. What comes from a large one is
-        measured afresh, as it may well be small.
+        While that bound shows the table to be small, nothing is written. Otherwise it is measured
+        afresh, as a part of a large table may well be small.
         """
-        if self.is_small:
-            return replace(self, frame=frame)
+        n_added = max(len(frame.columns) - len(self.frame.columns), 0)
+        bounded = replace(self, frame=frame, n_bytes=self.n_bytes + self.n_rows * n_added * _WORD_BYTES)
+        if bounded.is_small:
+            return bounded
         return replace(snapshot(frame), totals=self.totals)
 
 
@@ -62,6 +64,12 @@ def snapshot(df: DataFrame, **totals: Column) -> Snapshot:
     return Snapshot(frame, measured.pop("_n_rows"), measured.pop("_n_bytes"), measured)
 
 
+def with_share(df: DataFrame, column: str, name: str, copies: int = 1) -> DataFrame:
+    """Add each row's share of a column's sum as ``name``, where the rows cover the whole ``copies`` times."""
+    summed = snapshot(df, whole=F.sum(column) / copies)
+    return summed.frame.withColumn(name, F.try_divide(column, F.lit(summed.totals["whole"]).cast("double")))
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for the bytes that one row of scalars and numeric arrays takes in memory."""
     terms = [str(_WORD_BYTES * (len(schema) + 1))]

@@ -37,14 +37,14 @@ def quantile_strata(df: DataFrame, column: str, test_share: Fraction, by: Sequen
     Strata are closed on the right, and the first also holds the minimum. Equal quartiles give
     fewer than four strata, a constant column gives one, and nulls belong to none.
     """
-    breaks = F.array(*(F.struct(quantile(p).alias("at"), count_upto_quantile(p).alias("upto")) for p in QUARTILE_BREAKS))
+    breaks = [F.struct(quantile(p).alias("at"), count_upto_quantile(p).alias("upto")) for p in QUARTILE_BREAKS]
     return (
         distribution(df, column, by)
         .groupBy(*by)
-        .agg(F.array_distinct(breaks).alias("breaks"), F.expr("sum(n) AS n_values"))
+        .agg(F.array_distinct(F.array(*breaks)).alias("breaks"), F.expr("sum(n) AS n_values"))
         .where("n_values > 0")
         .withColumn("stratum", F.expr("explode(sequence(1, greatest(size(breaks) - 1, 1)))"))
-        .withColumns({"lower": F.expr("breaks[stratum - 1]"), "upper": F.expr("breaks[least(stratum, size(breaks) - 1)]")})
+        .selectExpr("*", "breaks[stratum - 1] AS lower", "breaks[least(stratum, size(breaks) - 1)] AS upper")
         .select(
             *by,
             "stratum",

@@ -27,7 +27,8 @@ def best_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_sellers_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the ten best sellers of every platform in every sales region, keeping ties."""
-    regional = loaded_releases(spark, tables_dir).unpivot(["platform", ROW_ID, "name"], SALES_COLUMNS, "region", "units")
+    listings = loaded_releases(spark, tables_dir)
+    regional = listings.unpivot(["platform", ROW_ID, "name"], SALES_COLUMNS, "region", "units")
     leaders = top_n_with_ties(regional, "units", report.TOP_PLACES, by=["region", "platform"])
     return leaders.select("region", "platform", ROW_ID, "name", "units", "place")
 

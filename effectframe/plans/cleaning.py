@@ -40,12 +40,12 @@ def stage_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coercion_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show what each distinct raw year and user score is staged as, and which texts are lost on the way."""
     texts = aggregate_levels(named(raw_releases(spark, tables_dir)), TEXT_NUMBER_COLUMNS, n_rows=F.count("*"))
-    parsed = F.col("parsed")
+    parsed, is_score = F.col("parsed"), F.col("column_name").isin(*SCORE_COLUMNS)
     return (
         texts.toDF("column_name", "raw_text", "n_rows")
         .where("raw_text IS NOT NULL")
         .withColumn("parsed", parse_number(F.col("raw_text")))
-        .withColumn("staged", F.when(F.col("column_name").isin(*SCORE_COLUMNS), round_half_even(parsed)).otherwise(parsed))
+        .withColumn("staged", F.when(is_score, round_half_even(parsed)).otherwise(parsed))
         .withColumn("is_lost", F.expr("parsed IS NULL AND trim(raw_text) != ''"))
     )
 

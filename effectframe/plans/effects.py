@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effectframe.functions.aggregates import value_where
 from effectframe.jobs.forecast import forecast_sales, train_model
 from effectframe.models.backfit import backfit
 from effectframe.models.effects import EffectsModel, single_factor_effects
@@ -162,13 +163,14 @@ def refit_after_rescrapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_table(spark, tables_dir, "release_feed")
     versions = before_and_after(raw_releases(spark, tables_dir), feed, [TARGET, *FACTORS])
     times = ("before", "after")
-    effects = fit_grid(tally(versions, [TARGET], FACTORS, [Sample(at, f"is_{at}") for at in times]), [PENALTY]).effects()
+    samples = [Sample(time, train=f"is_{time}") for time in times]
+    effects = fit_grid(tally(versions, [TARGET], FACTORS, samples), [PENALTY]).effects()
     return (
         effects.where("factor IS NOT NULL")
         .groupBy("factor", "level")
         .agg(
-            *(F.expr(f"sum(IF(sample = '{at}', n_rows, 0)) AS n_{at}") for at in times),
-            *(F.expr(f"max(IF(sample = '{at}', effect, NULL)) AS effect_{at}") for at in times),
+            *(F.zeroifnull(value_where("n_rows", sample=time)).alias(f"n_{time}") for time in times),
+            *(value_where("effect", sample=time).alias(f"effect_{time}") for time in times),
         )
     )
 

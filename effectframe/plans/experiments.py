@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from itertools import permutations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectframe.functions.aggregates import best, rmse
+from effectframe.functions.aggregates import best, rmse, value_where
 from effectframe.functions.literals import double_sql
 from effectframe.models.effects import EffectsModel
 from effectframe.models.solver import fit_grid
@@ -22,7 +22,7 @@ from effectframe.operators.joins import join_null_safe
 from effectframe.operators.quantiles import exact_quantile
 from effectframe.operators.ranking import mark_best
 from effectframe.operators.scoring import bootstrap_rmse
-from effectframe.operators.snapshot import checkpoint
+from effectframe.operators.snapshot import checkpoint, with_share
 from effectframe.plans.inputs import divide_by_holdout, flag_holdout, holdout_history, sales_history, staged_releases
 from effectframe.sales.leaderboard import FACTORS, PENALTY, PENALTY_GRID, fit_sales_model
 from effectframe.sales.splitting import IS_TEST, held_out_rows, plan_sales_split, train_rows
@@ -91,8 +91,7 @@ def error_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.sum(error * error).alias("squares"),
         )
     )
-    # The window holds one row per tier.
-    return tiers.withColumn("error_share", F.try_divide("squares", F.sum("squares").over(Window.partitionBy()))).drop("squares")
+    return with_share(tiers, "squares", "error_share").drop("squares")
 
 
 def log_sales_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,22 +116,19 @@ def segment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model hits and low sellers apart, cut at the 75th percentile, and compare with one model for all."""
     history = _stored_holdout_history(spark, tables_dir, *FACTORS)
     cut = double_sql(exact_quantile(train_rows(history), TARGET, HIT_QUANTILE))
-    samples = []
+    samples, scores = [], {}
     for segment, within in {"hit": f"{TARGET} > {cut}", "low": f"{TARGET} <= {cut}"}.items():
-        test = f"{HOLDOUT.test} AND {within}"
-        samples.append(Sample(f"{segment} own", f"{HOLDOUT.train} AND {within}", test))
-        samples.append(Sample(f"{segment} pooled", HOLDOUT.train, test))
+        own = Sample(segment, f"{HOLDOUT.train} AND {within}", f"{HOLDOUT.test} AND {within}")
+        pooled = Sample(f"pooled for {segment}", HOLDOUT.train, own.test)
+        samples += [own, pooled]
+        scores[segment] = [
+            F.expr(cut).alias("cut"),
+            *(value_where(name, sample=own.name).alias(name) for name in ("n_train", "n_test", "baseline_rmse")),
+            value_where("test_rmse", sample=own.name).alias("segment_rmse"),
+            value_where("test_rmse", sample=pooled.name).alias("pooled_rmse"),
+        ]
     errors = fit_grid(tally(history, [TARGET], FACTORS, samples), [PENALTY]).errors()
-    own = "struct(n_train, n_test, baseline_rmse, test_rmse AS segment_rmse)"
-    return (
-        errors.groupBy(F.expr("split_part(sample, ' ', 1) AS segment"))
-        .agg(
-            F.expr(f"max({own}) FILTER (WHERE endswith(sample, 'own')) AS own"),
-            F.expr("max(test_rmse) FILTER (WHERE endswith(sample, 'pooled')) AS pooled_rmse"),
-        )
-        .where("own.n_train > 0")
-        .selectExpr("segment", f"{cut} AS cut", "own.*", "pooled_rmse")
-    )
+    return errors.agg(labelled_rows("segment", scores)).where("n_train > 0")
 
 
 def per_platform_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,16 +170,18 @@ def yearly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def factor_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure each factor's worth by the holdout error when it is used alone and when it is left out."""
     trials = {
-        factor: {"alone": (factor,), "without": tuple(other for other in FACTORS if other != factor), "full": FACTORS}
+        factor: {
+            "rmse_alone": (factor,),
+            "rmse_without": tuple(other for other in FACTORS if other != factor),
+            "rmse_full": FACTORS,
+        }
         for factor in FACTORS
     }
     orders = sorted({order for roles in trials.values() for order in roles.values()})
-    errors = fit_grid(tally(holdout_history(spark, tables_dir), [TARGET], FACTORS, [HOLDOUT]), [PENALTY], orders).errors()
+    tallied = tally(holdout_history(spark, tables_dir), [TARGET], FACTORS, [HOLDOUT])
+    errors = fit_grid(tallied, [PENALTY], orders).errors()
     scores = {
-        factor: [
-            F.expr(f"max(test_rmse) FILTER (WHERE factor_order = '{','.join(order)}') AS rmse_{role}")
-            for role, order in roles.items()
-        ]
+        factor: [value_where("test_rmse", factor_order=",".join(order)).alias(name) for name, order in roles.items()]
         for factor, roles in trials.items()
     }
     return errors.agg(labelled_rows("factor", scores))

@@ -21,7 +21,6 @@ from effectframe.sales.leaderboard import (
     caption,
     evaluate_models,
     leaderboard,
-    original_leaderboard,
     winner,
 )
 from effectframe.sales.staging import TARGET
@@ -58,13 +57,13 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the seven models fairly: fitted on train only, scored on test, with the mean added once."""
-    board = leaderboard(evaluate_models(stratified_history(spark, tables_dir)), Protocol.HOLDOUT)
-    return board.select("model_id", "n_factors", "penalty", "rmse")
+    evaluated = evaluate_models(stratified_history(spark, tables_dir))
+    return evaluated.select("model_id", "n_factors", "penalty", Protocol.HOLDOUT.rmse())
 
 
 def scores_by_protocol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The results of both protocols in one table, one labelled row for each model under each."""
-    scores = {protocol.name.lower(): [F.expr(protocol.value).alias("rmse")] for protocol in Protocol}
+    scores = {protocol.value: [protocol.rmse()] for protocol in Protocol}
     evaluated = evaluate_models(stratified_history(spark, tables_dir))
     return evaluated.select("model_id", "method", labelled_rows("protocol", scores))
 
@@ -133,4 +132,4 @@ def tuned_five_factor_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _original_board(spark: SparkSession, tables_dir: str, model_id: int | None = None) -> DataFrame:
     """The whole leaderboard, or one model's row, for which only its own factors are tallied."""
     models = [model for model in MODELS if model_id in (None, model.model_id)]
-    return original_leaderboard(stratified_history(spark, tables_dir), models)
+    return leaderboard(stratified_history(spark, tables_dir), Protocol.ORIGINAL, models)

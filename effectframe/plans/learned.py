@@ -39,7 +39,8 @@ def learned_tier_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each held-out listing a probability for each of the six sales tiers, and the likeliest tier."""
     listings = _examples(with_sales(raw_releases(spark, tables_dir)), tables_dir).withColumn(TIER, sales_tier())
     model = OrdinalClassifier.fit(train_rows(listings), TIER, len(TIER_LABELS), _features(*REVIEW_COLUMNS))
-    return model.predict(held_out_rows(listings)).selectExpr(ROW_ID, TIER, "prediction AS predicted_rank", "probabilities")
+    predicted = model.predict(held_out_rows(listings))
+    return predicted.selectExpr(ROW_ID, TIER, "prediction AS predicted_rank", "probabilities")
 
 
 def learned_score_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ cases AS (
     FROM strata, generate_series(1, 5) AS seeds (fit)
 ),
 $fitted
-SELECT fit::INT AS seed, count(*) FILTER (NOT is_train) AS n_test, $baseline_rmse AS baseline_rmse, $test_rmse AS model_rmse
+SELECT fit::INT AS seed, count(*) FILTER (NOT is_train) AS n_test,
+       $baseline_rmse AS baseline_rmse, $test_rmse AS model_rmse
 FROM fitted
 GROUP BY fit

@@ -1,6 +1,9 @@
 WITH $loaded,
 stacked AS (SELECT target, value FROM loaded UNPIVOT (value FOR target IN ($sales_columns))),
-breaks AS (SELECT DISTINCT target, unnest(quantile_cont(value, [0, 0.25, 0.5, 0.75, 1])) AS break FROM stacked GROUP BY target),
+breaks AS (
+    SELECT DISTINCT target, unnest(quantile_cont(value, [0, 0.25, 0.5, 0.75, 1])) AS break
+    FROM stacked GROUP BY target
+),
 strata AS (
     SELECT target, (row_number() OVER ascending)::INT AS stratum, break AS lower_break,
            lead(break, 1, break) OVER ascending AS upper_break

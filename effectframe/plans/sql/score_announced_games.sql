@@ -5,4 +5,6 @@ cases AS (
     FROM (FROM history UNION ALL BY NAME FROM announced)
 ),
 $fitted
-SELECT game_id, prediction, len([size FOR size IN sizes[1:5] IF size = 0])::INT AS n_unseen FROM fitted WHERE NOT is_train
+SELECT game_id, prediction, len([size FOR size IN sizes[1:5] IF size = 0])::INT AS n_unseen
+FROM fitted
+WHERE NOT is_train

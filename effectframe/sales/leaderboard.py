@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.aggregates import SCORE_DECIMALS, best
+from effectframe.functions.aggregates import SCORE_DECIMALS, best, value_where
 from effectframe.functions.literals import constant
 from effectframe.functions.text import format_significant
 from effectframe.models.effects import EffectsModel
@@ -38,6 +39,8 @@ class ModelSpec:
     adds_mean_twice: bool = False
 
 
+_SPEC_SCHEMA = "model_id int, method string, n_factors int, is_tuned boolean, adds_mean_twice boolean"
+
 # The line-up, under the names that the report prints.
 MODELS = (
     ModelSpec(1, "Just the average", 0),
@@ -54,20 +57,25 @@ TUNED_MODELS = tuple(model for model in MODELS if model.is_tuned)
 
 
 class Protocol(Enum):
-    """How a model gets its score on the test set. The values are SQL over ``evaluate_models``.
+    """How a model gets its score on the test set.
 
     ``HOLDOUT`` scores the fit on train, and is the one that estimates real error.
 
     ``ORIGINAL`` keeps figures comparable with earlier reports, flaws included: all models but the
-    average are refitted on the rows that they are scored on, and one adds its mean twice. That
-    model has no penalty, so its residuals average zero and the extra mean adds its square.
+    average are refitted on the rows that they are scored on, and one adds its mean twice.
     """
 
-    HOLDOUT = "holdout_rmse"
-    ORIGINAL = (
-        "CASE WHEN n_factors = 0 THEN holdout_rmse "
-        "WHEN adds_mean_twice THEN hypot(refit_rmse, test_mean) ELSE refit_rmse END"
-    )
+    HOLDOUT = "holdout"
+    ORIGINAL = "original"
+
+    def rmse(self) -> Column:
+        """The score of a row of ``evaluate_models``."""
+        holdout, refit = F.col("holdout_rmse"), F.col("refit_rmse")
+        if self is Protocol.HOLDOUT:
+            return holdout.alias("rmse")
+        # Without a penalty the residuals average zero, so a second mean just adds its square.
+        flawed = F.when(F.col("adds_mean_twice"), F.hypot(refit, "test_mean")).otherwise(refit)
+        return F.when(F.col("n_factors") == 0, holdout).otherwise(flawed).alias("rmse")
 
 
 def fit_sales_model(listings: DataFrame) -> EffectsModel:
@@ -84,45 +92,41 @@ def evaluate_models(split: DataFrame, models: Sequence[ModelSpec] = MODELS) -> D
     """
     factors = FACTORS[: max(1, *(model.n_factors for model in models))]
     penalties = PENALTY_GRID if any(model.is_tuned for model in models) else [0.0]
-    errors = fit_grid(tally(split, [TARGET], factors, [HOLDOUT, _TEST_ONLY]), penalties).errors(prefixes=True)
-
-    picked = {
-        "n_train": (HOLDOUT, "n_train"),
-        "n_test": (HOLDOUT, "n_test"),
-        "train_rmse": (HOLDOUT, "train_rmse"),
-        "holdout_rmse": (HOLDOUT, "test_rmse"),
-        "refit_rmse": (_TEST_ONLY, "train_rmse"),
-        "test_mean": (_TEST_ONLY, "mean"),
-    }
-    line_up = constant(
-        [asdict(model) for model in models],
-        "array<struct<model_id int, method string, n_factors int, is_tuned boolean, adds_mean_twice boolean>>",
-    )
+    line_up = constant([asdict(model) for model in models], f"array<struct<{_SPEC_SCHEMA}>>")
     candidates = (
-        errors.withColumn("model", F.explode(line_up))
+        _penalty_curves(split, factors, penalties)
+        .withColumn("model", F.explode(line_up))
         .where("n_factors = model.n_factors AND (model.is_tuned OR penalty = 0)")
-        .repartition("model")
-        .groupBy("model", "penalty")
-        .agg(*(F.expr(f"max(IF(sample = '{of.name}', {column}, NULL)) AS {name}") for name, (of, column) in picked.items()))
     )
-    scores = F.expr("struct(IF(model.n_factors > 0, penalty, NULL) AS penalty, train_rmse, holdout_rmse, refit_rmse, test_mean)")
+    reported_penalty = F.expr("IF(n_factors > 0, penalty, NULL) AS penalty")
+    scores = F.struct(reported_penalty, "train_rmse", "holdout_rmse", "refit_rmse", "test_mean")
     return (
-        candidates.groupBy("model", "n_train", "n_test")
+        candidates.groupBy("n_factors", "model", "n_train", "n_test")
         .agg(best(scores, F.expr("IF(model.is_tuned, train_rmse, 0)"), F.col("penalty")).alias("scores"))
         .select("model.*", "n_train", "n_test", "scores.*")
     )
 
 
-def leaderboard(evaluated: DataFrame, protocol: Protocol) -> DataFrame:
-    """Evaluated models with the ``rmse`` that the protocol gives them."""
-    return evaluated.selectExpr(
-        "model_id", "method", "n_factors", "penalty", f"{protocol.value} AS rmse", "n_train", "n_test"
+def _penalty_curves(split: DataFrame, factors: Sequence[str], penalties: Sequence[float]) -> DataFrame:
+    """The fit on train next to the fit on test, for each ``n_factors`` and ``penalty``."""
+    errors = fit_grid(tally(split, [TARGET], factors, [HOLDOUT, _TEST_ONLY]), penalties).errors(prefixes=True)
+    on_train, on_test = partial(value_where, sample=HOLDOUT.name), partial(value_where, sample=_TEST_ONLY.name)
+    # One shuffle serves both this aggregation and the choice of a penalty that follows.
+    return (
+        errors.repartition("n_factors")
+        .groupBy("n_factors", "penalty")
+        .agg(
+            *(on_train(name).alias(name) for name in ("n_train", "n_test", "train_rmse")),
+            on_train("test_rmse").alias("holdout_rmse"),
+            on_test("train_rmse").alias("refit_rmse"),
+            on_test("mean").alias("test_mean"),
+        )
     )
 
 
-def original_leaderboard(split: DataFrame, models: Sequence[ModelSpec] = MODELS) -> DataFrame:
-    """The report's table of results: each model's ``method``, ``penalty`` and ``rmse``."""
-    return leaderboard(evaluate_models(split, models), Protocol.ORIGINAL).select("model_id", "method", "penalty", "rmse")
+def leaderboard(split: DataFrame, protocol: Protocol, models: Sequence[ModelSpec] = MODELS) -> DataFrame:
+    """The table of results: each model's ``method``, ``penalty`` and ``rmse`` under a protocol."""
+    return evaluate_models(split, models).select("model_id", "method", "penalty", protocol.rmse())
 
 
 def winner(board: DataFrame) -> DataFrame:

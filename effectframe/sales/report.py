@@ -36,7 +36,10 @@ def column_summary(listings: DataFrame) -> DataFrame:
 
 def preview(listings: DataFrame) -> DataFrame:
     """The first few listings that have a user score."""
-    return slice_rows(listings.where("user_score IS NOT NULL"), [ROW_ID], 1, PREVIEW_ROWS)
+    scored = listings.where("user_score IS NOT NULL")
+    # The ids are found first, so that the other columns are read only from the files that hold them.
+    last_id = slice_rows(scored.select(ROW_ID), [ROW_ID], 1, PREVIEW_ROWS).agg(F.max(ROW_ID)).scalar()
+    return scored.where(F.col(ROW_ID) <= last_id)
 
 
 def tier_counts(listings: DataFrame) -> DataFrame:

@@ -67,7 +67,10 @@ def restore_files(archive: DataFrame, path: str) -> None:
     So that many tasks can write one large file, each file becomes a sub-folder of numbered parts.
     """
     folder = F.concat(F.lit(_FOLDER_PREFIX), F.url_encode("file_name")).alias("file")
-    lines = archive.where(F.col(LINE).isNotNull()).select(folder, "line_id", LINE)
+    line = F.col(LINE)
+    # Readers drop a byte order mark at the very start of a part, so a blank line goes before it.
+    text = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line).alias(LINE)
+    lines = archive.where(line.isNotNull()).select(folder, "line_id", text)
     ordered = lines.repartitionByRange("file", "line_id").sortWithinPartitions("file", "line_id")
     # One part per task and file, so that the task numbers alone put the parts in order.
     ordered.select("file", LINE).write.option("maxRecordsPerFile", 0).partitionBy("file").text(path)

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.literals import constant_rows, quoted
+from effectframe.functions.literals import quoted
 from effectframe.functions.numeric import NUMBER_PATTERN, WHOLE_NUMBER_PATTERN
+from effectframe.operators.joins import complete
 
 LINE = "line_text"
 
@@ -73,7 +74,8 @@ class CsvLayout:
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The lines that hold a record, with or without a name, each replaced by its fields."""
-        fields = (f"nullif(get(_texts, {slot}), '{MISSING}') AS {quoted(name)}" for slot, name in enumerate(self.fields))
+        names = map(quoted, self.fields)
+        fields = (f"nullif(get(_texts, {slot}), '{MISSING}') AS {name}" for slot, name in enumerate(names))
         return self._split_records(lines).selectExpr("*", *fields).drop("_texts")
 
     def rejects(self, lines: DataFrame) -> DataFrame:
@@ -87,18 +89,14 @@ class CsvLayout:
             self._split_records(lines)
             .selectExpr("posexplode(_texts) AS (slot, text)")
             .selectExpr("slot + 1 AS column_no", "trim(text) AS text")
-            .groupBy("column_no", _value_kind(F.col("text")).alias("kind"))
-            .agg(F.expr("count(*) AS n"))
+            .withColumn("kind", _value_kind(F.col("text")))
+            .groupBy("column_no")
+            .agg(*(F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in _VALUE_KINDS))
         )
         numbered = [{"column_no": number, "column_name": name} for number, name in enumerate(self.fields, start=1)]
+        evidence = complete(counts, ["column_no"], numbered, "column_no int, column_name string").fillna(0)
         widest = " ".join(f"WHEN n_{kind} > 0 THEN '{kind}'" for kind in reversed(_VALUE_KINDS[1:]))
-        return (
-            constant_rows(lines.sparkSession, numbered, "column_no int, column_name string")
-            .join(F.broadcast(counts), "column_no", "left")
-            .groupBy("column_no", "column_name")
-            .agg(*(F.expr(f"sum(IF(kind = '{kind}', n, 0)) AS n_{kind}") for kind in _VALUE_KINDS))
-            .withColumn("inferred_type", F.expr(f"CASE {widest} ELSE 'unknown' END"))
-        )
+        return evidence.withColumn("inferred_type", F.expr(f"CASE {widest} ELSE 'unknown' END"))
 
     def _split_records(self, lines: DataFrame) -> DataFrame:
         well_formed = self.classify(lines).where(F.col("kind").isin(*WELL_FORMED))

@@ -61,9 +61,10 @@ class TableStore:
         def build_and_write(name: str) -> DataFrame:
             return self.write(name, tables[name]())
 
+        # Each write gets its own copy of the caller's job group and scheduler pool.
+        inheriting = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            # Each write gets its own copy of the caller's job group and scheduler pool.
-            pending = {name: pool.submit(inheritable_thread_target(self.spark)(build_and_write), name) for name in tables}
+            pending = {name: pool.submit(inheriting(build_and_write), name) for name in tables}
         return {name: future.result() for name, future in pending.items()}
 
     def replace(self, name: str, write: Callable[[str], None]) -> str:

@@ -18,7 +18,12 @@ from pyspark.sql.types import (
 
 _TITLE = {name: StringType() for name in ("name", "platform", "year_of_release", "genre", "publisher")}
 _SALES = {name: DoubleType() for name in ("na_sales", "eu_sales", "jp_sales", "other_sales", "global_sales")}
-_REVIEWS = {"critic_score": LongType(), "critic_count": LongType(), "user_score": StringType(), "user_count": LongType()}
+_REVIEWS = {
+    "critic_score": LongType(),
+    "critic_count": LongType(),
+    "user_score": StringType(),
+    "user_count": LongType(),
+}
 _LISTING = _TITLE | _SALES | _REVIEWS
 
 # The columns that describe one chart listing, in the order of the scraped files.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,6 +20,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start one at a time, so that none takes the defaults away from another.
+_STARTING = threading.Lock()
+
 
 def start(writer: DataStreamWriter, store: TableStore, job: str, every: str | None) -> StreamingQuery:
     """Start a stream whose progress is kept in the store under the name ``job``.
@@ -27,7 +31,7 @@ def start(writer: DataStreamWriter, store: TableStore, job: str, every: str | No
     what has arrived so far and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _session_defaults(store.spark, _STATE_DEFAULTS):
+    with _STARTING, _session_defaults(store.spark, _STATE_DEFAULTS):
         return writer.trigger(**trigger).option("checkpointLocation", f"{store.root}/_progress/{job}").start()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -44,17 +44,21 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
-    rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    rows = [tuple(int(value.timestamp() * 1e6) if isinstance(value, datetime) else value for value in row) for row in rows]
+    rows = [tuple(map(_zone_free, row)) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
     inexact = {slot for row in rows for slot, value in enumerate(row) if isinstance(value, float)}
 
     def exact_columns_first(row: tuple) -> list:
-        slots = sorted(range(len(row)), key=lambda slot: slot in inexact)
-        return [(0,) if row[slot] is None else (1, round(row[slot], 7) if slot in inexact else row[slot]) for slot in slots]
+        exact = [value for slot, value in enumerate(row) if slot not in inexact]
+        coarse = [value and round(value, 7) for slot, value in enumerate(row) if slot in inexact]
+        return [(value is not None, value) for value in exact + coarse]
 
     return sorted(rows, key=exact_columns_first)
 
 
+def _zone_free(value: object) -> object:
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, (float, int)):
         return math.isclose(got, wanted, rel_tol=TOLERANCE, abs_tol=TOLERANCE)

@@ -42,10 +42,11 @@ Pi,A,2006,Sports,P,2.00,1.10,0,0,0,82,60,8.0,150
 NA,A,2006,Sports,P,9.00,6.00,0,0,0,99,80,9.9,999
 """
 
-_ODD_TEXT = [None, "", " ", "NA", "N/A", "null", "a,b", '"', 'say "hi", ok', "back\\slash\\", " padded ", "é", "é"]
+_ODD_TEXT = [None, "", " ", "NA", "N/A", "null", "a,b", '"', 'say "hi", ok', "back\\slash\\", " padded ", "é", "e\u0301"]
 _ODD_NUMBER_TEXT = [None, "", " ", "NA", "tbd", "7,5", "1d", "0x8", "NaN", "Infinity", "1e999", "７", "\t7", "-0"]
+_ODD_SCORE_TEXT = [*_ODD_NUMBER_TEXT, "7\n", "+9", ".5", "6.", "65e-1", "85", "-0.2"]
 _ODD_SALES = [None, math.nan, math.inf, -math.inf, -0.0, -0.3, 0.05, 0.1, 0.25, 0.5, 1.0]
-_BROKEN_LINES = [None, "", "  ", "\t", HEADER, "<p>Too many requests</p>", '"open,' + "x," * 12, "a" + "," * 14, '""x' + "," * 13]
+_BROKEN_LINES = [None, "", "  ", "\t", HEADER, "<p>Busy</p>", '"open,' + "x," * 12, "a" + "," * 14, '""x' + "," * 13]
 _FILE_NAMES = ["a.csv", "a.csv", "a.csv", "B.csv", "a b+c%20.csv", "été/x=1.csv", "_007", ""]
 
 
@@ -77,12 +78,14 @@ def odd_tables() -> dict[str, list[dict]]:
 
     feed = []
     for scrape_id in rng.sample(range(-50, 900), 300):
-        scraped_at = datetime(2021, 3, 1, tzinfo=UTC) + timedelta(hours=6 * rng.randrange(40), microseconds=-rng.randrange(2))
+        elapsed = timedelta(hours=6 * rng.randrange(40), microseconds=-rng.randrange(2))
+        scraped_at = datetime(2021, 3, 1, tzinfo=UTC) + elapsed
         row_id = 7 if rng.random() < 1 / 3 else rng.randrange(200, 300)
         times = {"scraped_at": scraped_at, "sent_at": scraped_at + timedelta(days=rng.randrange(400))}
         feed += [{"scrape_id": scrape_id, "row_id": row_id, **times, **_listing(rng)}] * rng.choice([1, 1, 1, 3])
 
-    texts = [rng.choice(_BROKEN_LINES) if rng.random() < 0.15 else _csv_line(rng) for _ in range(400)]
+    texts = ["\ufeff" + HEADER]
+    texts += [rng.choice(_BROKEN_LINES) if rng.random() < 0.15 else _csv_line(rng) for _ in range(400)]
     tables = {
         "game_releases": releases,
         "release_feed": feed,
@@ -122,7 +125,7 @@ def _listing(rng: random.Random) -> dict:
         mostly(round(regions[0] + regions[1] + 0.1 + regions[3], 2), _ODD_SALES, 0.05),
         mostly(rng.randrange(60, 70), [None, None, None, -5, 1000], 0.5),
         mostly(rng.randrange(1, 90), [None, None, None, 0, -1], 0.5),
-        mostly(f"{rng.randrange(10, 20) / 2}", [*_ODD_NUMBER_TEXT, "7\n", "+9", ".5", "6.", "65e-1", "85", "-0.2"], 0.4),
+        mostly(f"{rng.randrange(10, 20) / 2}", _ODD_SCORE_TEXT, 0.4),
         mostly(int(rng.paretovariate(0.8)), [None], 0.5),
     ]
     return dict(zip(LISTING_COLUMNS, values, strict=True))

@@ -35,7 +35,8 @@ def test_sketched_distinct_counts_lie_within_five_percent(spark, tables_dir):
         of_platform = listings.platform.isna() if row.platform is None else listings.platform == row.platform
         group = listings if row.scope == "all" else listings[of_platform]
         assert row.n_rows == len(group)
-        assert (row.n_titles, row.n_publishers) == pytest.approx((group.name.nunique(), group.publisher.nunique()), rel=0.05)
+        assert row.n_titles == pytest.approx(group.name.nunique(), rel=0.05)
+        assert row.n_publishers == pytest.approx(group.publisher.nunique(), rel=0.05)
 
 
 def test_the_stable_split_takes_about_a_fifth_of_any_group(spark, tables_dir):
@@ -105,7 +106,7 @@ def test_imputed_scores_beat_the_mean_on_held_back_scores(spark, medium_tables):
         (learned.learned_score_imputation, "critic_score", "estimate"),
     ],
 )
-def test_held_out_labels_have_no_influence_and_odd_inputs_get_finite_answers(spark, odd_tables, tmp_path, query, label, output):
+def test_answers_are_finite_and_ignore_the_held_out_labels(spark, odd_tables, tmp_path, query, label, output):
     tables = made_up.odd_tables()
     held_out = {row["row_id"] for row in tables["holdout_rows"]}
     for listing in tables["game_releases"]:

@@ -24,8 +24,9 @@ def assert_maps(spark, function, data_type, expected):
 
 def test_only_decimal_and_exponent_notation_is_a_number(spark):
     numbers = {" 7.5 ": 7.5, "1e3": 1000, "+9": 9, ".5": 0.5, "6.": 6, "65E-1": 6.5, "-2": -2, "1e-999": 0}
-    others = [None, "", " ", ".", "e5", "1e", "tbd", "7,5", "1d", "8f", "NaN", "Infinity", "1e999", "0x8", "７", "7\n", "\t7"]
-    assert_maps(spark, parse_number, "string", numbers | dict.fromkeys([*others, "1" * 50_000 + "x"]))
+    others = [None, "", " ", ".", "e5", "1e", "tbd", "7,5", "1d", "8f", "NaN", "Infinity", "1e999"]
+    others += ["0x8", "７", "7\n", "\t7", "1" * 50_000 + "x"]
+    assert_maps(spark, parse_number, "string", numbers | dict.fromkeys(others))
 
 
 def test_non_finite_numbers_are_null(spark):

@@ -49,7 +49,8 @@ def test_an_analysis_that_stopped_can_be_run_again(store, tmp_path, monkeypatch)
     assert store.exists("staged") and not store.exists("correlation_matrix")
 
     main(["analysis", str(source), store.root])
-    sizes = {"staged": 16, "quarantine": 1, "split": 16, "leaderboard": 7, "correlation_matrix": 121, "top_n_with_ties": 10}
+    sizes = {"staged": 16, "quarantine": 1, "split": 16, "leaderboard": 7}
+    sizes |= {"correlation_matrix": 121, "top_n_with_ties": 10}
     assert {name: store.read(name).count() for name in sizes} == sizes
     assert_same_rows(store.read("split").where("subset = 'test'").select("row_id"), [(8,), (14,), (15,), (16,)])
 
@@ -89,7 +90,8 @@ def test_an_export_has_a_header_in_each_file_and_a_parquet_twin(odd_tables, stor
     (csv_dir,) = store.paths("releases_csv")
     headers = {file.read_text(encoding="utf-8").partition("\n")[0] for file in Path(csv_dir).glob("*.csv")}
     assert headers == {",".join(["row_id", *LISTING_COLUMNS])}
-    assert_matches_sql(store.read("releases_parquet").select("row_id", "name"), "SELECT row_id, name FROM game_releases", odd_tables)
+    names = store.read("releases_parquet").select("row_id", "name")
+    assert_matches_sql(names, "SELECT row_id, name FROM game_releases", odd_tables)
 
 
 def test_forecasts_come_from_the_stored_model(odd_tables, store):

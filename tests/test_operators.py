@@ -30,7 +30,10 @@ def skewed_rows():
     """Most rows are in the null group, and a third of the values are zero."""
     rng = random.Random(3)
     groups = [None] * 6 + ["", "a", "b", "c"]
-    return [(row_id, rng.choice(groups), rng.choice([0.0, 0.0, None, *(rng.gauss(0, 9) for _ in range(3))])) for row_id in range(900)]
+    return [
+        (row_id, rng.choice(groups), rng.choice([0.0, 0.0, None, *(rng.gauss(0, 9) for _ in range(3))]))
+        for row_id in range(900)
+    ]
 
 
 @pytest.fixture
@@ -167,6 +170,7 @@ def test_map_blocks_are_exact_for_negative_and_huge_positions(spark):
 
 def test_an_upsert_replaces_whole_rows_with_the_latest_version(spark):
     table = frame(spark, [(1, "old"), (2, "old")], "key int, text string")
-    changes = frame(spark, [(2, 2, None), (2, 1, "stale"), (3, 1, "new"), (3, 1, "new")], "key int, version int, text string")
+    versions = [(2, 2, None), (2, 1, "stale"), (3, 1, "new"), (3, 1, "new")]
+    changes = frame(spark, versions, "key int, version int, text string")
     merged = upsert(table, latest_per_key(changes, "key", ["version"]), "key")
     assert_same_rows(merged, [(1, "kept", None, "old"), (2, "updated", 2, None), (3, "inserted", 1, "new")])

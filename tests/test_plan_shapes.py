@@ -71,7 +71,8 @@ def test_filters_and_projections_reach_the_scan(spark, odd_tables):
     plan = explained(tally(inputs.sales_history(spark, odd_tables), [TARGET], ["platform"]).table)
     assert "ReadSchema: struct<name:string,platform:string,na_sales:double>" in plan
     assert re.search(r"PushedFilters: .*IsNotNull\(name\)", plan)
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(na_sales", explained(charts.best_sellers(spark, odd_tables)))
+    leaders = explained(charts.best_sellers(spark, odd_tables))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(na_sales", leaders)
 
 
 def test_the_split_needs_neither_a_shuffle_nor_a_join(spark, odd_tables):

@@ -71,7 +71,7 @@ def check(spark, tables_dir, name, is_empty):
 @pytest.fixture(scope="module")
 def outcomes(request):
     """Starts the selected cases side by side: on tables this small, a query mostly waits for its plans."""
-    selected = [tuple(item.callspec.params.values()) for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = [item.callspec.params.values() for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (session, tables, name): pool.submit(

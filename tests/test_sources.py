@@ -1,135 +1,140 @@
-"""CSV lines and files, the table store and the session settings. All text here is made up."""
+"""CSV\u2028lines\u2028and\u2028files,\u2028the\u2028table\u2028store\u2028and\u2028the\u2028session\u2028settings.\u2028All\u2028text\u2028here\u2028is\u2028made\u2028up."""
 
-import math
-from pathlib import Path
-from types import SimpleNamespace
+import\u2028math
+from\u2028pathlib\u2028import\u2028Path
+from\u2028types\u2028import\u2028SimpleNamespace
 
-import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
+import\u2028pytest
+from\u2028hypothesis\u2028import\u2028HealthCheck,\u2028given,\u2028settings
+from\u2028hypothesis\u2028import\u2028strategies\u2028as\u2028st
 
-from effectframe.settings import CHECKPOINT_DIR, shared_folder
-from effectframe.sources.csv_files import read_csv, read_lines, write_csv
-from effectframe.sources.csv_lines import LINE, CsvLayout
-from effectframe.sources.store import TableStore
-from effectframe.sources.tables import read_table, require_columns
-from tests.compare import assert_same_rows
-from tests.made_up import csv_field, frame
+from\u2028effectframe.settings\u2028import\u2028CHECKPOINT_DIR,\u2028shared_folder
+from\u2028effectframe.sources.csv_files\u2028import\u2028read_csv,\u2028read_lines,\u2028write_csv
+from\u2028effectframe.sources.csv_lines\u2028import\u2028LINE,\u2028CsvLayout
+from\u2028effectframe.sources.store\u2028import\u2028TableStore
+from\u2028effectframe.sources.tables\u2028import\u2028read_table,\u2028require_columns
+from\u2028tests.compare\u2028import\u2028assert_same_rows
+from\u2028tests.made_up\u2028import\u2028csv_field,\u2028frame
 
-LAYOUT = CsvLayout(fields=("name", "middle", "last"), header_prefix="Name,")
-LINES = f"id int, {LINE} string"
+LAYOUT\u2028=\u2028CsvLayout(fields=("name",\u2028"middle",\u2028"last"),\u2028header_prefix="Name,")
+LINES\u2028=\u2028f"id\u2028int,\u2028{LINE}\u2028string"
 
-AWKWARD = ['"', ",", "\\", " ", "\t", "NA", "#", "$1", "\x00", "﻿", " ", "é", "😀"]
-FEW_EXAMPLES = settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+AWKWARD\u2028=\u2028['"',\u2028",",\u2028"\\",\u2028"\u2028",\u2028"\t",\u2028"NA",\u2028"#",\u2028"$1",\u2028"\x00",\u2028"\ufeff",\u2028" ",\u2028"é",\u2028"😀"]
+FEW_EXAMPLES\u2028=\u2028settings(max_examples=8,\u2028deadline=None,\u2028database=None,\u2028suppress_health_check=list(HealthCheck))
 
 
-def awkward_text(*more):
-    return st.lists(st.sampled_from([*AWKWARD, *more]), max_size=5).map("".join)
+def\u2028awkward_text(*more):
+\u2028\u2028\u2028\u2028return\u2028st.lists(st.sampled_from([*AWKWARD,\u2028*more]),\u2028max_size=5).map("".join)
 
 
-def as_read(text):
-    return None if text == "NA" else text
+def\u2028as_read(text):
+\u2028\u2028\u2028\u2028return\u2028None\u2028if\u2028text\u2028==\u2028"NA"\u2028else\u2028text
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.tuples(*[st.tuples(awkward_text(), st.booleans())] * 3), min_size=60, max_size=60))
-def test_any_text_is_read_back_from_a_well_formed_line(spark, records):
-    lines = [(number, ",".join(csv_field(*field) for field in record)) for number, record in enumerate(records)]
-    expected = [(number, *(as_read(text) for text, _ in record)) for number, record in enumerate(records)]
-    assert_same_rows(LAYOUT.records(frame(spark, lines, LINES).repartition(1)), expected)
+@given(st.lists(st.tuples(*[st.tuples(awkward_text(),\u2028st.booleans())]\u2028*\u20283),\u2028min_size=60,\u2028max_size=60))
+def\u2028test_any_text_is_read_back_from_a_well_formed_line(spark,\u2028records):
+\u2028\u2028\u2028\u2028lines\u2028=\u2028[(number,\u2028",".join(csv_field(*field)\u2028for\u2028field\u2028in\u2028record))\u2028for\u2028number,\u2028record\u2028in\u2028enumerate(records)]
+\u2028\u2028\u2028\u2028expected\u2028=\u2028[(number,\u2028*(as_read(text)\u2028for\u2028text,\u2028_\u2028in\u2028record))\u2028for\u2028number,\u2028record\u2028in\u2028enumerate(records)]
+\u2028\u2028\u2028\u2028assert_same_rows(LAYOUT.records(frame(spark,\u2028lines,\u2028LINES).repartition(1)),\u2028expected)
 
 
 @FEW_EXAMPLES
-@given(st.lists(st.tuples(st.none() | awkward_text("\n", "\r"), st.none() | st.floats()), min_size=60, max_size=60))
-def test_an_export_reads_back_without_loss(spark, tmp_path_factory, values):
-    table = frame(spark, [(number, *value) for number, value in enumerate(values)], "id bigint, text string, x double")
-    path = str(tmp_path_factory.mktemp("export") / "csv")
-    write_csv(table, path)
-    expected = [
-        (number, as_read(text), x if x is not None and math.isfinite(x) else None) for number, (text, x) in enumerate(values)
-    ]
-    assert sorted(map(tuple, read_csv(spark, path, table.schema).collect())) == expected
-
-
-def test_each_line_is_judged_on_its_own(spark):
-    judged = {
-        None: ("blank", None),
-        "  ": ("blank", 1),
-        "Name,broken\"": ("header", None),
-        '"open,b,c': ("quoting", None),
-        "a,b,c": ("record", 3),
-        '12" single,b,c': ("quoting", None),
-        '"a" ,b,c': ("quoting", None),
-        '"a,b",c': ("too_few", 2),
-        "NA,,,": ("too_many", 4),
-        '"NA",b,c': ("no_name", 3),
-        " NA,b,c": ("record", 3),
-        '"' + '"",' * 100_000 + '",b,c': ("record", 3),
-    }
-    classified = LAYOUT.classify(frame(spark, enumerate(judged), LINES))
-    assert {row[LINE]: (row.kind, row.n_fields) for row in classified.collect()} == judged
-
-
-def test_one_text_value_makes_a_column_text(spark):
-    lines = frame(spark, enumerate(["1,1,", " 2 ,.5,NA", "1d,3, "]), LINES)
-    expected = [(1, "name", 0, 2, 0, 1, "text"), (2, "middle", 0, 2, 1, 0, "decimal"), (3, "last", 3, 0, 0, 0, "unknown")]
-    assert_same_rows(LAYOUT.infer_types(lines), expected)
-
-
-def test_lines_know_the_name_of_their_file(spark, tmp_path):
-    (tmp_path / "a b+c%20.csv").write_bytes(b"one\r\ntwo")
-    lines = read_lines(spark, str(tmp_path)).select("file_name", LINE)
-    assert_same_rows(lines, [("a b+c%20.csv", "one"), ("a b+c%20.csv", "two")])
-
-
-def test_absent_and_mistyped_columns_are_named(spark, odd_tables):
-    releases = read_table(spark, odd_tables, "game_releases")
-    with pytest.raises(ValueError, match="genre is missing; na_sales is string"):
-        require_columns(releases.drop("genre").withColumn("na_sales", releases.name), "game_releases")
-
-
-def test_a_write_replaces_the_table_even_if_it_reads_it(spark, store):
-    store.write("numbers", spark.range(3))
-    store.write("numbers", store.read("numbers").where("id > 0"))
-    assert_same_rows(store.read("numbers"), [(1,), (2,)])
-
-
-def test_a_write_that_stops_halfway_is_never_seen(spark, store):
-    def write_and_stop(path):
-        spark.range(9).write.parquet(path)
-        raise InterruptedError
-
-    with pytest.raises(InterruptedError):
-        store.replace("numbers", write_and_stop)
-    with pytest.raises(FileNotFoundError):
-        store.read("numbers")
-
-    store.write("numbers", spark.range(1))
-    with pytest.raises(InterruptedError):
-        store.replace("numbers", write_and_stop)
-    assert_same_rows(store.read("numbers"), [(0,)])
-
-
-def test_a_replayed_batch_is_appended_once(spark, store):
-    for batch_id in (0, 1, 1, 2):
-        store.append("numbers", spark.range(batch_id, batch_id + 1), batch_id)
-    assert_same_rows(store.read("numbers"), [(0,), (1,), (2,)])
-
-
-def test_the_store_leaves_other_files_alone(spark, store):
-    notes = Path(store.root) / "numbers" / "notes.txt"
-    notes.parent.mkdir(parents=True)
-    notes.write_text("keep me")
-    store.write("numbers", spark.range(1))
-    store.write("numbers", spark.range(2))
-    assert notes.read_text() == "keep me"
-
-
-def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
-    assert TableStore.scratch(spark, "job").root.startswith(spark.conf.get(CHECKPOINT_DIR))
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        shared_folder(cluster)
+@given(st.lists(st.tuples(st.none()\u2028|\u2028awkward_text("\n",\u2028"\r"),\u2028st.none()\u2028|\u2028st.floats()),\u2028min_size=60,\u2028max_size=60))
+def\u2028test_an_export_reads_back_without_loss(spark,\u2028tmp_path_factory,\u2028values):
+\u2028\u2028\u2028\u2028table\u2028=\u2028frame(spark,\u2028[(number,\u2028*value)\u2028for\u2028number,\u2028value\u2028in\u2028enumerate(values)],\u2028"id\u2028bigint,\u2028text\u2028string,\u2028x\u2028double")
+\u2028\u2028\u2028\u2028path\u2028=\u2028str(tmp_path_factory.mktemp("export")\u2028/\u2028"csv")
+\u2028\u2028\u2028\u2028write_csv(table,\u2028path)
+\u2028\u2028\u2028\u2028expected\u2028=\u2028[
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(number,\u2028as_read(text),\u2028x\u2028if\u2028x\u2028is\u2028not\u2028None\u2028and\u2028math.isfinite(x)\u2028else\u2028None)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028number,\u2028(text,\u2028x)\u2028in\u2028enumerate(values)
+\u2028\u2028\u2028\u2028]
+\u2028\u2028\u2028\u2028assert\u2028sorted(map(tuple,\u2028read_csv(spark,\u2028path,\u2028table.schema).collect()))\u2028==\u2028expected
+
+
+def\u2028test_each_line_is_judged_on_its_own(spark):
+\u2028\u2028\u2028\u2028judged\u2028=\u2028{
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028None:\u2028("blank",\u2028None),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"\u2028\u2028":\u2028("blank",\u20281),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"Name,broken\"":\u2028("header",\u2028None),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028'"open,b,c':\u2028("quoting",\u2028None),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"a,b,c":\u2028("record",\u20283),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028'12"\u2028single,b,c':\u2028("quoting",\u2028None),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028'"a"\u2028,b,c':\u2028("quoting",\u2028None),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028'"a,b",c':\u2028("too_few",\u20282),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"NA,,,":\u2028("too_many",\u20284),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028'"NA",b,c':\u2028("no_name",\u20283),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"\u2028NA,b,c":\u2028("record",\u20283),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028'"'\u2028+\u2028'"",'\u2028*\u2028100_000\u2028+\u2028'",b,c':\u2028("record",\u20283),
+\u2028\u2028\u2028\u2028}
+\u2028\u2028\u2028\u2028classified\u2028=\u2028LAYOUT.classify(frame(spark,\u2028enumerate(judged),\u2028LINES))
+\u2028\u2028\u2028\u2028assert\u2028{row[LINE]:\u2028(row.kind,\u2028row.n_fields)\u2028for\u2028row\u2028in\u2028classified.collect()}\u2028==\u2028judged
+
+
+def\u2028test_one_text_value_makes_a_column_text(spark):
+\u2028\u2028\u2028\u2028lines\u2028=\u2028frame(spark,\u2028enumerate(["1,1,",\u2028"\u20282\u2028,.5,NA",\u2028"1d,3,\u2028"]),\u2028LINES)
+\u2028\u2028\u2028\u2028expected\u2028=\u2028[
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(1,\u2028"name",\u20280,\u20282,\u20280,\u20281,\u2028"text"),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(2,\u2028"middle",\u20280,\u20282,\u20281,\u20280,\u2028"decimal"),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(3,\u2028"last",\u20283,\u20280,\u20280,\u20280,\u2028"unknown"),
+\u2028\u2028\u2028\u2028]
+\u2028\u2028\u2028\u2028assert_same_rows(LAYOUT.infer_types(lines),\u2028expected)
+
+
+def\u2028test_lines_know_the_name_of_their_file(spark,\u2028tmp_path):
+\u2028\u2028\u2028\u2028(tmp_path\u2028/\u2028"a\u2028b+c%20.csv").write_bytes(b"one\r\ntwo")
+\u2028\u2028\u2028\u2028lines\u2028=\u2028read_lines(spark,\u2028str(tmp_path)).select("file_name",\u2028LINE)
+\u2028\u2028\u2028\u2028assert_same_rows(lines,\u2028[("a\u2028b+c%20.csv",\u2028"one"),\u2028("a\u2028b+c%20.csv",\u2028"two")])
+
+
+def\u2028test_absent_and_mistyped_columns_are_named(spark,\u2028odd_tables):
+\u2028\u2028\u2028\u2028releases\u2028=\u2028read_table(spark,\u2028odd_tables,\u2028"game_releases")
+\u2028\u2028\u2028\u2028with\u2028pytest.raises(ValueError,\u2028match="genre\u2028is\u2028missing;\u2028na_sales\u2028is\u2028string"):
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028require_columns(releases.drop("genre").withColumn("na_sales",\u2028releases.name),\u2028"game_releases")
+
+
+def\u2028test_a_write_replaces_the_table_even_if_it_reads_it(spark,\u2028store):
+\u2028\u2028\u2028\u2028store.write("numbers",\u2028spark.range(3))
+\u2028\u2028\u2028\u2028store.write("numbers",\u2028store.read("numbers").where("id\u2028>\u20280"))
+\u2028\u2028\u2028\u2028assert_same_rows(store.read("numbers"),\u2028[(1,),\u2028(2,)])
+
+
+def\u2028test_a_write_that_stops_halfway_is_never_seen(spark,\u2028store):
+\u2028\u2028\u2028\u2028def\u2028write_and_stop(path):
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028spark.range(9).write.parquet(path)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028raise\u2028InterruptedError
+
+\u2028\u2028\u2028\u2028with\u2028pytest.raises(InterruptedError):
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028store.replace("numbers",\u2028write_and_stop)
+\u2028\u2028\u2028\u2028with\u2028pytest.raises(FileNotFoundError):
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028store.read("numbers")
+
+\u2028\u2028\u2028\u2028store.write("numbers",\u2028spark.range(1))
+\u2028\u2028\u2028\u2028with\u2028pytest.raises(InterruptedError):
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028store.replace("numbers",\u2028write_and_stop)
+\u2028\u2028\u2028\u2028assert_same_rows(store.read("numbers"),\u2028[(0,)])
+
+
+def\u2028test_a_replayed_batch_is_appended_once(spark,\u2028store):
+\u2028\u2028\u2028\u2028for\u2028batch_id\u2028in\u2028(0,\u20281,\u20281,\u20282):
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028store.append("numbers",\u2028spark.range(batch_id,\u2028batch_id\u2028+\u20281),\u2028batch_id)
+\u2028\u2028\u2028\u2028assert_same_rows(store.read("numbers"),\u2028[(0,),\u2028(1,),\u2028(2,)])
+
+
+def\u2028test_the_store_leaves_other_files_alone(spark,\u2028store):
+\u2028\u2028\u2028\u2028notes\u2028=\u2028Path(store.root)\u2028/\u2028"numbers"\u2028/\u2028"notes.txt"
+\u2028\u2028\u2028\u2028notes.parent.mkdir(parents=True)
+\u2028\u2028\u2028\u2028notes.write_text("keep\u2028me")
+\u2028\u2028\u2028\u2028store.write("numbers",\u2028spark.range(1))
+\u2028\u2028\u2028\u2028store.write("numbers",\u2028spark.range(2))
+\u2028\u2028\u2028\u2028assert\u2028notes.read_text()\u2028==\u2028"keep\u2028me"
+
+
+def\u2028test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
+\u2028\u2028\u2028\u2028assert\u2028TableStore.scratch(spark,\u2028"job").root.startswith(spark.conf.get(CHECKPOINT_DIR))
+
+
+def\u2028test_a_cluster_must_name_its_shared_folder():
+\u2028\u2028\u2028\u2028cluster\u2028=\u2028SimpleNamespace(conf={},\u2028sparkContext=SimpleNamespace(master="yarn",\u2028getCheckpointDir=lambda:\u2028None))
+\u2028\u2028\u2028\u2028with\u2028pytest.raises(RuntimeError,\u2028match=CHECKPOINT_DIR):
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028shared_folder(cluster)

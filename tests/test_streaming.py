@@ -36,16 +36,16 @@ def model(spark, odd_tables):
 
 
 @pytest.mark.parametrize(
-    ("statement", "job", "needs_model", "read"),
+    ("statement", "job", "needs_model", "table"),
     [
-        ("stream_upsert_releases", feed.upsert_releases, False, lambda store: feed.latest_releases(store).read()),
-        ("stream_platform_effects", feed.track_platform_effects, False, lambda store: store.read(feed.PLATFORM_EFFECTS)),
-        ("stream_tier_counts", feed.count_tiers, False, lambda store: store.read(feed.TIER_COUNTS)),
-        ("stream_score_feed", feed.score_scrapes, True, lambda store: store.read(feed.SCORES)),
-        ("stream_error_monitor", feed.monitor_error, True, lambda store: store.read(feed.ERRORS)),
+        ("stream_upsert_releases", feed.upsert_releases, False, feed.RELEASES),
+        ("stream_platform_effects", feed.track_platform_effects, False, feed.PLATFORM_EFFECTS),
+        ("stream_tier_counts", feed.count_tiers, False, feed.TIER_COUNTS),
+        ("stream_score_feed", feed.score_scrapes, True, feed.SCORES),
+        ("stream_error_monitor", feed.monitor_error, True, feed.ERRORS),
     ],
 )
-def test_a_feed_job_resumes_after_a_crash(spark, odd_tables, model, store, tmp_path, statement, job, needs_model, read):
+def test_feed_jobs_resume_after_a_crash(spark, odd_tables, model, store, tmp_path, statement, job, needs_model, table):
     scrapes = made_up.odd_tables()["release_feed"]
     landed = Path(table_path(str(tmp_path), "release_feed"))
     landed.mkdir()
@@ -59,7 +59,8 @@ def test_a_feed_job_resumes_after_a_crash(spark, odd_tables, model, store, tmp_p
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         land_and_run(1, CrashingStore(spark, store.root))
     land_and_run(2, store)
-    assert_matches_sql(read(store), sql.statement(statement), odd_tables)
+    kept = feed.latest_releases(store).read() if table == feed.RELEASES else store.read(table)
+    assert_matches_sql(kept, sql.statement(statement), odd_tables)
 
 
 def test_landing_files_are_loaded_once_across_a_crash(spark, store, tmp_path):
@@ -71,7 +72,8 @@ def test_landing_files_are_loaded_once_across_a_crash(spark, store, tmp_path):
 
     def land_and_run(target):
         file_name, own_lines = next(files)
-        (landed / file_name).write_text("\n".join(line["line_text"] or "" for line in own_lines), encoding="utf-8")
+        # The byte order mark that opens a file is not text, unlike one that is part of a line.
+        (landed / file_name).write_text("\n".join(line["line_text"] or "" for line in own_lines), encoding="utf-8-sig")
         landing.load_landing_files(stream_lines(spark, str(landed)), target).awaitTermination()
 
     land_and_run(store)

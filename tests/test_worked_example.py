@@ -8,7 +8,7 @@ from effectframe.models.solver import fit_grid
 from effectframe.models.tally import tally
 from effectframe.operators.ranking import top_n_with_ties
 from effectframe.sales import report
-from effectframe.sales.leaderboard import FACTORS, Protocol, evaluate_models, leaderboard, winner
+from effectframe.sales.leaderboard import FACTORS, Protocol, leaderboard, winner
 from effectframe.sales.staging import TARGET
 from effectframe.sources.store import TableStore
 from tests.made_up import WORKED_EXAMPLE
@@ -57,7 +57,8 @@ def test_in_sample_errors(staged):
         *(1.253162, 1.294369, 1.568000),
         *(1.164138, 1.204612, 1.486249),
     ]
-    assert column(errors.where("n_factors IN (1, 2, 4, 5)"), "train_rmse", ["n_factors", "penalty"]) == close_to(expected)
+    of_tuned_models = errors.where("n_factors IN (1, 2, 4, 5)")
+    assert column(of_tuned_models, "train_rmse", ["n_factors", "penalty"]) == close_to(expected)
 
 
 @pytest.mark.parametrize(
@@ -68,7 +69,7 @@ def test_in_sample_errors(staged):
     ],
 )
 def test_leaderboards_on_a_fixed_split(staged, protocol, scores, best_id):
-    board = leaderboard(evaluate_models(staged.withColumn("is_test", F.expr("row_id % 2 = 1"))), protocol)
+    board = leaderboard(staged.withColumn("is_test", F.expr("row_id % 2 = 1")), protocol)
     assert column(board, "penalty", "model_id") == [None, 0, 0, 0, 0.25, 0.25, 1.5]
     assert column(board, "rmse", "model_id") == close_to(scores)
     assert winner(board).first().model_id == best_id
