@@ -134,17 +134,15 @@ def _grouping_id(grouping: Sequence[int], n_factors: int) -> int:
 def _cells_of(grouping: Sequence[int]) -> str:
     """SQL for the cells that a group adds to.
 
-    Single levels and the whole sample are summed up from the pairs with the first factor, which
-    is cheaper than grouping every row for them as well.
+    A factor's single levels are summed up from its pairs with factor 1. The pairs of factors 1 and 2
+    also give factor 1's levels and the whole sample. That is cheaper than grouping every row for them.
     """
     first, last = grouping[0], grouping[-1]
     cells = [(first, last)] if first != last else []
     if first == 1:
         cells.append((MEAN, last))
-    if last == 2:
-        cells.append((MEAN, first))
     if last <= 2:
-        cells.append((None, MEAN))
+        cells += [cell for cell in [(MEAN, first), (None, MEAN)] if cell not in cells]
 
     def end(number: int | None, prefix: str) -> str:
         level = f"factor_{number}" if number else "string(NULL)"

@@ -42,7 +42,7 @@ Pi,A,2006,Sports,P,2.00,1.10,0,0,0,82,60,8.0,150
 NA,A,2006,Sports,P,9.00,6.00,0,0,0,99,80,9.9,999
 """
 
-_ODD_TEXT = [None, "", " ", "NA", "N/A", "null", "a,b", '"', 'say "hi", ok', "back\\slash\\", " padded ", "é", "e\u0301"]
+_ODD_TEXT = [None, "", " ", "NA", "N/A", "null", "a,b", '"', 'say "hi", ok', "a\\b\\", " padded ", "é", "e\u0301"]
 _ODD_NUMBER_TEXT = [None, "", " ", "NA", "tbd", "7,5", "1d", "0x8", "NaN", "Infinity", "1e999", "７", "\t7", "-0"]
 _ODD_SCORE_TEXT = [*_ODD_NUMBER_TEXT, "7\n", "+9", ".5", "6.", "65e-1", "85", "-0.2"]
 _ODD_SALES = [None, math.nan, math.inf, -math.inf, -0.0, -0.3, 0.05, 0.1, 0.25, 0.5, 1.0]
