@@ -71,7 +71,7 @@ class EffectsModel:
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``<factor>_effect`` for each factor, ``n_unseen`` and the unclipped ``prediction``.
 
-        An unseen level has the effect 0 and counts in ``n_unseen``. Streams are welcome.
+        An unseen level has the effect 0 and counts in ``n_unseen``.
         """
         found = {factor: quoted(f"_{factor}_effect") for factor in self.factor_types}
         effects = {factor: f"coalesce({name}, 0D)" for factor, name in found.items()}
@@ -91,8 +91,7 @@ class EffectsModel:
         if given != self.factor_types:
             raise TypeError(f"The model was fitted on factors {dict(self.factor_types)}, but the rows have {given}.")
         for factor in self.factor_types:
-            # A stream cannot be counted in advance, so its crowded levels are taken to be the model's.
-            rows = lookup_level(rows, self.effects, factor, "effect", f"_{factor}_effect", counted=rows.isStreaming)
+            rows = lookup_level(rows, self.effects, factor, "effect", f"_{factor}_effect")
         return rows
 
     def save(self, store: TableStore, name: str) -> None:

@@ -1,4 +1,4 @@
-"""Exact quantiles for any number of rows, groups and distinct values, and sketched ones.
+"""Exact quantiles for any number of rows, groups and distinct values.
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here the rows are
 reduced to one count per distinct value, and quantiles are read off the running counts.
@@ -11,14 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.literals import constant, double_sql
-from effectframe.operators.columns import labelled_rows
+from effectframe.functions.literals import double_sql
 from effectframe.operators.ordering import running_totals
 from effectframe.operators.snapshot import snapshot
 
-# A KLL sketch of this size places a value to within about 0.02% of the column's length.
-_SKETCH_SIZE = 16_384
-
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct ``value`` of the column, null included.
@@ -90,25 +86,3 @@ def six_number_summary(
 def exact_quantile(df: DataFrame, column: str, p: float) -> float | None:
     """The ``p`` quantile of a whole column, or ``None`` if it has no values."""
     return distribution(df, column).agg(quantile(p)).first()[0]
-
-
-def approx_percentiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Estimate percentiles of several columns in one pass that shuffles only sketches.
-
-    Each ``estimate`` is a value of its column. The sketches are randomised, so reruns may differ.
-    """
-    sketches = {
-        name: [
-            F.count(name).alias("n_values"),
-            F.kll_sketch_agg_double(F.col(name).cast("double"), _SKETCH_SIZE).alias("sketch"),
-        ]
-        for name in columns
-    }
-    ranks = F.lit([percent / 100 for percent in percents])
-    estimates = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", ranks))
-    return (
-        df.agg(labelled_rows("column_name", sketches))
-        .select("column_name", "n_values", estimates.alias("estimates"))
-        .select("*", F.posexplode(constant(percents, "array<int>")).alias("slot", "percent"))
-        .selectExpr("column_name", "percent", "n_values", "estimates[slot] AS estimate")
-    )

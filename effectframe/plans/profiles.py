@@ -9,8 +9,8 @@ from effectframe.functions.aggregates import pearson
 from effectframe.operators import profile
 from effectframe.operators.correlation import pairwise_correlations, rank_correlations
 from effectframe.operators.histogram import Chart, histograms
-from effectframe.operators.levels import approx_distinct_counts, level_counts
-from effectframe.operators.quantiles import approx_percentiles
+from effectframe.operators.levels import level_counts
+from effectframe.operators.sketches import approx_distinct_counts, approx_percentiles
 from effectframe.plans.inputs import loaded_releases, raw_releases, sales_history, staged_releases, stratified_train
 from effectframe.sales import report
 from effectframe.sales.staging import CATEGORY_COLUMNS, NUMERIC_COLUMNS, REVIEW_COLUMNS, TARGET, TIER, named

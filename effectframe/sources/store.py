@@ -50,10 +50,14 @@ class TableStore:
         """An empty store for one run of a job, inside the session's shared folder."""
         return cls(spark, f"{shared_folder(spark).rstrip('/')}/effectframe/{job}-{uuid.uuid4().hex}")
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table with ``df``, as Parquet, and return the table as written."""
-        path = self.replace(name, df.write.partitionBy(*partition_by).parquet)
-        return self.spark.read.schema(df.schema).parquet(path)
+    def write(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None
+    ) -> DataFrame:
+        """Replace a table with ``df``, as Parquet, and return the table as written.
+
+        A stream passes its ``batch_id``, so that a batch that is replayed changes the table only once.
+        """
+        return self.spark.read.schema(df.schema).parquet(self._write_parquet(name, _FULL, df, partition_by, batch_id))
 
     def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent tables side by side, so that small stages share the cluster."""
@@ -69,17 +73,11 @@ class TableStore:
 
     def replace(self, name: str, write: Callable[[str], None]) -> str:
         """Replace a table with whatever ``write`` puts at the path it is given; returns that path."""
-        return self._publish(name, _FULL, uuid.uuid4().hex[:8], write)
+        return self._publish(name, _FULL, write)
 
     def append(self, name: str, df: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to a Parquet table. A stream's batch that is replayed is added only once."""
-        tag = uuid.uuid4().hex[:8] if batch_id is None else f"batch{batch_id}"
-        newest = next(self._published(name), None)
-        if newest is not None and newest.tag == tag:
-            # A stream saves its state only if the batch is computed, so it is computed and discarded.
-            df.write.format("noop").mode("append").save()
-        else:
-            self._publish(name, _APPEND, tag, df.write.parquet)
+        """Add rows to a Parquet table, only once for each ``batch_id`` of a stream."""
+        self._write_parquet(name, _APPEND, df, (), batch_id)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a Parquet table."""
@@ -100,9 +98,20 @@ class TableStore:
             raise FileNotFoundError(f"No complete table {name!r} under {self.root}.")
         return paths[::-1]
 
-    def _publish(self, name: str, kind: str, tag: str, write: Callable[[str], None]) -> str:
+    def _write_parquet(
+        self, name: str, kind: str, df: DataFrame, partition_by: Sequence[str], batch_id: int | None
+    ) -> str:
+        tag = None if batch_id is None else f"batch{batch_id}"
+        newest = next(self._published(name), None)
+        if newest is not None and newest.tag == tag:
+            # A stream saves its state only if the batch is computed, so it is computed and discarded.
+            df.write.format("noop").mode("append").save()
+            return self._path(name, newest)
+        return self._publish(name, kind, df.write.partitionBy(*partition_by).parquet, tag)
+
+    def _publish(self, name: str, kind: str, write: Callable[[str], None], tag: str | None = None) -> str:
         number = max((version.number for version in self._begun(name)), default=0) + 1
-        path = self._path(name, _Version(number, kind, tag))
+        path = self._path(name, _Version(number, kind, tag or uuid.uuid4().hex[:8]))
         write(path)
         file_system, marker = self._locate(f"{path}/{_MARKER}")
         file_system.create(marker, False).close()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from effectframe.functions.aggregates import rmse
 from effectframe.functions.dates import utc_date
 from effectframe.models.effects import EffectsModel, single_factor_effects
 from effectframe.sales.leaderboard import PENALTY
@@ -15,13 +14,13 @@ from effectframe.sales.staging import ROW_ID, TARGET, TIER, stage, with_sales
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import LISTING_COLUMNS
 from effectframe.streaming.latest_table import LatestTable
-from effectframe.streaming.runner import keep_current, start
+from effectframe.streaming.runner import add_to_sums, first_sightings, start
 
 # The tables that the jobs keep.
 RELEASES, TIER_COUNTS, PLATFORM_EFFECTS = "latest_releases", "daily_tier_counts", "platform_effects"
 SCORES, ERRORS = "feed_scores", "weekly_errors"
 
-ERROR_WINDOW, ERROR_SLIDE = "7 days", "1 day"
+ERROR_WINDOW_DAYS = 7
 
 
 def latest_releases(store: TableStore) -> LatestTable:
@@ -31,9 +30,12 @@ def latest_releases(store: TableStore) -> LatestTable:
 
 def upsert_releases(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep each listing's latest named scrape, staged, in ``latest_releases``."""
-    table = latest_releases(store)
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        latest_releases(store).upsert(batch)
+
     scrapes = stage(feed).select(ROW_ID, "scrape_id", "scraped_at", *LISTING_COLUMNS, TIER)
-    return start(scrapes.writeStream.foreachBatch(lambda batch, _: table.upsert(batch)), store, RELEASES, every)
+    return start(scrapes, upsert, store, RELEASES, every)
 
 
 def track_platform_effects(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -50,52 +52,64 @@ def track_platform_effects(feed: DataFrame, store: TableStore, every: str | None
         store.write(PLATFORM_EFFECTS, effects.selectExpr("platform", "n_rows", "mean AS mean_sales", "effect"))
 
     scrapes = stage(feed).select(ROW_ID, *SCRAPE_VERSION, "platform", TARGET)
-    return start(scrapes.writeStream.foreachBatch(refit), store, PLATFORM_EFFECTS, every)
+    return start(scrapes, refit, store, PLATFORM_EFFECTS, every)
 
 
 def count_tiers(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep the scrapes per UTC day and tier, and how many lack scores or a year, in ``daily_tier_counts``."""
-    counts = (
-        _distinct_scrapes(feed, "scraped_at", TIER, "critic_score", "user_score", "year_of_release")
-        .groupBy(utc_date(F.col("scraped_at")).alias("scrape_day"), TIER)
-        .agg(
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(utc_date(F.col("scraped_at")).alias("scrape_day"), TIER).agg(
             F.expr("count(*) AS n_scrapes"),
             F.expr("count_if(critic_score IS NULL) AS n_no_critic"),
             F.expr("count_if(user_score IS NULL) AS n_no_user"),
             F.expr("count_if(year_of_release IS NULL) AS n_no_year"),
         )
-    )
-    return keep_current(counts, store, TIER_COUNTS, every)
+        add_to_sums(store, TIER_COUNTS, counts, ["scrape_day", TIER], batch_id)
+
+    scrapes = _new_scrapes(feed, "scraped_at", TIER, "critic_score", "user_score", "year_of_release")
+    return start(scrapes, count, store, TIER_COUNTS, every)
 
 
 def score_scrapes(feed: DataFrame, store: TableStore, model: EffectsModel, every: str | None = None) -> StreamingQuery:
     """Append each scrape's sales and the model's ``prediction`` to ``feed_scores``."""
-    scrapes = _distinct_scrapes(feed, ROW_ID, TARGET, *model.factor_types)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        store.append(SCORES, batch, batch_id)
+        store.append(SCORES, model.predict(batch).select("scrape_id", ROW_ID, TARGET, "prediction"), batch_id)
 
-    scores = model.predict(scrapes).select("scrape_id", ROW_ID, TARGET, "prediction")
-    return start(scores.writeStream.foreachBatch(score), store, SCORES, every)
+    return start(_new_scrapes(feed, ROW_ID, TARGET, *model.factor_types), score, store, SCORES, every)
 
 
 def monitor_error(feed: DataFrame, store: TableStore, model: EffectsModel, every: str | None = None) -> StreamingQuery:
-    """Keep the error of the model and of its mean, over sliding seven-day windows, in ``weekly_errors``."""
-    scrapes = _distinct_scrapes(with_sales(feed), "scraped_at", TARGET, *model.factor_types)
-    sales = F.col(TARGET)
-    errors = (
-        model.predict(scrapes)
-        .groupBy(F.window("scraped_at", ERROR_WINDOW, ERROR_SLIDE))
-        .agg(
-            F.expr("count(*) AS n_scrapes"),
-            rmse(sales - F.col("prediction")).alias("model_rmse"),
-            rmse(sales - model.mean_column()).alias("baseline_rmse"),
+    """Keep the error of the model and of its mean, over sliding seven-day windows, in ``weekly_errors``.
+
+    Squared errors are summed per UTC day, and only those sums are spread over the windows.
+    """
+
+    def monitor(batch: DataFrame, batch_id: int) -> None:
+        sales = F.col(TARGET)
+        squares = (
+            model.predict(batch)
+            .groupBy(utc_date(F.col("scraped_at")).alias("day"))
+            .agg(
+                F.count("*").alias("n_scrapes"),
+                F.sum((sales - F.col("prediction")) ** 2).alias("model_squares"),
+                F.sum((sales - model.mean_column()) ** 2).alias("baseline_squares"),
+            )
         )
-        .select(utc_date(F.col("window.start")).alias("window_start"), "n_scrapes", "model_rmse", "baseline_rmse")
-    )
-    return keep_current(errors, store, ERRORS, every)
+        store.write(ERRORS, _window_errors(add_to_sums(store, f"{ERRORS}_by_day", squares, ["day"], batch_id)))
+
+    scrapes = _new_scrapes(with_sales(feed), "scraped_at", TARGET, *model.factor_types)
+    return start(scrapes, monitor, store, ERRORS, every)
+
+
+def _window_errors(daily: DataFrame) -> DataFrame:
+    starts = F.sequence(F.date_sub("day", ERROR_WINDOW_DAYS - 1), "day")
+    errors = (F.expr(f"sqrt(sum({of}_squares) / sum(n_scrapes)) AS {of}_rmse") for of in ("model", "baseline"))
+    windows = daily.withColumn("window_start", F.explode(starts)).groupBy("window_start")
+    return windows.agg(F.sum("n_scrapes").alias("n_scrapes"), *errors)
 
 
-def _distinct_scrapes(feed: DataFrame, *columns: str) -> DataFrame:
-    """Each named scrape once, however late its copies come, staged and cut down to ``columns``."""
-    return stage(feed).select("scrape_id", *columns).dropDuplicates(["scrape_id"])
+def _new_scrapes(feed: DataFrame, *columns: str) -> DataFrame:
+    """Each named scrape once, staged and cut down to its id and ``columns``."""
+    return first_sightings(stage(feed).select("scrape_id", *columns))

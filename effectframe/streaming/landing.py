@@ -27,7 +27,7 @@ def load_landing_files(lines: DataFrame, store: TableStore, every: str | None =
         store.append(QUARANTINE, CHART_CSV.rejects(batch), batch_id)
         store.append(LOAD_COUNTS, _count_lines(batch), batch_id)
 
-    return start(lines.select("file_name", LINE).writeStream.foreachBatch(load), store, RECORDS, every)
+    return start(lines.select("file_name", LINE), load, store, RECORDS, every)
 
 
 def load_report(store: TableStore) -> DataFrame:

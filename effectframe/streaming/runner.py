@@ -1,17 +1,18 @@
-"""Start streams so that they can resume, with their state kept off the heap."""
+"""The parts that streaming jobs share: a resumable start, dropping copies and keeping sums."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from effectframe.sources.store import TableStore
 
-# Remembering every scrape id outgrows memory, so state goes to RocksDB unless the session chooses.
+# Remembering every scrape outgrows memory, so state goes to RocksDB unless the session chooses.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,24 +25,37 @@ _STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
-def start(writer: DataStreamWriter, store: TableStore, job: str, every: str | None) -> StreamingQuery:
-    """Start a stream whose progress is kept in the store under the name ``job``.
+def start(
+    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], store: TableStore, job: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch and its id to ``write_batch``, keeping the progress in the store under ``job``.
 
-    It runs a batch ``every`` interval, such as ``"5 minutes"``. Without one, it works through
-    what has arrived so far and then ends.
+    A batch runs ``every`` interval, such as ``"5 minutes"``. Without one, the stream works through
+    what has arrived so far and then ends. After a stop, the last batch may be handed over again.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, _session_defaults(store.spark, _STATE_DEFAULTS):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{store.root}/_progress/{job}").start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    with _STARTING, _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
+        return writer.start(checkpointLocation=f"{store.root}/_progress/{job}")
 
 
-def keep_current(totals: DataFrame, store: TableStore, name: str, every: str | None) -> StreamingQuery:
-    """Replace the table ``name`` with a small streaming aggregate after each batch."""
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives, however late its copies come.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation folds them
+    together before the shuffle. A row is new as long as only one batch time has seen it.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    sightings = stamped.groupBy(*stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    return sightings.where("_is_new").drop("_is_new")
 
-    def replace(batch: DataFrame, _batch_id: int) -> None:
-        store.write(name, batch)
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(replace), store, name, every)
+def add_to_sums(store: TableStore, name: str, sums: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+    """Add a batch's ``sums`` by ``keys`` to a stored table of the same shape, once, and return the table."""
+    if store.exists(name):
+        totals = (F.sum(column).alias(column) for column in sums.columns if column not in keys)
+        sums = store.read(name).unionByName(sums).groupBy(*keys).agg(*totals)
+    return store.write(name, sums, batch_id=batch_id)
 
 
 @contextmanager

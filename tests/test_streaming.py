@@ -21,12 +21,12 @@ from tests.compare import assert_matches_sql, assert_same_rows
 class CrashingStore(TableStore):
     """Fails right after its first write has been published, before the stream can record the batch."""
 
-    def replace(self, name, write):
-        super().replace(name, write)
+    def write(self, *args, **options):
+        super().write(*args, **options)
         raise InterruptedError
 
-    def append(self, name, df, batch_id=None):
-        super().append(name, df, batch_id)
+    def append(self, *args, **options):
+        super().append(*args, **options)
         raise InterruptedError
 
 
