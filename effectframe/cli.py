@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from effectframe.jobs import analysis, forecast, ingest, prepare
 from effectframe.models.effects import EffectsModel
 from effectframe.sales.staging import stage
+from effectframe.settings import session_builder
 from effectframe.sources.csv_files import stream_lines
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import read_checked, stream_table
@@ -25,8 +26,8 @@ _MODEL_FEED_JOBS = {"scores": feed.score_scrapes, "errors": feed.monitor_error}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command on the session that ``spark-submit`` set up, or on a local one."""
     args = _parser().parse_args(argv)
-    builder = SparkSession.builder.appName(f"effectframe {args.command}").config("spark.ui.enabled", "false")
-    args.run(args, TableStore(builder.getOrCreate(), args.output))
+    spark = session_builder(f"effectframe {args.command}").getOrCreate()
+    args.run(args, TableStore(spark, args.output))
 
 
 def _parser() -> argparse.ArgumentParser:

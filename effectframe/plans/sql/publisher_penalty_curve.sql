@@ -5,6 +5,6 @@ cases AS (
 ),
 $fitted
 SELECT penalty_step, penalty, $train_rmse AS train_rmse, $test_rmse AS test_rmse,
-       row_number() OVER (ORDER BY round(test_rmse, 12), penalty) = 1 AS is_best
+       test_rmse IS NOT NULL AND row_number() OVER (ORDER BY round(test_rmse, 12), penalty) = 1 AS is_best
 FROM fitted
 GROUP BY penalty_step, penalty

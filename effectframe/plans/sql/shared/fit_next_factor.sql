@@ -5,8 +5,8 @@ SELECT * EXCLUDE (effect, level_rows) REPLACE (
     list_append(sizes, level_rows) AS sizes
 )
 FROM (
-    SELECT *, if(turn <= len(levels), $level_effect, 0) AS effect,
-           count(*) FILTER (is_train) OVER level AS level_rows
+    SELECT *, count(nullif(is_train, false)) OVER level AS level_rows,
+           if(turn <= len(levels), $level_effect, 0) AS effect
     FROM previous
     WINDOW level AS (PARTITION BY fit, penalty, levels[turn])
 )

@@ -1,5 +1,5 @@
 fitted_0 AS (
-    SELECT *, avg(y) FILTER (is_train) OVER (PARTITION BY fit, penalty) AS mean, mean AS prediction,
+    SELECT *, avg(if(is_train, y, NULL)) OVER (PARTITION BY fit, penalty) AS mean, mean AS prediction,
            1 AS turn, []::DOUBLE[] AS effects, []::BIGINT[] AS sizes
     FROM cases
 ),

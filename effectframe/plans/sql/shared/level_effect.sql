@@ -1,4 +1 @@
-coalesce(
-    sum(y - prediction) FILTER (is_train) OVER level / nullif(count(*) FILTER (is_train) OVER level + penalty, 0),
-    0
-)
+coalesce(sum(if(is_train, y - prediction, 0)) OVER level / nullif(level_rows + penalty, 0), 0)

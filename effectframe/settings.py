@@ -1,4 +1,4 @@
-"""The Spark settings that the library reads from the session."""
+"""The Spark settings that the library reads from the session, and those it suggests for a new one."""
 
 from __future__ import annotations
 
@@ -11,6 +11,18 @@ SMALL_TABLE_BYTES = "spark.effectframe.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
 
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder for a session without a web UI that plans quickly. Any other session works as well."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        # Recording a Python call site for every column expression slows down building plans.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One report compiles more classes than the default cache of 100 holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+    )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that holds checkpoints and scratch tables.
 

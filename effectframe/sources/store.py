@@ -3,8 +3,8 @@
 Each write goes to a new numbered folder, ``<root>/<table>/v000001-...``, and is published by a
 marker file once it is complete. A table consists of its newest full version and the appends
 after it. A job that stops halfway therefore leaves the previous rows in place, a rerun replaces
-them, and a job may read the table that it replaces. Nothing is ever deleted: superseded
-versions are left to the storage's retention rules. A table takes one writer at a time.
+them, and a job may read the table that it replaces. Nothing is ever deleted here;
+``superseded`` lists what an operator may remove. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -89,14 +89,22 @@ class TableStore:
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's current rows, oldest first."""
-        paths = []
+        return [self._path(name, version) for version in self._current(name)]
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of earlier writes, finished or not, that a later full version has replaced."""
+        oldest = self._current(name)[0]
+        return [self._path(name, version) for version in sorted(self._begun(name)) if version < oldest]
+
+    def _current(self, name: str) -> list[_Version]:
+        versions = []
         for version in self._published(name):
-            paths.append(self._path(name, version))
+            versions.insert(0, version)
             if version.kind == _FULL:
                 break
-        if not paths:
+        if not versions:
             raise FileNotFoundError(f"No complete table {name!r} under {self.root}.")
-        return paths[::-1]
+        return versions
 
     def _write_parquet(
         self, name: str, kind: str, df: DataFrame, partition_by: Sequence[str], batch_id: int | None

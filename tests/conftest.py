@@ -6,9 +6,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from effectframe.settings import SMALL_TABLE_BYTES
+from effectframe.settings import SMALL_TABLE_BYTES, session_builder
 from effectframe.sources.store import TableStore
 from tests import made_up
 
@@ -16,10 +15,10 @@ from tests import made_up
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Far from UTC, so that a date taken in the session's zone shows up as a failure.

@@ -121,6 +121,15 @@ def test_a_replayed_batch_is_appended_once(spark, store):
     assert_same_rows(store.read("numbers"), [(0,), (1,), (2,)])
 
 
+def test_only_versions_before_the_last_full_one_are_superseded(spark, store):
+    store.write("numbers", spark.range(1))
+    store.append("numbers", spark.range(1))
+    earlier = store.paths("numbers")
+    assert store.superseded("numbers") == []
+    store.write("numbers", spark.range(1))
+    assert store.superseded("numbers") == earlier
+
+
 def test_the_store_leaves_other_files_alone(spark, store):
     notes = Path(store.root) / "numbers" / "notes.txt"
     notes.parent.mkdir(parents=True)
