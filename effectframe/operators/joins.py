@@ -84,22 +84,27 @@ def complete(results: DataFrame, keys: Sequence[str], expected: Sequence[Mapping
     return constant_rows(results.sparkSession, expected, schema).join(F.broadcast(results), list(keys), "left")
 
 
-def listed(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose unique ``key`` occurs in ``ids``."""
-    return df.join(_distinct_ids(ids, key), key, "left_semi")
+class IdList:
+    """A list of ids that picks rows of tables in which those ids are unique.
 
+    The list is reduced to distinct ids and measured once. If it is small it is broadcast, and the
+    tables are not shuffled. Either way, an id that is listed very often crowds no task.
+    """
 
-def unlisted(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` whose unique ``key`` does not occur in ``ids``."""
-    return df.join(_distinct_ids(ids, key), key, "left_anti")
-
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        ids = snapshot(rows.select(key).distinct())
+        self._key = key
+        self._ids = ids.frame.hint("broadcast" if ids.is_small else "merge")
 
-def flag_listed(df: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
-    """``df`` with a Boolean column ``flag`` that tells whether its unique ``key`` occurs in ``ids``."""
-    marked = _distinct_ids(ids, key).withColumn(flag, F.lit(True))
-    return df.join(marked, key, "left").withColumn(flag, F.col(flag).isNotNull())
+    def listed(self, df: DataFrame) -> DataFrame:
+        """The rows that are on the list."""
+        return df.join(self._ids, self._key, "left_semi")
 
+    def unlisted(self, df: DataFrame) -> DataFrame:
+        """The rows that are not on the list."""
+        return df.join(self._ids, self._key, "left_anti")
 
-def _distinct_ids(ids: DataFrame, key: str) -> DataFrame:
-    """Each id once, so that an id that is listed very often does not crowd a join task."""
-    return ids.select(key).distinct()
+    def flag(self, df: DataFrame, name: str) -> DataFrame:
+        """All rows, with a Boolean column ``name`` that tells whether they are on the list."""
+        joined = df.join(self._ids.withColumn(name, F.lit(True)), self._key, "left")
+        return joined.withColumn(name, F.col(name).isNotNull())

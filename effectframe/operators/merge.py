@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.literals import quoted
+from effectframe.operators.joins import IdList
 
 
 def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -25,15 +25,14 @@ def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Replace or insert whole rows by a ``key`` that is unique on both sides.
 
     ``status`` tells whether a row was ``kept``, ``updated`` or ``inserted``. Columns that only
-    ``changes`` has follow it, and are null in kept rows.
+    ``changes`` has follow it, and are null in kept rows. As long as the changed keys are few
+    enough to broadcast, the table is not shuffled.
     """
-    values = [quoted(name) for name in table.columns if name != key]
-    extras = [quoted(name) for name in changes.columns if name not in table.columns]
-    joined = table.alias("old").join(changes.alias("new"), F.expr(f"old.{quoted(key)} = new.{quoted(key)}"), "full")
-    is_kept, is_inserted = f"new.{quoted(key)} IS NULL", f"old.{quoted(key)} IS NULL"
-    return joined.selectExpr(
-        f"coalesce(new.{quoted(key)}, old.{quoted(key)}) AS {quoted(key)}",
-        f"CASE WHEN {is_kept} THEN 'kept' WHEN {is_inserted} THEN 'inserted' ELSE 'updated' END AS status",
-        *(f"new.{name}" for name in extras),
-        *(f"IF({is_kept}, old.{name}, new.{name}) AS {name}" for name in values),
-    )
+    changed = IdList(changes, key)
+    kept = changed.unlisted(table).withColumn("status", F.lit("kept"))
+    flagged = IdList(changed.listed(table), key).flag(changes, "status")
+    applied = flagged.withColumn("status", F.expr("IF(status, 'updated', 'inserted')"))
+
+    extras = [name for name in changes.columns if name not in table.columns]
+    values = [name for name in table.columns if name != key]
+    return kept.unionByName(applied, allowMissingColumns=True).select(key, "status", *extras, *values)

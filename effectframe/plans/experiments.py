@@ -23,7 +23,7 @@ from effectframe.operators.quantiles import exact_quantile
 from effectframe.operators.ranking import mark_best
 from effectframe.operators.scoring import bootstrap_rmse
 from effectframe.operators.snapshot import checkpoint, with_share
-from effectframe.plans.inputs import divide_by_holdout, flag_holdout, holdout_history, sales_history, staged_releases
+from effectframe.plans.inputs import holdout_history, holdout_list, holdout_sets, sales_history, staged_releases
 from effectframe.sales.leaderboard import FACTORS, PENALTY, PENALTY_GRID, fit_sales_model
 from effectframe.sales.splitting import IS_TEST, held_out_rows, plan_sales_split, train_rows
 from effectframe.sales.staging import CATEGORY_COLUMNS, ROW_ID, TARGET, TIER
@@ -68,7 +68,7 @@ def repeated_split_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bootstrap_rmse_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put a 95% interval around the holdout error of the average and of the five-factor model."""
-    train, test = divide_by_holdout(sales_history(spark, tables_dir).select(ROW_ID, TARGET, *FACTORS), tables_dir)
+    train, test = holdout_sets(spark, tables_dir, *FACTORS)
     model, sales = fit_sales_model(train), F.col(TARGET)
     errors = {"mean": sales - model.mean_column(), "effects": sales - F.col("prediction")}
     return bootstrap_rmse(model.predict(test), errors, ROW_ID).withColumnRenamed("n_rows", "n_test")
@@ -76,8 +76,7 @@ def bootstrap_rmse_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Break the holdout error down by true sales tier, to see where the model over- and underpredicts."""
-    history = sales_history(spark, tables_dir).select(ROW_ID, TARGET, TIER, *FACTORS)
-    train, test = divide_by_holdout(history, tables_dir)
+    train, test = holdout_sets(spark, tables_dir, TIER, *FACTORS)
     error = F.col(TARGET) - F.col("prediction")
     tiers = (
         fit_sales_model(train)
@@ -96,7 +95,7 @@ def error_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_sales_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test whether fitting on log sales stops huge hits from inflating the predictions for ordinary games."""
-    train, test = divide_by_holdout(sales_history(spark, tables_dir).select(ROW_ID, TARGET, *FACTORS), tables_dir)
+    train, test = holdout_sets(spark, tables_dir, *FACTORS)
     train = train.withColumn("log_sales", F.expr(f"log1p(greatest({TARGET}, 0))"))
     models = EffectsModel.fit_each(train, [TARGET, "log_sales"], FACTORS, PENALTY)
     predicted = models["log_sales"].predict(models[TARGET].predict(test, "raw"), "log")
@@ -148,7 +147,7 @@ def per_platform_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regional_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune and score the five-factor model for every sales region and for worldwide sales."""
-    listings = flag_holdout(staged_releases(spark, tables_dir), tables_dir)
+    listings = holdout_list(spark, tables_dir).flag(staged_releases(spark, tables_dir), IS_TEST)
     errors = fit_grid(tally(listings, SALES_COLUMNS, FACTORS, [HOLDOUT]), PENALTY_GRID).errors()
     scores = F.expr("struct(penalty, baseline_rmse, test_rmse AS model_rmse)")
     return (

@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effectframe.operators.joins import flag_listed, listed, unlisted
+from effectframe.operators.joins import IdList
 from effectframe.sales.splitting import IS_TEST, split_listings, train_rows
-from effectframe.sales.staging import ROW_ID, load, stage, with_sales
+from effectframe.sales.staging import ROW_ID, TARGET, load, stage, with_sales
 from effectframe.sources.csv_files import restore_files
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import read_table
@@ -44,20 +44,21 @@ def stratified_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_rows(stratified_history(spark, tables_dir))
 
 
-def flag_holdout(listings: DataFrame, tables_dir: str) -> DataFrame:
-    """``listings`` with ``is_test`` for those on the analysts' holdout lists."""
-    return flag_listed(listings, read_table(listings.sparkSession, tables_dir, "holdout_rows"), ROW_ID, IS_TEST)
+def holdout_list(spark: SparkSession, tables_dir: str) -> IdList:
+    """The listings that analysts keep out of training, whichever of their lists names them."""
+    return IdList(read_table(spark, tables_dir, "holdout_rows"), ROW_ID)
 
 
 def holdout_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales history with ``is_test`` from the holdout lists."""
-    return flag_holdout(sales_history(spark, tables_dir), tables_dir)
+    """The sales history with ``is_test`` from the holdout list."""
+    return holdout_list(spark, tables_dir).flag(sales_history(spark, tables_dir), IS_TEST)
 
 
-def divide_by_holdout(listings: DataFrame, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The listings that no holdout list names, and those that one does."""
-    ids = read_table(listings.sparkSession, tables_dir, "holdout_rows")
-    return unlisted(listings, ids, ROW_ID), listed(listings, ids, ROW_ID)
+def holdout_sets(spark: SparkSession, tables_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The id, target and ``columns`` of the sales history's train and test sets, by the holdout list."""
+    holdout = holdout_list(spark, tables_dir)
+    history = sales_history(spark, tables_dir).select(ROW_ID, TARGET, *columns)
+    return holdout.unlisted(history), holdout.listed(history)
 
 
 def scraped_files(spark: SparkSession, tables_dir: str) -> str:

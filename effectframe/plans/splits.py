@@ -10,7 +10,7 @@ from effectframe.operators.columns import null_non_finite, stack_numbers
 from effectframe.operators.levels import aggregate_levels
 from effectframe.operators.split import in_stable_sample, quantile_strata
 from effectframe.plans.inputs import (
-    divide_by_holdout,
+    holdout_list,
     loaded_releases,
     raw_releases,
     sales_history,
@@ -57,11 +57,9 @@ def split_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listed_test_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the named listings that are on a holdout list, each once."""
-    _, test = divide_by_holdout(named(raw_releases(spark, tables_dir)), tables_dir)
-    return null_non_finite(test)
+    return null_non_finite(holdout_list(spark, tables_dir).listed(named(raw_releases(spark, tables_dir))))
 
 
 def unlisted_train_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the named listings that are on no holdout list."""
-    train, _ = divide_by_holdout(named(raw_releases(spark, tables_dir)), tables_dir)
-    return null_non_finite(train)
+    return null_non_finite(holdout_list(spark, tables_dir).unlisted(named(raw_releases(spark, tables_dir))))

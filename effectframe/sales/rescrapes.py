@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from effectframe.operators.columns import null_non_finite
-from effectframe.operators.joins import flag_listed
+from effectframe.operators.joins import IdList
 from effectframe.operators.merge import latest_per_key, upsert
 from effectframe.sales.staging import ROW_ID, named, stage
 from effectframe.sources.tables import LISTING_COLUMNS
@@ -28,7 +28,7 @@ def before_and_after(raw: DataFrame, feed: DataFrame, columns: Sequence[str]) ->
     A listing that was never scraped again has one row with both flags, so it is read only once.
     """
     scrapes = stage(feed)
-    old = flag_listed(stage(raw), scrapes, ROW_ID, "is_replaced")
+    old = IdList(scrapes, ROW_ID).flag(stage(raw), "is_replaced")
     return old.selectExpr(*columns, "true AS is_before", "NOT is_replaced AS is_after").unionByName(
         _latest(scrapes, columns).selectExpr(*columns, "false AS is_before", "true AS is_after")
     )

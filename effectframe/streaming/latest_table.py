@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from effectframe.operators.joins import listed, unlisted
+from effectframe.operators.joins import IdList
 from effectframe.operators.merge import latest_per_key
 from effectframe.sources.store import TableStore
 
@@ -43,6 +43,6 @@ class LatestTable:
         if not appended:
             return base
         changes = self.store.spark.read.schema(base.schema).parquet(*appended)
-        contested = listed(base, changes, self.key).unionByName(changes)
-        settled = latest_per_key(contested, self.key, self.version)
-        return unlisted(base, changes, self.key).unionByName(settled).select(*base.columns)
+        changed = IdList(changes, self.key)
+        settled = latest_per_key(changed.listed(base).unionByName(changes), self.key, self.version)
+        return changed.unlisted(base).unionByName(settled).select(*base.columns)

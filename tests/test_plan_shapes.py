@@ -79,6 +79,11 @@ def test_the_split_needs_neither_a_shuffle_nor_a_join(spark, odd_tables):
     assert not re.search("Exchange|Join|Window", explained(inputs.stratified_train(spark, odd_tables)))
 
 
+def test_a_short_holdout_list_is_broadcast_and_a_long_one_is_not(spark, large_spark, odd_tables):
+    assert "hashpartitioning" not in explained(inputs.holdout_history(spark, odd_tables))
+    assert "Broadcast" not in explained(inputs.holdout_history(large_spark, odd_tables))
+
+
 def test_the_plan_does_not_grow_with_the_penalty_grid(spark, odd_tables):
     tallied = tally(inputs.sales_history(spark, odd_tables), [TARGET], FACTORS)
     one, many = (explained(fit_grid(tallied, penalties).errors()) for penalties in ([5.0], PENALTY_GRID))

@@ -40,6 +40,8 @@ LARGE_ROUTE_QUERIES = [
     "csv_ingest",
     "factor_ablation",
     "holdout_leaderboard",
+    "listed_test_set",
+    "merge_rescrapes",
     "per_platform_models",
     "publisher_penalty_curve",
     "publisher_residuals",
