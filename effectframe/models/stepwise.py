@@ -14,25 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.aggregates import SCORE_DECIMALS
-from effectframe.functions.literals import constant_rows, double_sql, quoted
+from effectframe.functions.literals import constant_rows, double_sql
+from effectframe.functions.text import level_text
 from effectframe.models.solver import ModelGrid, check_penalty, effect_sql, gain_sql, penalty_sql
-from effectframe.models.tally import MEAN, SIDES, Sample
+from effectframe.models.tally import HOLDOUT, MEAN
 from effectframe.operators.levels import aggregate_levels, lookup_level
 from effectframe.operators.snapshot import checkpoint, snapshot
 
+_SIDES = {"train": HOLDOUT.train, "test": HOLDOUT.test}
 
-def append_factor(grid: ModelGrid, rows: DataFrame, factor: str, sample: Sample) -> ModelGrid:
+
+def append_factor(grid: ModelGrid, rows: DataFrame, factor: str) -> ModelGrid:
     """Extend a grid of penalties by one last factor, in a single pass for all of them.
 
-    ``rows`` and ``sample`` must be those that the grid was fitted on.
+    ``rows`` must be those that the grid was fitted on, as a ``HOLDOUT`` sample.
     """
-    if grid.by or len(grid.fits) != 1 or len(grid.orders) != 1:
-        raise ValueError("Only a grid of one fit and one order of factors can be extended.")
+    if grid.by or [fit["sample"] for fit in grid.fits] != [HOLDOUT.name] or len(grid.orders) != 1:
+        raise ValueError("Only a grid of one holdout fit and one order of factors can be extended.")
     (order,), (fit,) = grid.orders, grid.fits
     fitted = snapshot(grid.levels, mean=F.expr(f"max(IF(factor = {MEAN}, effect, NULL))"))
     grid = replace(grid, levels=fitted.frame)
 
-    centred = _sampled(rows, fit["target"], sample).transform(_subtract, double_sql(fitted.totals["mean"]))
+    centred = _subtract(_as_residuals(rows, fit["target"]), double_sql(fitted.totals["mean"]))
     levels = _residual_sums_per_penalty(grid, centred, factor).selectExpr(
         "*",
         f"{effect_sql(penalty_sql(grid.penalties))} AS effect",
@@ -65,39 +68,42 @@ def _residual_sums_per_penalty(grid: ModelGrid, rows: DataFrame, factor: str) ->
         rows = lookup_level(rows, vectors, known, "effects", name)
     rows = rows.withColumns({name: F.expr(f"coalesce({name}, array_repeat(0D, {len(steps)}))") for name in earlier})
 
-    residuals = (" - ".join(["_residual", *(f"{name}[{step}]" for name in earlier)]) for step in steps)
-    sums = F.array(*(F.expr(f"sum({residual})") for residual in residuals))
-    per_side = aggregate_levels(rows, [factor], by=["in_train", "in_test"], n=F.count("*"), sums=sums)
-    both_sides = (F.struct(*_side_sums(f"sums[{step}]", "sum")) for step in steps)
-    return (
-        per_side.groupBy("level")
-        .agg(*_side_sums("n", "n"), F.posexplode(F.array(*both_sides)).alias("penalty_step", "sums"))
-        .select("level", "penalty_step", "n_train", "n_test", "sums.*")
+    residuals = (" - ".join(["_residual", *(f"get({name}, {step})" for name in earlier)]) for step in steps)
+    sums = ", ".join(f"sum({residual})" for residual in residuals)
+    per_side = rows.groupBy(factor, "is_test").agg(F.expr("count(*) AS n"), F.expr(f"array({sums}) AS sums"))
+    per_level = per_side.groupBy(factor).agg(
+        *_side_sums("n", "n"),
+        *(F.expr(f"max(IF({is_own}, sums, NULL)) AS sums_{side}") for side, is_own in _SIDES.items()),
+    )
+    return per_level.withColumn("penalty_step", F.expr(f"explode(sequence(0, {steps[-1]}))")).select(
+        level_text(F.col(factor), rows.schema[factor].dataType).alias("level"),
+        "penalty_step",
+        "n_train",
+        "n_test",
+        *(F.expr(f"zeroifnull(sums_{side}[penalty_step]) AS sum_{side}") for side in _SIDES),
     )
 
 
-def forward_selection(
-    rows: DataFrame, target: str, candidates: Sequence[str], penalty: float, sample: Sample
-) -> DataFrame:
-    """Grow a model by always adding the candidate that gives the lowest test error.
+def forward_selection(rows: DataFrame, target: str, candidates: Sequence[str], penalty: float) -> DataFrame:
+    """Grow a model by always adding the candidate that gives the lowest error on the ``is_test`` rows.
 
     Returns each ``step``, the ``factor`` chosen, the earliest candidate on a tie, and the
     ``test_rmse`` reached. Earlier effects never change, so one pass tries all candidates of a step.
     The rows are stored for those passes, so pass only their id and the columns that are needed.
     """
-    effect = effect_sql(double_sql(check_penalty(penalty)))
-    stored = snapshot(_sampled(rows, target, sample), mean=F.expr("avg(IF(in_train, _residual, NULL))"))
+    effect = F.expr(effect_sql(double_sql(check_penalty(penalty))))
+    stored = snapshot(_as_residuals(rows, target), mean=F.expr(f"avg(IF({HOLDOUT.train}, _residual, NULL))"))
     residuals = _subtract(stored.frame, double_sql(stored.totals["mean"]))
     moments = F.struct(
         *_side_sums("1", "n"),
         *_side_sums("_residual", "sum"),
-        F.expr("sum(IF(in_test, _residual * _residual, NULL)) AS squares_test"),
+        F.expr(f"sum(IF({HOLDOUT.test}, _residual * _residual, NULL)) AS squares_test"),
     )
 
     unused, steps = list(candidates), []
     while unused:
         levels = aggregate_levels(residuals, unused, n_rows=F.count("*"), moments=moments)
-        levels = levels.select("factor", "level", "n_rows", "moments.*").withColumn("effect", F.expr(effect))
+        levels = levels.select("factor", "level", "n_rows", "moments.*").withColumn("effect", effect)
         tried = snapshot(levels, scores=F.array(*map(_test_rmse_with, unused)))
         scores = tried.totals["scores"]
         _, slot = min((round(score or 0.0, SCORE_DECIMALS), slot) for slot, score in enumerate(scores))
@@ -120,11 +126,9 @@ def _test_rmse_with(candidate: str) -> Column:
     return F.sqrt(F.try_divide(squares, F.sum(F.when(own, F.col("n_test")))))
 
 
-def _sampled(rows: DataFrame, target: str, sample: Sample) -> DataFrame:
-    """The rows that have a target, with ``in_train``, ``in_test`` and the target as their ``_residual``."""
-    sides = f"{sample.train} AS in_train", f"{sample.test} AS in_test"
-    sampled = rows.where(F.col(target).isNotNull()).selectExpr("*", f"double({quoted(target)}) AS _residual", *sides)
-    return sampled.drop(target)
+def _as_residuals(rows: DataFrame, target: str) -> DataFrame:
+    """The rows that have a target, which becomes the ``_residual`` that is still to be explained."""
+    return rows.where(F.col(target).isNotNull()).withColumn("_residual", F.col(target).cast("double")).drop(target)
 
 
 def _subtract(rows: DataFrame, explained: str) -> DataFrame:
@@ -132,4 +136,4 @@ def _subtract(rows: DataFrame, explained: str) -> DataFrame:
 
 
 def _side_sums(term: str, name: str) -> list[Column]:
-    return [F.expr(f"sum(IF(in_{side}, {term}, 0))").alias(f"{name}_{side}") for side in SIDES]
+    return [F.expr(f"sum(IF({is_own}, {term}, 0))").alias(f"{name}_{side}") for side, is_own in _SIDES.items()]

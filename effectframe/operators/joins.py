@@ -93,8 +93,9 @@ class IdList:
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         ids = snapshot(rows.select(key).distinct())
+        self.is_small = ids.is_small
         self._key = key
-        self._ids = ids.frame.hint("broadcast" if ids.is_small else "merge")
+        self._ids = ids.frame.hint("broadcast" if self.is_small else "merge")
 
     def listed(self, df: DataFrame) -> DataFrame:
         """The rows that are on the list."""

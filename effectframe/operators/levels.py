@@ -13,14 +13,14 @@ from effectframe.operators.joins import lookup
 from effectframe.operators.snapshot import Snapshot, with_share
 
 
-def aggregate_levels(df: DataFrame, factors: Sequence[str], by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
-    """One row per group, ``factor`` and ``level`` (as text) with the ``aggregates``, all in one pass."""
+def aggregate_levels(df: DataFrame, factors: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per ``factor`` and ``level`` (as text) with the ``aggregates``, all in one pass."""
     named = F.coalesce(*(F.when(F.grouping(factor) == 0, factor) for factor in factors)).alias("_factor")
-    grouped = df.groupingSets([[*by, factor] for factor in factors], *by, *factors).agg(
+    grouped = df.groupingSets([[factor] for factor in factors], *factors).agg(
         named, *(aggregate.alias(name) for name, aggregate in aggregates.items())
     )
     level = F.coalesce(*(level_text(F.col(factor), df.schema[factor].dataType) for factor in factors))
-    return grouped.select(*by, F.expr("_factor AS factor"), level.alias("level"), *aggregates)
+    return grouped.select(F.expr("_factor AS factor"), level.alias("level"), *aggregates)
 
 
 def lookup_level(

@@ -22,7 +22,7 @@ from effectframe.operators.joins import join_null_safe
 from effectframe.operators.quantiles import exact_quantile
 from effectframe.operators.ranking import mark_best
 from effectframe.operators.scoring import bootstrap_rmse
-from effectframe.operators.snapshot import checkpoint, with_share
+from effectframe.operators.snapshot import with_share
 from effectframe.plans.inputs import holdout_history, holdout_list, holdout_sets, sales_history, staged_releases
 from effectframe.sales.leaderboard import FACTORS, PENALTY, PENALTY_GRID, fit_sales_model
 from effectframe.sales.splitting import IS_TEST, held_out_rows, plan_sales_split, train_rows
@@ -49,9 +49,9 @@ def cross_validated_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publisher_penalty_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the publisher, with its very many levels, and trace train and holdout error over the penalty grid."""
-    history = _stored_holdout_history(spark, tables_dir, *FACTORS, "publisher")
+    history = _reusable_history(spark, tables_dir, *FACTORS, "publisher")
     grid = fit_grid(tally(history, [TARGET], FACTORS, [HOLDOUT]), PENALTY_GRID)
-    errors = append_factor(grid, history, "publisher", HOLDOUT).errors()
+    errors = append_factor(grid, history, "publisher").errors()
     curve = mark_best(errors, "test_rmse", "penalty_step", by=["target"])
     return curve.select("penalty_step", "penalty", "train_rmse", "test_rmse", "is_best")
 
@@ -113,7 +113,7 @@ def log_sales_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model hits and low sellers apart, cut at the 75th percentile, and compare with one model for all."""
-    history = _stored_holdout_history(spark, tables_dir, *FACTORS)
+    history = _reusable_history(spark, tables_dir, *FACTORS)
     cut = double_sql(exact_quantile(train_rows(history), TARGET, HIT_QUANTILE))
     samples, scores = [], {}
     for segment, within in {"hit": f"{TARGET} > {cut}", "low": f"{TARGET} <= {cut}"}.items():
@@ -132,7 +132,7 @@ def segment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_platform_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a separate effects model for every platform, and compare each with the shared model."""
-    history = _stored_holdout_history(spark, tables_dir, *FACTORS)
+    history = _reusable_history(spark, tables_dir, *FACTORS)
     own = fit_grid(tally(history, [TARGET], FACTORS[1:], [HOLDOUT], by=["platform"]), [PENALTY]).errors()
     pooled = (
         fit_sales_model(train_rows(history))
@@ -197,9 +197,8 @@ def factor_order_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forward_factor_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grow the model one factor at a time, always adding the one that gives the lowest holdout error."""
     history = holdout_history(spark, tables_dir).select(ROW_ID, TARGET, IS_TEST, *CATEGORY_COLUMNS)
-    return forward_selection(history, TARGET, CATEGORY_COLUMNS, PENALTY, HOLDOUT)
+    return forward_selection(history, TARGET, CATEGORY_COLUMNS, PENALTY)
 
 
-def _stored_holdout_history(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """Some columns of the flagged history, cleaned and joined once for experiments with several passes."""
-    return checkpoint(holdout_history(spark, tables_dir).select(ROW_ID, TARGET, IS_TEST, *columns))
+def _reusable_history(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return flag_for_several_passes(sales_history(spark, tables_dir).select(ROW_ID, TARGET, *columns), tables_dir)

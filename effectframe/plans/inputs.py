@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from effectframe.operators.joins import IdList
+from effectframe.operators.snapshot import checkpoint
 from effectframe.sales.splitting import IS_TEST, split_listings, train_rows
 from effectframe.sales.staging import ROW_ID, TARGET, load, stage, with_sales
 from effectframe.sources.csv_files import restore_files
@@ -54,6 +55,13 @@ def holdout_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return holdout_list(spark, tables_dir).flag(sales_history(spark, tables_dir), IS_TEST)
 
 
+def flag_for_several_passes(listings: DataFrame, tables_dir: str) -> DataFrame:
+    """``listings`` with ``is_test`` from the holdout list. If that join takes a shuffle, it is done only once."""
+    holdout = holdout_list(listings.sparkSession, tables_dir)
+    flagged = holdout.flag(listings, IS_TEST)
+    return flagged if holdout.is_small else checkpoint(flagged)
+
+
 def holdout_sets(spark: SparkSession, tables_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The id, target and ``columns`` of the sales history's train and test sets, by the holdout list."""
     holdout = holdout_list(spark, tables_dir)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.numeric import parse_number
 from effectframe.models.learned import Features, OrdinalClassifier, Regressor
-from effectframe.operators.snapshot import checkpoint
-from effectframe.plans.inputs import holdout_list, raw_releases
+from effectframe.plans.inputs import flag_for_several_passes, raw_releases
 from effectframe.sales.splitting import IS_TEST, held_out_rows, train_rows
 from effectframe.sales.staging import (
     REVIEW_COLUMNS,
@@ -53,10 +52,10 @@ def learned_score_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _examples(raw: DataFrame, tables_dir: str) -> DataFrame:
-    """The named listings with unrounded numbers and ``is_test``, stored for the passes that learning takes."""
+    """The named listings with unrounded numbers and ``is_test``."""
     listings = named(raw).select(ROW_ID, TARGET, *CATEGORIES, *REVIEW_COLUMNS)
     parsed = listings.withColumns({name: parse_number(F.col(name)) for name in TEXT_NUMBER_COLUMNS})
-    return checkpoint(holdout_list(raw.sparkSession, tables_dir).flag(parsed, IS_TEST))
+    return flag_for_several_passes(parsed, tables_dir)
 
 
 def _features(*review_columns: str) -> Features:
