@@ -23,7 +23,14 @@ from effectframe.operators.quantiles import exact_quantile
 from effectframe.operators.ranking import mark_best
 from effectframe.operators.scoring import bootstrap_rmse
 from effectframe.operators.snapshot import with_share
-from effectframe.plans.inputs import holdout_history, holdout_list, holdout_sets, sales_history, staged_releases
+from effectframe.plans.inputs import (
+    flag_for_several_passes,
+    holdout_history,
+    holdout_list,
+    holdout_sets,
+    sales_history,
+    staged_releases,
+)
 from effectframe.sales.leaderboard import FACTORS, PENALTY, PENALTY_GRID, fit_sales_model
 from effectframe.sales.splitting import IS_TEST, held_out_rows, plan_sales_split, train_rows
 from effectframe.sales.staging import CATEGORY_COLUMNS, ROW_ID, TARGET, TIER
