@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from effectframe.jobs import analysis, forecast, ingest, prepare
 from effectframe.models.effects import EffectsModel
-from effectframe.sales.staging import stage
+from effectframe.sales.leaderboard import FACTORS, PENALTY, Protocol
+from effectframe.sales.splitting import STANDARD_SPLIT, SplitRule
+from effectframe.sales.staging import CATEGORY_COLUMNS, CHART_CSV, stage
 from effectframe.settings import session_builder
 from effectframe.sources.csv_files import stream_lines
 from effectframe.sources.store import TableStore
@@ -18,6 +23,7 @@ from effectframe.sources.tables import read_checked, stream_table
 from effectframe.streaming import feed, landing
 
 Command = Callable[[argparse.Namespace, TableStore], None]
+Options = Callable[[argparse.ArgumentParser], None]
 
 _FEED_JOBS = {"releases": feed.upsert_releases, "tiers": feed.count_tiers, "platforms": feed.track_platform_effects}
 _MODEL_FEED_JOBS = {"scores": feed.score_scrapes, "errors": feed.monitor_error}
@@ -26,6 +32,8 @@ _MODEL_FEED_JOBS = {"scores": feed.score_scrapes, "errors": feed.monitor_error}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command on the session that ``spark-submit`` set up, or on a local one."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("effectframe").setLevel(logging.INFO)
     spark = session_builder(f"effectframe {args.command}").getOrCreate()
     args.run(args, TableStore(spark, args.output))
 
@@ -34,33 +42,70 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="effectframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Command, source: str = "folder of Parquet input tables") -> argparse.ArgumentParser:
+    def add(name: str, run: Command, source: str, *options: Options) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("input", help=source)
         command.add_argument("output", help="folder for the tables that the job writes")
         command.set_defaults(run=run)
+        for add_options in options:
+            add_options(command)
         return command
 
-    csv_files = "folder of scraped CSV files"
-    add("analysis", _analysis, csv_files)
-    add("ingest", _ingest, csv_files)
-    add("report", _report)
-    add("stage", _stage)
-    add("split", _split)
-    add("merge", _merge)
-    add("export", _export)
-    add("train", _train)
-    add("forecast", _forecast)
-    add("query", _query).add_argument("query", type=_named_query, help="such as charts.tier_frequency")
-
-    watch_feed = add("watch-feed", _watch_feed)
-    watch_feed.add_argument("job", choices=[*_FEED_JOBS, *_MODEL_FEED_JOBS])
-    for watch in (watch_feed, add("watch-csv", _watch_csv, csv_files)):
-        watch.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
-        watch.add_argument("--max-files", type=int, help="the most files to take in one batch")
+    csv_files, tables = "folder of scraped CSV files", "folder of Parquet input tables"
+    add("analysis", _analysis, csv_files, _layout_options, _split_options, _protocol_options)
+    add("ingest", _ingest, csv_files, _layout_options)
+    add("report", _report, tables, _split_options, _protocol_options)
+    add("stage", _stage, tables)
+    add("split", _split, tables, _split_options)
+    add("merge", _merge, tables)
+    add("export", _export, tables)
+    add("train", _train, tables, _model_options)
+    add("forecast", _forecast, tables)
+    add("query", _query, tables).add_argument("query", type=_named_query, help="such as charts.tier_frequency")
+    add("watch-csv", _watch_csv, csv_files, _layout_options, _stream_options)
+    add("watch-feed", _watch_feed, tables, _stream_options).add_argument("job", choices=_FEED_JOBS | _MODEL_FEED_JOBS)
     return parser
 
 
+def _layout_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--extra-fields", nargs="+", default=[], metavar="NAME", help="text fields that follow the fourteen usual ones"
+    )
+
+
+def _split_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--test-share", type=_share, default=STANDARD_SPLIT.test_share, help="of each quartile (default: %(default)s)"
+    )
+    command.add_argument("--seed", type=int, default=STANDARD_SPLIT.seed, help="of the split (default: %(default)s)")
+
+
+def _protocol_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--protocol",
+        choices=[protocol.value for protocol in Protocol],
+        default=Protocol.ORIGINAL.value,
+        help="how models are scored; only holdout estimates real error (default: %(default)s)",
+    )
+
+
+def _model_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--factors", nargs="+", choices=CATEGORY_COLUMNS, default=FACTORS, help="in the order fitted")
+    command.add_argument("--penalty", type=float, default=PENALTY, help="shrinks rare levels (default: %(default)s)")
+
+
+def _stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
+    command.add_argument("--max-files", type=int, help="the most files to take in one batch")
+
+
+def _share(text: str) -> Fraction:
+    with suppress(ValueError, ZeroDivisionError):
+        if 0 < (share := Fraction(text)) < 1:
+            return share
+    raise argparse.ArgumentTypeError(f"expected a share between 0 and 1, such as 0.2 or 1/3, got {text!r}")
+
+
 def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
     try:
@@ -75,17 +120,20 @@ def _table(args: argparse.Namespace, output: TableStore, name: str = "game_relea
 
 def _analysis(args: argparse.Namespace, output: TableStore) -> None:
     """Load, split and profile scraped CSV files, and compare the seven models."""
-    analysis.run_analysis(args.input, output).orderBy("model_id").show(truncate=False)
+    layout, rule = CHART_CSV.with_extra_fields(*args.extra_fields), SplitRule(args.test_share, args.seed)
+    board = analysis.run_analysis(args.input, output, layout, rule, Protocol(args.protocol))
+    board.orderBy("model_id").show(truncate=False)
 
 
 def _ingest(args: argparse.Namespace, output: TableStore) -> None:
     """Load scraped CSV files into a staged table."""
-    ingest.ingest_csv(args.input, output)
+    ingest.ingest_csv(args.input, output, CHART_CSV.with_extra_fields(*args.extra_fields))
 
 
 def _report(args: argparse.Namespace, output: TableStore) -> None:
     """Write the tables behind the sales report."""
-    analysis.write_report(_table(args, output), output).show(truncate=False)
+    rule = SplitRule(args.test_share, args.seed)
+    analysis.write_report(_table(args, output), output, rule, Protocol(args.protocol)).show(truncate=False)
 
 
 def _stage(args: argparse.Namespace, output: TableStore) -> None:
@@ -95,7 +143,7 @@ def _stage(args: argparse.Namespace, output: TableStore) -> None:
 
 def _split(args: argparse.Namespace, output: TableStore) -> None:
     """Write the stratified train and test sets."""
-    prepare.split_releases(stage(_table(args, output)), output)
+    prepare.split_releases(stage(_table(args, output)), output, SplitRule(args.test_share, args.seed))
 
 
 def _merge(args: argparse.Namespace, output: TableStore) -> None:
@@ -109,8 +157,8 @@ def _export(args: argparse.Namespace, output: TableStore) -> None:
 
 
 def _train(args: argparse.Namespace, output: TableStore) -> None:
-    """Fit and store the five-factor sales model."""
-    forecast.train_model(_table(args, output), output)
+    """Fit and store a sales model, by default the one with five factors."""
+    forecast.train_model(_table(args, output), output, args.factors, args.penalty)
 
 
 def _forecast(args: argparse.Namespace, output: TableStore) -> None:
@@ -126,7 +174,8 @@ def _query(args: argparse.Namespace, output: TableStore) -> None:
 def _watch_csv(args: argparse.Namespace, output: TableStore) -> None:
     """Load scraped CSV files as they land."""
     lines = stream_lines(output.spark, args.input, args.max_files)
-    landing.load_landing_files(lines, output, args.every).awaitTermination()
+    layout = CHART_CSV.with_extra_fields(*args.extra_fields)
+    landing.load_landing_files(lines, output, args.every, layout).awaitTermination()
 
 
 def _watch_feed(args: argparse.Namespace, output: TableStore) -> None:

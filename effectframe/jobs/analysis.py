@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,71 +10,81 @@ from pyspark.sql import functions as F
 from effectframe.jobs.ingest import ingest_csv
 from effectframe.jobs.prepare import split_releases
 from effectframe.operators.ordering import slice_rows
+from effectframe.operators.profile import missing_by_column_from_map
 from effectframe.operators.ranking import mark_best
 from effectframe.sales import report
 from effectframe.sales.leaderboard import Protocol, evaluate_models, leaderboard, winner
-from effectframe.sales.splitting import split_listings, train_rows
-from effectframe.sales.staging import load, stage
-from effectframe.sources.store import TableStore
+from effectframe.sales.splitting import STANDARD_SPLIT, SplitRule, split_listings, train_rows
+from effectframe.sales.staging import CHART_CSV, load, stage
+from effectframe.sources.csv_lines import CsvLayout
+from effectframe.sources.store import Derived, TableRecipe, TableStore
 from effectframe.sources.tables import require_columns
 
 
-def run_analysis(csv_dir: str, output: TableStore) -> DataFrame:
+def run_analysis(
+    csv_dir: str,
+    output: TableStore,
+    layout: CsvLayout = CHART_CSV,
+    rule: SplitRule = STANDARD_SPLIT,
+    protocol: Protocol = Protocol.ORIGINAL,
+) -> DataFrame:
     """Load, split, profile and model a folder of scraped CSV files; return the ``leaderboard``."""
-    staged = ingest_csv(csv_dir, output)
-    split = split_releases(staged, output).drop("stratum")
+    staged = ingest_csv(csv_dir, output, layout)
+    split = split_releases(staged, output, rule).drop("stratum")
 
     def compare_models() -> DataFrame:
         sizes = ["n_train", "n_test"]
-        board = evaluate_models(split).select("model_id", "method", "penalty", Protocol.ORIGINAL.rmse(), *sizes)
+        board = evaluate_models(split).select("model_id", "method", "penalty", protocol.rmse(), *sizes)
         return mark_best(board, "rmse", "model_id", by=sizes)
 
     tables = {"leaderboard": compare_models, **_chart_tables(staged), **_train_profiles(split)}
     return output.write_all(tables)["leaderboard"]
 
 
-def write_report(raw: DataFrame, output: TableStore) -> DataFrame:
+def write_report(
+    raw: DataFrame, output: TableStore, rule: SplitRule = STANDARD_SPLIT, protocol: Protocol = Protocol.ORIGINAL
+) -> DataFrame:
     """Write the report's thirteen tables; return each ``table_name`` with the ``n_rows`` read back.
 
     The listings are previewed and summarised as loaded, before text is parsed into numbers. All
     tables on the train and test sets rest on one split.
     """
     raw = require_columns(raw, "game_releases")
-    loaded, split = load(raw), split_listings(stage(raw))
+    loaded, split = load(raw), split_listings(stage(raw), rule)
     written = output.write_all(
         {
-            "model_leaderboard": partial(leaderboard, split, Protocol.ORIGINAL),
+            "model_leaderboard": partial(leaderboard, split, protocol),
             **_train_profiles(split),
             **_chart_tables(loaded),
             "table_summary": partial(report.column_summary, loaded),
-            "numeric_summary": partial(report.sales_summary, loaded),
             "head_rows": partial(report.preview, loaded),
-        }
-    )
-    board = written["model_leaderboard"]
-    written |= output.write_all(
-        {
-            "best_model": partial(winner, board),
-            "leaderboard_baseline": partial(slice_rows, board, ["model_id"], 1, 1),
-            "leaderboard_plain": partial(slice_rows, board, ["model_id"], 1, 3),
+            "numeric_summary": Derived("table_summary", report.sales_summary_from),
+            "best_model": Derived("model_leaderboard", winner),
+            "leaderboard_baseline": Derived("model_leaderboard", partial(_first_models, n=1)),
+            "leaderboard_plain": Derived("model_leaderboard", partial(_first_models, n=3)),
         }
     )
     sizes = (table.agg(F.lit(name), F.count("*")) for name, table in written.items())
     return reduce(DataFrame.union, sizes).toDF("table_name", "n_rows")
 
 
-def _chart_tables(listings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def _first_models(board: DataFrame, n: int) -> DataFrame:
+    return slice_rows(board, ["model_id"], 1, n)
+
+
+def _chart_tables(listings: DataFrame) -> dict[str, TableRecipe]:
     return {
         "tier_frequency": partial(report.tier_counts, listings),
         "top_n_with_ties": partial(report.best_sellers, listings),
     }
 
 
-def _train_profiles(split: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def _train_profiles(split: DataFrame) -> dict[str, TableRecipe]:
     train = train_rows(split)
+    sum_up_map = partial(missing_by_column_from_map, columns=report.described_columns(train))
     return {
         "correlation_matrix": partial(report.correlations, train),
         "train_histograms": partial(report.sales_histograms, train),
-        "missing_by_column": partial(report.missing_shares, train),
         "missing_map": partial(report.missing_blocks, train),
+        "missing_by_column": Derived("missing_map", sum_up_map),
     }

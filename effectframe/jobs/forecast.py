@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from effectframe.models.effects import EffectsModel
-from effectframe.sales.leaderboard import fit_sales_model
-from effectframe.sales.staging import stage, with_sales
+from effectframe.sales.leaderboard import FACTORS, PENALTY
+from effectframe.sales.staging import TARGET, stage, with_sales
 from effectframe.sources.store import TableStore
 
 MODEL_TABLE = "sales_model"
 
 
-def train_model(raw: DataFrame, output: TableStore) -> EffectsModel:
-    """Fit the five-factor model to the raw sales history and store it as ``sales_model``."""
-    model = fit_sales_model(stage(with_sales(raw)))
+def train_model(
+    raw: DataFrame, output: TableStore, factors: Sequence[str] = FACTORS, penalty: float = PENALTY
+) -> EffectsModel:
+    """Fit an effects model to the raw sales history and store it as ``sales_model``."""
+    model = EffectsModel.fit(stage(with_sales(raw)), TARGET, factors, penalty)
     model.save(output, MODEL_TABLE)
     return model
 

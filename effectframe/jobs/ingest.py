@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame
 from effectframe.operators.ordering import number_runs
 from effectframe.sales.staging import CHART_CSV, ROW_ID, stage
 from effectframe.sources.csv_files import STRETCH, read_lines
-from effectframe.sources.csv_lines import LINE
+from effectframe.sources.csv_lines import LINE, CsvLayout
 from effectframe.sources.store import TableStore
 
 
-def ingest_csv(csv_dir: str, output: TableStore) -> DataFrame:
+def ingest_csv(csv_dir: str, output: TableStore, layout: CsvLayout = CHART_CSV) -> DataFrame:
     """Write the tables ``staged`` and ``quarantine``, and return the staged listings.
 
     The files have no key, so records are numbered here, once, by file name and line. Nameless
-    records use up a number before they are quarantined along with the malformed lines.
+    records use up a number before they are quarantined along with the malformed lines. Fields of
+    the ``layout`` beyond the standard ones pass through as text.
     """
     lines = read_lines(output.spark, csv_dir)
 
     def staged() -> DataFrame:
-        return stage(number_runs(CHART_CSV.records(lines), STRETCH, ROW_ID).drop(*STRETCH))
+        return stage(number_runs(layout.records(lines), STRETCH, ROW_ID).drop(*STRETCH))
 
     def quarantine() -> DataFrame:
-        return CHART_CSV.rejects(lines.select("file_name", LINE))
+        return layout.rejects(lines.select("file_name", LINE))
 
     return output.write_all({"staged": staged, "quarantine": quarantine})["staged"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from effectframe.operators.columns import null_non_finite
 from effectframe.sales.rescrapes import apply_rescrapes
-from effectframe.sales.splitting import IS_TEST, SEED, plan_sales_split
+from effectframe.sales.splitting import IS_TEST, STANDARD_SPLIT, SplitRule
 from effectframe.sales.staging import TARGET, stage
 from effectframe.sources.csv_files import read_csv, write_csv
 from effectframe.sources.store import TableStore
@@ -21,15 +21,15 @@ def stage_releases(raw: DataFrame, output: TableStore) -> DataFrame:
     return output.write("staged", stage(require_columns(raw, "game_releases")))
 
 
-def split_releases(staged: DataFrame, output: TableStore) -> DataFrame:
+def split_releases(staged: DataFrame, output: TableStore, rule: SplitRule = STANDARD_SPLIT) -> DataFrame:
     """Write the stratified split, and return its train and test rows with ``stratum`` and ``is_test``.
 
     The table ``split`` has a folder of staged rows for each ``subset``: ``train``, ``test`` and
     ``set_aside``, the listings without sales. They are written in one pass and published together,
     so they always belong to the same split. ``split_sizes`` counts their rows.
     """
-    plan = plan_sales_split(staged)
-    subset = F.when(F.col(TARGET).isNull(), "set_aside").when(plan.is_test(SEED), "test").otherwise("train")
+    plan = rule.plan(staged)
+    subset = F.when(F.col(TARGET).isNull(), "set_aside").when(plan.is_test(rule.seed), "test").otherwise("train")
     split = output.write("split", staged.withColumn("subset", subset), partition_by=["subset"])
     output.write("split_sizes", split.groupBy("subset").agg(F.expr("count(*) AS n_rows")))
     return split.where("subset != 'set_aside'").select(

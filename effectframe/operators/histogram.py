@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.literals import double_sql
 from effectframe.operators.joins import complete
+from effectframe.operators.snapshot import snapshot
 
 # The bin width for a column whose values are all equal.
 CONSTANT_WIDTH = 0.1
@@ -57,15 +58,21 @@ class Chart:
         return _Axis(width / 2 + math.floor((low - width / 2) / width) * width, width)
 
 
-def histograms(df: DataFrame, charts: Mapping[str, Chart]) -> DataFrame:
+def histograms(df: DataFrame, charts: Mapping[str, Chart], values_repeat: bool = False) -> DataFrame:
     """One row per ``chart`` and ``bin``, empty bins included, with its edges and ``n_rows``.
 
-    Any number of charts take two scans: one for the ranges and one for the counts. Nulls are
-    left out, and a chart without values has no rows.
+    Any number of charts take two scans: one for the ranges and one for the counts. If the rows'
+    ``values_repeat`` a lot, one scan that counts the distinct ones is cheaper; the result is the
+    same. Nulls are left out, and a chart without values has no rows.
     """
     columns = [f"value_{slot}" for slot in range(len(charts))]
     values = df.select(*(chart.value.cast("double") for chart in charts.values())).toDF(*columns)
-    ranges = values.selectExpr(*(f"array(min({column}), max({column}))" for column in columns)).first()
+    extremes = F.array(*(F.expr(f"array(min({column}), max({column}))") for column in columns))
+    if values_repeat:
+        counted = snapshot(values.groupBy(*columns).agg(F.expr("count(*) AS n")), ranges=extremes)
+        values, ranges = counted.frame, counted.totals["ranges"]
+    else:
+        values, ranges = values.withColumn("n", F.lit(1)), values.agg(extremes).first()[0]
 
     binned, bins = [], []
     for (name, chart), column, (low, high) in zip(charts.items(), columns, ranges, strict=True):
@@ -75,10 +82,10 @@ def histograms(df: DataFrame, charts: Mapping[str, Chart]) -> DataFrame:
             binned.append(axis.bin_sql(column))
 
     counts = (
-        values.selectExpr(f"posexplode(CAST(array({', '.join(binned)}) AS array<int>)) AS (slot, bin)")
+        values.selectExpr("n", f"posexplode(CAST(array({', '.join(binned)}) AS array<int>)) AS (slot, bin)")
         .where("bin IS NOT NULL")
         .groupBy("slot", "bin")
-        .agg(F.expr("count(*) AS n_rows"))
+        .agg(F.expr("sum(n) AS n_rows"))
     )
     schema = "slot int, chart string, bin int, lower_edge double, upper_edge double"
     return complete(counts, ["slot", "bin"], bins, schema).selectExpr(

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from effectframe.functions.literals import constant_rows, quoted
 from effectframe.operators.snapshot import Snapshot, snapshot
@@ -66,7 +67,8 @@ def lookup(
 
     A small table is broadcast and the facts stay where they are. A large one is joined by a
     salted shuffle. ``weight`` names a column of ``table`` that tells how many facts to expect
-    for each key, which saves the pass that would count them.
+    for each key, which saves the pass that would count them. Salts come from the rows' content,
+    so keep a unique id in ``facts`` that would otherwise be equal.
     """
     if table.is_small:
         return join_null_safe(facts, F.broadcast(table.frame), keys, how)
@@ -85,27 +87,31 @@ def complete(results: DataFrame, keys: Sequence[str], expected: Sequence[Mapping
 
 
 class IdList:
-    """A list of ids that picks rows of tables in which those ids are unique.
+    """A list of integer ids that picks rows of tables in which those ids are unique.
 
-    The list is reduced to distinct ids and measured once. If it is small it is broadcast, and the
-    tables are not shuffled. Either way, an id that is listed very often crowds no task.
+    Each id is one bit in a word of 64 neighbours, so repeats vanish before the shuffle and a list
+    that names much of a table shrinks to a row per 64 rows of it. The words are measured once. If
+    they are few they are broadcast, and the tables are not shuffled.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        ids = snapshot(rows.select(key).distinct())
-        self.is_small = ids.is_small
-        self._key = key
-        self._ids = ids.frame.hint("broadcast" if self.is_small else "merge")
+        if not isinstance(rows.schema[key].dataType, IntegralType):
+            raise TypeError(f"Ids must be integers, but {key} is {rows.schema[key].dataType.simpleString()}.")
+        word, bit = f"shiftright(bigint({quoted(key)}), 6)", f"int({quoted(key)} & 63)"
+        words = snapshot(rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits")))
+        self.is_small = words.is_small
+        self._words = words.frame.hint("broadcast" if self.is_small else "merge")
+        self._matches = F.expr(f"{word} = _word AND bit_get(_bits, {bit}) = 1")
 
     def listed(self, df: DataFrame) -> DataFrame:
         """The rows that are on the list."""
-        return df.join(self._ids, self._key, "left_semi")
+        return df.join(self._words, self._matches, "left_semi")
 
     def unlisted(self, df: DataFrame) -> DataFrame:
         """The rows that are not on the list."""
-        return df.join(self._ids, self._key, "left_anti")
+        return df.join(self._words, self._matches, "left_anti")
 
     def flag(self, df: DataFrame, name: str) -> DataFrame:
         """All rows, with a Boolean column ``name`` that tells whether they are on the list."""
-        joined = df.join(self._ids.withColumn(name, F.lit(True)), self._key, "left")
-        return joined.withColumn(name, F.col(name).isNotNull())
+        joined = df.join(self._words, self._matches, "left")
+        return joined.withColumn(name, F.expr("_word IS NOT NULL")).drop("_word", "_bits")

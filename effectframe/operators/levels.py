@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.literals import quoted
+from effectframe.functions.literals import double_sql, quoted
 from effectframe.functions.text import level_text
 from effectframe.operators.joins import lookup
-from effectframe.operators.snapshot import Snapshot, with_share
+from effectframe.operators.snapshot import Snapshot, snapshot, with_share
 
 
 def aggregate_levels(df: DataFrame, factors: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -45,9 +45,35 @@ def level_counts(df: DataFrame, factors: Sequence[str]) -> DataFrame:
 
 def unseen_levels(new: DataFrame, history: DataFrame, factors: Sequence[str]) -> DataFrame:
     """The levels that ``new`` has and ``history`` lacks, with their ``n_rows`` and ``share`` in ``new``."""
+    unseen = _shares_in_both(new, history, factors).where("n_history = 0")
+    return unseen.selectExpr("factor", "level", "n_new AS n_rows", "new_share AS share")
+
+
+def level_drift(new: DataFrame, history: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """How far each ``factor``'s mix of levels in ``new`` lies from that in ``history``.
+
+    ``distance`` is the share of new rows that would have to change level for the two to match (the
+    total variation distance), and ``unseen_share`` the share whose level the history lacks.
+    """
+    return (
+        _shares_in_both(new, history, factors)
+        .groupBy("factor")
+        .agg(
+            F.expr("count_if(n_history = 0) AS n_unseen_levels"),
+            F.expr("sum(new_share * int(n_history = 0)) AS unseen_share"),
+            F.expr("sum(abs(new_share - history_share)) / 2 AS distance"),
+        )
+    )
+
+
+def _shares_in_both(new: DataFrame, history: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Each level's rows and share in either table, from one pass over both and without a join."""
     both = new.select(*factors, F.lit(True).alias("_is_new")).unionByName(
         history.select(*factors, F.lit(False).alias("_is_new"))
     )
-    levels = aggregate_levels(both, factors, n_rows=F.count_if("_is_new"), is_unseen=F.every("_is_new"))
-    shares = with_share(levels.where("n_rows > 0"), "n_rows", "share", copies=len(factors))
-    return shares.where("is_unseen").drop("is_unseen")
+    levels = snapshot(
+        aggregate_levels(both, factors, n_new=F.count_if("_is_new"), n_history=F.expr("count_if(NOT _is_new)")),
+        **{side: F.expr(f"sum(n_{side}) / {len(factors)}") for side in ("new", "history")},
+    )
+    shares = (f"try_divide(n_{side}, {double_sql(size)}) AS {side}_share" for side, size in levels.totals.items())
+    return levels.frame.selectExpr("*", *shares)

@@ -62,19 +62,28 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def missing_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's count and share of nulls. ``sort_order`` puts the most missing first."""
-    most_missing_first = F.array_sort(
-        F.transform("missing", lambda n, slot: F.struct((-n).alias("rank"), slot.alias("slot")))
-    )
-    return (
-        _count_missing(df, columns, by=[])
-        .select("*", F.posexplode(most_missing_first["slot"]).alias("place", "slot"))
-        .select(
-            _column_name(columns),
-            "n_rows",
-            F.expr("missing[slot] AS n_missing"),
-            F.expr("try_divide(missing[slot], n_rows) AS share_missing"),
-            F.expr("place + 1 AS sort_order"),
-        )
+    return _most_missing_first(_count_missing(df, columns, by=[]), columns)
+
+
+def missing_by_column_from_map(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``missing_by_column`` summed up from a table's ``missing_map``, which saves reading the table again."""
+
+    def total(count: str, column: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("column_name") == column, F.col(count))))
+
+    missing = F.array(*(total("n_missing", column) for column in columns))
+    counts = blocks.agg(total("n_rows", columns[0]).alias("n_rows"), missing.alias("missing"))
+    return _most_missing_first(counts, columns)
+
+
+def _most_missing_first(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    ranked = F.array_sort(F.transform("missing", lambda n, slot: F.struct((-n).alias("rank"), slot.alias("slot"))))
+    return counts.select("*", F.posexplode(ranked["slot"]).alias("place", "slot")).select(
+        _column_name(columns),
+        "n_rows",
+        F.expr("missing[slot] AS n_missing"),
+        F.expr("try_divide(missing[slot], n_rows) AS share_missing"),
+        F.expr("place + 1 AS sort_order"),
     )
 
 

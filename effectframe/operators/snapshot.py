@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from effectframe.functions.literals import quoted
 from effectframe.settings import shared_folder, small_table_bytes
@@ -70,12 +70,24 @@ def with_share(df: DataFrame, column: str, name: str, copies: int = 1) -> DataFr
     return summed.frame.withColumn(name, F.try_divide(column, F.lit(summed.totals["whole"]).cast("double")))
 
 
-def _row_bytes(schema: StructType) -> str:
-    """SQL for the bytes that one row of scalars and numeric arrays takes in memory."""
-    terms = [str(_WORD_BYTES * (len(schema) + 1))]
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"coalesce(array_size({quoted(field.name)}), 0) * {_WORD_BYTES}")
-    return " + ".join(terms)
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for the bytes that one row takes in memory: a word for each field, and what they point to."""
+    contents = (_content_bytes(prefix + quoted(field.name), field.dataType) for field in schema)
+    return " + ".join([f"{_WORD_BYTES * (len(schema) + 1)}L", *(f"coalesce({size}, 0)" for size in contents if size)])
+
+
+def _content_bytes(value: str, data_type: DataType) -> str | None:
+    """SQL for the bytes of a value that does not fit in a word; ``None`` for one that does."""
+    match data_type:
+        case StringType() | BinaryType():
+            return f"octet_length({value})"
+        case StructType():
+            return _row_bytes(data_type, f"{value}.")
+        case MapType():
+            entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+            return _content_bytes(f"map_entries({value})", ArrayType(entry))
+        case ArrayType() if item := _content_bytes("item", data_type.elementType):
+            return f"aggregate({value}, 0L, (total, item) -> total + {_WORD_BYTES} + coalesce({item}, 0))"
+        case ArrayType():
+            return f"array_size({value}) * {_WORD_BYTES}L"
+    return None

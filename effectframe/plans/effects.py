@@ -15,11 +15,11 @@ from effectframe.operators import levels
 from effectframe.operators.joins import lookup
 from effectframe.operators.ranking import first_rows
 from effectframe.operators.scoring import score_predictors
-from effectframe.plans.inputs import raw_releases, sales_history
+from effectframe.plans.inputs import announced_games, raw_releases, sales_history
 from effectframe.sales.leaderboard import FACTORS, PENALTY, fit_sales_model
 from effectframe.sales.report import TOP_PLACES
 from effectframe.sales.rescrapes import before_and_after
-from effectframe.sales.staging import CATEGORY_COLUMNS, ROW_ID, TARGET, stage
+from effectframe.sales.staging import CATEGORY_COLUMNS, ROW_ID, TARGET
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import read_table
 
@@ -154,8 +154,7 @@ def score_announced_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unseen_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the levels among announced games for which the sales history has nothing to learn from."""
-    announced = stage(read_table(spark, tables_dir, "announced_games"))
-    return levels.unseen_levels(announced, sales_history(spark, tables_dir), CATEGORY_COLUMNS)
+    return levels.unseen_levels(announced_games(spark, tables_dir), sales_history(spark, tables_dir), CATEGORY_COLUMNS)
 
 
 def refit_after_rescrapes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,16 +23,17 @@ from effectframe.operators.quantiles import exact_quantile
 from effectframe.operators.ranking import mark_best
 from effectframe.operators.scoring import bootstrap_rmse
 from effectframe.operators.snapshot import with_share
+from effectframe.operators.split import plan_split
 from effectframe.plans.inputs import (
-    flag_for_several_passes,
     holdout_history,
     holdout_list,
     holdout_sets,
+    reusable_history,
     sales_history,
     staged_releases,
 )
 from effectframe.sales.leaderboard import FACTORS, PENALTY, PENALTY_GRID, fit_sales_model
-from effectframe.sales.splitting import IS_TEST, held_out_rows, plan_sales_split, train_rows
+from effectframe.sales.splitting import IS_TEST, STANDARD_SPLIT, held_out_rows, train_rows
 from effectframe.sales.staging import CATEGORY_COLUMNS, ROW_ID, TARGET, TIER
 from effectframe.sources.tables import SALES_COLUMNS
 
@@ -56,7 +57,7 @@ def cross_validated_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publisher_penalty_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the publisher, with its very many levels, and trace train and holdout error over the penalty grid."""
-    history = _reusable_history(spark, tables_dir, *FACTORS, "publisher")
+    history = reusable_history(spark, tables_dir, *FACTORS, "publisher")
     grid = fit_grid(tally(history, [TARGET], FACTORS, [HOLDOUT]), PENALTY_GRID)
     errors = append_factor(grid, history, "publisher").errors()
     curve = mark_best(errors, "test_rmse", "penalty_step", by=["target"])
@@ -66,7 +67,7 @@ def publisher_penalty_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_split_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeat the stratified split with five seeds, to see how far the test error depends on the draw."""
     history = sales_history(spark, tables_dir)
-    plan = plan_sales_split(history, SPLIT_SEEDS)
+    plan = plan_split(history, TARGET, ROW_ID, STANDARD_SPLIT.test_share, SPLIT_SEEDS)
     drawn = history.withColumns({f"test_{seed}": plan.is_test(seed) for seed in SPLIT_SEEDS})
     draws = [Sample(str(seed), f"NOT test_{seed}", f"test_{seed}") for seed in SPLIT_SEEDS]
     errors = fit_grid(tally(drawn, [TARGET], FACTORS, draws), [PENALTY]).errors()
@@ -120,7 +121,7 @@ def log_sales_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model hits and low sellers apart, cut at the 75th percentile, and compare with one model for all."""
-    history = _reusable_history(spark, tables_dir, *FACTORS)
+    history = reusable_history(spark, tables_dir, *FACTORS)
     cut = double_sql(exact_quantile(train_rows(history), TARGET, HIT_QUANTILE))
     samples, scores = [], {}
     for segment, within in {"hit": f"{TARGET} > {cut}", "low": f"{TARGET} <= {cut}"}.items():
@@ -139,7 +140,7 @@ def segment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_platform_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a separate effects model for every platform, and compare each with the shared model."""
-    history = _reusable_history(spark, tables_dir, *FACTORS)
+    history = reusable_history(spark, tables_dir, *FACTORS)
     own = fit_grid(tally(history, [TARGET], FACTORS[1:], [HOLDOUT], by=["platform"]), [PENALTY]).errors()
     pooled = (
         fit_sales_model(train_rows(history))
@@ -205,7 +206,3 @@ def forward_factor_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grow the model one factor at a time, always adding the one that gives the lowest holdout error."""
     history = holdout_history(spark, tables_dir).select(ROW_ID, TARGET, IS_TEST, *CATEGORY_COLUMNS)
     return forward_selection(history, TARGET, CATEGORY_COLUMNS, PENALTY)
-
-
-def _reusable_history(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return flag_for_several_passes(sales_history(spark, tables_dir).select(ROW_ID, TARGET, *columns), tables_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from effectframe.operators.joins import IdList
 from effectframe.operators.snapshot import checkpoint
-from effectframe.sales.splitting import IS_TEST, split_listings, train_rows
+from effectframe.sales.splitting import IS_TEST, held_out_rows, split_listings, train_rows
 from effectframe.sales.staging import ROW_ID, TARGET, load, stage, with_sales
 from effectframe.sources.csv_files import restore_files
 from effectframe.sources.store import TableStore
@@ -35,6 +35,11 @@ def sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(with_sales(raw_releases(spark, tables_dir)))
 
 
+def announced_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named games that have no sales yet, cleaned as the history is."""
+    return stage(read_table(spark, tables_dir, "announced_games"))
+
+
 def stratified_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales history with ``is_test`` from the stratified split."""
     return split_listings(sales_history(spark, tables_dir))
@@ -62,11 +67,15 @@ def flag_for_several_passes(listings: DataFrame, tables_dir: str) -> DataFrame:
     return flagged if holdout.is_small else checkpoint(flagged)
 
 
+def reusable_history(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The id, target, ``columns`` and ``is_test`` of ``holdout_history``, for queries that read it more than once."""
+    return flag_for_several_passes(sales_history(spark, tables_dir).select(ROW_ID, TARGET, *columns), tables_dir)
+
+
 def holdout_sets(spark: SparkSession, tables_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """The id, target and ``columns`` of the sales history's train and test sets, by the holdout list."""
-    holdout = holdout_list(spark, tables_dir)
-    history = sales_history(spark, tables_dir).select(ROW_ID, TARGET, *columns)
-    return holdout.unlisted(history), holdout.listed(history)
+    """The train and the test rows of ``reusable_history``."""
+    history = reusable_history(spark, tables_dir, *columns)
+    return train_rows(history), held_out_rows(history)
 
 
 def scraped_files(spark: SparkSession, tables_dir: str) -> str:

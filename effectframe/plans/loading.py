@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from effectframe.jobs.ingest import ingest_csv
 from effectframe.jobs.prepare import export_table, merge_feed
 from effectframe.operators.columns import coerce_numeric
+from effectframe.operators.profile import summarize_columns
 from effectframe.plans.inputs import raw_releases, scraped_files
-from effectframe.sales.staging import CHART_CSV, NUMERIC_COLUMNS, TEXT_NUMBER_COLUMNS
+from effectframe.sales.staging import CHART_CSV, NUMERIC_COLUMNS, TEXT_NUMBER_COLUMNS, named
 from effectframe.sources.csv_files import read_lines
 from effectframe.sources.csv_lines import LINE
 from effectframe.sources.store import TableStore
@@ -35,6 +36,12 @@ def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CHART_CSV.infer_types(read_table(spark, tables_dir, "scrape_lines"))
 
 
+def csv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Describe the named records' columns under their inferred types, to see which of them need cleaning."""
+    records = CHART_CSV.typed_records(read_table(spark, tables_dir, "scrape_lines").select(LINE))
+    return summarize_columns(named(records))
+
+
 def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the scraped lines that cannot be loaded, each with the reason."""
     rejects = CHART_CSV.rejects(read_table(spark, tables_dir, "scrape_lines"))

@@ -17,7 +17,7 @@ from effectframe.plans.inputs import (
     staged_releases,
     stratified_history,
 )
-from effectframe.sales.splitting import IS_TEST, SEED, TEST_SHARE
+from effectframe.sales.splitting import IS_TEST, STANDARD_SPLIT
 from effectframe.sales.staging import ROW_ID, TARGET, TIER, named
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import SALES_COLUMNS
@@ -26,7 +26,7 @@ from effectframe.sources.tables import SALES_COLUMNS
 def sales_strata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut each sales column into quartile strata: the bounds, sizes and test quotas of a split on it."""
     values = stack_numbers(loaded_releases(spark, tables_dir), SALES_COLUMNS).withColumnRenamed("column_name", "target")
-    return quantile_strata(values, "value", TEST_SHARE, by=["target"])
+    return quantile_strata(values, "value", STANDARD_SPLIT.test_share, by=["target"])
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stable_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put about a fifth of every tier in test, such that no listing changes sides as the table grows."""
-    is_test = in_stable_sample(F.col(ROW_ID), TEST_SHARE, SEED)
+    is_test = in_stable_sample(F.col(ROW_ID), STANDARD_SPLIT.test_share, STANDARD_SPLIT.seed)
     return sales_history(spark, tables_dir).select(ROW_ID, TIER, is_test.alias(IS_TEST))
 
 

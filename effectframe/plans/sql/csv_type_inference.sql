@@ -1,15 +1,5 @@
 WITH $lines,
-kinds AS (
-    SELECT column_no,
-           CASE WHEN coalesce(text, '') IN ('', 'NA') THEN 'missing'
-                WHEN regexp_full_match(text, '[+-]?[0-9]+') THEN 'whole'
-                WHEN regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'decimal'
-                ELSE 'text' END AS kind
-    FROM (
-        SELECT generate_subscripts(fields, 1) AS column_no, trim(unnest(fields), ' ') AS text
-        FROM lines WHERE is_record
-    )
-)
+$value_kinds
 SELECT column_no::INT AS column_no, [$listing_names][column_no] AS column_name,
        count(*) FILTER (kind = 'missing') AS n_missing, count(*) FILTER (kind = 'whole') AS n_whole,
        count(*) FILTER (kind = 'decimal') AS n_decimal, count(*) FILTER (kind = 'text') AS n_text,

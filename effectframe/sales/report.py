@@ -15,7 +15,6 @@ from effectframe.operators.ordering import slice_rows
 from effectframe.operators.quantiles import six_number_summary
 from effectframe.operators.ranking import top_n_with_ties
 from effectframe.sales.staging import ROW_ID, TARGET, TIER, TIER_LABELS
-from effectframe.sources.tables import LISTING_COLUMNS
 
 PREVIEW_ROWS = 6
 TOP_PLACES = 10
@@ -25,13 +24,17 @@ MAP_BLOCK_SIZE = 100
 LOW_SALES = 0.5
 
 CHART_COLUMNS = (ROW_ID, "name", "platform", "year_of_release", TARGET)
-DESCRIBED_COLUMNS = (*LISTING_COLUMNS, TIER)
 HISTOGRAMS = ("sales", "tier", "low_sales")
 
 
+def described_columns(listings: DataFrame) -> list[str]:
+    """The columns that the report describes: all but the id."""
+    return [name for name in listings.columns if name != ROW_ID]
+
+
 def column_summary(listings: DataFrame) -> DataFrame:
     """Every column's place, kind, missing count and six-number summary."""
-    return profile.summarize_columns(listings.select(*DESCRIBED_COLUMNS))
+    return profile.summarize_columns(listings.drop(ROW_ID))
 
 
 def preview(listings: DataFrame) -> DataFrame:
@@ -64,14 +67,20 @@ def sales_summary(listings: DataFrame) -> DataFrame:
     return six_number_summary(listings, TARGET)
 
 
+def sales_summary_from(columns: DataFrame) -> DataFrame:
+    """``sales_summary`` picked out of a ``column_summary``, which saves reading the listings again."""
+    own = columns.where(F.col("column_name") == TARGET)
+    return own.selectExpr("n_rows - n_missing AS n_values", "n_missing", *profile.SIX_NUMBERS)
+
+
 def missing_shares(listings: DataFrame) -> DataFrame:
     """The columns ranked by their share of missing values."""
-    return profile.missing_by_column(listings, DESCRIBED_COLUMNS)
+    return profile.missing_by_column(listings, described_columns(listings))
 
 
 def missing_blocks(listings: DataFrame) -> DataFrame:
     """Missing values by column and block of neighbouring listings."""
-    return profile.missing_map(listings, DESCRIBED_COLUMNS, ROW_ID, MAP_BLOCK_SIZE)
+    return profile.missing_map(listings, described_columns(listings), ROW_ID, MAP_BLOCK_SIZE)
 
 
 def sales_histograms(listings: DataFrame, names: Sequence[str] = HISTOGRAMS) -> DataFrame:
@@ -82,7 +91,7 @@ def sales_histograms(listings: DataFrame, names: Sequence[str] = HISTOGRAMS) ->
         "tier": Chart(F.col(TIER), width=1.0),
         "low_sales": Chart(F.when(sales <= LOW_SALES, sales)),
     }
-    return histograms(listings, {name: charts[name] for name in names})
+    return histograms(listings, {name: charts[name] for name in names}, values_repeat=True)
 
 
 def correlations(listings: DataFrame) -> DataFrame:

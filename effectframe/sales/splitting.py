@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -10,19 +10,27 @@ from pyspark.sql import DataFrame
 from effectframe.operators.split import StratifiedSplit, plan_split
 from effectframe.sales.staging import ROW_ID, TARGET
 
-TEST_SHARE = Fraction(1, 5)
-SEED = 1
 IS_TEST = "is_test"
 
 
-def plan_sales_split(staged: DataFrame, seeds: Sequence[int] = (SEED,)) -> StratifiedSplit:
-    """Plan the split that sends exactly a fifth of each sales quartile to the test set."""
-    return plan_split(staged, TARGET, ROW_ID, TEST_SHARE, seeds)
+@dataclass(frozen=True)
+class SplitRule:
+    """The share of each sales quartile that goes to the test set, and the seed that draws it."""
 
+    test_share: Fraction
+    seed: int
 
-def split_listings(staged: DataFrame) -> DataFrame:
+    def plan(self, staged: DataFrame) -> StratifiedSplit:
+        """Find out which of the staged listings the rule picks."""
+        return plan_split(staged, TARGET, ROW_ID, self.test_share, [self.seed])
+
+
+STANDARD_SPLIT = SplitRule(test_share=Fraction(1, 5), seed=1)
+
+
+def split_listings(staged: DataFrame, rule: SplitRule = STANDARD_SPLIT) -> DataFrame:
     """The staged listings that have sales, with ``is_test`` from the stratified split."""
-    is_test = plan_sales_split(staged).is_test(SEED)
+    is_test = rule.plan(staged).is_test(rule.seed)
     return staged.where(f"{TARGET} IS NOT NULL").withColumn(IS_TEST, is_test)
 
 

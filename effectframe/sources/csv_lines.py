@@ -9,13 +9,14 @@ No line can affect another, which also keeps large files splittable.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.functions.literals import quoted
 from effectframe.functions.numeric import NUMBER_PATTERN, WHOLE_NUMBER_PATTERN
+from effectframe.operators.columns import coerce_numeric
 from effectframe.operators.joins import complete
 
 LINE = "line_text"
@@ -51,6 +52,14 @@ class CsvLayout:
     fields: Sequence[str]
     header_prefix: str
 
+    def __post_init__(self) -> None:
+        if len({name.lower() for name in self.fields}) < len(self.fields):
+            raise ValueError(f"Every field needs a name of its own, got {list(self.fields)}.")
+
+    def with_extra_fields(self, *names: str) -> CsvLayout:
+        """The layout of files that have further fields at the end of each record."""
+        return replace(self, fields=(*self.fields, *names))
+
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``kind`` and its ``n_fields``, which is null if its quotes are broken."""
         line, n_fields = F.col(LINE), F.col("n_fields")
@@ -98,6 +107,11 @@ class CsvLayout:
         widest = " ".join(f"WHEN n_{kind} > 0 THEN '{kind}'" for kind in reversed(_VALUE_KINDS[1:]))
         return evidence.withColumn("inferred_type", F.expr(f"CASE {widest} ELSE 'unknown' END"))
 
+    def typed_records(self, lines: DataFrame) -> DataFrame:
+        """``records`` with inferred types: a field in which no record has text is read as a number."""
+        numbers = [row.column_name for row in self.infer_types(lines).collect() if row.inferred_type != "text"]
+        return coerce_numeric(self.records(lines), numbers)
+
     def _split_records(self, lines: DataFrame) -> DataFrame:
         well_formed = self.classify(lines).where(F.col("kind").isin(*WELL_FORMED))
         return well_formed.withColumn("_texts", _once(_split(F.col(LINE)))).drop(LINE, "kind", "n_fields")

@@ -9,10 +9,11 @@ them, and a job may read the table that it replaces. Nothing is ever deleted her
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
@@ -26,6 +27,19 @@ _FULL, _APPEND = "full", "append"
 _VERSION_NAME = re.compile(rf"v(?P<number>\d+)-(?P<kind>{_FULL}|{_APPEND})-(?P<tag>\w+)")
 _CONCURRENT_WRITES = 8
 
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Derived:
+    """A table that is built from the written rows of the table ``source``."""
+
+    source: str
+    build: Callable[[DataFrame], DataFrame]
+
+
+TableRecipe = Callable[[], DataFrame] | Derived
+
 
 @dataclass(frozen=True, order=True)
 class _Version:
@@ -59,16 +73,22 @@ class TableStore:
         """
         return self.spark.read.schema(df.schema).parquet(self._write_parquet(name, _FULL, df, partition_by, batch_id))
 
-    def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build and write independent tables side by side, so that small stages share the cluster."""
+    def write_all(self, tables: Mapping[str, TableRecipe]) -> dict[str, DataFrame]:
+        """Build and write tables side by side, so that small stages share the cluster.
+
+        A ``Derived`` table waits for its source, which must come before it in ``tables``.
+        """
+        pending: dict[str, Future[DataFrame]] = {}
 
-        def build_and_write(name: str) -> DataFrame:
-            return self.write(name, tables[name]())
+        def build_and_write(name: str, build: Callable[..., DataFrame], *sources: Future[DataFrame]) -> DataFrame:
+            self.spark.sparkContext.setJobDescription(f"Write {name}")
+            return self.write(name, build(*(source.result() for source in sources)))
 
-        # Each write gets its own copy of the caller's job group and scheduler pool.
-        inheriting = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            pending = {name: pool.submit(inheriting(build_and_write), name) for name in tables}
+            for name, recipe in tables.items():
+                steps = (recipe.build, pending[recipe.source]) if isinstance(recipe, Derived) else (recipe,)
+                # Each write gets its own copy of the caller's job group and scheduler pool.
+                pending[name] = pool.submit(inheritable_thread_target(self.spark)(build_and_write), name, *steps)
         return {name: future.result() for name, future in pending.items()}
 
     def replace(self, name: str, write: Callable[[str], None]) -> str:
@@ -123,6 +143,7 @@ class TableStore:
         write(path)
         file_system, marker = self._locate(f"{path}/{_MARKER}")
         file_system.create(marker, False).close()
+        _log.info("Published %s", path)
         return path
 
     def _published(self, name: str) -> Iterator[_Version]:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from effectframe.functions.literals import constant_rows
 from effectframe.functions.numeric import parse_number
 from effectframe.sales.staging import CHART_CSV, TARGET, stage
-from effectframe.sources.csv_lines import BLANK, HEADER, LINE, MALFORMED, NO_NAME, RECORD
+from effectframe.sources.csv_lines import BLANK, HEADER, LINE, MALFORMED, NO_NAME, RECORD, CsvLayout
 from effectframe.sources.store import TableStore
 from effectframe.streaming.runner import start
 
@@ -19,13 +19,15 @@ RECORDS, QUARANTINE, LOAD_COUNTS = "landed_records", "landed_quarantine", "lande
 _COUNTED_KINDS = {"n_headers": [HEADER], "n_nameless": [NO_NAME], "n_loaded": [RECORD], "n_malformed": MALFORMED}
 
 
-def load_landing_files(lines: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def load_landing_files(
+    lines: DataFrame, store: TableStore, every: str | None = None, layout: CsvLayout = CHART_CSV
+) -> StreamingQuery:
     """Append the staged records, the rejected lines and the line counts of each arriving file."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        store.append(RECORDS, stage(CHART_CSV.records(batch)), batch_id)
-        store.append(QUARANTINE, CHART_CSV.rejects(batch), batch_id)
-        store.append(LOAD_COUNTS, _count_lines(batch), batch_id)
+        store.append(RECORDS, stage(layout.records(batch)), batch_id)
+        store.append(QUARANTINE, layout.rejects(batch), batch_id)
+        store.append(LOAD_COUNTS, _count_lines(batch, layout), batch_id)
 
     return start(lines.select("file_name", LINE), load, store, RECORDS, every)
 
@@ -33,17 +35,17 @@ def load_landing_files(lines: DataFrame, store: TableStore, every: str | None =
 def load_report(store: TableStore) -> DataFrame:
     """Per file: its header, nameless, loaded and malformed lines, and the sales loaded from it."""
     if not store.exists(LOAD_COUNTS):
-        return _count_lines(constant_rows(store.spark, [], f"file_name string, {LINE} string"))
+        return _count_lines(constant_rows(store.spark, [], f"file_name string, {LINE} string"), CHART_CSV)
     counts = store.read(LOAD_COUNTS)
     return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in [*_COUNTED_KINDS, "na_total"]))
 
 
-def _count_lines(lines: DataFrame) -> DataFrame:
+def _count_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     kind = F.col("kind")
     return (
-        CHART_CSV.classify(lines)
+        layout.classify(lines)
         .where(kind != BLANK)
-        .withColumn("loaded_sales", F.when(kind == RECORD, CHART_CSV.field(TARGET)))
+        .withColumn("loaded_sales", F.when(kind == RECORD, layout.field(TARGET)))
         .groupBy("file_name")
         .agg(
             *(F.count_if(kind.isin(*kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()),
