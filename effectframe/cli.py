@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from effectframe.jobs import analysis, forecast, ingest, prepare
 from effectframe.models.effects import EffectsModel
+from effectframe.plans.catalogue import Query, named_queries, purpose
 from effectframe.sales.leaderboard import FACTORS, PENALTY, Protocol
 from effectframe.sales.splitting import STANDARD_SPLIT, SplitRule
 from effectframe.sales.staging import CATEGORY_COLUMNS, CHART_CSV, stage
@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, tables)
     add("train", _train, tables, _model_options)
     add("forecast", _forecast, tables)
-    add("query", _query, tables).add_argument("query", type=_named_query, help="such as charts.tier_frequency")
+    add("query", _query, tables, _query_options)
     add("watch-csv", _watch_csv, csv_files, _layout_options, _stream_options)
     add("watch-feed", _watch_feed, tables, _stream_options).add_argument("job", choices=_FEED_JOBS | _MODEL_FEED_JOBS)
     return parser
@@ -94,6 +94,12 @@ def _model_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--penalty", type=float, default=PENALTY, help="shrinks rare levels (default: %(default)s)")
 
 
+def _query_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("query", type=_named_query, help="one of those below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {purpose(query)}" for name, query in named_queries().items())
+
+
 def _stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     command.add_argument("--max-files", type=int, help="the most files to take in one batch")
@@ -106,12 +112,11 @@ def _share(text: str) -> Fraction:
     raise argparse.ArgumentTypeError(f"expected a share between 0 and 1, such as 0.2 or 1/3, got {text!r}")
 
 
-def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"effectframe.plans.{module}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"no query {name!r} in effectframe.plans") from None
+def _named_query(name: str) -> Query:
+    queries = named_queries()
+    if name not in queries:
+        raise argparse.ArgumentTypeError(f"no query {name!r}; --help lists them")
+    return queries[name]
 
 
 def _table(args: argparse.Namespace, output: TableStore, name: str = "game_releases") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,11 +94,10 @@ class Regressor:
         encoded, terms = encoder.encode(train, is_train=True)
         if encoder.levels.n_rows == 0:
             return cls(encoder, 0.0, [0.0] * len(terms))
-        names = [f"term_{slot}" for slot in range(len(terms))]
-        examples = encoded.selectExpr(f"double({quoted(label)})", *terms).toDF("label", *names)
-        assembled = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+        vector = array_to_vector(F.expr(f"array({', '.join(terms)})"))
+        examples = encoded.select(F.col(label).cast("double").alias("label"), vector.alias("features"))
         # The same normal equations as LinearRegression, without its extra pass for a training summary.
-        solved = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(assembled)
+        solved = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
         return cls(encoder, solved.intercept, list(solved.coefficients))
 
     def predict(self, rows: DataFrame, is_train: bool = False) -> DataFrame:

@@ -123,37 +123,55 @@ def fit_grid(tally: Tally, penalties: Sequence[float], orders: Sequence[Sequence
     """
     if not penalties:
         raise ValueError("Expected at least one penalty.")
-    penalties = [check_penalty(penalty) for penalty in penalties]
     orders = [tuple(order) for order in orders or [tally.factors]]
-    numbered = [[MEAN, *tally.numbers(order)] for order in orders]
-    turn_of = f"{_turns_sql(numbered, len(tally.factors))}[order_no]"
-    effect = effect_sql(f"IF(factor = {MEAN}, 0, {penalty_sql(penalties)})")
-
-    graph = LevelGraph(tally, both_ways=any(order != sorted(order) for order in numbered))
-    state = (
-        graph.levels.selectExpr("*", f"explode(sequence(0, {len(orders) - 1})) AS order_no")
-        .where(f"{turn_of}[factor] IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, {len(penalties) - 1})) AS penalty_step")
-    )
-    state = graph.spread(state, _VARIANT, len(orders) * len(penalties))
+    variants = _Variants([[MEAN, *tally.numbers(order)] for order in orders], list(map(check_penalty, penalties)))
+    own_turn = variants.turn_sql("factor")
+
+    graph = LevelGraph(tally, both_ways=variants.go_backwards)
+    state = graph.spread(variants.expand(graph.levels).where(f"{own_turn} >= 0"), _VARIANT, len(variants))
     # A level's sums start as the target's, and lose the effects of each factor that comes before it.
     for turn in range(max(map(len, orders))):
         state = graph.subtract(
             state,
-            amount=f"IF({turn_of}[factor] = {turn}, {effect}, NULL)",
-            senders={order[turn] for order in numbered if turn < len(order)},
+            amount=f"IF({own_turn} = {turn}, {variants.effect_sql()}, NULL)",
+            senders=variants.factors_at(turn),
             balances={f"sum_{side}": side for side in SIDES},
             variant_keys=_VARIANT,
-            receives=f"{turn_of}[to_factor] > {turn}",
+            receives=f"{variants.turn_sql('to_factor')} > {turn}",
         )
-    levels = state.selectExpr("*", f"{effect} AS effect", f"{turn_of}[factor] AS turn")
-    return ModelGrid(levels, tally.factors, tally.fits, tally.by, orders, penalties)
+    levels = state.selectExpr("*", f"{variants.effect_sql()} AS effect", f"{own_turn} AS turn")
+    return ModelGrid(levels, tally.factors, tally.fits, tally.by, orders, variants.penalties)
+
+
+@dataclass(frozen=True)
+class _Variants:
+    """The models of one fit: each order of factor numbers, the mean's first, with each penalty."""
+
+    orders: Sequence[list[int]]
+    penalties: Sequence[float]
+
+    def __len__(self) -> int:
+        return len(self.orders) * len(self.penalties)
+
+    @property
+    def go_backwards(self) -> bool:
+        """Whether some order differs from the tally's own by more than leaving factors out."""
+        return any(order != sorted(order) for order in self.orders)
+
+    def factors_at(self, turn: int) -> set[int]:
+        """The factors that some order fits at ``turn``."""
+        return {order[turn] for order in self.orders if turn < len(order)}
+
+    def expand(self, levels: DataFrame) -> DataFrame:
+        """Each level once for every ``order_no`` and ``penalty_step``."""
+        per_order = levels.selectExpr("*", f"explode(sequence(0, {len(self.orders) - 1})) AS order_no")
+        return per_order.selectExpr("*", f"explode(sequence(0, {len(self.penalties) - 1})) AS penalty_step")
 
+    def turn_sql(self, factor: str) -> str:
+        """SQL for a factor's position in the row's order, counted from 0; -1 if it is left out."""
+        orders = ", ".join(f"array({', '.join(map(str, order))})" for order in self.orders)
+        return f"int(array_position(array({orders})[order_no], {factor}) - 1)"
 
-def _turns_sql(orders: Sequence[Sequence[int]], n_factors: int) -> str:
-    """SQL for a table of each factor's position in each order, null where it is left out."""
-    rows = (
-        ", ".join(str(order.index(factor)) if factor in order else "NULL" for factor in range(n_factors + 1))
-        for order in orders
-    )
-    return "array({})".format(", ".join(f"array({row})" for row in rows))
+    def effect_sql(self) -> str:
+        """SQL for a level's effect under the row's penalty. The mean is not penalised."""
+        return effect_sql(f"IF(factor = {MEAN}, 0, {penalty_sql(self.penalties)})")

@@ -20,6 +20,8 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # One report compiles more classes than the default cache of 100 holds.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Streams clone the session. With one class loader for all, they reuse the compiled classes too.
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
 
 

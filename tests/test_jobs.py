@@ -1,17 +1,22 @@
 """The batch jobs and the command line, end to end."""
 
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from effectframe.cli import main
 from effectframe.jobs.analysis import write_report
 from effectframe.jobs.ingest import ingest_csv
 from effectframe.jobs.prepare import merge_feed
+from effectframe.models.effects import EffectsModel
 from effectframe.plans import sql
 from effectframe.sales import report
+from effectframe.sales.splitting import SplitRule
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import LISTING_COLUMNS, read_table
+from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import HEADER, WORKED_EXAMPLE
 
@@ -55,6 +60,30 @@ def test_an_analysis_that_stopped_can_be_run_again(store, tmp_path, monkeypatch)
     assert_same_rows(store.read("split").where("subset = 'test'").select("row_id"), [(8,), (14,), (15,), (16,)])
 
 
+def test_an_analysis_takes_extra_fields_another_split_and_the_holdout_protocol(store, tmp_path):
+    source = tmp_path / "csv"
+    source.mkdir()
+    (source / "chart.csv").write_text(WORKED_EXAMPLE.replace("\n", ',"Studio, Ltd",NA\n'))
+    options = ["--extra-fields", "developer", "rating", "--test-share", "1/2", "--seed", "7", "--protocol", "holdout"]
+    main(["analysis", str(source), store.root, *options])
+
+    assert_same_rows(store.read("staged").select("developer", "rating"), [("Studio, Ltd", None)] * 16)
+    assert store.read("missing_by_column").where("sort_order = 1").first().column_name == "rating"
+    rows = store.read("split").withColumn("is_test", F.expr("subset = 'test'")).toPandas()
+    drawn = SplitRule(Fraction(1, 2), seed=7).plan(store.read("staged")).is_test(7)
+    assert_same_rows(store.read("staged").where(drawn).select("row_id"), zip(rows.row_id[rows.is_test]))
+    platform_model = store.read("leaderboard").where("model_id = 2").first()
+    errors = brute_force.residuals(rows, ["platform"], penalty=0)[rows.is_test]
+    assert (platform_model.n_test, platform_model.rmse) == (8, pytest.approx(brute_force.rmse(errors)))
+
+
+@pytest.mark.parametrize("share", ["0", "1", "1/0", "half"])
+def test_a_test_share_outside_zero_to_one_is_refused(tmp_path, capsys, share):
+    with pytest.raises(SystemExit):
+        main(["split", str(tmp_path), str(tmp_path), "--test-share", share])
+    assert "between 0 and 1" in capsys.readouterr().err
+
+
 def test_the_report_holds_the_same_tables_as_the_single_queries(spark, odd_tables, store):
     write_report(read_table(spark, odd_tables, "game_releases"), store)
     board = sql.statement("model_leaderboard")
@@ -104,6 +133,20 @@ def test_forecasts_come_from_the_stored_model(odd_tables, store):
     assert_matches_sql(store.read("feed_scores"), sql.statement("stream_score_feed"), odd_tables)
 
 
+def test_a_model_can_be_trained_on_other_factors_with_another_penalty(odd_tables, store):
+    main(["train", odd_tables, store.root, "--factors", "publisher", "genre", "--penalty", "2.5"])
+    main(["forecast", odd_tables, store.root])
+    model = EffectsModel.load(store, "sales_model")
+    assert (list(model.factor_types), model.penalty) == (["publisher", "genre"], 2.5)
+    assert store.read("forecasts").where("prediction IS NULL OR n_unseen > 2").isEmpty()
+
+
+def test_the_help_lists_the_named_queries(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "charts.best_sellers\n    List the ten best sellers" in capsys.readouterr().out
+
+
 def test_a_named_query_can_be_run_from_the_command_line(odd_tables, store, capsys):
     main(["query", odd_tables, store.root, "charts.tier_frequency"])
     assert_matches_sql(store.read("tier_frequency"), sql.statement("tier_frequency"), odd_tables)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from effectframe.models.backfit import backfit
 from effectframe.models.effects import EffectsModel
+from effectframe.models.overlap import factor_overlap
 from effectframe.models.solver import fit_grid
 from effectframe.models.tally import HOLDOUT, Sample, tally
 from effectframe.plans import effects, experiments, inputs
@@ -62,6 +63,12 @@ def test_rows_with_other_factor_types_are_refused(spark):
         model.predict(history.withColumn("size", F.col("size").cast("string")))
 
 
+def test_overlap_is_one_for_copies_zero_for_independent_factors_and_null_for_a_constant(spark):
+    rows = spark.range(8).selectExpr("nullif(id % 2, 0) AS a", "id % 2 AS copy", "id div 2 AS b", "1 AS one", "0D AS y")
+    overlaps = factor_overlap(tally(rows, ["y"], ["a", "copy", "b", "one"])).where("factor_a = 'a'")
+    assert_same_rows(overlaps, [("a", "copy", 2, 1.0), ("a", "b", 8, 0.0), ("a", "one", 2, None)])
+
+
 def test_bad_settings_are_refused(spark):
     rows = frame(spark, [("a", 1, 4.0)], SHOPS)
     tallied = tally(rows, ["y"], ["shop"])

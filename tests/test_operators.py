@@ -12,10 +12,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from effectframe.operators.histogram import Chart, histograms
-from effectframe.operators.joins import SALT, Salting, lookup
+from effectframe.operators.joins import SALT, IdList, Salting, lookup
+from effectframe.operators.levels import level_drift
 from effectframe.operators.merge import latest_per_key, upsert
 from effectframe.operators.ordering import number_rows, running_totals, slice_rows
-from effectframe.operators.profile import missing_map
+from effectframe.operators.profile import missing_by_column, missing_by_column_from_map, missing_map
 from effectframe.operators.quantiles import exact_quantile, six_number_summary
 from effectframe.operators.ranking import first_rows, rank_descending, top_n_with_ties
 from effectframe.operators.snapshot import snapshot
@@ -52,6 +53,24 @@ def test_a_snapshot_measures_rows_text_and_totals(spark, large_spark):
     assert not snapshot(frame(large_spark, rows, "text string, n int")).is_small
 
 
+@pytest.mark.parametrize("nested", ["struct(text)", "array(NULL, text)", "map(1, text)", "array(array(struct(text)))"])
+def test_a_snapshot_measures_text_inside_nested_columns(spark, nested):
+    rows = spark.range(3).selectExpr("id", "repeat('x', 5000) AS text")
+    assert 10_000 < snapshot(rows.selectExpr(f"IF(id > 0, {nested}, NULL) AS nested")).n_bytes < 10_500
+
+
+def test_an_id_list_tells_neighbours_apart_across_the_whole_integer_range(either_spark):
+    ids = [*range(-130, 130), -(2**63), -(2**63) + 1, 2**32, 2**32 + 5, 2**63 - 2, 2**63 - 1, None]
+    chosen = {*range(-128, 130, 3), -64, -1, 0, 63, -(2**63), 2**32 + 5, 2**63 - 1}
+    table = frame(either_spark, zip(ids), "id bigint")
+    id_list = IdList(frame(either_spark, zip([*chosen, *[0] * 200, 999, None]), "id bigint"), "id")
+    assert_same_rows(id_list.flag(table, "is_listed"), [(row_id, row_id in chosen) for row_id in ids])
+    assert_same_rows(id_list.listed(table), zip(chosen))
+    assert_same_rows(id_list.unlisted(table), zip(set(ids) - chosen))
+    with pytest.raises(TypeError, match="integers"):
+        IdList(table.selectExpr("string(id) AS id"), "id")
+
+
 @pytest.mark.parametrize("weight", [None, "size"])
 def test_a_lookup_matches_null_and_keeps_every_row_once(skewed, weight):
     sizes = snapshot(skewed.where("NOT grp <=> 'c'").groupBy("grp").agg(F.count("*").alias("size")))
@@ -147,7 +166,8 @@ def test_a_split_stays_exact_when_the_hashes_are_far_from_uniform(spark):
     assert_same_rows(rows.where(is_test).select("id"), [(row_id,) for row_id in expected])
 
 
-def test_histogram_bins_are_centred_closed_on_the_right_and_complete(spark):
+@pytest.mark.parametrize("values_repeat", [False, True])
+def test_histogram_bins_are_centred_closed_on_the_right_and_complete(spark, values_repeat):
     rows = frame(spark, [(1.0,), (1.5,), (4.0,), (None,)], "x double")
     charts = {
         "wide": Chart(F.col("x"), width=1.0),
@@ -158,7 +178,7 @@ def test_histogram_bins_are_centred_closed_on_the_right_and_complete(spark):
         *(("wide", number, number - 0.5, number + 0.5, n) for number, n in enumerate([2, 0, 0, 1], start=1)),
         ("constant", 1, 2.95, 3.05, 4),
     ]
-    assert_same_rows(histograms(rows, charts), expected)
+    assert_same_rows(histograms(rows, charts, values_repeat), expected)
 
 
 def test_map_blocks_are_exact_for_negative_and_huge_positions(spark):
@@ -168,6 +188,21 @@ def test_map_blocks_are_exact_for_negative_and_huge_positions(spark):
     assert_same_rows(missing_map(rows, ["x"], "position", 100), [(block, "x", n, n) for block, n in blocks.items()])
 
 
+@pytest.mark.parametrize("n_rows", [0, 900])
+def test_a_missing_map_sums_up_to_the_missing_values_per_column(spark, n_rows):
+    rows, columns = frame(spark, skewed_rows()[:n_rows], "id bigint, grp string, x double"), ["x", "grp"]
+    from_map = missing_by_column_from_map(missing_map(rows, columns, "id", 100), columns)
+    assert_same_rows(from_map, missing_by_column(rows, columns))
+
+
+def test_drift_is_the_share_of_rows_that_would_have_to_change_level(spark):
+    schema = "same int, shifted string, disjoint string"
+    history = frame(spark, [(1, "a", "old"), (None, None, "old")] * 3, schema)
+    new = frame(spark, [(1, "a", None), (1, "a", ""), (None, "a", ""), (None, "b", "")], schema)
+    expected = [("same", 0, 0.0, 0.0), ("shifted", 1, 0.25, 0.5), ("disjoint", 2, 1.0, 1.0)]
+    assert_same_rows(level_drift(new, history, history.columns), expected)
+
+
 def test_an_upsert_replaces_whole_rows_with_the_latest_version(spark):
     table = frame(spark, [(1, "old"), (2, "old")], "key int, text string")
     versions = [(2, 2, None), (2, 1, "stale"), (3, 1, "new"), (3, 1, "new")]

@@ -8,7 +8,7 @@ import pytest
 
 from effectframe.models.solver import fit_grid
 from effectframe.models.tally import tally
-from effectframe.plans import charts, effects, experiments, inputs, leaderboards, profiles
+from effectframe.plans import charts, diagnostics, effects, experiments, inputs, leaderboards, profiles
 from effectframe.sales.leaderboard import FACTORS, PENALTY_GRID
 from effectframe.sales.staging import TARGET
 
@@ -48,11 +48,15 @@ def plans_of(spark, monkeypatch):
         (experiments.factor_order_search, 1),
         (experiments.regional_models, 1),
         (experiments.yearly_backtest, 1),
+        (diagnostics.variance_explained, 1),
+        (diagnostics.factor_overlap, 1),
+        (diagnostics.factor_drift, 1),
         (profiles.table_summary, 1),
         (profiles.rank_correlation, 1),
         (effects.effects_predict, 2),
         (charts.chart_places, 2),
         (leaderboards.holdout_leaderboard, 3),
+        (profiles.train_histograms, 3),
     ],
 )
 def test_the_listings_are_read_only_as_often_as_needed_and_stay_in_the_jvm(spark, odd_tables, plans_of, query, n_scans):

@@ -11,12 +11,13 @@ import pytest
 
 from effectframe import plans
 from effectframe.plans import sql
+from effectframe.plans.catalogue import named_queries, purpose
 from tests.compare import assert_matches_sql
 
 QUERIES = {
     name: function
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    if not found.ispkg and not found.name.endswith(".inputs")
+    if not found.ispkg and not found.name.endswith((".inputs", ".catalogue"))
     for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
     if function.__module__ == found.name and not name.startswith("_")
 }
@@ -39,6 +40,8 @@ LARGE_ROUTE_QUERIES = [
     "chart_places",
     "csv_ingest",
     "factor_ablation",
+    "factor_overlap",
+    "forecast_ranges",
     "holdout_leaderboard",
     "listed_test_set",
     "merge_rescrapes",
@@ -91,3 +94,8 @@ def test_query_gives_the_rows_of_its_statement_and_survives_empty_tables(outcome
 
 def test_every_query_has_a_statement_or_a_test_of_its_own():
     assert set(QUERIES) == set(sql.names()) | WITHOUT_SQL
+
+
+def test_the_catalogue_lists_every_query_with_its_purpose():
+    assert set(named_queries().values()) == set(QUERIES.values())
+    assert all(purpose(query).endswith(".") for query in QUERIES.values())

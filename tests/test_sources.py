@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from effectframe.settings import CHECKPOINT_DIR, shared_folder
 from effectframe.sources.csv_files import read_csv, read_lines, write_csv
 from effectframe.sources.csv_lines import LINE, CsvLayout
-from effectframe.sources.store import TableStore
+from effectframe.sources.store import Derived, TableStore
 from effectframe.sources.tables import read_table, require_columns
 from tests.compare import assert_same_rows
 from tests.made_up import csv_field, frame
@@ -81,6 +81,17 @@ def test_one_text_value_makes_a_column_text(spark):
     assert_same_rows(LAYOUT.infer_types(lines), expected)
 
 
+def test_only_fields_without_any_text_are_read_as_numbers(spark):
+    typed = LAYOUT.typed_records(frame(spark, enumerate(["1,1,", ", .5 ,NA", "1d,,", "cut off,x"]), LINES))
+    assert [data_type for _, data_type in typed.dtypes] == ["int", "string", "double", "double"]
+    assert_same_rows(typed, [(0, "1", 1.0, None), (1, "", 0.5, None), (2, "1d", None, None)])
+
+
+def test_a_layout_refuses_a_field_twice():
+    with pytest.raises(ValueError, match="name of its own"):
+        LAYOUT.with_extra_fields("Name")
+
+
 def test_lines_know_the_name_of_their_file(spark, tmp_path):
     (tmp_path / "a b+c%20.csv").write_bytes(b"one\r\ntwo")
     lines = read_lines(spark, str(tmp_path)).select("file_name", LINE)
@@ -115,6 +126,12 @@ def test_a_write_that_stops_halfway_is_never_seen(spark, store):
     assert_same_rows(store.read("numbers"), [(0,)])
 
 
+def test_a_derived_table_is_built_from_the_written_rows_of_its_source(spark, store):
+    chain = {f"plus_{n}": Derived(f"plus_{n - 1}", lambda df: df.selectExpr("id + 1 AS id")) for n in range(1, 11)}
+    written = store.write_all({"plus_0": lambda: spark.range(1), **chain})
+    assert_same_rows(written["plus_10"], [(10,)])
+
+
 def test_a_replayed_batch_is_appended_once(spark, store):
     for batch_id in (0, 1, 1, 2):
         store.append("numbers", spark.range(batch_id, batch_id + 1), batch_id)
