@@ -14,10 +14,11 @@ from effectframe.sources.store import TableStore
 
 @dataclass(frozen=True)
 class LatestTable:
-    """Upserts are appended and merged on reading, so their cost follows the batch, not the table.
+    """Upserts go to a side table of changes that is merged on reading, so their cost follows the batch.
 
-    The greatest ``version`` wins whenever it arrives, which makes late and replayed batches
-    harmless. After ``max_appends`` upserts the table is rewritten, to keep reading cheap.
+    The greatest ``version`` of an integer ``key`` wins whenever it arrives, which makes late and
+    replayed batches harmless. Every ``max_appends`` upserts the changes are folded into one folder.
+    The table itself is rewritten only once they amount to ``rewrite_share`` of its rows.
     """
 
     store: TableStore
@@ -25,24 +26,37 @@ class LatestTable:
     key: str
     version: Sequence[str]
     max_appends: int = 32
+    rewrite_share: float = 0.1
+
+    @property
+    def changes_name(self) -> str:
+        """The name of the side table in the store."""
+        return f"{self.name}_changes"
 
     def upsert(self, rows: DataFrame) -> None:
         """Add a batch of rows, which may hold any number of versions of a key."""
-        changes = latest_per_key(rows, self.key, self.version)
         if not self.store.exists(self.name):
-            self.store.write(self.name, changes)
+            self.store.write(self.name, self._latest(rows))
             return
-        self.store.append(self.name, changes)
-        if len(self.store.paths(self.name)) > self.max_appends:
-            self.store.write(self.name, self.read())
+        self.store.append(self.changes_name, self._latest(rows))
+        if len(self.store.paths(self.changes_name)) > self.max_appends:
+            self._fold_changes()
 
     def read(self) -> DataFrame:
         """The latest row of each key. Only keys that changed since the last rewrite are compared."""
-        rewritten, *appended = self.store.paths(self.name)
-        base = self.store.spark.read.parquet(rewritten)
-        if not appended:
-            return base
-        changes = self.store.spark.read.schema(base.schema).parquet(*appended)
+        if not self.store.exists(self.changes_name):
+            return self.store.read(self.name)
+        # Changes are listed first: a rewrite in between then shows them twice rather than not at all.
+        changes, base = self.store.read(self.changes_name), self.store.read(self.name)
         changed = IdList(changes, self.key)
-        settled = latest_per_key(changed.listed(base).unionByName(changes), self.key, self.version)
-        return changed.unlisted(base).unionByName(settled).select(*base.columns)
+        return changed.unlisted(base).unionByName(self._latest(changed.listed(base).unionByName(changes)))
+
+    def _fold_changes(self) -> None:
+        changes = self.store.write(self.changes_name, self._latest(self.store.read(self.changes_name)))
+        if changes.count() >= self.rewrite_share * self.store.read(self.name).count():
+            # A stop between these writes leaves changes that the table already has, which does no harm.
+            self.store.write(self.name, self.read())
+            self.store.write(self.changes_name, changes.where("false"))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.version)

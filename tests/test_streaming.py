@@ -95,7 +95,25 @@ def test_a_latest_table_is_the_same_before_and_after_it_is_rewritten(spark, stor
         for row in batch:
             latest[row[0]] = max(row, latest.get(row[0], row), key=lambda candidate: candidate[1])
         assert_same_rows(table.read(), latest.values())
-        assert len(store.paths("prices")) <= 2
+        assert all(len(store.paths(name)) <= 2 for name in ("prices", table.changes_name) if store.exists(name))
+
+
+def test_a_latest_table_is_rewritten_only_once_enough_of_it_has_changed(spark, store):
+    def upsert(n_items, version):
+        table.upsert(spark.range(n_items).selectExpr("id AS item", f"{version} AS version"))
+
+    table = LatestTable(store, "prices", "item", ["version"], max_appends=1)
+    upsert(100, version=0)
+    first_written = store.paths("prices")
+    for version in (2, 1):
+        upsert(5, version)
+    assert store.paths("prices") == first_written
+    assert store.read(table.changes_name).count() == 5
+
+    upsert(20, version=1)
+    assert store.paths("prices") != first_written
+    assert store.read(table.changes_name).isEmpty()
+    assert_same_rows(table.read().groupBy("version").count(), [(0, 80), (1, 15), (2, 5)])
 
 
 def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, odd_tables, store):
