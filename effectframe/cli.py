@@ -127,12 +127,24 @@ def _analysis(args: argparse.Namespace, output: TableStore) -> None:
     """Load, split and profile scraped CSV files, and compare the seven models."""
     layout, rule = CHART_CSV.with_extra_fields(*args.extra_fields), SplitRule(args.test_share, args.seed)
     board = analysis.run_analysis(args.input, output, layout, rule, Protocol(args.protocol))
+    _check_load(output)
     board.orderBy("model_id").show(truncate=False)
 
 
 def _ingest(args: argparse.Namespace, output: TableStore) -> None:
     """Load scraped CSV files into a staged table."""
     ingest.ingest_csv(args.input, output, CHART_CSV.with_extra_fields(*args.extra_fields))
+    _check_load(output)
+
+
+def _check_load(output: TableStore) -> None:
+    """Say how many lines were quarantined and why, and fail if that was all of them."""
+    reasons = dict(output.read("quarantine").groupBy("reason").count().collect())
+    if not reasons:
+        return
+    if output.read("staged").isEmpty():
+        raise SystemExit(f"Every line was quarantined: {reasons}. Further fields need --extra-fields.")
+    logging.getLogger(__name__).warning("Quarantined lines: %s", reasons)
 
 
 def _report(args: argparse.Namespace, output: TableStore) -> None:

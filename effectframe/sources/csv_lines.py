@@ -68,7 +68,7 @@ class CsvLayout:
         )
         kind = (
             F.when(line.isNull() | (F.trim(line) == ""), BLANK)
-            .when(line.startswith(self.header_prefix), HEADER)
+            .when(self.is_header(), HEADER)
             .when(n_fields.isNull(), QUOTING)
             .when(n_fields < len(self.fields), TOO_FEW)
             .when(n_fields > len(self.fields), TOO_MANY)
@@ -77,9 +77,9 @@ class CsvLayout:
         )
         return lines.withColumn("n_fields", _once(counted)).withColumn("kind", kind)
 
-    def field(self, name: str) -> Column:
-        """One field of a well-formed line: its unquoted text, or null if it is missing."""
-        return F.nullif(F.get(_split(F.col(LINE)), self.fields.index(name)), F.lit(MISSING))
+    def is_header(self) -> Column:
+        """Whether a line is a header, wherever in its file it stands."""
+        return F.col(LINE).startswith(self.header_prefix)
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The lines that hold a record, with or without a name, each replaced by its fields."""

@@ -71,7 +71,7 @@ class TableStore:
 
         A stream passes its ``batch_id``, so that a batch that is replayed changes the table only once.
         """
-        return self.spark.read.schema(df.schema).parquet(self._write_parquet(name, _FULL, df, partition_by, batch_id))
+        return self._write_parquet(name, _FULL, df, partition_by, batch_id)
 
     def write_all(self, tables: Mapping[str, TableRecipe]) -> dict[str, DataFrame]:
         """Build and write tables side by side, so that small stages share the cluster.
@@ -95,9 +95,9 @@ class TableStore:
         """Replace a table with whatever ``write`` puts at the path it is given; returns that path."""
         return self._publish(name, _FULL, write)
 
-    def append(self, name: str, df: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to a Parquet table, only once for each ``batch_id`` of a stream."""
-        self._write_parquet(name, _APPEND, df, (), batch_id)
+    def append(self, name: str, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows to a Parquet table, only once for each ``batch_id`` of a stream, and return them as written."""
+        return self._write_parquet(name, _APPEND, df, (), batch_id)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a Parquet table."""
@@ -128,14 +128,16 @@ class TableStore:
 
     def _write_parquet(
         self, name: str, kind: str, df: DataFrame, partition_by: Sequence[str], batch_id: int | None
-    ) -> str:
+    ) -> DataFrame:
         tag = None if batch_id is None else f"batch{batch_id}"
         newest = next(self._published(name), None)
         if newest is not None and newest.tag == tag:
             # A stream saves its state only if the batch is computed, so it is computed and discarded.
             df.write.format("noop").mode("append").save()
-            return self._path(name, newest)
-        return self._publish(name, kind, df.write.partitionBy(*partition_by).parquet, tag)
+            path = self._path(name, newest)
+        else:
+            path = self._publish(name, kind, df.write.partitionBy(*partition_by).parquet, tag)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _publish(self, name: str, kind: str, write: Callable[[str], None], tag: str | None = None) -> str:
         number = max((version.number for version in self._begun(name)), default=0) + 1

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from effectframe.functions.literals import constant_rows
-from effectframe.functions.numeric import parse_number
 from effectframe.sales.staging import CHART_CSV, TARGET, stage
-from effectframe.sources.csv_lines import BLANK, HEADER, LINE, MALFORMED, NO_NAME, RECORD, CsvLayout
+from effectframe.sources.csv_lines import HEADER, LINE, MALFORMED, NO_NAME, RECORD, CsvLayout
 from effectframe.sources.store import TableStore
 from effectframe.streaming.runner import start
 
@@ -25,9 +24,15 @@ def load_landing_files(
     """Append the staged records, the rejected lines and the line counts of each arriving file."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        store.append(RECORDS, stage(layout.records(batch)), batch_id)
-        store.append(QUARANTINE, layout.rejects(batch), batch_id)
-        store.append(LOAD_COUNTS, _count_lines(batch, layout), batch_id)
+        loaded = store.append(RECORDS, stage(layout.records(batch)), batch_id)
+        rejected = store.append(QUARANTINE, layout.rejects(batch), batch_id)
+        # Counting the rows as written saves parsing the lines once more.
+        outcomes = (
+            loaded.select("file_name", F.lit(RECORD).alias("kind"), TARGET)
+            .union(rejected.select("file_name", "reason", F.lit(None)))
+            .union(batch.where(layout.is_header()).select("file_name", F.lit(HEADER), F.lit(None)))
+        )
+        store.append(LOAD_COUNTS, _count_outcomes(outcomes), batch_id)
 
     return start(lines.select("file_name", LINE), load, store, RECORDS, every)
 
@@ -35,20 +40,13 @@ def load_landing_files(
 def load_report(store: TableStore) -> DataFrame:
     """Per file: its header, nameless, loaded and malformed lines, and the sales loaded from it."""
     if not store.exists(LOAD_COUNTS):
-        return _count_lines(constant_rows(store.spark, [], f"file_name string, {LINE} string"), CHART_CSV)
+        return _count_outcomes(constant_rows(store.spark, [], f"file_name string, kind string, {TARGET} double"))
     counts = store.read(LOAD_COUNTS)
     return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in [*_COUNTED_KINDS, "na_total"]))
 
 
-def _count_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    kind = F.col("kind")
-    return (
-        layout.classify(lines)
-        .where(kind != BLANK)
-        .withColumn("loaded_sales", F.when(kind == RECORD, layout.field(TARGET)))
-        .groupBy("file_name")
-        .agg(
-            *(F.count_if(kind.isin(*kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()),
-            F.coalesce(F.sum(parse_number(F.col("loaded_sales"))), F.lit(0.0)).alias("na_total"),
-        )
+def _count_outcomes(outcomes: DataFrame) -> DataFrame:
+    return outcomes.groupBy("file_name").agg(
+        *(F.count_if(F.col("kind").isin(*kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()),
+        F.zeroifnull(F.sum(TARGET)).alias("na_total"),
     )

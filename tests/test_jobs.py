@@ -77,6 +77,14 @@ def test_an_analysis_takes_extra_fields_another_split_and_the_holdout_protocol(s
     assert (platform_model.n_test, platform_model.rmse) == (8, pytest.approx(brute_force.rmse(errors)))
 
 
+def test_a_load_that_quarantines_every_line_fails(store, tmp_path):
+    source = tmp_path / "csv"
+    source.mkdir()
+    (source / "chart.csv").write_text(WORKED_EXAMPLE.replace("\n", ",undeclared\n"))
+    with pytest.raises(SystemExit, match="'too_many': 17"):
+        main(["ingest", str(source), store.root])
+
+
 @pytest.mark.parametrize("share", ["0", "1", "1/0", "half"])
 def test_a_test_share_outside_zero_to_one_is_refused(tmp_path, capsys, share):
     with pytest.raises(SystemExit):
