@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effectframe.llm import presets
+from effectframe.llm.chat import loss_texts, parse_turns
+from effectframe.llm.decontamination import decontaminate
+from effectframe.llm.language import Vocabulary, identify_languages, train_languages
 from effectframe.llm.lz_dedup import remove_repeated_passages
+from effectframe.llm.mixing import mix_sources
+from effectframe.llm.near_dedup import classify_near_duplicates
+from effectframe.llm.neighbours import build_index, nearest_neighbours
+from effectframe.llm.sharding import assign_shards, grown, place
 from effectframe.llm.suffix_dedup import remove_repeated_bytes
-from effectframe.llm.tables import read
+from effectframe.llm.tables import is_held_out, read
+from effectframe.llm.toxicity import score_toxicity, train_toxicity
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,3 +36,86 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     deduplicated = remove_repeated_passages(read(spark, tables_dir, "documents").select("doc_id", "text"), min_words=50)
     kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
     return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near copies, named by its least id, at a weighted Jaccard similarity of 0.8."""
+    classified = classify_near_duplicates(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return classified.select("doc_id", "class_id", "class_size")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten consecutive words of a benchmark item, and of which items."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return decontaminate(docs, read(spark, tables_dir, "benchmark"), min_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity under a model that has not seen the held-out third."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", is_held_out().alias("held_out"))
+    model = train_toxicity(docs, read(spark, tables_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("toxicity") >= presets.TOXICITY_THRESHOLD).cast("int")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), predicted.alias("predicted"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language under a model that has not seen the held-out third."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang", is_held_out().alias("held_out"))
+    model = train_languages(docs.where("NOT held_out"), Vocabulary.load())
+    return identify_languages(docs, model).selectExpr("doc_id", "held_out", "lang_pred", "lang_score AS score")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes from each document, in at most three epochs."""
+    docs = read(spark, tables_dir, "documents")
+    return mix_sources(docs, presets.cycling_weights(docs), max_epochs=3).summary()
+
+
+def shard_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place among forty shards, which its id alone decides, and its shard once one more is added."""
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    docs = read(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + presets.RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    grown_shard = place(F.col("doc_id"), grown(presets.SHARDS)).alias("grown_shard")
+    return assign_shards(docs, presets.SHARDS).select(*docs.columns, "shard", "slot", grown_shard, "region", "rack")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every one whose id is a multiple of 100."""
+    vectors = read(spark, tables_dir, "embeddings")
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+    return found.withColumnRenamed("distance", "score")
+
+
+def conversation_digests(windows: DataFrame) -> DataFrame:
+    """Read the result of ``format_chats`` back: per conversation, digests of its turns and of the text under its masks.
+
+    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, holds a conversation in one row.
+    """
+    new_turns = F.slice(parse_turns(F.col("text")), F.col("n_repeated") + 1, F.col("n_new"))
+    lines = F.transform(new_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    read_back = F.struct("first_turn", lines.alias("turns"), loss_texts(F.col("text"), F.col("loss_spans")).alias("loss"))
+    conversations = windows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read_back)).alias("windows"), F.sum(F.length("text")).alias("formatted_chars")
+    )
+    turns, loss = F.flatten("windows.turns"), F.array_join(F.flatten("windows.loss"), "")
+    return conversations.select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from effectframe.llm.support.arrays import changes, covered, ranges
 from effectframe.llm.support.passages import BLOCK_PASSAGES, Matcher, with_duplicate_spans
 from effectframe.llm.support.rows import pack_documents, unpack
-from effectframe.llm.support.texts import Texts, Units, in_chunks, split_bytes
+from effectframe.llm.support.texts import Units, cut_out, in_chunks, split_bytes
 
 _COMPARED_AT_ONCE = 4096
 
@@ -52,7 +52,7 @@ def remove_repeated_bytes(
         removed_spans=F.col("spans"),
         n_bytes=F.expr("bigint(coalesce(octet_length(text), 0))"),
         n_removed=F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"),
-        kept_bytes=F.arrow_udf(in_chunks(_kept_bytes), "binary")("text", "spans"),
+        kept_bytes=F.arrow_udf(in_chunks(cut_out), "binary")("text", "spans"),
         kept_text=F.arrow_udf(in_chunks(_kept_characters), "binary")("text", "spans").cast("string"),
     )
 
@@ -125,11 +125,6 @@ def _sort_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nda
     return suffixes[np.argsort(prefixes.view(f"V{depth}").ravel(), kind="stable")]
 
 
-def _kept_bytes(column: pa.Array, spans: pa.Array) -> pa.Array:
-    texts = Texts.of(column)
-    return texts.without(*texts.spans_from_arrow(spans)).to_arrow()
-
-
 def _kept_characters(column: pa.Array, spans: pa.Array) -> pa.Array:
     kept = []
     for text, removed in zip(column.fill_null(b"").to_pylist(), spans.to_pylist()):

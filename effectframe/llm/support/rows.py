@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +57,8 @@ def attach(documents: DataFrame, found: DataFrame) -> DataFrame:
     return ids.listed(documents).join(found, KEY, "left").unionByName(ids.unlisted(documents), allowMissingColumns=True)
 
 
-def bounded_sample(df: DataFrame, n_rows: int, limit: int, draw: Column) -> DataFrame:
-    """The rows with the lowest 64-bit hashes ``draw``: all ``n_rows`` of them, or about and at most ``limit``."""
-    share = min(limit / max(n_rows, 1), 1.0)
-    return df.where(draw <= min(int((2 * share - 1) * LAST_ID), LAST_ID)).orderBy(draw).limit(limit)
+def bounded_sample(df: DataFrame, n_rows: int, limit: int, key: str, value: Column) -> pa.Array:
+    """Collect a value from the rows whose keys hash lowest: all ``n_rows`` of them, or about and at most ``limit``."""
+    highest = -LAST_ID + 2 * LAST_ID * min(limit, n_rows) // max(n_rows, 1)
+    drawn = df.withColumn("_draw", F.xxhash64(key)).where(F.col("_draw") <= highest).select("_draw", value.alias("value"))
+    return drawn.orderBy("_draw", "value").limit(limit).toArrow()["value"].combine_chunks()

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from effectframe.llm.support.arrays import bounds_of, changes, covered, owners, scramble
+from effectframe.llm.support.arrays import bounds_of, changes, covered, scramble
 
 # Arrays derived from a chunk take tens of times its size, so chunks are far smaller than Arrow batches.
 CHUNK_BYTES = 1 << 20
@@ -57,13 +57,14 @@ class Texts:
 
     def spans_from_arrow(self, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The reverse of ``spans_to_arrow``."""
-        return flat_spans(spans, self.offsets)
+        origins = np.repeat(self.offsets[:-1], pc.list_value_length(spans).fill_null(0).to_numpy())
+        return spans.flatten().field("start").to_numpy() + origins, spans.flatten().field("end").to_numpy() + origins
 
 
-def flat_spans(spans: pa.Array, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All starts and ends in a ``SPANS`` column, each moved by the origin of its row."""
-    shift, flat = origins[owners(pc.list_value_length(spans).fill_null(0).to_numpy())], spans.flatten()
-    return flat.field("start").to_numpy() + shift, flat.field("end").to_numpy() + shift
+def cut_out(column: pa.Array, spans: pa.Array) -> pa.Array:
+    """The bytes of each text that lie outside its ``SPANS``."""
+    texts = Texts.of(column)
+    return texts.without(*texts.spans_from_arrow(spans)).to_arrow()
 
 
 @dataclass(frozen=True)
@@ -124,8 +125,8 @@ def byte_lengths(column: pa.Array) -> np.ndarray:
 
 
 def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive slices of rows whose sizes add up to at most ``limit``; a larger row gets a slice to itself."""
-    bounds, start = bounds_of(sizes), 0
+    """Consecutive slices of rows whose sizes, 1 at least, add up to at most ``limit``; a larger row goes alone."""
+    bounds, start = bounds_of(np.maximum(sizes, 1)), 0
     while start < len(sizes):
         stop = max(int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1, start + 1)
         yield slice(start, stop)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -48,3 +49,9 @@ def assert_clashing_columns_survive(result: DataFrame) -> None:
     assert len(set(result.columns)) == len(result.columns)
     rows = result.collect()
     assert rows and all(row.asDict()[name] == "mine" for row in rows for name in CLASHING)
+
+
+def assert_native(result: DataFrame) -> None:
+    """No step of the plan runs Python on the executors."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("EvalPython|InPandas|InArrow|PythonUDF", plan)
