@@ -48,3 +48,14 @@ def pearson(x: Column, y: Column) -> Column:
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def pooled_products_sql(n: str, mean_x: str, mean_y: str, products: str) -> str:
+    """SQL for the sum of products of deviations from the overall means, over parts that give their own.
+
+    Parts whose means are null are left out. The products between the parts' means come from
+    covariances, which centre before they multiply, so that no squares of large means have to cancel.
+    """
+    overall_x = f"try_divide(sum({n} * {mean_x}), sum(IF({mean_x} IS NULL, 0, {n})))"
+    between = f"covar_pop({n} * {mean_x}, {mean_y}) - {overall_x} * covar_pop({n}, {mean_y})"
+    return f"zeroifnull(sum(IF({mean_x} IS NULL, 0, {products})) + count({mean_x}) * ({between}))"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.literals import constant, double_sql
 from effectframe.models.levelgraph import LevelGraph
-from effectframe.models.solver import NOISE_FLOOR, check_penalty
+from effectframe.models.solver import check_penalty
 from effectframe.models.tally import MEAN, Tally
 from effectframe.operators.snapshot import Snapshot, snapshot
 
@@ -55,8 +55,8 @@ def backfit(tally: Tally, penalty: float, tolerance: float = 1e-4, max_iteration
 
         # The loss curves by at least the penalty in every direction, which bounds what is left to gain.
         excess = sums["squared_slope"] / penalty
-        lowest_loss = squares - mean * total - sums["gain"] - excess
-        if excess <= max(tolerance * lowest_loss, NOISE_FLOOR * squares):
+        loss = max(squares - sums["gain"], penalty * sums["squared_effect"])
+        if excess <= tolerance * (loss - excess):
             name = constant([None, *tally.factors], "array<string>")[F.col("factor")]
             return probed.frame.select(name.alias("factor"), "level", "n_rows", "effect")
 
@@ -90,6 +90,7 @@ def _probe(graph: LevelGraph, state: DataFrame, factors: list[int], penalty: flo
         curvature=_sum("-change * probe"),
         gain=_sum("effect * (first_slope + slope)"),
         squared_slope=_sum("slope * slope"),
+        squared_effect=_sum("effect * effect"),
         factor_slopes=F.array(*(_sum("slope", factor) for factor in factors)),
         factor_changes=F.array(*(_sum("change", factor) for factor in factors)),
     )

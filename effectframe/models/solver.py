@@ -13,10 +13,6 @@ from effectframe.functions.literals import constant, double_sql
 from effectframe.models.levelgraph import LevelGraph
 from effectframe.models.tally import MEAN, SIDES, Tally
 
-# Squared errors are found by subtraction from the target's sum of squares. Anything below this
-# part of it is rounding noise and counts as a perfect fit.
-NOISE_FLOOR = 1e-13
-
 _VARIANT = ("order_no", "penalty_step")
 
 
@@ -32,7 +28,15 @@ def effect_sql(penalty: str) -> str:
     return f"IF(n_train > 0, sum_train / (n_train + {penalty}), 0D)"
 
 
-def gain_sql(side: str) -> str:
+def error_sql(side: str) -> str:
+    """SQL for the squared error left in a level's train or test rows, if ``squares`` is that of their residuals.
+
+    It is their spread plus their mean's distance from the effect. Neither is negative, so nothing cancels.
+    """
+    return f"(squares_{side} + zeroifnull(try_divide(pow(sum_{side} - n_{side} * effect, 2), n_{side})))"
+
+
+def _gain_sql(side: str) -> str:
     """SQL for how much a level's effect lowers the summed squared error of its train or test rows."""
     return f"effect * (2 * sum_{side} - n_{side} * effect)"
 
@@ -73,17 +77,18 @@ class ModelGrid:
 
         With ``prefixes``, there is also a row for each smaller ``n_factors``: stopping early
         changes none of the earlier effects, so those models come for free.
+
+        The errors of the mean and of the first factor are summed from the spread within levels.
+        Later factors take their gains off the latter, and leave ``share_left`` of it on the side where
+        that is less. Each power of ten by which it is below 1 costs the errors one digit.
         """
         lengths = [len(order) for order in self.orders]
-        gains = {
-            side: ", ".join(f"sum(IF(turn <= {turn}, {gain_sql(side)}, 0))" for turn in range(max(lengths) + 1))
-            for side in SIDES
-        }
-        of_whole_sample = ["effect", *(f"{moment}_{side}" for moment in ("n", "squares") for side in SIDES)]
+        errors = {side: ", ".join(_error_after(turn, side) for turn in range(max(lengths) + 1)) for side in SIDES}
         models = self.levels.groupBy(*self.by, "fit", *_VARIANT).agg(
-            *(F.expr(f"sum(IF(turn = 0, {name}, 0)) AS {name}") for name in of_whole_sample),
-            *(F.expr(f"array({sums}) AS gains_{side}") for side, sums in gains.items()),
+            *(F.expr(f"sum(IF(turn = 0, {name}, 0)) AS {name}") for name in ("effect", "n_train", "n_test")),
+            *(F.expr(f"array({sums}) AS errors_{side}") for side, sums in errors.items()),
         )
+        shares = (f"try_divide(errors_{side}[n_factors], errors_{side}[least(n_factors, 1)])" for side in SIDES)
         length = constant(lengths, "array<int>")[F.col("order_no")]
         return models.withColumn("n_factors", F.explode(F.sequence(F.lit(0), length)) if prefixes else length).select(
             *self._model_columns(),
@@ -93,6 +98,7 @@ class ModelGrid:
             F.expr("IF(n_train > 0, effect, NULL) AS mean"),
             F.expr(f"{_rmse_sql('test', '0')} AS baseline_rmse"),
             *(F.expr(f"{_rmse_sql(side, 'n_factors')} AS {side}_rmse") for side in SIDES),
+            F.least(F.lit(1.0), *map(F.expr, shares)).alias("share_left"),
         )
 
     def _model_columns(self) -> list[Column | str]:
@@ -109,10 +115,16 @@ class ModelGrid:
         ]
 
 
+def _error_after(turn: int, side: str) -> str:
+    """SQL that aggregates a model's levels into its squared error once the factors up to ``turn`` are fitted."""
+    if turn <= 1:
+        return f"sum(IF(turn = {turn}, {error_sql(side)}, 0))"
+    return f"{_error_after(1, side)} - sum(IF(turn BETWEEN 2 AND {turn}, {_gain_sql(side)}, 0))"
+
+
 def _rmse_sql(side: str, n_factors: str) -> str:
-    error = f"(squares_{side} - gains_{side}[{n_factors}])"
-    cleared = f"IF({error} > {double_sql(NOISE_FLOOR)} * squares_{side}, {error}, 0)"
-    return f"IF(n_train > 0, sqrt(try_divide({cleared}, n_{side})), NULL)"
+    # Rounding can leave the error of a perfect fit on either side of zero.
+    return f"IF(n_train > 0, sqrt(try_divide(abs(errors_{side}[{n_factors}]), n_{side})), NULL)"
 
 
 def fit_grid(tally: Tally, penalties: Sequence[float], orders: Sequence[Sequence[str]] | None = None) -> ModelGrid:

@@ -13,9 +13,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from effectframe.functions.aggregates import pooled_products_sql
 from effectframe.functions.literals import quoted
 from effectframe.functions.text import level_text
 from effectframe.operators.joins import lookup
@@ -48,7 +49,7 @@ HOLDOUT = Sample("holdout", train="NOT is_test", test="is_test")
 
 @dataclass(frozen=True)
 class Tally:
-    """The count, sum and sum of squares of the target, in train and in test, for each cell.
+    """The target's count, sum and sum of squared deviations from the cell's mean, in train and in test, for each cell.
 
     A cell is the rows that have both ``from_level`` of ``from_factor`` and ``level`` of a later
     ``factor``. Cells from ``MEAN`` are thus single levels, and the one cell without a
@@ -94,7 +95,11 @@ def tally(
         # An empty whole-sample cell for every fit, so that a fit without rows is still reported.
         wholes = rows.sparkSession.range(len(fits), numPartitions=1).selectExpr("int(id) AS fit", f"{MEAN} AS factor")
         shares = shares.unionByName(wholes, allowMissingColumns=True)
-    sums = (F.expr(f"sum(IF(in_{side}, own.{moment}, 0)) AS {moment}_{side}") for side in SIDES for moment in MOMENTS)
+    sums = []
+    for side in SIDES:
+        mean = f"IF(in_{side}, own.sum / own.n, NULL)"
+        sums += [F.expr(f"sum(IF(in_{side}, own.{moment}, 0)) AS {moment}_{side}") for moment in ("n", "sum")]
+        sums.append(F.expr(f"{pooled_products_sql('own.n', mean, mean, 'own.squares')} AS squares_{side}"))
     return Tally(shares.groupBy(*by, "fit", *CELL).agg(*sums), tuple(factors), fits, tuple(by))
 
 
@@ -112,7 +117,7 @@ def _cells(
         *(f"double({quoted(target)}) AS target_{slot}" for slot, target in enumerate(targets)),
     )
     moments = ", ".join(
-        f"struct(count({y}) AS n, sum({y}) AS sum, sum({y} * {y}) AS squares)"
+        f"struct(count({y}) AS n, sum({y}) AS sum, var_pop({y}) * count({y}) AS squares)"
         for y in (f"target_{slot}" for slot in range(len(targets)))
     )
     groupings = list(combinations(columns, min(2, len(columns))))
@@ -165,23 +170,28 @@ def train_on_earlier_periods(periodic: Tally) -> Tally:
     )
 
     history = Window.partitionBy("fit", *CELL).orderBy("step")
-    accumulated = lookup(cells, numbered, [period], weight="n_cells").select(
-        "fit",
-        *CELL,
-        F.expr("step AS own_step"),
-        F.lead("step", default=periods.n_rows + 1).over(history).alias("next_step"),
-        *(F.expr(f"{moment}_train AS own_{moment}") for moment in MOMENTS),
-        *(
-            F.sum(f"{moment}_train").over(history.rowsBetween(Window.unboundedPreceding, -1)).alias(f"earlier_{moment}")
-            for moment in MOMENTS
-        ),
+
+    def earlier(amount: str) -> Column:
+        return F.zeroifnull(F.sum(amount).over(history.rowsBetween(Window.unboundedPreceding, -1)))
+
+    # A period adds its own squares, and those of the distance between its mean and that of the earlier ones.
+    distance = "zeroifnull(try_divide(sum_train, n_train) - try_divide(earlier_sum, earlier_n))"
+    added_squares = f"squares_train + pow({distance}, 2) * n_train * earlier_n / greatest(n_train + earlier_n, 1)"
+    added = {"n": "n_train", "sum": "sum_train", "squares": "added_squares"}
+    accumulated = (
+        lookup(cells, numbered, [period], weight="n_cells")
+        .withColumns({"earlier_n": earlier("n_train"), "earlier_sum": earlier("sum_train")})
+        .withColumn("added_squares", F.expr(added_squares))
+        .withColumn("earlier_squares", earlier("added_squares"))
+        .withColumn("next_step", F.lead("step", default=periods.n_rows + 1).over(history))
+        .withColumnRenamed("step", "own_step")
     )
     # A cell's sums stand until the next period in which it has rows.
     filled = accumulated.selectExpr("*", "explode(sequence(own_step, next_step - 1)) AS step").selectExpr(
         "step",
         "fit",
         *CELL,
-        *(f"zeroifnull(earlier_{name}) + IF(step > own_step, own_{name}, 0) AS {name}_train" for name in MOMENTS),
-        *(f"IF(step = own_step, own_{name}, 0) AS {name}_test" for name in MOMENTS),
+        *(f"earlier_{name} + IF(step > own_step, {added[name]}, 0) AS {name}_train" for name in MOMENTS),
+        *(f"IF(step = own_step, {name}_train, 0) AS {name}_test" for name in MOMENTS),
     )
     return replace(periodic, table=lookup(filled, numbered, ["step"]).select(*periodic.table.columns))

@@ -1,29 +1,65 @@
-"""Effects models fitted row by row in pandas, to check the ones that are solved from a tally."""
+"""Listings cleaned, split and modelled row by row in plain Python and pandas, without Spark or SQL."""
 
 from __future__ import annotations
 
+import hashlib
+import math
+import re
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 
-from effectframe.plans import sql
-from tests.compare import connect
+from effectframe.sources.tables import table_path
+
+FACTORS = ["platform", "genre", "critic_score", "user_score", "year_of_release"]
+PENALTIES = np.arange(41) / 4
+
+_NUMBER = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+
+
+def is_number(text: str) -> bool:
+    return _NUMBER.fullmatch(text) is not None
+
+
+def number(value: object) -> float:
+    """A finite number, or NaN for anything else."""
+    if value is None or isinstance(value, str) and not is_number(value):
+        return math.nan
+    return float(value) if math.isfinite(float(value)) else math.nan
+
+
+def tiers(sales: pd.Series) -> pd.Series:
+    return (1 + sum(sales >= bound for bound in (0.05, 0.1, 0.25, 0.5, 1))).where(sales.notna())
+
+
+def staged(tables_dir: str, name: str) -> pd.DataFrame:
+    """The named rows of a table, with numbers parsed and scores rounded."""
+    rows = pd.read_parquet(table_path(tables_dir, name)).dropna(subset="name").reset_index(drop=True)
+    for column in rows.filter(regex="year|sales|score|count"):
+        rows[column] = rows[column].map(number)
+    return rows.round({"critic_score": 0, "user_score": 0})
 
 
 def staged_listings(tables_dir: str) -> pd.DataFrame:
-    """The staged listings with ``is_test`` from the holdout lists."""
-    with connect(tables_dir) as connection:
-        flag = "row_id IN (SELECT row_id FROM holdout_rows) AS is_test"
-        return connection.sql(f"SELECT *, {flag} FROM ({sql.statement('stage_table')})").df()
+    """The staged listings with their tier, and ``is_test`` from the holdout lists."""
+    rows, listed = staged(tables_dir, "game_releases"), pd.read_parquet(table_path(tables_dir, "holdout_rows"))
+    return rows.assign(sales_rank=tiers(rows.na_sales), is_test=rows.row_id.isin(listed.row_id))
 
 
 def sales_history(tables_dir: str) -> pd.DataFrame:
     """The staged listings that have sales."""
-    return staged_listings(tables_dir).dropna(subset="na_sales")
+    return staged_listings(tables_dir).dropna(subset="na_sales").astype({"sales_rank": int})
+
+
+def stratified(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows with ``is_test`` for the first fifth, by MD5, of each sales quartile."""
+    stratum = np.searchsorted(np.unique(rows.na_sales.quantile([0, 0.25, 0.5, 0.75, 1])), rows.na_sales).clip(1)
+    draws = rows.row_id.map(lambda row_id: hashlib.md5(f"1:{row_id}".encode()).hexdigest()).groupby(stratum)
+    return rows.assign(is_test=draws.rank() <= np.ceil(draws.transform("size") / 5))
 
 
-def residuals(rows: pd.DataFrame, factors: Sequence[str], penalty: float) -> pd.Series:
+def residuals(rows: pd.DataFrame, factors: Sequence[str] = FACTORS, penalty: float = 5) -> pd.Series:
     """Every row's sales less its prediction by the one-pass fit on the rows that are not ``is_test``."""
     train = ~rows.is_test
     left = rows.na_sales - rows.na_sales[train].mean()
@@ -34,5 +70,18 @@ def residuals(rows: pd.DataFrame, factors: Sequence[str], penalty: float) -> pd.
     return left
 
 
-def rmse(errors: pd.Series) -> float:
-    return float(np.sqrt(np.mean(errors**2)))
+def rmse(errors: pd.Series) -> float | None:
+    return float(np.sqrt(np.mean(errors**2))) if len(errors) else None
+
+
+def train_rmse(rows: pd.DataFrame, factors: Sequence[str] = FACTORS, penalty: float = 5) -> float | None:
+    return rmse(residuals(rows, factors, penalty)[~rows.is_test])
+
+
+def holdout_rmse(rows: pd.DataFrame, factors: Sequence[str] = FACTORS, penalty: float = 5) -> float | None:
+    return rmse(residuals(rows, factors, penalty)[rows.is_test])
+
+
+def tuned_penalty(rows: pd.DataFrame, factors: Sequence[str] = FACTORS) -> float:
+    """The smallest penalty with the lowest train error."""
+    return float(min(PENALTIES, key=lambda penalty: round(train_rmse(rows, factors, penalty), 12)))

@@ -41,7 +41,19 @@ def test_a_perfect_fit_scores_zero_and_a_side_without_rows_scores_null(spark):
     samples = [Sample("no test"), Sample("no train", train="false", test="true")]
     errors = fit_grid(tally(rows, ["y"], ["shop"], samples), [0.0]).errors()
     scores = {row["sample"]: (row.n_train, row.n_test, row.train_rmse, row.test_rmse) for row in errors.collect()}
-    assert scores == {"no test": (10, 0, 0.0, None), "no train": (0, 10, None, None)}
+    assert scores == {"no test": (10, 0, pytest.approx(0, abs=1e-12), None), "no train": (0, 10, None, None)}
+
+
+def test_a_tiny_error_survives_next_to_a_huge_value_that_is_fitted_perfectly(spark):
+    rows = frame(spark, [("a", 1, 0.499), ("a", 2, 0.501), ("b", 1, 4e7), ("b", 2, 4e7)], SHOPS).repartition(3)
+    errors = fit_grid(tally(rows, ["y"], ["shop", "size"]), [0.0], [["shop"]]).errors()
+    assert errors.first().train_rmse == pytest.approx(0.001 / 2**0.5, rel=1e-9)
+
+
+@pytest.mark.parametrize("constant", [0.0, 0.1, 1e9 / 7])
+def test_backfitting_a_constant_target_gives_no_effects(spark, constant):
+    rows = frame(spark, [("abc"[n % 3], n % 4, constant) for n in range(23)], SHOPS)
+    assert all(abs(row.effect) <= 1e-14 * constant for row in backfit(tally(rows, ["y"], ["shop", "size"]), 5).collect())
 
 
 def test_null_is_a_level_and_an_unseen_level_adds_nothing(either_spark, store):
