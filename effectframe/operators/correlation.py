@@ -2,62 +2,77 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.aggregates import pearson
-from effectframe.functions.literals import constant, constant_rows
+from effectframe.functions.aggregates import pooled_products_sql
+from effectframe.functions.literals import constant, constant_rows, double_sql, quoted
 from effectframe.operators.columns import stack_numbers
 from effectframe.operators.joins import complete, lookup
 from effectframe.operators.ordering import running_totals
 from effectframe.operators.snapshot import snapshot
 
-_EVERY_ROW = "_every_row"
-
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per pair ``col_a < col_b``, correlated over the ``n_pairs`` rows that have both."""
-    return _correlate(df, list(combinations(sorted(columns), 2)))
-
+    """One row per pair ``col_a < col_b``, correlated over the ``n_pairs`` rows that have both.
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The full symmetric matrix. Off the diagonal, one null in a column makes its cells null."""
-    # A constant paired with itself counts all rows, against which the other pairs are checked.
-    pairs = [*combinations(columns, 2), (_EVERY_ROW, _EVERY_ROW)]
-    correlated = snapshot(_correlate(df.withColumn(_EVERY_ROW, F.lit(0.0)), pairs), n_rows=F.max("n_pairs"))
-    is_complete = F.col("n_pairs") == correlated.totals["n_rows"]
-    cells = (
-        correlated.frame.withColumn("correlation", F.when(is_complete, F.col("correlation")))
-        .where(F.col("col_a") != _EVERY_ROW)
-        .selectExpr("stack(2, col_a, col_b, col_b, col_a) AS (col_a, col_b)", "correlation")
+    One scan reduces the rows to their moments per pattern of nulls, all pairs side by side. A pair's
+    moments are then pooled from the patterns that have both of its columns.
+    """
+    names = sorted(columns)
+    pairs = list(combinations(range(len(names)), 2))
+    values = [f"x{slot}" for slot in range(len(names))]
+    moments = ", ".join(f"struct(avg({x}) AS mean, var_pop({x}) AS var, min({x}) AS min, max({x}) AS max)" for x in values)
+    patterns = _as_values(df, names).groupBy(*map(F.isnull, values)).agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"array({moments}) AS moments"),
+        F.array(*(F.covar_pop(values[a], values[b]) for a, b in pairs)).cast("array<double>").alias("covariances"),
+    )
+    slots = [{"pair": pair, "a": a, "b": b, "col_a": names[a], "col_b": names[b]} for pair, (a, b) in enumerate(pairs)]
+    parts = patterns.select("*", F.inline(constant(slots, "array<struct<pair int, a int, b int>>")))
+    parts = parts.selectExpr("pair", "n", "moments[a] AS x", "moments[b] AS y", "covariances[pair] AS covariance")
+
+    spreads = (f"sqrt({pooled_products_sql('n', f'{x}.mean', f'{x}.mean', f'n * {x}.var')})" for x in "xy")
+    correlation = f"try_divide({pooled_products_sql('n', 'x.mean', 'y.mean', 'n * covariance')}, {' * '.join(spreads)})"
+    pooled = parts.where("x.mean IS NOT NULL AND y.mean IS NOT NULL").groupBy("pair").agg(
+        F.expr("sum(n) AS n_pairs"),
+        F.expr(f"IF(min(x.min) < max(x.max) AND min(y.min) < max(y.max), {correlation}, NULL) AS correlation"),
+    )
+    return complete(pooled, ["pair"], slots, "pair int, col_a string, col_b string").selectExpr(
+        "col_a", "col_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation"
     )
-    diagonal = [{"col_a": name, "col_b": name, "correlation": 1.0} for name in columns]
-    return cells.unionByName(constant_rows(df.sparkSession, diagonal, "col_a string, col_b string, correlation double"))
 
 
-def _correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Correlate pairs of columns in one scan that shuffles one row per pair of columns and task.
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The full symmetric matrix. Off the diagonal, one null in a column makes its cells null, as does a constant.
 
-    The column pairs are grouping keys rather than hundreds of aggregates side by side, which
-    would be too wide for Spark to compile.
+    A first scan finds the columns that are neither, and their means. A second reads only those,
+    and sums one product of deviations per pair.
     """
-    names = sorted({name for pair in pairs for name in pair})
-    slots = [{"pair": number, "a": names.index(a), "b": names.index(b)} for number, (a, b) in enumerate(pairs)]
-    correlations = (
-        df.select(F.array(*names).cast("array<double>").alias("numbers"))
-        .select("numbers", F.inline(constant(slots, "array<struct<pair int, a int, b int>>")))
-        .selectExpr("pair", "get(numbers, a) AS x", "get(numbers, b) AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("pair")
-        .agg(F.expr("count(*) AS n_pairs"), pearson(F.col("x"), F.col("y")).alias("correlation"))
-    )
-    named = [{"pair": number, "col_a": a, "col_b": b} for number, (a, b) in enumerate(pairs)]
-    return complete(correlations, ["pair"], named, "pair int, col_a string, col_b string").selectExpr(
-        "col_a", "col_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation"
-    )
+    values = _as_values(df, columns)
+    is_usable = "count({0}) = count(*) AND min({0}) < max({0})".format
+    means = values.selectExpr(*(f"IF({is_usable(x)}, avg({x}), NULL)" for x in values.columns)).first()
+    deviations = {slot: f"(x{slot} - {double_sql(mean)})" for slot, mean in enumerate(means) if mean is not None}
+    pairs = list(combinations_with_replacement(deviations, 2))
+    sums = values.selectExpr(*(f"sum({deviations[a]} * {deviations[b]})" for a, b in pairs)).first() if pairs else ()
+    products = dict(zip(pairs, sums, strict=True))
+
+    def correlation(a: int, b: int) -> float | None:
+        spread = math.sqrt(products.get((a, a), 0)) * math.sqrt(products.get((b, b), 0))
+        return 1.0 if a == b else products[min(a, b), max(a, b)] / spread if spread else None
+
+    slots = product(range(len(columns)), repeat=2)
+    cells = [{"col_a": columns[a], "col_b": columns[b], "correlation": correlation(a, b)} for a, b in slots]
+    return constant_rows(df.sparkSession, cells, "col_a string, col_b string, correlation double")
+
+
+def _as_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as doubles named ``x0``, ``x1`` and so on."""
+    return df.selectExpr(*(f"double({quoted(name)}) AS x{slot}" for slot, name in enumerate(columns)))
 
 
 def rank_correlations(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
