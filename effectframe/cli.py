@@ -54,13 +54,17 @@ def _parser() -> argparse.ArgumentParser:
     csv_files, tables = "folder of scraped CSV files", "folder of Parquet input tables"
     add("analysis", _analysis, csv_files, _layout_options, _split_options, _protocol_options)
     add("ingest", _ingest, csv_files, _layout_options)
+    add("load-csv", _load_csv, csv_files)
+    add("csv-report", _csv_report, csv_files, _split_options, _protocol_options)
     add("report", _report, tables, _split_options, _protocol_options)
     add("stage", _stage, tables)
     add("split", _split, tables, _split_options)
     add("merge", _merge, tables)
     add("export", _export, tables)
+    add("refresh", _refresh, tables, _split_options)
     add("train", _train, tables, _model_options)
     add("forecast", _forecast, tables)
+    add("best-forecast", _best_forecast, tables, _split_options)
     add("query", _query, tables, _query_options)
     add("watch-csv", _watch_csv, csv_files, _layout_options, _stream_options)
     add("watch-feed", _watch_feed, tables, _stream_options).add_argument("job", choices=_FEED_JOBS | _MODEL_FEED_JOBS)
@@ -123,9 +127,13 @@ def _table(args: argparse.Namespace, output: TableStore, name: str = "game_relea
     return read_checked(output.spark, args.input, name)
 
 
+def _rule(args: argparse.Namespace) -> SplitRule:
+    return SplitRule(args.test_share, args.seed)
+
+
 def _analysis(args: argparse.Namespace, output: TableStore) -> None:
     """Load, split and profile scraped CSV files, and compare the seven models."""
-    layout, rule = CHART_CSV.with_extra_fields(*args.extra_fields), SplitRule(args.test_share, args.seed)
+    layout, rule = CHART_CSV.with_extra_fields(*args.extra_fields), _rule(args)
     board = analysis.run_analysis(args.input, output, layout, rule, Protocol(args.protocol))
     _check_load(output)
     board.orderBy("model_id").show(truncate=False)
@@ -137,20 +145,32 @@ def _ingest(args: argparse.Namespace, output: TableStore) -> None:
     _check_load(output)
 
 
-def _check_load(output: TableStore) -> None:
+def _load_csv(args: argparse.Namespace, output: TableStore) -> None:
+    """Load CSV files by their headers, whatever their columns, and infer the types."""
+    ingest.load_by_header(args.input, output)
+    _check_load(output, "records")
+
+
+def _csv_report(args: argparse.Namespace, output: TableStore) -> None:
+    """Write the tables behind the sales report from CSV files, read by their headers."""
+    figures = analysis.write_report_from_csv(args.input, output, _rule(args), Protocol(args.protocol))
+    _check_load(output, "records")
+    figures.show(truncate=False)
+
+
+def _check_load(output: TableStore, loaded: str = "staged") -> None:
     """Say how many lines were quarantined and why, and fail if that was all of them."""
     reasons = dict(output.read("quarantine").groupBy("reason").count().collect())
     if not reasons:
         return
-    if output.read("staged").isEmpty():
-        raise SystemExit(f"Every line was quarantined: {reasons}. Further fields need --extra-fields.")
+    if output.read(loaded).isEmpty():
+        raise SystemExit(f"Every line was quarantined: {reasons}. See the table quarantine in {output.root}.")
     logging.getLogger(__name__).warning("Quarantined lines: %s", reasons)
 
 
 def _report(args: argparse.Namespace, output: TableStore) -> None:
     """Write the tables behind the sales report."""
-    rule = SplitRule(args.test_share, args.seed)
-    analysis.write_report(_table(args, output), output, rule, Protocol(args.protocol)).show(truncate=False)
+    analysis.write_report(_table(args, output), output, _rule(args), Protocol(args.protocol)).show(truncate=False)
 
 
 def _stage(args: argparse.Namespace, output: TableStore) -> None:
@@ -160,7 +180,7 @@ def _stage(args: argparse.Namespace, output: TableStore) -> None:
 
 def _split(args: argparse.Namespace, output: TableStore) -> None:
     """Write the stratified train and test sets."""
-    prepare.split_releases(stage(_table(args, output)), output, SplitRule(args.test_share, args.seed))
+    prepare.split_releases(stage(_table(args, output)), output, _rule(args))
 
 
 def _merge(args: argparse.Namespace, output: TableStore) -> None:
@@ -173,6 +193,11 @@ def _export(args: argparse.Namespace, output: TableStore) -> None:
     prepare.export_table(_table(args, output), "releases", output)
 
 
+def _refresh(args: argparse.Namespace, output: TableStore) -> None:
+    """Merge later scrapes, then stage, split and export the listings with all of their columns."""
+    prepare.refresh(_table(args, output), _table(args, output, "release_feed"), output, _rule(args))
+
+
 def _train(args: argparse.Namespace, output: TableStore) -> None:
     """Fit and store a sales model, by default the one with five factors."""
     forecast.train_model(_table(args, output), output, args.factors, args.penalty)
@@ -183,6 +208,11 @@ def _forecast(args: argparse.Namespace, output: TableStore) -> None:
     forecast.forecast_sales(_table(args, output, "announced_games"), output)
 
 
+def _best_forecast(args: argparse.Namespace, output: TableStore) -> None:
+    """Compare the seven models on held-out listings, refit the best and score the announced games with it."""
+    forecast.forecast_with_best_model(_table(args, output), _table(args, output, "announced_games"), output, _rule(args))
+
+
 def _query(args: argparse.Namespace, output: TableStore) -> None:
     """Write the result of a named query, and show its first rows."""
     output.write(args.query.__name__, args.query(output.spark, args.input)).show()

@@ -3,22 +3,37 @@
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.jobs.ingest import ingest_csv
+from effectframe.jobs.ingest import ingest_csv, load_by_header
 from effectframe.jobs.prepare import split_releases
+from effectframe.operators.columns import coerce_numeric, free_name, null_non_finite
 from effectframe.operators.ordering import slice_rows
 from effectframe.operators.profile import missing_by_column_from_map
 from effectframe.operators.ranking import mark_best
 from effectframe.sales import report
 from effectframe.sales.leaderboard import Protocol, evaluate_models, leaderboard, winner
-from effectframe.sales.splitting import STANDARD_SPLIT, SplitRule, split_listings, train_rows
-from effectframe.sales.staging import CHART_CSV, load, stage
+from effectframe.sales.splitting import IS_TEST, STANDARD_SPLIT, SplitRule, split_listings, train_rows
+from effectframe.sales.staging import CHART_CSV, TIER, load, stage
 from effectframe.sources.csv_lines import CsvLayout
 from effectframe.sources.store import Derived, TableRecipe, TableStore
-from effectframe.sources.tables import require_columns
+from effectframe.sources.tables import LISTING_COLUMNS, SALES_COLUMNS, require_columns
+
+# The column whose sum serves as the control total of a report table, where that is not its ``rmse``.
+_TOTALLED = {
+    "table_summary": "mean",
+    "numeric_summary": "mean",
+    "head_rows": "row_id",
+    "top_n_with_ties": "na_sales",
+    "tier_frequency": "n_rows",
+    "train_histograms": "n_rows",
+    "missing_by_column": "n_missing",
+    "missing_map": "n_missing",
+    "correlation_matrix": "correlation",
+}
 
 
 def run_analysis(
@@ -49,9 +64,35 @@ def write_report(
     The listings are previewed and summarised as loaded, before text is parsed into numbers. All
     tables on the train and test sets rest on one split.
     """
-    raw = require_columns(raw, "game_releases")
-    loaded, split = load(raw), split_listings(stage(raw), rule)
-    written = output.write_all(
+    written = _write_report_tables(require_columns(raw, "game_releases"), output, rule, protocol)
+    sizes = (table.agg(F.lit(name), F.count("*")) for name, table in written.items())
+    return reduce(DataFrame.union, sizes).toDF("table_name", "n_rows")
+
+
+def write_report_from_csv(
+    csv_dir: str, output: TableStore, rule: SplitRule = STANDARD_SPLIT, protocol: Protocol = Protocol.ORIGINAL
+) -> DataFrame:
+    """Load CSV files by their headers and write the whole report on all of their columns.
+
+    Usual columns that no file has are null. Returns, from the written tables, each ``table_name``
+    with its ``n_rows`` and a control ``total`` of its main column, and the best model's ``caption``.
+    """
+    records = load_by_header(csv_dir, output)
+    absent = {name: F.lit(None).cast("double") for name in LISTING_COLUMNS if name not in records.columns}
+    written = _write_report_tables(coerce_numeric(records.withColumns(absent), SALES_COLUMNS), output, rule, protocol)
+
+    def figures(name: str, table: DataFrame) -> DataFrame:
+        total = F.sum(F.col(_TOTALLED.get(name, "rmse")).cast("double"))
+        caption = F.max("caption") if name == "best_model" else F.lit(None).cast("string")
+        return table.agg(F.lit(name), F.count("*"), total, caption).toDF("table_name", "n_rows", "total", "caption")
+
+    return reduce(DataFrame.union, starmap(figures, written.items()))
+
+
+def _write_report_tables(raw: DataFrame, output: TableStore, rule: SplitRule, protocol: Protocol) -> dict[str, DataFrame]:
+    raw = raw.withColumnsRenamed({name: free_name(name, raw.columns) for name in (TIER, IS_TEST)})
+    loaded, split = load(raw), split_listings(stage(null_non_finite(raw)), rule)
+    return output.write_all(
         {
             "model_leaderboard": partial(leaderboard, split, protocol),
             **_train_profiles(split),
@@ -64,8 +105,6 @@ def write_report(
             "leaderboard_plain": Derived("model_leaderboard", partial(_first_models, n=3)),
         }
     )
-    sizes = (table.agg(F.lit(name), F.count("*")) for name, table in written.items())
-    return reduce(DataFrame.union, sizes).toDF("table_name", "n_rows")
 
 
 def _first_models(board: DataFrame, n: int) -> DataFrame:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from effectframe.functions.literals import constant
 from effectframe.models.effects import EffectsModel
-from effectframe.sales.leaderboard import FACTORS, PENALTY
+from effectframe.sales.leaderboard import FACTORS, PENALTY, evaluate_models, lowest_error_first
+from effectframe.sales.splitting import STANDARD_SPLIT, SplitRule, split_listings
 from effectframe.sales.staging import TARGET, stage, with_sales
 from effectframe.sources.store import TableStore
+from effectframe.sources.tables import require_columns
 
 MODEL_TABLE = "sales_model"
 
@@ -25,6 +29,28 @@ def train_model(
 
 def forecast_sales(announced: DataFrame, store: TableStore) -> DataFrame:
     """Score raw announced games with the store's ``sales_model``; write and return ``forecasts``."""
+    return store.write("forecasts", _predictions(announced, store).select("game_id", "prediction", "n_unseen"))
+
+
+def forecast_with_best_model(
+    raw: DataFrame, announced: DataFrame, output: TableStore, rule: SplitRule = STANDARD_SPLIT
+) -> DataFrame:
+    """Write the holdout ``leaderboard``, its winner refitted on all history as ``sales_model``, and its ``forecasts``.
+
+    Every forecast names the winner's ``model_id``, ``penalty`` and ``holdout_rmse``. If no model
+    has a score, the plain average is stored and nothing is forecast.
+    """
+    split = split_listings(stage(with_sales(require_columns(raw, "game_releases"))), rule)
+    board = evaluate_models(split).selectExpr("model_id", "method", "n_factors", "penalty", "holdout_rmse AS rmse")
+    winners = lowest_error_first(output.write("leaderboard", board)).take(1)
+    n_factors, penalty = next(((row.n_factors, row.penalty) for row in winners), (0, None))
+    train_model(raw, output, FACTORS[:n_factors], penalty or 0.0)
+
+    choice = constant([row.asDict() for row in winners], "array<struct<model_id int, penalty double, rmse double>>")
+    forecasts = _predictions(require_columns(announced, "announced_games"), output).select("*", F.inline(choice))
+    return output.write("forecasts", forecasts.selectExpr("game_id", "model_id", "penalty", "rmse holdout_rmse", "prediction"))
+
+
+def _predictions(announced: DataFrame, store: TableStore) -> DataFrame:
     model = EffectsModel.load(store, MODEL_TABLE)
-    games = stage(announced).select("game_id", *model.factor_types)
-    return store.write("forecasts", model.explain(games).select("game_id", "prediction", "n_unseen"))
+    return model.explain(stage(announced).select("game_id", *model.factor_types))

@@ -1,29 +1,60 @@
-"""Load scraped CSV files into a staged table."""
+"""Load scraped CSV files into a table, by a declared layout or by their headers."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from effectframe.functions.literals import quoted
+from effectframe.operators.columns import coerce_numeric, free_name
 from effectframe.operators.ordering import number_runs
 from effectframe.sales.staging import CHART_CSV, ROW_ID, stage
-from effectframe.sources.csv_files import STRETCH, read_lines
-from effectframe.sources.csv_lines import LINE, CsvLayout
+from effectframe.sources.csv_files import STRETCH, name_files, scan_lines
+from effectframe.sources.csv_headers import parse_by_header
+from effectframe.sources.csv_lines import WELL_FORMED, CsvLayout, rejected, value_kind
 from effectframe.sources.store import TableStore
 
 
 def ingest_csv(csv_dir: str, output: TableStore, layout: CsvLayout = CHART_CSV) -> DataFrame:
     """Write the tables ``staged`` and ``quarantine``, and return the staged listings.
 
-    The files have no key, so records are numbered here, once, by file name and line. Nameless
+    The files have no key, so records are numbered here, once, by file name, folder and line. Nameless
     records use up a number before they are quarantined along with the malformed lines. Fields of
     the ``layout`` beyond the standard ones pass through as text.
     """
-    lines = read_lines(output.spark, csv_dir)
+    lines = _stored(layout.parse(scan_lines(output.spark, csv_dir)), csv_dir)
+    tables = {"staged": lambda: stage(_numbered(lines, layout.fields)), "quarantine": lambda: rejected(lines)}
+    return output.write_all(tables)["staged"]
+
+
+def load_by_header(csv_dir: str, output: TableStore) -> DataFrame:
+    """Write the tables ``records`` and ``quarantine`` from files with any columns in any order, and return the first.
+
+    Every file must have a column ``name``. The table has the columns of all files, null where a
+    file lacks one, and numbers the records as ``ingest_csv`` does; nameless ones stay. A column is
+    read as numbers unless some value of it, in any file, is text. A ``row_id`` of the files' own
+    gets an underscore added.
+    """
+    parsed, columns = parse_by_header(output.spark, csv_dir, required="name")
+    lines, fields = _stored(parsed, csv_dir), list(columns.values())
+
+    def records() -> DataFrame:
+        has_text = lines.agg(F.array(*(F.bool_or(value_kind(F.col(field)) == "text") for field in fields))).first()[0]
+        typed = coerce_numeric(_numbered(lines, fields), [field for field, found in zip(fields, has_text) if not found])
+        return typed.toDF(ROW_ID, *(free_name(name, columns) if name == ROW_ID else name for name in columns))
+
+    return output.write_all({"records": records, "quarantine": lambda: rejected(lines)})["records"]
+
 
-    def staged() -> DataFrame:
-        return stage(number_runs(layout.records(lines), STRETCH, ROW_ID).drop(*STRETCH))
+def _stored(parsed: DataFrame, csv_dir: str) -> DataFrame:
+    """Parsed lines as a scratch table, from which each later step reads only the columns that it needs."""
+    # The counter advances only where it is evaluated, so it gives the records of a stretch consecutive positions.
+    position = F.when(F.col("kind").isin(*WELL_FORMED), F.monotonically_increasing_id())
+    stored = TableStore.scratch(parsed.sparkSession, "lines").write("lines", parsed.withColumn(ROW_ID, position))
+    return name_files(stored, csv_dir)
 
-    def quarantine() -> DataFrame:
-        return layout.rejects(lines.select("file_name", LINE))
 
-    return output.write_all({"staged": staged, "quarantine": quarantine})["staged"]
+def _numbered(lines: DataFrame, fields: Collection[str]) -> DataFrame:
+    return number_runs(lines.where(F.col(ROW_ID).isNotNull()), STRETCH, ROW_ID).select(ROW_ID, *map(quoted, fields))

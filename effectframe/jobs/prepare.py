@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.operators.columns import null_non_finite
+from effectframe.functions.literals import quoted
+from effectframe.operators.columns import free_name, null_non_finite
 from effectframe.sales.rescrapes import apply_rescrapes
 from effectframe.sales.splitting import IS_TEST, STANDARD_SPLIT, SplitRule
 from effectframe.sales.staging import TARGET, stage
-from effectframe.sources.csv_files import read_csv, write_csv
+from effectframe.sources.csv_files import as_csv_fields, read_csv, write_csv
 from effectframe.sources.store import TableStore
-from effectframe.sources.tables import require_columns
+from effectframe.sources.tables import LISTING_COLUMNS, require_columns
 
 
 def stage_releases(raw: DataFrame, output: TableStore) -> DataFrame:
@@ -25,26 +26,47 @@ def split_releases(staged: DataFrame, output: TableStore, rule: SplitRule = STAN
     """Write the stratified split, and return its train and test rows with ``stratum`` and ``is_test``.
 
     The table ``split`` has a folder of staged rows for each ``subset``: ``train``, ``test`` and
-    ``set_aside``, the listings without sales. They are written in one pass and published together,
-    so they always belong to the same split. ``split_sizes`` counts their rows.
+    ``set_aside``, the listings without sales. They are written in one pass, so they always belong
+    to the same split. ``split_sizes`` counts their rows.
     """
     plan = rule.plan(staged)
-    subset = F.when(F.col(TARGET).isNull(), "set_aside").when(plan.is_test(rule.seed), "test").otherwise("train")
-    split = output.write("split", staged.withColumn("subset", subset), partition_by=["subset"])
-    output.write("split_sizes", split.groupBy("subset").agg(F.expr("count(*) AS n_rows")))
-    return split.where("subset != 'set_aside'").select(
-        *staged.columns, plan.stratum().alias("stratum"), F.expr("subset = 'test'").alias(IS_TEST)
+    split = _write_split(staged, plan.is_test(rule.seed), output)
+    subset = F.col(split.columns[-1])
+    return split.where(subset != "set_aside").select(
+        *map(quoted, staged.columns), plan.stratum().alias("stratum"), (subset == "test").alias(IS_TEST)
     )
 
 
-def merge_feed(raw: DataFrame, feed: DataFrame, output: TableStore) -> DataFrame:
-    """Write and return the table ``merged``: the raw listings as their latest scrapes have them."""
-    merged = apply_rescrapes(require_columns(raw, "game_releases"), require_columns(feed, "release_feed"))
+def merge_feed(raw: DataFrame, feed: DataFrame, output: TableStore, status: str = "status") -> DataFrame:
+    """Write and return the table ``merged``: the raw listings as their latest scrapes have them.
+
+    All columns of both inputs are kept, except an earlier ``status``, so the result can be merged into again.
+    """
+    merged = apply_rescrapes(require_columns(raw, "game_releases"), require_columns(feed, "release_feed"), status)
     return output.write("merged", merged)
 
 
 def export_table(df: DataFrame, name: str, output: TableStore) -> DataFrame:
     """Write a table as ``<name>_parquet`` and ``<name>_csv``, and return the rows read back from the CSV."""
-    exported = output.write(f"{name}_parquet", null_non_finite(df))
-    csv_path = output.replace(f"{name}_csv", partial(write_csv, exported))
-    return read_csv(output.spark, csv_path, df.schema)
+    exported = output.write(f"{name}_parquet", null_non_finite(df, LISTING_COLUMNS))
+    csv_path = output.replace(f"{name}_csv", partial(write_csv, exported, mode="overwrite"))
+    return read_csv(output.spark, csv_path, as_csv_fields(exported).schema)
+
+
+def refresh(raw: DataFrame, feed: DataFrame, output: TableStore, rule: SplitRule = STANDARD_SPLIT) -> DataFrame:
+    """Write ``merged``, its ``split`` and the export ``listings``, and return the Parquet export.
+
+    Every column of either input reaches every table. The export's last column is the ``subset``;
+    like ``status``, it gets an underscore added if an input has a column of that name.
+    """
+    staged = stage(merge_feed(raw, feed, output, free_name("status", [*raw.columns, *feed.columns])))
+    export_table(_write_split(staged, rule.plan(staged).is_test(rule.seed), output), "listings", output)
+    return output.read("listings_parquet")
+
+
+def _write_split(staged: DataFrame, is_test: Column, output: TableStore) -> DataFrame:
+    name = free_name("subset", staged.columns)
+    subset = F.when(F.col(TARGET).isNull(), "set_aside").when(is_test, "test").otherwise("train")
+    split = output.write("split", staged.withColumn(name, subset), partition_by=[name])
+    output.write("split_sizes", split.groupBy(name).agg(F.expr("count(*) AS n_rows")))
+    return split

@@ -16,9 +16,7 @@ from effectframe.operators.snapshot import Snapshot, snapshot
 from effectframe.sources.store import TableStore
 
 _EFFECTS_SCHEMA = "factor string, level string, n_rows bigint, effect double"
-_SETTINGS_SCHEMA = (
-    "target string, factors array<string>, factor_types array<string>, penalty double, mean double, n_rows bigint"
-)
+_SETTINGS_SCHEMA = "target string, factors array<string>, factor_types array<string>, penalty double"
 
 
 @dataclass(frozen=True)
@@ -46,7 +44,9 @@ class EffectsModel:
         cls, rows: DataFrame, targets: Sequence[str], factors: Sequence[str], penalty: float
     ) -> dict[str, EffectsModel]:
         """Fit one model per target, all from one scan."""
-        fitted = fit_grid(tally(rows, targets, factors), [penalty]).effects()
+        # A tally needs a factor, so the plain average is tallied by a constant.
+        tallied = tally(rows, targets, factors) if factors else tally(rows.selectExpr("*", "0 _all"), targets, ["_all"])
+        fitted = fit_grid(tallied, [penalty], [factors]).effects()
         fitted = snapshot(
             fitted.select("target", "factor", "level", "n_rows", "effect"),
             means=F.expr("collect_list(IF(factor IS NULL, struct(target, effect, n_rows), NULL))"),
@@ -78,13 +78,13 @@ class EffectsModel:
         return self._with_effects(rows).selectExpr(
             *map(quoted, rows.columns),
             *(f"{effect} AS {quoted(f'{factor}_effect')}" for factor, effect in effects.items()),
-            " + ".join(f"int({name} IS NULL)" for name in found.values()) + " AS n_unseen",
+            " + ".join(["0", *(f"int({name} IS NULL)" for name in found.values())]) + " AS n_unseen",
             " + ".join([double_sql(self.mean), *effects.values()]) + " AS prediction",
         )
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add only the prediction, as the column ``name``."""
-        return self.explain(rows).select(*rows.columns, F.col("prediction").alias(name))
+        return self.explain(rows).select(*map(quoted, rows.columns), F.col("prediction").alias(name))
 
     def _with_effects(self, rows: DataFrame) -> DataFrame:
         given = _types(rows, list(self.factor_types))
@@ -95,30 +95,24 @@ class EffectsModel:
         return rows
 
     def save(self, store: TableStore, name: str) -> None:
-        """Publish the settings and the effects together, as one version of the table ``name``."""
+        """Write the rows of ``to_frame`` as the table ``name``. The mean's row also holds the ``settings``."""
         settings = {
             "target": self.target,
             "factors": list(self.factor_types),
             "factor_types": list(self.factor_types.values()),
             "penalty": self.penalty,
-            "mean": self.mean,
-            "n_rows": self.n_rows,
         }
-
-        def write(path: str) -> None:
-            constant_rows(store.spark, [settings], _SETTINGS_SCHEMA).write.parquet(f"{path}/settings")
-            self.effects.frame.write.parquet(f"{path}/effects")
-
-        store.replace(name, write)
+        mean = [{"factor": "mean", "n_rows": self.n_rows, "effect": self.mean, "settings": settings}]
+        head = constant_rows(store.spark, mean, f"{_EFFECTS_SCHEMA}, settings struct<{_SETTINGS_SCHEMA}>")
+        store.write(name, head.unionByName(self.effects.frame, allowMissingColumns=True))
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> EffectsModel:
         """The model that was last saved under ``name``."""
-        (path,) = store.paths(name)
-        settings = store.spark.read.schema(_SETTINGS_SCHEMA).parquet(f"{path}/settings").first()
-        effects = snapshot(store.spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{path}/effects"))
-        factor_types = dict(zip(settings.factors, settings.factor_types, strict=True))
-        return cls(settings.target, factor_types, settings.penalty, settings.mean, settings.n_rows, effects)
+        stored = store.read(name)
+        head, effects = stored.where("settings IS NOT NULL").first(), stored.where("settings IS NULL").drop("settings")
+        target, factors, types, penalty = head.settings
+        return cls(target, dict(zip(factors, types, strict=True)), penalty, head.effect, head.n_rows, snapshot(effects))
 
 
 def _types(rows: DataFrame, factors: Sequence[str]) -> dict[str, str]:
@@ -131,15 +125,16 @@ def single_factor_effects(rows: DataFrame, target: str, factor: str, penalty: fl
     Each level has its ``n_rows``, the overall ``mean``, its plain ``mean_residual`` and the
     shrunk ``effect``. Rows without a target are left out.
     """
-    sums = (
-        rows.where(F.col(target).isNotNull())
-        .groupBy(factor)
-        .agg(F.expr("count(*) AS n_rows"), F.sum(target).alias("residual"))
-    )
-    levels = snapshot(sums, mean=F.expr("try_divide(sum(residual), sum(n_rows))"))
+    sums = (F.expr("count(*) AS n_rows"), F.sum(target).alias("total"))
+    return effects_from_totals(rows.where(F.col(target).isNotNull()).groupBy(factor).agg(*sums), factor, penalty)
+
+
+def effects_from_totals(sums: DataFrame, factor: str, penalty: float) -> Snapshot:
+    """``single_factor_effects`` from each level's ``n_rows`` and the ``total`` of its target."""
+    levels = snapshot(sums, mean=F.expr("try_divide(sum(total), sum(n_rows))"))
     effects = (
         levels.frame.withColumn("mean", F.lit(levels.totals["mean"]).cast("double"))
-        .withColumn("residual", F.expr("residual - n_rows * mean"))
+        .withColumn("residual", F.expr("total - n_rows * mean"))
         .select(
             factor,
             "n_rows",

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from effectframe.functions.aggregates import SCORE_DECIMALS
 from effectframe.functions.literals import constant_rows, double_sql
 from effectframe.functions.text import level_text
-from effectframe.models.solver import ModelGrid, check_penalty, effect_sql, gain_sql, penalty_sql
+from effectframe.models.solver import ModelGrid, check_penalty, effect_sql, error_sql, penalty_sql
 from effectframe.models.tally import HOLDOUT, MEAN
 from effectframe.operators.levels import aggregate_levels, lookup_level
 from effectframe.operators.snapshot import checkpoint, snapshot
+from effectframe.sources.store import TableStore
 
 _SIDES = {"train": HOLDOUT.train, "test": HOLDOUT.test}
 
@@ -92,12 +93,12 @@ def forward_selection(rows: DataFrame, target: str, candidates: Sequence[str], p
     The rows are stored for those passes, so pass only their id and the columns that are needed.
     """
     effect = F.expr(effect_sql(double_sql(check_penalty(penalty))))
-    stored = snapshot(_as_residuals(rows, target), mean=F.expr(f"avg(IF({HOLDOUT.train}, _residual, NULL))"))
-    residuals = _subtract(stored.frame, double_sql(stored.totals["mean"]))
+    stored = TableStore.scratch(rows.sparkSession, "selection").write("rows", _as_residuals(rows, target))
+    residuals = _subtract(stored, double_sql(stored.where(HOLDOUT.train).agg(F.avg("_residual")).first()[0]))
     moments = F.struct(
         *_side_sums("1", "n"),
         *_side_sums("_residual", "sum"),
-        F.expr(f"sum(IF({HOLDOUT.test}, _residual * _residual, NULL)) AS squares_test"),
+        F.expr(f"var_pop(IF({HOLDOUT.test}, _residual, NULL)) * count_if({HOLDOUT.test}) AS squares_test"),
     )
 
     unused, steps = list(candidates), []
@@ -122,7 +123,7 @@ def forward_selection(rows: DataFrame, target: str, candidates: Sequence[str], p
 def _test_rmse_with(candidate: str) -> Column:
     """The test error after adding a candidate, as an aggregate over the levels that were tried."""
     own = F.col("factor") == candidate
-    squares = F.sum(F.when(own, F.expr(f"abs(squares_test - {gain_sql('test')})")))
+    squares = F.sum(F.when(own, F.expr(error_sql("test"))))
     return F.sqrt(F.try_divide(squares, F.sum(F.when(own, F.col("n_test")))))
 
 

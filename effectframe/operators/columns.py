@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType
 
+from effectframe.functions.literals import quoted
 from effectframe.functions.numeric import finite, round_half_even, to_number
 
 
@@ -16,24 +17,31 @@ def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType) and field.name not in exclude]
 
 
-def null_non_finite(df: DataFrame) -> DataFrame:
-    """Turn NaN and infinities into null in every double column."""
+def free_name(name: str, taken: Collection[str]) -> str:
+    """The name, with as many underscores added as it needs to differ from all that are ``taken``, in any case."""
+    while name.lower() in map(str.lower, taken):
+        name += "_"
+    return name
+
+
+def null_non_finite(df: DataFrame, among: Collection[str] | None = None) -> DataFrame:
+    """Turn NaN and infinities into null in every double column, or in those ``among`` some names."""
     doubles = [field.name for field in df.schema if isinstance(field.dataType, DoubleType)]
-    return df.withColumns({name: finite(F.col(name)) for name in doubles})
+    return df.withColumns({name: finite(F.col(quoted(name))) for name in doubles if among is None or name in among})
 
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str], rounded: Collection[str] = ()) -> DataFrame:
     """Turn ``columns`` into finite doubles or null, and round those in ``rounded`` half to even."""
     converted = {}
     for name in columns:
-        number = to_number(F.col(name), df.schema[name].dataType)
+        number = to_number(F.col(quoted(name)), df.schema[name].dataType)
         converted[name] = round_half_even(number) if name in rounded else number
     return df.withColumns(converted)
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and numeric column: ``keep``, ``column_name`` and the double ``value``."""
-    stacked = df.unpivot(list(keep), list(columns), "column_name", "value")
+    stacked = df.unpivot(list(keep), list(map(quoted, columns)), "column_name", "value")
     return stacked.withColumn("value", F.expr("double(value)"))
 
 

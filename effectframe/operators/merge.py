@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effectframe.functions.literals import quoted
 from effectframe.operators.joins import IdList
+from effectframe.operators.snapshot import checkpoint
 
 
 def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -16,23 +18,26 @@ def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame
     It is an aggregation, so a key that was read very often is reduced in every task before
     the shuffle. Rows of one key and version are taken to be copies of each other.
     """
-    values = F.struct(*(name for name in df.columns if name != key))
+    values = F.struct(*(quoted(name) for name in df.columns if name != key))
     latest = df.groupBy(key).agg(F.max_by(values, F.struct(*version)).alias("_latest"))
-    return latest.select(key, "_latest.*").select(*df.columns)
+    return latest.select(key, "_latest.*").select(*map(quoted, df.columns))
 
 
-def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Replace or insert whole rows by a ``key`` that is unique on both sides.
+def upsert(table: DataFrame, changes: DataFrame, key: str, status: str = "status") -> DataFrame:
+    """Update or insert rows by a ``key`` that is unique on both sides, keeping the columns of both.
 
-    ``status`` tells whether a row was ``kept``, ``updated`` or ``inserted``. Columns that only
-    ``changes`` has follow it, and are null in kept rows. As long as the changed keys are few
-    enough to broadcast, the table is not shuffled.
+    The column ``status`` tells whether a row was ``kept``, ``updated`` or ``inserted``. Columns that
+    only ``changes`` has follow it, and are null in kept rows. Those that only the table has keep
+    their values, and are null in inserted rows. As long as the changed keys are few enough to
+    broadcast, only the changed rows of the table are shuffled.
     """
+    table, changes = table.drop(status), checkpoint(changes.drop(status))
     changed = IdList(changes, key)
-    kept = changed.unlisted(table).withColumn("status", F.lit("kept"))
-    flagged = IdList(changed.listed(table), key).flag(changes, "status")
-    applied = flagged.withColumn("status", F.expr("IF(status, 'updated', 'inserted')"))
+    kept = changed.unlisted(table).withColumn(status, F.lit("kept"))
+    untouched = [quoted(name) for name in table.columns if name not in changes.columns]
+    earlier = changed.listed(table).select(key, *untouched, F.lit("updated").alias(status))
+    applied = changes.join(earlier, key, "left").withColumn(status, F.coalesce(status, F.lit("inserted")))
 
     extras = [name for name in changes.columns if name not in table.columns]
     values = [name for name in table.columns if name != key]
-    return kept.unionByName(applied, allowMissingColumns=True).select(key, "status", *extras, *values)
+    return kept.unionByName(applied, allowMissingColumns=True).select(*map(quoted, [key, status, *extras, *values]))

@@ -70,23 +70,28 @@ def _carried_totals(ranges: DataFrame, by: Sequence[str], amounts: Sequence[str]
 def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Add a column ``name`` that numbers all rows from 1, without gaps, in a unique ``order``."""
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_runs(ranges.withColumn("_run", F.spark_partition_id()), ["_run"], name).drop("_run")
+    placed = ranges.select(F.monotonically_increasing_id().alias(name), "*", F.spark_partition_id().alias("_run"))
+    return number_runs(checkpoint(placed), ["_run"], name).drop("_run")
 
 
-def number_runs(df: DataFrame, run: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 1 when they already lie in sorted runs, without shuffling them.
+def number_runs(placed: DataFrame, run: Sequence[str], name: str) -> DataFrame:
+    """Shift the positions in the column ``name`` so that they number all rows from 1, without shuffling them.
 
-    The rows that share the columns ``run`` must be neighbours in one partition, as the lines of
-    a file split are. Runs are numbered in the order of those columns, rows in stored order.
+    The rows that share the columns ``run`` must have consecutive positions, such as
+    ``monotonically_increasing_id`` gives the lines of a file split. Runs are numbered in the order
+    of those columns. The positions are read twice, so ``placed`` must be a stored table.
     """
-    # Positions are fixed once, because they are read twice and a new scan may be split otherwise.
-    placed = checkpoint(df.withColumn("_position", F.monotonically_increasing_id()))
-    runs = snapshot(placed.groupBy(*run).agg(F.expr("count(*) AS _size"), F.expr("min(_position) AS _start")))
+    runs = snapshot(
+        placed.groupBy(*run).agg(F.count("*").alias("_size"), F.min(name).alias("_start"), F.max(name).alias("_end")),
+        n_broken=F.expr("count_if(_end - _start + 1 != _size)"),
+    )
+    if runs.totals["n_broken"]:
+        raise ValueError(f"The positions in {runs.totals['n_broken']} runs by {list(run)} are not consecutive.")
     shifts = running_totals(runs, [], run, ["_size"]).select(
         *run, "_size", F.expr("_size_upto - _size - _start + 1 AS _shift")
     )
     shifted = lookup(placed, runs.derive(shifts), run, weight="_size")
-    return shifted.select(F.expr("_position + _shift").alias(name), *df.columns)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_size", "_shift")
 
 
 def slice_rows(df: DataFrame, order: Order, first: int, last: int) -> DataFrame:

@@ -9,7 +9,7 @@ from effectframe.functions.aggregates import first_minimum
 from effectframe.operators.ordering import number_rows
 from effectframe.operators.quantiles import six_number_summary
 from effectframe.operators.ranking import concentration, rank_descending, top_n_with_ties
-from effectframe.plans.inputs import loaded_releases, raw_releases, sales_history
+from effectframe.plans.inputs import loaded_releases, raw_releases, sales_history, staged_releases
 from effectframe.sales import report
 from effectframe.sales.staging import ROW_ID, TARGET, TIER, TIER_BOUNDS, named, with_sales
 from effectframe.sources.tables import SALES_COLUMNS
@@ -69,3 +69,15 @@ def sales_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how hit-driven the market is: the share of all sales that each top percentage of listings takes."""
     shares = concentration(sales_history(spark, tables_dir), TARGET)
     return shares.withColumnsRenamed({"min_value": "min_sales", "total": "units"})
+
+
+def market_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total every region's sales by platform, genre, publisher and year, in every combination, with all subtotals."""
+    dimensions, amounts = ["platform", "genre", "publisher", "year_of_release"], ["n_rows", "n_top_tier", *SALES_COLUMNS]
+    # The cube copies its input sixteen times, so it is taken over the finest groups rather than the listings.
+    finest = staged_releases(spark, tables_dir).groupBy(*dimensions)
+    finest = finest.agg(F.count("*"), F.count_if(F.col(TARGET) >= TIER_BOUNDS[-1]), *map(F.sum, SALES_COLUMNS))
+    names = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
+    cube = finest.toDF(*dimensions, *amounts).cube(*dimensions)
+    totals = cube.agg(names.alias("names"), *(F.sum(name).alias(name) for name in amounts))
+    return totals.selectExpr("IF(names = '', 'all', names) AS grouped_by", *dimensions, *amounts)

@@ -1,11 +1,12 @@
-"""Tuning and comparing the seven sales models, and the two jobs that do everything at once."""
+"""Tuning and comparing the seven sales models, and the jobs that do everything at once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectframe.jobs.analysis import run_analysis, write_report
+from effectframe.jobs.analysis import run_analysis, write_report, write_report_from_csv
+from effectframe.jobs.forecast import forecast_with_best_model
 from effectframe.models.solver import fit_grid
 from effectframe.models.tally import tally
 from effectframe.operators.columns import labelled_rows
@@ -25,6 +26,7 @@ from effectframe.sales.leaderboard import (
 )
 from effectframe.sales.staging import TARGET
 from effectframe.sources.store import TableStore
+from effectframe.sources.tables import read_table
 
 
 def analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +39,17 @@ def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_report(raw_releases(spark, tables_dir), TableStore.scratch(spark, "report"))
 
 
+def csv_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the whole report from the scraped files, read by their headers, and give each table's size and total."""
+    return write_report_from_csv(scraped_files(spark, tables_dir), TableStore.scratch(spark, "csv-report"))
+
+
+def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pick the model with the lowest holdout error, refit it on all history and forecast the announced games."""
+    announced = read_table(spark, tables_dir, "announced_games")
+    return forecast_with_best_model(raw_releases(spark, tables_dir), announced, TableStore.scratch(spark, "winner"))
+
+
 def penalty_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trace train error over the penalty grid for each regularised model, and mark the winners."""
     grid = fit_grid(tally(stratified_train(spark, tables_dir), [TARGET], FACTORS), PENALTY_GRID)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from effectframe.jobs.ingest import ingest_csv
-from effectframe.jobs.prepare import export_table, merge_feed
+from effectframe.functions.literals import quoted
+from effectframe.jobs.ingest import ingest_csv, load_by_header
+from effectframe.jobs.prepare import export_table, merge_feed, refresh
 from effectframe.operators.columns import coerce_numeric
 from effectframe.operators.profile import summarize_columns
 from effectframe.plans.inputs import raw_releases, scraped_files
-from effectframe.sales.staging import CHART_CSV, NUMERIC_COLUMNS, TEXT_NUMBER_COLUMNS, named
+from effectframe.sales.staging import CHART_CSV, NUMERIC_COLUMNS, ROW_ID, TEXT_NUMBER_COLUMNS, TIER, named
 from effectframe.sources.csv_files import read_lines
 from effectframe.sources.csv_lines import LINE
 from effectframe.sources.store import TableStore
-from effectframe.sources.tables import read_table
+from effectframe.sources.tables import LISTING_COLUMNS, read_checked, read_table
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +33,17 @@ def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_csv(scraped_files(spark, tables_dir), TableStore.scratch(spark, "ingest"))
 
 
+def csv_header_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the scraped files by their headers, and list each record's numbers and texts by column name."""
+    records = load_by_header(scraped_files(spark, tables_dir), TableStore.scratch(spark, "headers"))
+    fields = sorted(records.drop(ROW_ID).dtypes)
+    lists = (
+        F.array(*(quoted(name) for name, found in fields if found == data_type)).cast(f"array<{data_type}>").alias(label)
+        for label, data_type in {"numbers": "double", "texts": "string"}.items()
+    )
+    return records.select(ROW_ID, *lists)
+
+
 def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infer each scraped column's type from all of its values, and show the counts that decide it."""
     return CHART_CSV.infer_types(read_table(spark, tables_dir, "scrape_lines"))
@@ -51,7 +64,16 @@ def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_rescrapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the raw listings up to date with their latest scrapes, saying which were kept, updated or inserted."""
     feed = read_table(spark, tables_dir, "release_feed")
-    return merge_feed(raw_releases(spark, tables_dir), feed, TableStore.scratch(spark, "merge"))
+    merged = merge_feed(raw_releases(spark, tables_dir), feed, TableStore.scratch(spark, "merge"))
+    return merged.select(ROW_ID, "status", "scrape_id", *LISTING_COLUMNS)
+
+
+def refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge later scrapes, then stage, split and export the listings, each with the scrape that it comes from."""
+    raw, feed = (read_checked(spark, tables_dir, name) for name in ("game_releases", "release_feed"))
+    exported = refresh(raw, feed, TableStore.scratch(spark, "refresh"))
+    subset = F.col(exported.columns[-1]).alias("split_set")
+    return exported.select(ROW_ID, *LISTING_COLUMNS, TIER, "scrape_id", "scraped_at", "sent_at", subset)
 
 
 def result_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

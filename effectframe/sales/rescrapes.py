@@ -16,10 +16,10 @@ from effectframe.sources.tables import LISTING_COLUMNS
 SCRAPE_VERSION = ("scraped_at", "scrape_id")
 
 
-def apply_rescrapes(raw: DataFrame, feed: DataFrame) -> DataFrame:
-    """The raw listings, each replaced by its latest named scrape, with ``status`` and ``scrape_id``."""
-    latest = _latest(named(feed), LISTING_COLUMNS).drop("scraped_at")
-    return null_non_finite(upsert(raw.select(ROW_ID, *LISTING_COLUMNS), latest, ROW_ID))
+def apply_rescrapes(raw: DataFrame, feed: DataFrame, status: str = "status") -> DataFrame:
+    """The raw listings, each updated by its latest named scrape, with a ``status`` and all columns of both."""
+    latest = latest_per_key(named(feed), ROW_ID, SCRAPE_VERSION)
+    return null_non_finite(upsert(raw, latest, ROW_ID, status), LISTING_COLUMNS)
 
 
 def before_and_after(raw: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,10 +29,7 @@ def before_and_after(raw: DataFrame, feed: DataFrame, columns: Sequence[str]) ->
     """
     scrapes = stage(feed)
     old = IdList(scrapes, ROW_ID).flag(stage(raw), "is_replaced")
+    new = latest_per_key(scrapes.select(ROW_ID, *SCRAPE_VERSION, *columns), ROW_ID, SCRAPE_VERSION)
     return old.selectExpr(*columns, "true AS is_before", "NOT is_replaced AS is_after").unionByName(
-        _latest(scrapes, columns).selectExpr(*columns, "false AS is_before", "true AS is_after")
+        new.selectExpr(*columns, "false AS is_before", "true AS is_after")
     )
-
-
-def _latest(scrapes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return latest_per_key(scrapes.select(ROW_ID, *SCRAPE_VERSION, *columns), ROW_ID, SCRAPE_VERSION)

@@ -67,6 +67,11 @@ def stage(raw: DataFrame) -> DataFrame:
     Numbers may come as text or as numbers. Any selection of the columns can be staged, as long
     as it has the name.
     """
+    return clean(named(raw))
+
+
+def clean(raw: DataFrame) -> DataFrame:
+    """What ``stage`` does to the values, without dropping any row."""
     present = [name for name in NUMERIC_COLUMNS if name in raw.columns]
-    staged = coerce_numeric(named(raw), present, rounded=SCORE_COLUMNS)
+    staged = coerce_numeric(raw, present, rounded=SCORE_COLUMNS)
     return staged.withColumn(TIER, sales_tier()) if TARGET in present else staged

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,7 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording a Python call site for every column expression slows down building plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # One report compiles more classes than the default cache of 100 holds.
@@ -28,8 +31,8 @@ def session_builder(app_name: str) -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that holds checkpoints and scratch tables.
 
-    It is ``spark.checkpoint.dir``. A local session that names none gets a temporary folder.
-    Either way the session is ready for ``DataFrame.checkpoint`` afterwards.
+    It is ``spark.checkpoint.dir``. A local session that names none gets a temporary folder, which
+    goes when the process ends. Either way the session is ready for ``DataFrame.checkpoint`` afterwards.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -38,6 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="effectframe-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

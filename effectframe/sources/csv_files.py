@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
 
+from effectframe.functions.literals import quoted
 from effectframe.operators.columns import null_non_finite
+from effectframe.operators.joins import lookup
+from effectframe.operators.snapshot import snapshot
 from effectframe.sources.csv_lines import LINE, MISSING
+from effectframe.sources.store import path_exists
 
 # The lines that share these columns are read by one task, in file order, and the columns sort the
-# stretches of all files into reading order.
-STRETCH = ("file_name", "part_no", "byte_offset")
+# stretches of all files into reading order. ``file_key`` tells files of one name in different folders apart.
+STRETCH = ("file_name", "file_key", "part_no", "byte_offset")
 
-# Keeps a folder name from being empty or looking like a number.
-_FOLDER_PREFIX = "csv-"
+# Where a folder of restored files keeps their names. Readers of the lines skip it for its underscore.
+_NAMES = "_index/names"
+_NAMES_SCHEMA = "file_key string, file_name string, n_lines bigint"
 
 _EXPORT_OPTIONS = {
     "header": True,
@@ -22,6 +27,8 @@ _EXPORT_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     "nullValue": MISSING,
     "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -31,29 +38,41 @@ _EXPORT_ROWS_PER_FILE = 1_000_000
 
 
 def read_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Every line of the CSV files in a folder, with the ``STRETCH`` columns that tell where it lies.
+    """Every line of the CSV files in a folder and its sub-folders, with the ``STRETCH`` columns that place it.
 
     The folder holds either plain files or files in parts, as ``restore_files`` writes them.
     """
-    return _placed(spark.read.text(csv_dir))
+    return name_files(scan_lines(spark, csv_dir), csv_dir)
 
 
 def stream_lines(spark: SparkSession, csv_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The same lines as a stream, which picks up files as they land."""
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _placed(reader.text(csv_dir))
+    return name_files(_placed(reader.text(csv_dir), csv_dir), csv_dir)
 
 
-def _placed(text: DataFrame) -> DataFrame:
-    stored_as = F.col("_metadata.file_name")
-    if "file" in text.columns:
-        file_name = F.url_decode(F.substr("file", F.lit(len(_FOLDER_PREFIX) + 1)))
-        part_no = F.substring_index(F.substring_index(stored_as, "-", 2), "-", -1).cast("int")
-    else:
-        file_name, part_no = _decode_path(stored_as), F.lit(0)
-    return text.select(file_name, part_no, "_metadata.file_block_start", "value").toDF(*STRETCH, LINE)
+def scan_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """``read_lines`` without ``file_name``, whose lookup may shuffle; so each stretch is sure to be in file order."""
+    return _placed(spark.read.option("recursiveFileLookup", True).text(csv_dir), csv_dir)
+
+
+def name_files(lines: DataFrame, csv_dir: str) -> DataFrame:
+    """Add the ``file_name`` to rows that have the ``file_key`` of a file in the folder."""
+    spark = lines.sparkSession
+    if not path_exists(spark, f"{csv_dir}/{_NAMES}"):
+        return lines.withColumn("file_name", _decode_path(F.substring_index("file_key", "/", -1)))
+    names = snapshot(spark.read.schema(_NAMES_SCHEMA).parquet(f"{csv_dir}/{_NAMES}"))
+    return lookup(lines, names, ["file_key"], weight="n_lines").drop("n_lines")
+
+
+def _placed(text: DataFrame, csv_dir: str) -> DataFrame:
+    file_key, part_no = F.col("_metadata.file_path"), F.lit(0)
+    if path_exists(text.sparkSession, f"{csv_dir}/{_NAMES}"):
+        file_key = F.substring_index(F.substring_index(file_key, "file_key=", -1), "/", 1)
+        part_no = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")
+    return text.select(file_key, part_no, "_metadata.file_block_start", "value").toDF(*STRETCH[1:], LINE)
 
 
 def _decode_path(name: Column) -> Column:
@@ -65,23 +84,32 @@ def restore_files(archive: DataFrame, path: str) -> None:
     """Turn archived lines (``line_id``, ``file_name``, ``line_text``) back into CSV files at a new path.
 
     So that many tasks can write one large file, each file becomes a sub-folder of numbered parts.
+    A name can be any text, so the sub-folder is named by its digest and a table keeps the name.
     """
-    folder = F.concat(F.lit(_FOLDER_PREFIX), F.url_encode("file_name")).alias("file")
-    line = F.col(LINE)
+    line, file_key = F.col(LINE), F.md5("file_name").alias("file_key")
     # Readers drop a byte order mark at the very start of a part, so a blank line goes before it.
     text = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line).alias(LINE)
-    lines = archive.where(line.isNotNull()).select(folder, "line_id", text)
-    ordered = lines.repartitionByRange("file", "line_id").sortWithinPartitions("file", "line_id")
+    lines = archive.where(line.isNotNull()).select(file_key, "line_id", text)
+    ordered = lines.repartitionByRange("file_key", "line_id").sortWithinPartitions("file_key", "line_id")
     # One part per task and file, so that the task numbers alone put the parts in order.
-    ordered.select("file", LINE).write.option("maxRecordsPerFile", 0).partitionBy("file").text(path)
+    ordered.select("file_key", LINE).write.option("maxRecordsPerFile", 0).partitionBy("file_key").text(path)
+    names = archive.groupBy("file_name").agg(F.count(LINE).alias("n_lines"))
+    names.select(file_key, "file_name", "n_lines").write.parquet(f"{path}/{_NAMES}")
+
+
+def as_csv_fields(df: DataFrame) -> DataFrame:
+    """The table with what CSV cannot hold replaced: nested values by JSON, bytes by Base64, NaN and infinity by null."""
+    as_text = {ArrayType: F.to_json, MapType: F.to_json, StructType: F.to_json, BinaryType: F.base64}
+    converted = {field.name: as_text.get(type(field.dataType)) for field in df.schema}
+    return null_non_finite(df).withColumns({name: write(quoted(name)) for name, write in converted.items() if write})
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV files with a header that ``read_csv`` reads back without loss.
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write CSV files with a header that ``read_csv`` reads back as ``as_csv_fields`` gives them.
 
-    Nulls and non-finite numbers are written as ``NA``, so text that is exactly ``NA`` turns null.
+    Nulls are written as ``NA``, so text that is exactly ``NA`` turns null.
     """
-    null_non_finite(df).write.options(**_EXPORT_OPTIONS, maxRecordsPerFile=_EXPORT_ROWS_PER_FILE).csv(path)
+    as_csv_fields(df).write.options(**_EXPORT_OPTIONS, maxRecordsPerFile=_EXPORT_ROWS_PER_FILE).csv(path, mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -26,7 +26,7 @@ MISSING = "NA"
 
 # What a line can turn out to be.
 BLANK, HEADER, RECORD, NO_NAME = "blank", "header", "record", "no_name"
-QUOTING, TOO_FEW, TOO_MANY = "quoting", "too_few", "too_many"
+QUOTING, TOO_FEW, TOO_MANY, NO_HEADER = "quoting", "too_few", "too_many", "no_header"
 WELL_FORMED = (RECORD, NO_NAME)
 MALFORMED = (QUOTING, TOO_FEW, TOO_MANY)
 
@@ -63,42 +63,37 @@ class CsvLayout:
     def classify(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``kind`` and its ``n_fields``, which is null if its quotes are broken."""
         line, n_fields = F.col(LINE), F.col("n_fields")
-        counted = F.when(~line.contains('"'), _count_fields(line)).when(
-            line.rlike(_WELL_QUOTED_LINE), _count_fields(F.regexp_replace(line, _QUOTED, ""))
-        )
         kind = (
-            F.when(line.isNull() | (F.trim(line) == ""), BLANK)
-            .when(self.is_header(), HEADER)
+            F.when(is_blank(line), BLANK)
+            .when(line.startswith(self.header_prefix), HEADER)
             .when(n_fields.isNull(), QUOTING)
             .when(n_fields < len(self.fields), TOO_FEW)
             .when(n_fields > len(self.fields), TOO_MANY)
             .when(line.startswith(f"{MISSING},") | line.startswith(f'"{MISSING}",'), NO_NAME)
             .otherwise(RECORD)
         )
-        return lines.withColumn("n_fields", _once(counted)).withColumn("kind", kind)
+        return lines.withColumn("n_fields", once(count_fields(line))).withColumn("kind", kind)
 
-    def is_header(self) -> Column:
-        """Whether a line is a header, wherever in its file it stands."""
-        return F.col(LINE).startswith(self.header_prefix)
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """``classify`` and ``records`` in one pass. Only named records lose their text; other lines have null fields."""
+        texts = F.when(F.col("kind") == RECORD, split_fields(F.col(LINE)))
+        parsed = self._with_fields(self.classify(lines).withColumn("_texts", once(texts)))
+        return parsed.withColumn(LINE, F.when(F.col("kind") != RECORD, F.col(LINE)))
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The lines that hold a record, with or without a name, each replaced by its fields."""
-        names = map(quoted, self.fields)
-        fields = (f"nullif(get(_texts, {slot}), '{MISSING}') AS {name}" for slot, name in enumerate(names))
-        return self._split_records(lines).selectExpr("*", *fields).drop("_texts")
+        return self._with_fields(self._split_records(lines))
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The lines that cannot be loaded, each with its ``reason`` and ``n_fields``."""
-        faulty = self.classify(lines).where(F.col("kind").isin(*MALFORMED, NO_NAME))
-        return faulty.select(*lines.columns, F.expr("kind AS reason"), "n_fields")
+        return rejected(self.classify(lines), lines.columns)
 
     def infer_types(self, lines: DataFrame) -> DataFrame:
         """Count each field's missing, whole, decimal and text values, and name the type that fits all."""
         counts = (
             self._split_records(lines)
             .selectExpr("posexplode(_texts) AS (slot, text)")
-            .selectExpr("slot + 1 AS column_no", "trim(text) AS text")
-            .withColumn("kind", _value_kind(F.col("text")))
+            .select(F.expr("slot + 1 AS column_no"), value_kind(F.col("text")).alias("kind"))
             .groupBy("column_no")
             .agg(*(F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in _VALUE_KINDS))
         )
@@ -112,17 +107,39 @@ class CsvLayout:
         numbers = [row.column_name for row in self.infer_types(lines).collect() if row.inferred_type != "text"]
         return coerce_numeric(self.records(lines), numbers)
 
+    def _with_fields(self, split: DataFrame) -> DataFrame:
+        fields = (f"nullif(get(_texts, {slot}), '{MISSING}') AS {quoted(name)}" for slot, name in enumerate(self.fields))
+        return split.selectExpr("*", *fields).drop("_texts")
+
     def _split_records(self, lines: DataFrame) -> DataFrame:
         well_formed = self.classify(lines).where(F.col("kind").isin(*WELL_FORMED))
-        return well_formed.withColumn("_texts", _once(_split(F.col(LINE)))).drop(LINE, "kind", "n_fields")
+        return well_formed.withColumn("_texts", once(split_fields(F.col(LINE)))).drop(LINE, "kind", "n_fields")
+
+
+def rejected(classified: DataFrame, columns: Sequence[str] = ("file_name", LINE)) -> DataFrame:
+    """Some columns of the classified lines that cannot be loaded, each with its ``reason`` and ``n_fields``."""
+    faulty = classified.where(F.col("kind").isin(*MALFORMED, NO_NAME, NO_HEADER))
+    return faulty.select(*columns, F.expr("kind AS reason"), "n_fields")
+
+
+def is_blank(line: Column) -> Column:
+    """Whether a line is null, empty or all spaces."""
+    return line.isNull() | (F.trim(line) == "")
+
+
+def count_fields(line: Column) -> Column:
+    """The number of fields of a line; null if its quotes are broken."""
+    return F.when(~line.contains('"'), _count_unquoted(line)).when(
+        line.rlike(_WELL_QUOTED_LINE), _count_unquoted(F.regexp_replace(line, _QUOTED, ""))
+    )
 
 
-def _once(value: Column) -> Column:
+def once(value: Column) -> Column:
     """The value as a one-row generator, which Spark does not copy into every filter that uses it."""
     return F.explode(F.array(value))
 
 
-def _split(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
     """The unquoted fields of a well-quoted line."""
     # A line holds no line break, so one can stand in for the commas that are not inside quotes.
     separated = F.regexp_replace(F.concat(line, F.lit(",")), _FIELD_CONTENT, "\n$1")
@@ -130,13 +147,14 @@ def _split(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
-def _count_fields(unquoted: Column) -> Column:
+def _count_unquoted(unquoted: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
-def _value_kind(text: Column) -> Column:
+def value_kind(text: Column) -> Column:
+    """Whether a field, spaces around it aside, is ``missing``, a ``whole`` or ``decimal`` number, or ``text``."""
     return (
-        F.when(text.isNull() | text.isin("", MISSING), "missing")
+        F.when(text.isNull() | F.trim(text).isin("", MISSING), "missing")
         .when(text.rlike(WHOLE_NUMBER_PATTERN), "whole")
         .when(text.rlike(NUMBER_PATTERN), "decimal")
         .otherwise("text")

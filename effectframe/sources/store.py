@@ -1,10 +1,8 @@
-"""A folder of named tables in which every write takes effect as a whole or not at all.
+"""A folder of named tables, each an ordinary folder of files that any tool can read.
 
-Each write goes to a new numbered folder, ``<root>/<table>/v000001-...``, and is published by a
-marker file once it is complete. A table consists of its newest full version and the appends
-after it. A job that stops halfway therefore leaves the previous rows in place, a rerun replaces
-them, and a job may read the table that it replaces. Nothing is ever deleted here;
-``superseded`` lists what an operator may remove. A table takes one writer at a time.
+Writing a table again replaces it through Spark's overwrite mode. The store notes which folders it
+has begun and refuses to write over any other. A table takes one writer at a time, and counts as
+missing from the start of a write until it is complete, so a job that stopped is simply run again.
 """
 
 from __future__ import annotations
@@ -12,19 +10,18 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from effectframe.settings import shared_folder
 
-_MARKER = "_PUBLISHED"
-_FULL, _APPEND = "full", "append"
-_VERSION_NAME = re.compile(rf"v(?P<number>\d+)-(?P<kind>{_FULL}|{_APPEND})-(?P<tag>\w+)")
+_COMPLETE, _OWN_TABLES, _PART = "_SUCCESS", "_tables", "stream_part"
 _CONCURRENT_WRITES = 8
 
 _log = logging.getLogger(__name__)
@@ -41,15 +38,16 @@ class Derived:
 TableRecipe = Callable[[], DataFrame] | Derived
 
 
-@dataclass(frozen=True, order=True)
-class _Version:
-    number: int
-    kind: str
-    tag: str
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects, for which PySpark has no wrapper."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
-    @property
-    def folder(self) -> str:
-        return f"v{self.number:06d}-{self.kind}-{self.tag}"
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path of any file system that Spark can read."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
 
 
 class TableStore:
@@ -64,14 +62,13 @@ class TableStore:
         """An empty store for one run of a job, inside the session's shared folder."""
         return cls(spark, f"{shared_folder(spark).rstrip('/')}/effectframe/{job}-{uuid.uuid4().hex}")
 
-    def write(
-        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None
-    ) -> DataFrame:
-        """Replace a table with ``df``, as Parquet, and return the table as written.
-
-        A stream passes its ``batch_id``, so that a batch that is replayed changes the table only once.
-        """
-        return self._write_parquet(name, _FULL, df, partition_by, batch_id)
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table with ``df``, as Parquet, and return the table as written. ``df`` may read that table."""
+        if self.exists(name) and self._is_read_by(name, df):
+            df = TableStore.scratch(self.spark, "rewrite").write(name, df)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        path = self.replace(name, writer.partitionBy(*partition_by).parquet)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_all(self, tables: Mapping[str, TableRecipe]) -> dict[str, DataFrame]:
         """Build and write tables side by side, so that small stages share the cluster.
@@ -91,82 +88,47 @@ class TableStore:
                 pending[name] = pool.submit(inheritable_thread_target(self.spark)(build_and_write), name, *steps)
         return {name: future.result() for name, future in pending.items()}
 
-    def replace(self, name: str, write: Callable[[str], None]) -> str:
-        """Replace a table with whatever ``write`` puts at the path it is given; returns that path."""
-        return self._publish(name, _FULL, write)
-
-    def append(self, name: str, df: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add rows to a Parquet table, only once for each ``batch_id`` of a stream, and return them as written."""
-        return self._write_parquet(name, _APPEND, df, (), batch_id)
-
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a Parquet table."""
-        return self.spark.read.parquet(*self.paths(name))
-
-    def exists(self, name: str) -> bool:
-        """Whether a write of the table has ever been completed."""
-        return next(self._published(name), None) is not None
-
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's current rows, oldest first."""
-        return [self._path(name, version) for version in self._current(name)]
-
-    def superseded(self, name: str) -> list[str]:
-        """The folders of earlier writes, finished or not, that a later full version has replaced."""
-        oldest = self._current(name)[0]
-        return [self._path(name, version) for version in sorted(self._begun(name)) if version < oldest]
-
-    def _current(self, name: str) -> list[_Version]:
-        versions = []
-        for version in self._published(name):
-            versions.insert(0, version)
-            if version.kind == _FULL:
-                break
-        if not versions:
-            raise FileNotFoundError(f"No complete table {name!r} under {self.root}.")
-        return versions
-
-    def _write_parquet(
-        self, name: str, kind: str, df: DataFrame, partition_by: Sequence[str], batch_id: int | None
-    ) -> DataFrame:
-        tag = None if batch_id is None else f"batch{batch_id}"
-        newest = next(self._published(name), None)
-        if newest is not None and newest.tag == tag:
-            # A stream saves its state only if the batch is computed, so it is computed and discarded.
-            df.write.format("noop").mode("append").save()
-            path = self._path(name, newest)
-        else:
-            path = self._publish(name, kind, df.write.partitionBy(*partition_by).parquet, tag)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def _publish(self, name: str, kind: str, write: Callable[[str], None], tag: str | None = None) -> str:
-        number = max((version.number for version in self._begun(name)), default=0) + 1
-        path = self._path(name, _Version(number, kind, tag or uuid.uuid4().hex[:8]))
+    def replace(self, name: str, write: Callable[[str], None], part: int | None = None) -> str:
+        """Let ``write`` overwrite the folder of a table, or of a numbered part of it, and return that folder."""
+        path, claim = self._path(name, part), f"{self.root}/{_OWN_TABLES}/{name}"
+        if not path_exists(self.spark, claim):
+            if path_exists(self.spark, self._path(name)):
+                raise FileExistsError(f"{self._path(name)} was not written by this library, and is left as it is.")
+            self._touch(claim)
         write(path)
-        file_system, marker = self._locate(f"{path}/{_MARKER}")
-        file_system.create(marker, False).close()
-        _log.info("Published %s", path)
+        self._touch(f"{path}/{_COMPLETE}")
+        _log.info("Wrote %s", path)
         return path
 
-    def _published(self, name: str) -> Iterator[_Version]:
-        """The complete versions, newest first."""
-        for version in sorted(self._begun(name), reverse=True):
-            file_system, marker = self._locate(f"{self._path(name, version)}/{_MARKER}")
-            if file_system.exists(marker):
-                yield version
-
-    def _begun(self, name: str) -> list[_Version]:
-        file_system, folder = self._locate(f"{self.root}/{name}")
-        if not file_system.exists(folder):
-            return []
-        matches = (_VERSION_NAME.fullmatch(status.getPath().getName()) for status in file_system.listStatus(folder))
-        return [_Version(int(match["number"]), match["kind"], match["tag"]) for match in matches if match]
-
-    def _path(self, name: str, version: _Version) -> str:
-        return f"{self.root}/{name}/{version.folder}"
-
-    def _locate(self, path: str) -> tuple[Any, Any]:
-        """Hadoop's file system and path objects, for which PySpark has no wrapper."""
-        context = self.spark.sparkContext
-        location = context._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    def write_part(self, name: str, part: int, df: DataFrame) -> DataFrame:
+        """Write one numbered part of a table. A stream numbers them by batch, so that a replay adds nothing twice."""
+        path = self.replace(name, df.write.mode("overwrite").parquet, part)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read(self, name: str, part: int | None = None) -> DataFrame:
+        """The rows of a Parquet table, or of one of its parts."""
+        return self.spark.read.parquet(self.complete_path(name, part)).drop(_PART)
+
+    def exists(self, name: str, part: int | None = None) -> bool:
+        """Whether a part has been written to its end, or a table has, whole or as far as its part 0."""
+        parts = [None, 0] if part is None else [part]
+        return any(path_exists(self.spark, f"{self._path(name, one)}/{_COMPLETE}") for one in parts)
+
+    def complete_path(self, name: str, part: int | None = None) -> str:
+        """The folder of a table or part that exists."""
+        if not self.exists(name, part):
+            raise FileNotFoundError(f"No complete table at {self._path(name, part)}.")
+        return self._path(name, part)
+
+    def _path(self, name: str, part: int | None = None) -> str:
+        if not re.fullmatch(r"[A-Za-z]\w*", name):
+            raise ValueError(f"A table's name is a letter followed by letters, digits and underscores, not {name!r}.")
+        return f"{self.root}/{name}" if part is None else f"{self.root}/{name}/{_PART}={part}"
+
+    def _is_read_by(self, name: str, df: DataFrame) -> bool:
+        # Paths can be spelled in many ways, so any input folder of this name is taken to be the table's.
+        return any(f"/{name}/" in unquote(file) for file in df.inputFiles())
+
+    def _touch(self, path: str) -> None:
+        file_system, location = locate(self.spark, path)
+        file_system.createNewFile(location)

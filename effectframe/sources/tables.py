@@ -67,7 +67,7 @@ def read_checked(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def require_columns(df: DataFrame, name: str) -> DataFrame:
-    """The declared columns of the table ``name``; raises if one is absent or of another kind."""
+    """The table as it is, further columns included; raises if a declared one is absent or of another kind."""
     found = {field.name: field.dataType for field in df.schema}
     problems = []
     for field in SCHEMAS[name]:
@@ -77,7 +77,7 @@ def require_columns(df: DataFrame, name: str) -> DataFrame:
             problems.append(f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}")
     if problems:
         raise ValueError(f"Not a {name} table: {'; '.join(problems)}.")
-    return df.select(*SCHEMAS[name].names)
+    return df
 
 
 def _kind(data_type: DataType) -> str:

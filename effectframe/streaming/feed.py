@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from effectframe.functions.dates import utc_date
-from effectframe.models.effects import EffectsModel, single_factor_effects
+from effectframe.models.effects import EffectsModel, effects_from_totals
 from effectframe.sales.leaderboard import PENALTY
 from effectframe.sales.rescrapes import SCRAPE_VERSION
 from effectframe.sales.staging import ROW_ID, TARGET, TIER, stage, with_sales
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import LISTING_COLUMNS
+from effectframe.streaming.keyed_state import amount_changes
 from effectframe.streaming.latest_table import LatestTable
 from effectframe.streaming.runner import add_to_sums, first_sightings, start
 
@@ -30,29 +31,30 @@ def latest_releases(store: TableStore) -> LatestTable:
 
 def upsert_releases(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep each listing's latest named scrape, staged, in ``latest_releases``."""
-
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        latest_releases(store).upsert(batch)
-
     scrapes = stage(feed).select(ROW_ID, "scrape_id", "scraped_at", *LISTING_COLUMNS, TIER)
-    return start(scrapes, upsert, store, RELEASES, every)
+    return start(scrapes, latest_releases(store).upsert, store, RELEASES, every)
 
 
 def track_platform_effects(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep the regularised platform model of the listings' latest scrapes in ``platform_effects``.
 
-    Effects are summed afresh from a narrow table of latest scrapes. Adjusting running sums
-    would need the same scan to find what to take back, and would leave rounding traces of it.
+    Each listing's latest platform and sales are keyed state. A batch emits what it changes about
+    them, and that is added to exact sums per platform; no stored listing is read again.
     """
-    table = LatestTable(store, f"{PLATFORM_EFFECTS}_listings", ROW_ID, SCRAPE_VERSION)
 
-    def refit(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(batch)
-        effects = single_factor_effects(table.read(), TARGET, "platform", PENALTY).frame
+    def refit(changes: DataFrame, batch_id: int) -> None:
+        sums = changes.groupBy("label", "exponent").agg(
+            F.expr("sum(n_rows) AS n_rows"), F.expr("sum(cast(units AS decimal(38, 0))) AS units")
+        )
+        totals = add_to_sums(store, PLATFORM_EFFECTS, sums, ["label", "exponent"], batch_id)
+        platforms = totals.groupBy(F.expr("label AS platform")).agg(
+            F.expr("sum(n_rows) AS n_rows"), F.expr("sum(double(units) * pow(2, exponent)) AS total")
+        )
+        effects = effects_from_totals(platforms, "platform", PENALTY).frame
         store.write(PLATFORM_EFFECTS, effects.selectExpr("platform", "n_rows", "mean AS mean_sales", "effect"))
 
-    scrapes = stage(feed).select(ROW_ID, *SCRAPE_VERSION, "platform", TARGET)
-    return start(scrapes, refit, store, PLATFORM_EFFECTS, every)
+    readings = stage(feed).select(ROW_ID, F.unix_micros("scraped_at"), "scrape_id", "platform", TARGET)
+    return start(amount_changes(readings), refit, store, PLATFORM_EFFECTS, every)
 
 
 def count_tiers(feed: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -65,7 +67,7 @@ def count_tiers(feed: DataFrame, store: TableStore, every: str | None = None) ->
             F.expr("count_if(user_score IS NULL) AS n_no_user"),
             F.expr("count_if(year_of_release IS NULL) AS n_no_year"),
         )
-        add_to_sums(store, TIER_COUNTS, counts, ["scrape_day", TIER], batch_id)
+        store.write(TIER_COUNTS, add_to_sums(store, TIER_COUNTS, counts, ["scrape_day", TIER], batch_id))
 
     scrapes = _new_scrapes(feed, "scraped_at", TIER, "critic_score", "user_score", "year_of_release")
     return start(scrapes, count, store, TIER_COUNTS, every)
@@ -75,7 +77,7 @@ def score_scrapes(feed: DataFrame, store: TableStore, model: EffectsModel, every
     """Append each scrape's sales and the model's ``prediction`` to ``feed_scores``."""
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        store.append(SCORES, model.predict(batch).select("scrape_id", ROW_ID, TARGET, "prediction"), batch_id)
+        store.write_part(SCORES, batch_id, model.predict(batch).select("scrape_id", ROW_ID, TARGET, "prediction"))
 
     return start(_new_scrapes(feed, ROW_ID, TARGET, *model.factor_types), score, store, SCORES, every)
 
@@ -97,7 +99,7 @@ def monitor_error(feed: DataFrame, store: TableStore, model: EffectsModel, every
                 F.sum((sales - model.mean_column()) ** 2).alias("baseline_squares"),
             )
         )
-        store.write(ERRORS, _window_errors(add_to_sums(store, f"{ERRORS}_by_day", squares, ["day"], batch_id)))
+        store.write(ERRORS, _window_errors(add_to_sums(store, ERRORS, squares, ["day"], batch_id)))
 
     scrapes = _new_scrapes(with_sales(feed), "scraped_at", TARGET, *model.factor_types)
     return start(scrapes, monitor, store, ERRORS, every)
@@ -112,4 +114,4 @@ def _window_errors(daily: DataFrame) -> DataFrame:
 
 def _new_scrapes(feed: DataFrame, *columns: str) -> DataFrame:
     """Each named scrape once, staged and cut down to its id and ``columns``."""
-    return first_sightings(stage(feed).select("scrape_id", *columns))
+    return first_sightings(stage(feed).select("scrape_id", *columns), "scrape_id")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from effectframe.functions.literals import constant_rows
-from effectframe.sales.staging import CHART_CSV, TARGET, stage
-from effectframe.sources.csv_lines import HEADER, LINE, MALFORMED, NO_NAME, RECORD, CsvLayout
+from effectframe.sales.staging import CHART_CSV, TARGET, clean
+from effectframe.sources.csv_lines import BLANK, HEADER, LINE, MALFORMED, NO_NAME, RECORD, CsvLayout, rejected
 from effectframe.sources.store import TableStore
 from effectframe.streaming.runner import start
 
-# The tables that the job appends to.
-RECORDS, QUARANTINE, LOAD_COUNTS = "landed_records", "landed_quarantine", "landed_counts"
+# The tables that the job adds a part to in every batch: the parsed lines, and their counts per file.
+LINES, LOAD_COUNTS = "landed_lines", "landed_counts"
 
 _COUNTED_KINDS = {"n_headers": [HEADER], "n_nameless": [NO_NAME], "n_loaded": [RECORD], "n_malformed": MALFORMED}
 
@@ -21,20 +21,23 @@ _COUNTED_KINDS = {"n_headers": [HEADER], "n_nameless": [NO_NAME], "n_loaded": [R
 def load_landing_files(
     lines: DataFrame, store: TableStore, every: str | None = None, layout: CsvLayout = CHART_CSV
 ) -> StreamingQuery:
-    """Append the staged records, the rejected lines and the line counts of each arriving file."""
+    """Parse each arriving line once and store it, staged if it is a record, and count the lines of each file."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        loaded = store.append(RECORDS, stage(layout.records(batch)), batch_id)
-        rejected = store.append(QUARANTINE, layout.rejects(batch), batch_id)
-        # Counting the rows as written saves parsing the lines once more.
-        outcomes = (
-            loaded.select("file_name", F.lit(RECORD).alias("kind"), TARGET)
-            .union(rejected.select("file_name", "reason", F.lit(None)))
-            .union(batch.where(layout.is_header()).select("file_name", F.lit(HEADER), F.lit(None)))
-        )
-        store.append(LOAD_COUNTS, _count_outcomes(outcomes), batch_id)
-
-    return start(lines.select("file_name", LINE), load, store, RECORDS, every)
+        landed = store.write_part(LINES, batch_id, clean(layout.parse(batch).where(F.col("kind") != BLANK)))
+        store.write_part(LOAD_COUNTS, batch_id, _count_outcomes(landed))
+
+    return start(lines.select("file_name", LINE), load, store, LINES, every)
+
+
+def landed_records(store: TableStore) -> DataFrame:
+    """The staged records that have been loaded, each with its ``file_name``."""
+    return store.read(LINES).where(F.col("kind") == RECORD).drop(LINE, "kind", "n_fields")
+
+
+def quarantined_lines(store: TableStore) -> DataFrame:
+    """The lines that could not be loaded, each with its ``file_name`` and ``reason``."""
+    return rejected(store.read(LINES))
 
 
 def load_report(store: TableStore) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -11,52 +12,37 @@ from effectframe.operators.joins import IdList
 from effectframe.operators.merge import latest_per_key
 from effectframe.sources.store import TableStore
 
+_MAX_PARTS = 40
+
 
 @dataclass(frozen=True)
 class LatestTable:
-    """Upserts go to a side table of changes that is merged on reading, so their cost follows the batch.
+    """Part k of the table holds the latest rows of ``2 ** k`` consecutive batches.
 
-    The greatest ``version`` of an integer ``key`` wins whenever it arrives, which makes late and
-    replayed batches harmless. Every ``max_appends`` upserts the changes are folded into one folder.
-    The table itself is rewritten only once they amount to ``rewrite_share`` of its rows.
+    Batches carry over from part to part as the digits of a binary counter do. So after n batches
+    there are log n folders, and no row has been written more often than that. The greatest
+    ``version`` of an integer ``key`` wins, which makes late, replayed and left-over rows harmless.
     """
 
     store: TableStore
     name: str
     key: str
     version: Sequence[str]
-    max_appends: int = 32
-    rewrite_share: float = 0.1
-
-    @property
-    def changes_name(self) -> str:
-        """The name of the side table in the store."""
-        return f"{self.name}_changes"
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Add a batch of rows, which may hold any number of versions of a key."""
-        if not self.store.exists(self.name):
-            self.store.write(self.name, self._latest(rows))
-            return
-        self.store.append(self.changes_name, self._latest(rows))
-        if len(self.store.paths(self.changes_name)) > self.max_appends:
-            self._fold_changes()
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the next batch, counted from 0, which may hold any number of versions of a key."""
+        part = (batch_id ^ batch_id + 1).bit_length() - 1
+        carried = [self.store.read(self.name, lower) for lower in range(part)]
+        self.store.write_part(self.name, part, self._latest(rows, *carried))
 
     def read(self) -> DataFrame:
-        """The latest row of each key. Only keys that changed since the last rewrite are compared."""
-        if not self.store.exists(self.changes_name):
-            return self.store.read(self.name)
-        # Changes are listed first: a rewrite in between then shows them twice rather than not at all.
-        changes, base = self.store.read(self.changes_name), self.store.read(self.name)
-        changed = IdList(changes, self.key)
-        return changed.unlisted(base).unionByName(self._latest(changed.listed(base).unionByName(changes)))
-
-    def _fold_changes(self) -> None:
-        changes = self.store.write(self.changes_name, self._latest(self.store.read(self.changes_name)))
-        if changes.count() >= self.rewrite_share * self.store.read(self.name).count():
-            # A stop between these writes leaves changes that the table already has, which does no harm.
-            self.store.write(self.name, self.read())
-            self.store.write(self.changes_name, changes.where("false"))
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, self.version)
+        """The latest row of each key. Rows of the largest part are compared only if another part has their key."""
+        parts = [self.store.read(self.name, part) for part in range(_MAX_PARTS) if self.store.exists(self.name, part)]
+        *recent, oldest = parts or [self.store.read(self.name)]
+        if not recent:
+            return oldest
+        changed = IdList(reduce(DataFrame.unionByName, recent), self.key)
+        return changed.unlisted(oldest).unionByName(self._latest(changed.listed(oldest), *recent))
+
+    def _latest(self, *tables: DataFrame) -> DataFrame:
+        return latest_per_key(reduce(DataFrame.unionByName, tables), self.key, self.version)

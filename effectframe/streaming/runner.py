@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from effectframe.sources.store import TableStore
+from effectframe.streaming.keyed_state import thin_out
 
 # Remembering every scrape outgrows memory, so state goes to RocksDB unless the session chooses.
 _STATE_DEFAULTS = {
@@ -39,23 +40,26 @@ def start(
         return writer.start(checkpointLocation=f"{store.root}/_progress/{job}")
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives, however late its copies come.
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """One row per integer ``key``, in the batch in which it first arrives, however late its copies come.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation folds them
-    together before the shuffle. A row is new as long as only one batch time has seen it.
+    The state holds nothing but the keys.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(*stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    return sightings.where("_is_new").drop("_is_new")
+    return thin_out(stream, key).dropDuplicates([key])
 
 
 def add_to_sums(store: TableStore, name: str, sums: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-    """Add a batch's ``sums`` by ``keys`` to a stored table of the same shape, once, and return the table."""
-    if store.exists(name):
-        totals = (F.sum(column).alias(column) for column in sums.columns if column not in keys)
-        sums = store.read(name).unionByName(sums).groupBy(*keys).agg(*totals)
-    return store.write(name, sums, batch_id=batch_id)
+    """Add a batch's ``sums`` by ``keys`` to those of all earlier batches, and return the totals.
+
+    Batches write to two folders in turn, so one that is replayed still finds the totals before it.
+    """
+    ledger, zero = TableStore(store.spark, f"{store.root}/_progress/sums"), F.lit(0)
+    if batch_id > 0:
+        amounts = {column: data_type for column, data_type in sums.dtypes if column not in keys}
+        totals = (F.sum(column).cast(data_type).alias(column) for column, data_type in amounts.items())
+        sums = ledger.read(name, (batch_id - 1) % 2).unionByName(sums).groupBy(*keys).agg(*totals)
+        sums = sums.where(F.greatest(zero, *map(F.abs, amounts)) > zero)
+    return ledger.write_part(name, batch_id % 2, sums)
 
 
 @contextmanager

@@ -47,7 +47,7 @@ _ODD_NUMBER_TEXT = [None, "", " ", "NA", "tbd", "7,5", "1d", "0x8", "NaN", "Infi
 _ODD_SCORE_TEXT = [*_ODD_NUMBER_TEXT, "7\n", "+9", ".5", "6.", "65e-1", "85", "-0.2"]
 _ODD_SALES = [None, math.nan, math.inf, -math.inf, -0.0, -0.3, 0.05, 0.1, 0.25, 0.5, 1.0]
 _BROKEN_LINES = [None, "", "  ", "\t", HEADER, "<p>Busy</p>", '"open,' + "x," * 12, "a" + "," * 14, '""x' + "," * 13]
-_FILE_NAMES = ["a.csv", "a.csv", "a.csv", "B.csv", "a b+c%20.csv", "été/x=1.csv", "_007", ""]
+_FILE_NAMES = ["a.csv", "a.csv", "a.csv", "B.csv", "a b+c%20.csv", "été/x=1.csv", "_007", "", "週" * 200 + ".csv"]
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -3,17 +3,19 @@
 from fractions import Fraction
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from effectframe.cli import main
 from effectframe.jobs.analysis import write_report
 from effectframe.jobs.ingest import ingest_csv
-from effectframe.jobs.prepare import merge_feed
+from effectframe.jobs.prepare import export_table, merge_feed, refresh, split_releases, stage_releases
 from effectframe.models.effects import EffectsModel
 from effectframe.plans import sql
 from effectframe.sales import report
 from effectframe.sales.splitting import SplitRule
+from effectframe.sources.csv_files import read_csv
 from effectframe.sources.store import TableStore
 from effectframe.sources.tables import LISTING_COLUMNS, read_table
 from tests import brute_force
@@ -21,6 +23,43 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import HEADER, WORKED_EXAMPLE
 
 
+def plain_count(store, name):
+    """The rows that readers who know nothing of the store find in a table's folder."""
+    n_rows = pq.read_table(f"{store.root}/{name}").num_rows
+    assert store.spark.read.parquet(f"{store.root}/{name}").count() == n_rows
+    return n_rows
+
+
+@pytest.mark.parametrize("partition_bytes", ["60", "1g"])
+def test_files_of_one_name_in_several_folders_get_ids_of_their_own(spark, tmp_path, partition_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    files = [tmp_path / "csv" / folder / name for name in ("a.csv", "b.csv") for folder in ("day=1", "day=2", "late/x")]
+    for file in files:
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("".join(f"{file} {number}{',' * 13}\n" for number in range(3)))
+    staged = ingest_csv(str(tmp_path / "csv"), TableStore(session, str(tmp_path / "output")))
+    names = [f"{file} {number}" for file in files for number in range(3)]
+    assert_same_rows(staged.select("row_id", "name"), enumerate(names, start=1))
+
+
+def test_further_columns_survive_every_job(spark, odd_tables, store):
+    raw = read_table(spark, odd_tables, "game_releases").selectExpr("*", "row_id AS `a.b`", "'own' status", "array(1) subset")
+    feed = read_table(spark, odd_tables, "release_feed").selectExpr("*", "scrape_id AS crawler")
+    staged = stage_releases(raw, store)
+    for table in (staged, split_releases(staged, store), export_table(raw, "releases", store)):
+        assert_same_rows(table.selectExpr("`a.b` = row_id", "status").distinct(), [(True, "own")])
+
+    exported = refresh(raw, feed, store)
+    loaded_ids = {row.row_id for row in raw.collect()}
+    for table in (exported, store.read("merged"), store.read("split")):
+        for row in table.collect():
+            assert row.crawler == row.scrape_id
+            assert [row["a.b"], row.status, row.subset] == ([row.row_id, "own", [1]] if row.row_id in loaded_ids else [None] * 3)
+    assert_same_rows(export_table(exported, "again", store).select("scraped_at"), exported.select("scraped_at"))
+
+
 def test_records_are_numbered_by_file_and_line_however_the_files_are_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
@@ -56,7 +95,7 @@ def test_an_analysis_that_stopped_can_be_run_again(store, tmp_path, monkeypatch)
     main(["analysis", str(source), store.root])
     sizes = {"staged": 16, "quarantine": 1, "split": 16, "leaderboard": 7}
     sizes |= {"correlation_matrix": 121, "top_n_with_ties": 10}
-    assert {name: store.read(name).count() for name in sizes} == sizes
+    assert {name: plain_count(store, name) for name in sizes} == sizes
     assert_same_rows(store.read("split").where("subset = 'test'").select("row_id"), [(8,), (14,), (15,), (16,)])
 
 
@@ -92,15 +131,17 @@ def test_a_test_share_outside_zero_to_one_is_refused(tmp_path, capsys, share):
     assert "between 0 and 1" in capsys.readouterr().err
 
 
-def test_the_report_holds_the_same_tables_as_the_single_queries(spark, odd_tables, store):
-    write_report(read_table(spark, odd_tables, "game_releases"), store)
+def test_a_rerun_of_the_report_holds_the_same_tables_as_the_single_queries(spark, odd_tables, store):
+    releases = read_table(spark, odd_tables, "game_releases")
+    write_report(releases.where("row_id < 0"), store)
+    assert all(plain_count(store, name) == n_rows for name, n_rows in write_report(releases, store).collect())
     board = sql.statement("model_leaderboard")
     statements = {
         "top_n_with_ties": sql.statement("best_sellers"),
         "leaderboard_baseline": f"FROM ({board}) WHERE model_id = 1",
         "leaderboard_plain": f"FROM ({board}) WHERE model_id <= 3",
     }
-    written = [folder.name for folder in Path(store.root).iterdir()]
+    written = [folder.name for folder in Path(store.root).glob("[a-z]*")]
     assert len(written) == 13
     for name in written:
         assert_matches_sql(store.read(name), statements.get(name) or sql.statement(name), odd_tables)
@@ -117,14 +158,18 @@ def test_a_split_keeps_every_staged_row_and_counts_those_without_sales(odd_table
 
 def test_merging_the_same_feed_again_changes_no_values(spark, odd_tables, store):
     main(["merge", odd_tables, store.root])
-    once = store.read("merged")
-    twice = merge_feed(once, read_table(spark, odd_tables, "release_feed"), store)
-    assert_same_rows(twice.drop("status"), once.drop("status"))
+    once = store.read("merged").drop("status").collect()
+    twice = merge_feed(store.read("merged"), read_table(spark, odd_tables, "release_feed"), store)
+    assert_same_rows(twice.drop("status"), once)
 
 
-def test_an_export_has_a_header_in_each_file_and_a_parquet_twin(odd_tables, store):
+def test_a_repeated_export_has_each_row_once_a_header_in_each_file_and_a_parquet_twin(spark, odd_tables, store):
+    releases = read_table(spark, odd_tables, "game_releases")
+    export_table(releases.repartition(3), "releases", store)
     main(["export", odd_tables, store.root])
-    (csv_dir,) = store.paths("releases_csv")
+    from_csv = read_csv(spark, f"{store.root}/releases_csv", releases.schema)
+    assert plain_count(store, "releases_parquet") == from_csv.count() == releases.count()
+    csv_dir = store.complete_path("releases_csv")
     headers = {file.read_text(encoding="utf-8").partition("\n")[0] for file in Path(csv_dir).glob("*.csv")}
     assert headers == {",".join(["row_id", *LISTING_COLUMNS])}
     names = store.read("releases_parquet").select("row_id", "name")

@@ -15,7 +15,7 @@ from effectframe.operators.histogram import Chart, histograms
 from effectframe.operators.joins import SALT, IdList, Salting, lookup
 from effectframe.operators.levels import level_drift
 from effectframe.operators.merge import latest_per_key, upsert
-from effectframe.operators.ordering import number_rows, running_totals, slice_rows
+from effectframe.operators.ordering import number_rows, number_runs, running_totals, slice_rows
 from effectframe.operators.profile import missing_by_column, missing_by_column_from_map, missing_map
 from effectframe.operators.quantiles import exact_quantile, six_number_summary
 from effectframe.operators.ranking import first_rows, rank_descending, top_n_with_ties
@@ -203,6 +203,11 @@ def test_drift_is_the_share_of_rows_that_would_have_to_change_level(spark):
     assert_same_rows(level_drift(new, history, history.columns), expected)
 
 
+def test_a_run_with_a_gap_is_refused(spark):
+    with pytest.raises(ValueError, match="not consecutive"):
+        number_runs(frame(spark, [("a", 5), ("a", 6), ("b", 1), ("b", 3)], "run string, n bigint"), ["run"], "n")
+
+
 def test_an_upsert_replaces_whole_rows_with_the_latest_version(spark):
     table = frame(spark, [(1, "old"), (2, "old")], "key int, text string")
     versions = [(2, 2, None), (2, 1, "stale"), (3, 1, "new"), (3, 1, "new")]

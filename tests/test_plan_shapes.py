@@ -8,9 +8,10 @@ import pytest
 
 from effectframe.models.solver import fit_grid
 from effectframe.models.tally import tally
-from effectframe.plans import charts, diagnostics, effects, experiments, inputs, leaderboards, profiles
+from effectframe.plans import charts, diagnostics, effects, experiments, inputs, leaderboards, loading, profiles
 from effectframe.sales.leaderboard import FACTORS, PENALTY_GRID
 from effectframe.sales.staging import TARGET
+from effectframe.sources.store import TableStore
 
 
 def explained(df):
@@ -21,7 +22,7 @@ def explained(df):
 
 @pytest.fixture
 def plans_of(spark, monkeypatch):
-    """Runs a query and returns the plans of all that it computes, its checkpoints included."""
+    """Runs a query and returns the plans of all that it computes, its checkpoints and written tables included."""
     frame_class, plans = type(spark.range(1)), []
 
     def recording(action):
@@ -34,6 +35,14 @@ def plans_of(spark, monkeypatch):
     for name in ("checkpoint", "collect"):
         monkeypatch.setattr(frame_class, name, recording(getattr(frame_class, name)))
 
+    write = TableStore.write
+
+    def record_write(store, name, df, **options):
+        plans.append(explained(df))
+        return write(store, name, df, **options)
+
+    monkeypatch.setattr(TableStore, "write", record_write)
+
     def run(query, session, tables_dir):
         query(session, tables_dir).collect()
         return "\n".join(plans)
@@ -53,6 +62,8 @@ def plans_of(spark, monkeypatch):
         (diagnostics.factor_drift, 1),
         (profiles.table_summary, 1),
         (profiles.rank_correlation, 1),
+        (profiles.correlation_pairwise, 1),
+        (charts.market_breakdown, 1),
         (effects.effects_predict, 2),
         (charts.chart_places, 2),
         (leaderboards.holdout_leaderboard, 3),
@@ -71,6 +82,10 @@ def test_a_large_lookup_table_is_joined_with_salt(large_spark, odd_tables, plans
     assert re.search(r"SortMergeJoin\s+Left keys.*_salt", plans)
 
 
+def test_a_csv_load_scans_the_text_once(spark, odd_tables, plans_of):
+    assert len(re.findall(r"\) Scan text", plans_of(loading.csv_ingest, spark, odd_tables))) == 1
+
+
 def test_filters_and_projections_reach_the_scan(spark, odd_tables):
     plan = explained(tally(inputs.sales_history(spark, odd_tables), [TARGET], ["platform"]).table)
     assert "ReadSchema: struct<name:string,platform:string,na_sales:double>" in plan

@@ -22,12 +22,14 @@ QUERIES = {
     if function.__module__ == found.name and not name.startswith("_")
 }
 
-# Estimates, learned models and searches have tests of their own.
+# Estimates, learned models, searches and tables whose columns depend on the data have tests of their own.
 WITHOUT_SQL = {
     "approx_level_counts",
     "approx_table_quartiles",
     "backfit_effects",
     "bootstrap_rmse_interval",
+    "csv_header_load",
+    "csv_report_run",
     "forward_factor_selection",
     "learned_sales_regression",
     "learned_score_imputation",
@@ -64,11 +66,55 @@ CASES = [
     *(("spark", "empty_tables", name) for name in QUERIES),
 ]
 
+# The queries that give rows even without input, because each row stands for a column, model or setting.
+ROWS_WITHOUT_INPUT = {
+    **dict.fromkeys(["average_score", "platform_score", "platform_genre_score", "tuned_platform_score"], 1),
+    **dict.fromkeys(["tuned_platform_genre_score", "tuned_four_factor_score", "tuned_five_factor_score"], 1),
+    **dict.fromkeys(["approx_level_counts", "effects_fit", "lowest_error", "numeric_summary"], 1),
+    **dict.fromkeys(["bootstrap_rmse_interval", "log_sales_model"], 2),
+    **dict.fromkeys(["factor_ablation", "rank_correlation", "regional_models", "repeated_split_rmse"], 5),
+    **dict.fromkeys(["analysis_run", "captioned_scores", "holdout_leaderboard", "model_leaderboard"], 7),
+    **dict.fromkeys(["csv_report_run", "report_tables"], 13),
+    **dict.fromkeys(["csv_summary", "csv_type_inference", "scores_by_protocol"], 14),
+    **dict.fromkeys(["missing_by_column", "table_summary"], 15),
+    **dict.fromkeys(["cross_validated_penalty", "publisher_penalty_curve"], 41),
+    "approx_table_quartiles": 40,
+    "column_means": 10,
+    "correlation_matrix": 121,
+    "correlation_pairwise": 55,
+    "factor_order_search": 120,
+    "forward_factor_selection": 6,
+    "penalty_sweep": 164,
+    "refit_evaluate": 4,
+    "simple_predictor_errors": 4,
+    "unregularised_scores": 3,
+    "variance_explained": 5,
+}
+
+# The doubles in those rows that are settings. Every other one would be a measurement, and must be null.
+SETTINGS = {"penalty", "probability"}
+
+
+def check_without_input(result, name):
+    rows = result.collect()
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0), rows[:1]
+    if name in ("report_tables", "csv_report_run"):
+        filled = {row.table_name: row.n_rows for row in rows if row.n_rows}
+        by_column = {"table_summary": 15, "missing_by_column": 15, "correlation_matrix": 121, "numeric_summary": 1}
+        assert filled == by_column | {"model_leaderboard": 7, "leaderboard_plain": 3, "leaderboard_baseline": 1}
+    elif name == "correlation_matrix":
+        assert all(row.correlation == (1 if row.col_a == row.col_b else None) for row in rows)
+    else:
+        measured = [column for column, kind in result.dtypes if kind == "double" and column not in SETTINGS]
+        counted = [column for column, kind in result.dtypes if kind == "bigint"]
+        assert all(row[column] is None for row in rows for column in measured), rows[:1]
+        assert not any(row[column] for row in rows for column in counted), rows[:1]
+
 
 def check(spark, tables_dir, name, is_empty):
     result = QUERIES[name](spark, tables_dir)
     if is_empty:
-        result.collect()
+        check_without_input(result, name)
     else:
         assert_matches_sql(result, sql.statement(name), tables_dir)
 
@@ -88,7 +134,7 @@ def outcomes(request):
 
 
 @pytest.mark.parametrize(("session", "tables", "name"), CASES)
-def test_query_gives_the_rows_of_its_statement_and_survives_empty_tables(outcomes, session, tables, name):
+def test_query_gives_the_rows_of_its_statement_or_those_due_without_input(outcomes, session, tables, name):
     outcomes[session, tables, name].result()
 
 

@@ -110,19 +110,13 @@ def test_a_write_replaces_the_table_even_if_it_reads_it(spark, store):
     assert_same_rows(store.read("numbers"), [(1,), (2,)])
 
 
-def test_a_write_that_stops_halfway_is_never_seen(spark, store):
-    def write_and_stop(path):
-        spark.range(9).write.parquet(path)
-        raise InterruptedError
-
-    with pytest.raises(InterruptedError):
-        store.replace("numbers", write_and_stop)
+def test_a_table_whose_write_stopped_is_missing_until_it_is_written_again(spark, store):
+    store.write("numbers", spark.range(9))
+    with pytest.raises(Exception, match="stopped"):
+        store.write("numbers", spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS id"))
     with pytest.raises(FileNotFoundError):
         store.read("numbers")
-
     store.write("numbers", spark.range(1))
-    with pytest.raises(InterruptedError):
-        store.replace("numbers", write_and_stop)
     assert_same_rows(store.read("numbers"), [(0,)])
 
 
@@ -132,27 +126,21 @@ def test_a_derived_table_is_built_from_the_written_rows_of_its_source(spark, sto
     assert_same_rows(written["plus_10"], [(10,)])
 
 
-def test_a_replayed_batch_is_appended_once(spark, store):
+def test_a_replayed_batch_is_stored_once(spark, store):
     for batch_id in (0, 1, 1, 2):
-        store.append("numbers", spark.range(batch_id, batch_id + 1), batch_id)
+        store.write_part("numbers", batch_id, spark.range(batch_id, batch_id + 1))
     assert_same_rows(store.read("numbers"), [(0,), (1,), (2,)])
 
 
-def test_only_versions_before_the_last_full_one_are_superseded(spark, store):
-    store.write("numbers", spark.range(1))
-    store.append("numbers", spark.range(1))
-    earlier = store.paths("numbers")
-    assert store.superseded("numbers") == []
-    store.write("numbers", spark.range(1))
-    assert store.superseded("numbers") == earlier
-
-
-def test_the_store_leaves_other_files_alone(spark, store):
+def test_the_store_writes_over_no_folder_that_it_did_not_begin(spark, store):
     notes = Path(store.root) / "numbers" / "notes.txt"
     notes.parent.mkdir(parents=True)
     notes.write_text("keep me")
-    store.write("numbers", spark.range(1))
-    store.write("numbers", spark.range(2))
+    with pytest.raises(FileExistsError):
+        store.write("numbers", spark.range(1))
+    for name in ("", ".", "..", "a/..", "_tables"):
+        with pytest.raises(ValueError, match="name"):
+            store.write(name, spark.range(1))
     assert notes.read_text() == "keep me"
 
 

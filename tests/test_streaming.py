@@ -1,6 +1,8 @@
 """The streaming jobs over many batches, in any order of arrival, and across a crash."""
 
-from itertools import groupby
+import random
+from datetime import UTC, datetime
+from itertools import count, groupby
 from pathlib import Path
 
 import pytest
@@ -18,16 +20,27 @@ from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
-class CrashingStore(TableStore):
-    """Fails right after its first write has been published, before the stream can record the batch."""
+def crash_after_each_write(run, monkeypatch):
+    """Run a batch again and again, stopping one write later each time, until it gets through."""
+    replace = TableStore.replace
+    for n_allowed in count(1):
+        n_done = count(1)
 
-    def write(self, *args, **options):
-        super().write(*args, **options)
-        raise InterruptedError
+        def replace_and_stop(*args):
+            path = replace(*args)
+            if next(n_done) == n_allowed:
+                raise InterruptedError
+            return path
 
-    def append(self, *args, **options):
-        super().append(*args, **options)
-        raise InterruptedError
+        with monkeypatch.context() as patched:
+            patched.setattr(TableStore, "replace", replace_and_stop)
+            try:
+                run()
+            except StreamingQueryException as error:
+                assert "InterruptedError" in str(error)
+            else:
+                assert n_allowed > 1
+                return
 
 
 @pytest.fixture(scope="module")
@@ -45,75 +58,71 @@ def model(spark, odd_tables):
         ("stream_error_monitor", feed.monitor_error, True, feed.ERRORS),
     ],
 )
-def test_feed_jobs_resume_after_a_crash(spark, odd_tables, model, store, tmp_path, statement, job, needs_model, table):
+def test_feed_jobs_resume_after_a_crash_at_any_write(
+    spark, odd_tables, model, store, tmp_path, monkeypatch, statement, job, needs_model, table
+):
     scrapes = made_up.odd_tables()["release_feed"]
     landed = Path(table_path(str(tmp_path), "release_feed"))
     landed.mkdir()
 
-    def land_and_run(part, target):
-        made_up.write_table(landed / f"{part}.parquet", "release_feed", scrapes[part::3])
+    def run():
         arriving = stream_table(spark, str(tmp_path), "release_feed", max_files_per_batch=1)
-        job(arriving, target, *([model] if needs_model else [])).awaitTermination()
+        job(arriving, store, *([model] if needs_model else [])).awaitTermination()
 
-    land_and_run(0, store)
-    with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        land_and_run(1, CrashingStore(spark, store.root))
-    land_and_run(2, store)
+    for part in range(3):
+        made_up.write_table(landed / f"{part}.parquet", "release_feed", scrapes[part::3])
+        if part == 1:
+            crash_after_each_write(run, monkeypatch)
+        else:
+            run()
     kept = feed.latest_releases(store).read() if table == feed.RELEASES else store.read(table)
     assert_matches_sql(kept, sql.statement(statement), odd_tables)
 
 
-def test_landing_files_are_loaded_once_across_a_crash(spark, store, tmp_path):
+def test_landing_files_are_loaded_once_across_a_crash_at_any_write(spark, store, tmp_path, monkeypatch):
     lines = sorted(made_up.odd_tables()["scrape_lines"], key=lambda line: line["line_id"])
     lines = [line | {"file_name": f"chart {number // 150}.csv"} for number, line in enumerate(lines)]
     tables_dir, landed = made_up.write_tables(tmp_path, {"scrape_lines": lines}), tmp_path / "landing"
     landed.mkdir()
-    files = groupby(lines, key=lambda line: line["file_name"])
 
-    def land_and_run(target):
-        file_name, own_lines = next(files)
+    def run():
+        landing.load_landing_files(stream_lines(spark, str(landed)), store).awaitTermination()
+
+    for file_name, own_lines in groupby(lines, key=lambda line: line["file_name"]):
         # The byte order mark that opens a file is not text, unlike one that is part of a line.
         (landed / file_name).write_text("\n".join(line["line_text"] or "" for line in own_lines), encoding="utf-8-sig")
-        landing.load_landing_files(stream_lines(spark, str(landed)), target).awaitTermination()
-
-    land_and_run(store)
-    with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        land_and_run(CrashingStore(spark, store.root))
-    land_and_run(store)
+        crash_after_each_write(run, monkeypatch)
 
     assert_matches_sql(landing.load_report(store), sql.statement("stream_csv_ingest"), tables_dir)
     records = f"SELECT * EXCLUDE (row_id) FROM ({sql.statement('csv_ingest')})"
-    assert_matches_sql(store.read(landing.RECORDS).drop("file_name"), records, tables_dir)
+    assert_matches_sql(landing.landed_records(store).drop("file_name"), records, tables_dir)
     rejects = f"SELECT * EXCLUDE (line_id) FROM ({sql.statement('csv_rejects')})"
-    assert_matches_sql(store.read(landing.QUARANTINE), rejects, tables_dir)
+    assert_matches_sql(landing.quarantined_lines(store), rejects, tables_dir)
 
 
-def test_a_latest_table_is_the_same_before_and_after_it_is_rewritten(spark, store):
-    table, latest = LatestTable(store, "prices", "item", ["version"], max_appends=2), {}
-    for batch in [[(1, 5, 1.0), (2, 1, 2.0)], [(1, 4, 9.0), (3, 1, 3.0)], [(2, 2, None)], [(2, 1, 2.0), (3, 2, 4.0)]]:
-        table.upsert(made_up.frame(spark, batch, "item int, version int, price double"))
+def test_a_latest_table_stays_right_and_in_few_folders_over_many_batches(spark, store):
+    table, latest, rng = LatestTable(store, "prices", "item", ["version"]), {}, random.Random(3)
+    versions = iter(rng.sample(range(100), 100))
+    for batch_id in range(18):
+        batch = [(rng.randrange(12), next(versions), rng.choice([None, 1.0, 2.0])) for _ in range(batch_id % 4)]
+        table.upsert(made_up.frame(spark, batch, "item int, version int, price double"), batch_id)
         for row in batch:
             latest[row[0]] = max(row, latest.get(row[0], row), key=lambda candidate: candidate[1])
-        assert_same_rows(table.read(), latest.values())
-        assert all(len(store.paths(name)) <= 2 for name in ("prices", table.changes_name) if store.exists(name))
-
-
-def test_a_latest_table_is_rewritten_only_once_enough_of_it_has_changed(spark, store):
-    def upsert(n_items, version):
-        table.upsert(spark.range(n_items).selectExpr("id AS item", f"{version} AS version"))
-
-    table = LatestTable(store, "prices", "item", ["version"], max_appends=1)
-    upsert(100, version=0)
-    first_written = store.paths("prices")
-    for version in (2, 1):
-        upsert(5, version)
-    assert store.paths("prices") == first_written
-    assert store.read(table.changes_name).count() == 5
-
-    upsert(20, version=1)
-    assert store.paths("prices") != first_written
-    assert store.read(table.changes_name).isEmpty()
-    assert_same_rows(table.read().groupBy("version").count(), [(0, 80), (1, 15), (2, 5)])
+        if batch_id in (0, 2, 7, 17):
+            assert_same_rows(table.read(), latest.values())
+    assert len(list(Path(store.root, "prices").iterdir())) == 5
+
+
+def test_a_corrected_scrape_leaves_no_trace_in_the_platform_effects(spark, store, tmp_path):
+    landed = Path(table_path(str(tmp_path), "release_feed"))
+    landed.mkdir()
+    readings = [(1, "A", 0.1), (2, "A", 1e300), (3, "Gone", 7.0), (2, None, 0.3), (3, "Gone", None)]
+    for scrape_id, (row_id, platform, sales) in enumerate(readings):
+        scrape = {"scrape_id": scrape_id, "row_id": row_id, "scraped_at": datetime(2021, 3, 1, tzinfo=UTC), "name": "x"}
+        made_up.write_table(landed / f"{scrape_id}.parquet", "release_feed", [scrape | {"platform": platform, "na_sales": sales}])
+    arriving = stream_table(spark, str(tmp_path), "release_feed", max_files_per_batch=1)
+    feed.track_platform_effects(arriving, store).awaitTermination()
+    assert_same_rows(store.read(feed.PLATFORM_EFFECTS), [("A", 1, 0.2, -0.1 / 6), (None, 1, 0.2, 0.1 / 6)])
 
 
 def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, odd_tables, store):
