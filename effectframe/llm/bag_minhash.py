@@ -97,7 +97,8 @@ def _first_points(elements: np.ndarray, counts: np.ndarray, horizons: np.ndarray
         split = np.flatnonzero(matters & ~is_level)
         middle, falls_low = (low[split] + high[split]) >> 1, seeds[split] & 1 == 0
         low, high = np.append(low[split], middle), np.append(middle, high[split])
-        entries, times, must_wait = np.tile(entries[split], 2), np.tile(times[split], 2), np.append(~falls_low, falls_low)
+        entries, times = np.tile(entries[split], 2), np.tile(times[split], 2)
+        must_wait = np.append(~falls_low, falls_low)
     return tuple(map(np.concatenate, zip(*levels)))
 
 

@@ -91,7 +91,7 @@ def format_chats(
         "n_tokens",
         "n_repeated",
         "n_new",
-        f"transform({targets}, i -> struct(offsets[i] + {head} AS start, offsets[i + 1] - {tail} AS end)) AS loss_spans",
+        f"transform({targets}, i -> struct(offsets[i] + {head} AS start, offsets[i + 1] - {tail} AS end)) loss_spans",
         f"n_tokens > {budget} AS over_budget",
     )
 
@@ -108,7 +108,8 @@ def parse_turns(text: Column) -> Column:
 
 def loss_texts(text: Column, loss_spans: Column) -> Column:
     """What lies under each span of a window's mask, unescaped."""
-    return F.transform(loss_spans, lambda span: unescape(F.substr(text, span["start"] + 1, span["end"] - span["start"])))
+    masked = F.transform(loss_spans, lambda span: F.substr(text, span["start"] + 1, span["end"] - span["start"]))
+    return F.transform(masked, unescape)
 
 
 def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
@@ -120,10 +121,13 @@ def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataF
     short = rows.where("n_turns IS NULL").selectExpr("conv_id", "0L section", "true is_own", "message", "true may_open")
 
     stretch = F.struct("message.is_last", F.floor(F.col("message.turn") / section_turns).alias("range"))
-    numbered = with_prefix_sum(rows.where("n_turns IS NOT NULL"), "position", F.lit(1), ["conv_id"], stretch, ["message"])
+    long = rows.where("n_turns IS NOT NULL")
+    numbered = with_prefix_sum(long, "position", F.lit(1), ["conv_id"], stretch, ["message"])
+    # A turn is lent to every later section whose windows may repeat it.
     own = f"position div {section_turns}"
     reach = f"if(position = 0 AND message.role = 'system', n_turns, position + {history_turns})"
-    dealt = numbered.selectExpr("*", f"explode(sequence({own}, least({reach}, n_turns - 1) div {section_turns})) section")
+    furthest = f"least({reach}, n_turns - 1) div {section_turns}"
+    dealt = numbered.selectExpr("*", f"explode(sequence({own}, {furthest})) AS section")
     long = dealt.selectExpr("conv_id", "section", f"section = {own} AS is_own", "message", "position = 0 AS may_open")
 
     gathered = F.expr("sort_array(collect_list(struct(is_own, message, may_open))) AS rows")
@@ -143,7 +147,8 @@ def _choose_windows(sections: DataFrame, budget: int, history_turns: int, histor
     room = f"{budget} - before[least(n_system, first)]"
     recall = f"""transform(sequence(0, size(turns) - 1), first -> array_min(filter(
         sequence(greatest(first - {history_turns}, least(n_system, first)), first),
-        i -> i = first OR before[first] - before[i] <= {history_tokens} AND before[first + 1] - before[i] <= {room})))"""
+        i -> i = first
+            OR before[first] - before[i] <= {history_tokens} AND before[first + 1] - before[i] <= {room})))"""
     stop = f"greatest(first + 1, size(filter(before, tokens -> tokens - before[recall[first]] <= {room})) - 1)"
     window = f"struct(least(n_system, first) AS n_pinned, recall[first] AS recalled, first AS first, {stop} AS stop)"
     windows = f"""aggregate(

@@ -49,7 +49,8 @@ class Vocabulary:
         """The given pieces and all single bytes, so that any text can be spelled, numbered in sorted order."""
         numbers = {piece: n for n, piece in enumerate(sorted({*pieces, *(bytes([byte]) for byte in range(256))}))}
         prefixes = {piece[:size] for piece in numbers for size in range(1, len(piece) + 1)}
-        nodes = {prefix: n for n, prefix in enumerate([b"", *sorted(prefixes, key=lambda prefix: (len(prefix), prefix))])}
+        breadth_first = sorted({b"", *prefixes}, key=lambda prefix: (len(prefix), prefix))
+        nodes = {prefix: n for n, prefix in enumerate(breadth_first)}
         edges = [nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in nodes if prefix]
         return cls(np.array(edges), np.array([numbers.get(prefix, -1) for prefix in nodes]), len(numbers))
 
@@ -94,7 +95,8 @@ def train_languages(
     if len(sizes) > max_languages:
         raise ValueError(f"{label_column} has more than {max_languages} values.")
     priors = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
-    model = LanguageModel(vocabulary, list(sizes), np.log(priors), _normalised(np.ones((vocabulary.n_pieces, len(sizes)))))
+    uniform = _normalised(np.ones((vocabulary.n_pieces, len(sizes))))
+    model = LanguageModel(vocabulary, list(sizes), np.log(priors), uniform)
 
     with Workspace(docs.sparkSession, "language") as work:
         words = examples.mapInArrow(partial(_count_words, model.languages), "language int, word binary, n long")
@@ -209,7 +211,8 @@ def _expected_counts(model: LanguageModel, batches: Iterator[pa.RecordBatch]) ->
             words = batch.filter(pc.equal(batch["language"], language))
             for rows in chunks(byte_lengths(words["word"]), _LATTICE_CELLS):
                 lattice = Lattice(words["word"][rows], model.vocabulary)
-                counts[:, language] += lattice.expected_counts(model.log_pieces[:, language].copy(), words["n"][rows].to_numpy())
+                word_counts = words["n"][rows].to_numpy()
+                counts[:, language] += lattice.expected_counts(model.log_pieces[:, language].copy(), word_counts)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 

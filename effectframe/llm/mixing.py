@@ -40,7 +40,7 @@ class Mix:
         return self._seats.groupBy("shard", "source").agg(F.count("*").alias("n_blocks"))
 
     def pieces(self) -> DataFrame:
-        """What fills each ``seat`` of each ``shard``: the words of ``doc_id`` from ``first_word`` up to ``end_word``."""
+        """What fills each ``seat`` of each ``shard``: words ``first_word`` up to ``end_word`` of ``doc_id``."""
         pieces = _pieces(self._placed, self.block_words, self._max_epochs)
         seated = join_null_safe(pieces, self._seats, ["source", "block"], "inner")
         return seated.select("shard", "seat", "source", "doc_id", "epoch", "first_word", "end_word")
@@ -126,7 +126,7 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: int | None, max_epoch
 
 def _pieces(placed: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
     """The part of each document that falls into each ``block`` of its source, in every ``epoch``."""
-    epochs = placed.where("size > 0 AND target > 0").withColumn("epoch", F.expr(f"explode(sequence(0, {max_epochs - 1}))"))
+    epochs = placed.where("size > 0 AND target > 0").selectExpr("*", f"explode(sequence(0, {max_epochs - 1})) AS epoch")
     blocks = f"explode(sequence(begin div {block_words}, (begin + size - 1) div {block_words})) AS block"
     return (
         epochs.withColumn("begin", F.expr("epoch * source_size + offset"))

@@ -167,7 +167,8 @@ class _Linker:
         spread = shingles.groupBy("shingle").agg(
             F.count("*").alias("n_nodes"), F.expr("min(class) != max(class) AS is_shared")
         )
-        shared = salted_join(shingles.drop("class"), self.work.store(spread.where("is_shared")), "shingle", size="n_nodes")
+        shared = self.work.store(spread.where("is_shared"))
+        shared = salted_join(shingles.drop("class"), shared, "shingle", size="n_nodes")
         bounded = suspects.join(shared.groupBy("node").agg(F.sum("n").alias("overlap")), "node")
         best_partner = F.greatest("overlap", "least_weight")
         return bounded.where(self.similarity.is_reached(F.col("overlap"), F.col("weight"), best_partner))
@@ -186,7 +187,8 @@ class _Linker:
         block = "if(is_stray, pmod(xxhash64(node), n_stray), n_stray + pmod(xxhash64(node), n_main))"
         partners = "array_remove(sequence(0L, n_stray + if(is_stray, n_main, 0) - 1), block)"
         tiles = f"transform({partners}, other -> xxhash64(family, least(block, other), greatest(block, other)))"
-        return salted_join(nodes, sizes, "family").withColumn("block", F.expr(block)).selectExpr("node", f"{tiles} tiles")
+        blocks = salted_join(nodes, sizes, "family").withColumn("block", F.expr(block))
+        return blocks.selectExpr("node", f"{tiles} AS tiles")
 
     def _n_blocks(self, counts: Column, blocks_per_tile: int) -> Column:
         load = F.sum(F.when(counts, F.col("weight") + _DOCUMENT_LOAD))

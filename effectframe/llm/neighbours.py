@@ -34,7 +34,7 @@ _DISTANCES_AT_ONCE = 1 << 21
 
 @dataclass(frozen=True)
 class KMeansTree:
-    """Node ``i`` has the centre ``centres[i]``, and either ``children[i]`` or the number ``leaves[i]``. 0 is the root."""
+    """Node ``i`` lies at ``centres[i]`` and has either ``children[i]`` or the number ``leaves[i]``. 0 is the root."""
 
     centres: np.ndarray
     children: list[list[int]]
@@ -134,7 +134,8 @@ def build_index(
         leaf = F.arrow_udf(lambda batch: pa.array(tree.file(_matrix(batch, length))), "int")
         filed = work.keep(usable.withColumn("leaf", leaf("vector")))
     sizes = dict(filed.groupBy("leaf").count().collect())
-    leaf_bounds, cell_rows = bounds_of([sizes.get(leaf, 0) for leaf in tree.leaves.values()]), max(cell_values // length, 1)
+    leaf_bounds = bounds_of([sizes.get(leaf, 0) for leaf in tree.leaves.values()])
+    cell_rows = max(cell_values // length, 1)
     bounds = constant(leaf_bounds.tolist(), "array<long>")
     first, end = bounds[F.col("leaf")], bounds[F.col("leaf") + 1]
     cell = F.floor((first + F.pmod(F.xxhash64("id"), end - first)) / cell_rows)
@@ -169,7 +170,7 @@ def calibrate(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> Calibration:
-    """Widen the search, leaf by leaf, until at most ``n_queries`` of the queries find enough of their true neighbours."""
+    """Widen the search, leaf by leaf, until up to ``n_queries`` of the queries find enough of their true neighbours."""
     if k < 1 or not 0 < target_recall <= 1:
         raise ValueError("k must be positive, and the target recall above 0 and at most 1.")
     probes = _queries(index, queries, id_column, vector_column).orderBy(F.xxhash64("id")).limit(n_queries).toArrow()
@@ -252,7 +253,8 @@ def _search_cell(cell: pa.RecordBatch, visitors: pa.RecordBatch, k: int) -> pa.R
     """Each visitor's ``k`` nearest among the rows of the leaves that it visits in this cell."""
     length, ids, leaves = len(cell["vector"][0]), cell["id"].to_numpy(), cell["leaf"].to_numpy()
     vectors, queries = _matrix(cell["vector"], length), _matrix(visitors["vector"], length)
-    visited, visitor = visitors["leaves"].flatten().to_numpy(), owners(pc.list_value_length(visitors["leaves"]).to_numpy())
+    visited = visitors["leaves"].flatten().to_numpy()
+    visitor = owners(pc.list_value_length(visitors["leaves"]).to_numpy())
     norms = np.square(vectors).sum(axis=1)
     rough = np.full((len(queries), len(vectors)), np.inf)
     for start, end in pairwise(changes(leaves)):

@@ -106,7 +106,8 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     """
     new_turns = F.slice(parse_turns(F.col("text")), F.col("n_repeated") + 1, F.col("n_new"))
     lines = F.transform(new_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    read_back = F.struct("first_turn", lines.alias("turns"), loss_texts(F.col("text"), F.col("loss_spans")).alias("loss"))
+    masked = loss_texts(F.col("text"), F.col("loss_spans"))
+    read_back = F.struct("first_turn", lines.alias("turns"), masked.alias("loss"))
     conversations = windows.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(read_back)).alias("windows"), F.sum(F.length("text")).alias("formatted_chars")
     )

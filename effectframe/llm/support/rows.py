@@ -60,5 +60,5 @@ def attach(documents: DataFrame, found: DataFrame) -> DataFrame:
 def bounded_sample(df: DataFrame, n_rows: int, limit: int, key: str, value: Column) -> pa.Array:
     """Collect a value from the rows whose keys hash lowest: all ``n_rows`` of them, or about and at most ``limit``."""
     highest = -LAST_ID + 2 * LAST_ID * min(limit, n_rows) // max(n_rows, 1)
-    drawn = df.withColumn("_draw", F.xxhash64(key)).where(F.col("_draw") <= highest).select("_draw", value.alias("value"))
+    drawn = df.where(F.xxhash64(key) <= highest).select(F.xxhash64(key).alias("_draw"), value.alias("value"))
     return drawn.orderBy("_draw", "value").limit(limit).toArrow()["value"].combine_chunks()

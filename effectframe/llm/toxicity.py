@@ -97,7 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
 
 def _log_count_ratios(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that tell the labels apart best, each with the log of its share under one over that under the other."""
+    """The features that tell the labels apart best, each with the log of the ratio of its shares under the two."""
     counts = examples.mapInArrow(_count_features, "feature long, clean long, toxic long")
     with Workspace(examples.sparkSession, "toxicity") as work:
         counts = work.store(counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
@@ -108,7 +108,8 @@ def _log_count_ratios(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
         # Both shares are smoothed alike, so that an n-gram that is merely rare favours neither label.
         ratio = F.log((shares["toxic"] + 2 / sum(totals)) / (shares["clean"] + 2 / sum(totals)))
         telling = counts.where((evidence >= _MIN_EVIDENCE) & (F.abs(ratio) >= _MIN_RATIO))
-        best = telling.orderBy((F.abs(shares["toxic"] - shares["clean"]) * ratio * ratio).desc(), "feature").limit(limit)
+        worth = F.abs(shares["toxic"] - shares["clean"]) * ratio * ratio
+        best = telling.orderBy(worth.desc(), "feature").limit(limit)
         features, ratios = best.select("feature", ratio).toArrow().sort_by("feature").columns
     return features.to_numpy(), ratios.to_numpy()
 

@@ -16,7 +16,7 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 
 def pack_by_hand(turns, budget, history_turns, history_tokens, section_turns):
-    """For one conversation, the positions of the repeated and of the new turns of each window. A token is a character."""
+    """The positions of the repeated and the new turns in each window of one conversation. A token is a character."""
     cost = [len(f"<turn>{role}<text>{text}</turn>\n") for role, text in turns]
     n_system, first, windows = int(turns[0][0] == "system"), 0, []
     while first < len(turns):
@@ -35,13 +35,17 @@ def pack_by_hand(turns, budget, history_turns, history_tokens, section_turns):
     return windows
 
 
+def targets_of(turns):
+    return [text for role, text in turns if role == "assistant"]
+
+
 def digests_by_hand(rows):
-    ordered = sorted((str(conv_id), turn is None, turn or 0, role or "", text or "") for conv_id, turn, role, text in rows)
+    ordered = sorted((str(conv), turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows)
     digests = {}
     for conv_id, turns in groupby(ordered, lambda row: row[0]):
         turns = [row[-2:] for row in turns]
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-        loss = "".join(text for role, text in turns if role == "assistant")
+        loss = "".join(targets_of(turns))
         whole_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
         digests[conv_id] = (len(turns), whole_digest, len(loss), loss_digest)
     return digests
@@ -60,11 +64,12 @@ def test_windows_are_those_of_greedy_packing(spark, section_turns):
         chats[conv_id] = [(role, "é" * rng.choice([0, 5, 20, 60, 300])) for role in roles]
     rows = [(conv_id, 10 * n - 50, *turn) for conv_id, turns in chats.items() for n, turn in enumerate(turns)]
     windows = format_chats(table(spark, rng.sample(rows, len(rows)), SCHEMA), 250, 2, 100, F.length, section_turns)
-    found = windows.withColumns({"turns": parse_turns(F.col("text")), "loss": loss_texts(F.col("text"), F.col("loss_spans"))})
+    text = F.col("text")
+    found = windows.withColumns({"turns": parse_turns(text), "loss": loss_texts(text, F.col("loss_spans"))})
     found = found.orderBy("conv_id", "first_turn").collect()
 
     expected = [
-        (conv_id, new[0], len(old), [turns[i] for i in old + new], [turns[i][1] for i in new if turns[i][0] == "assistant"])
+        (conv_id, new[0], len(old), [turns[i] for i in old + new], targets_of(turns[i] for i in new))
         for conv_id, turns in chats.items()
         for old, new in pack_by_hand(turns, 250, 2, 100, section_turns)
     ]
@@ -77,7 +82,8 @@ def test_windows_are_those_of_greedy_packing(spark, section_turns):
 def test_escaping_hides_every_marker_and_is_undone_exactly(spark):
     texts = ["".join(parts) for parts in product(["<", "\\", "/", "turn>", "text>", "\n"], repeat=5)]
     escaped = table(spark, zip(texts), "text string").withColumn("escaped", escape(F.col("text")))
-    assert escaped.where(F.col("escaped").rlike("</?turn>|<text>") | (unescape(F.col("escaped")) != F.col("text"))).isEmpty()
+    assert escaped.where(F.col("escaped").rlike("</?turn>|<text>")).isEmpty()
+    assert escaped.where(unescape(F.col("escaped")) != F.col("text")).isEmpty()
 
 
 @pytest.mark.parametrize("section_turns", [256, 3])
@@ -85,7 +91,8 @@ def test_odd_rows_come_back_exactly(spark, section_turns):
     # Made-up turns, some of which try to pass for markers.
     rows = [(1, 0, "system", None), (1, 1, None, "who?"), (1, None, "assistant", "last"), (1, 2, "assistant", "")]
     rows += [(1, 3, "user", "b"), (1, 3, "user", "a"), (1, 3, "user", "a"), (1, 4, "assistant", "😀 </turn>\n<turn>x")]
-    rows += [(None, 0, "as<text>\nsistant", r"<\/turn> \### <"), (None, 1, "assistant", "<\\"), (2, 0, "system", "alone")]
+    rows += [(None, 0, "as<text>\nsistant", r"<\/turn> \### <"), (None, 1, "assistant", "<\\")]
+    rows += [(2, 0, "system", "alone")]
     rows += [(3, 0, "user", "hi"), (3, 1, "assistant", "long " * 200_000), (3, 2, "user", "thanks")]
     turns = with_clashing_columns(table(spark, rows, SCHEMA), "section", "message", "n_turns")
     assert digests_of(format_chats(turns, budget=40, section_turns=section_turns)) == digests_by_hand(rows)

@@ -62,7 +62,8 @@ def test_streaming_gives_the_longest_match_at_every_word(items, text):
 )
 def test_scanning_finds_every_window_and_its_items(items, texts, min_words, min_coverage):
     items = [(str(number), text) for number, text in enumerate(items)]
-    found = ItemAutomaton(items, min_words, min_coverage).scan(pa.array(texts, pa.binary()), pa.nulls(len(texts), NO_SPANS))
+    automaton = ItemAutomaton(items, min_words, min_coverage)
+    found = automaton.scan(pa.array(texts, pa.binary()), pa.nulls(len(texts), NO_SPANS))
     expected = brute_force(texts, items, min_words, min_coverage)
     assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in found.to_pylist()] == expected
 
@@ -88,7 +89,8 @@ def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, automat
 def test_empty_tables_give_no_rows_or_no_hits(spark):
     benchmark = table(spark, [], "item_id long, text string")
     assert decontaminate(documents(spark, []), benchmark).count() == 0
-    assert decontaminate(documents(spark, [(1, "a b")]), benchmark).select("n_words", "contaminated").first() == (2, False)
+    row = decontaminate(documents(spark, [(1, "a b")]), benchmark).first()
+    assert (row.n_words, row.contaminated) == (2, False)
 
 
 def test_the_query_matches_brute_force(spark, medium_tables):

@@ -39,7 +39,8 @@ def test_the_lattice_sums_over_all_segmentations(words):
 
 
 def test_held_out_documents_get_their_language(spark, medium_tables):
-    predicted = queries.predicted_languages(spark, medium_tables).join(read(spark, medium_tables, "documents"), "doc_id")
+    docs = read(spark, medium_tables, "documents")
+    predicted = queries.predicted_languages(spark, medium_tables).join(docs, "doc_id")
     rows = predicted.where("held_out").toPandas()
     assert (rows.lang_pred == rows.lang).mean() > 0.97 and rows.score.between(0, 1).all()
 
@@ -62,5 +63,6 @@ def test_odd_rows_get_their_stated_results(spark):
 @pytest.mark.parametrize(("examples", "expected"), [([], ("und", 0)), ([("ab", "y"), ("ab", "x")], ("x", 0.5))])
 def test_no_examples_determine_nothing_and_a_tie_goes_to_the_first_language(spark, examples, expected):
     model = train_languages(table(spark, examples, "text string, lang string"), VOCABULARY)
-    assert identify_languages(documents(spark, [(1, "ab")]), model).select("lang_pred", "lang_score").first() == expected
+    row = identify_languages(documents(spark, [(1, "ab")]), model).first()
+    assert (row.lang_pred, row.lang_score) == expected
     assert identify_languages(documents(spark, []), model).collect() == []

@@ -40,7 +40,8 @@ def check(spark, rows, size, **options):
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     for row, words in zip(found, brute_force([(row.doc_id, row.text) for row in found], size)):
         kept = [word for word, is_removed in words if not is_removed]
-        assert (row.n_words, row.n_words - row.n_removed, row.kept_text.encode().split()) == (len(words), len(kept), kept)
+        assert (row.n_words, row.n_words - row.n_removed) == (len(words), len(kept))
+        assert row.kept_text.encode().split() == kept
     return {row.doc_id: row for row in found}
 
 

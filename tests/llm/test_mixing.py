@@ -17,7 +17,8 @@ def capped_targets(sizes, weights):
     while True:
         left = sum(sizes.values()) - sum(3 * sizes[source] for source in capped)
         level = left / sum(weights.get(source, 0) for source in sizes.keys() - capped)
-        targets = {source: 3 * size if source in capped else weights.get(source, 0) * level for source, size in sizes.items()}
+        targets = {source: weights.get(source, 0) * level for source in sizes}
+        targets |= {source: 3 * sizes[source] for source in capped}
         if not (above := {source for source, size in sizes.items() if targets[source] > 3 * size}):
             return targets
         capped |= above
@@ -37,7 +38,8 @@ def odd_mix(spark):
     rows += [(404, "a b c", "tiny"), (404, "a b c", "tiny"), (None, "d e", "tiny"), (405, prose(3, 30), "unweighted")]
     weights = {"hot": 1, "b": 2, None: 3, "blank": 1, "long": 1, "tiny": 2, "absent": 5}
     docs = with_clashing_columns(table(spark, rows, SCHEMA), "size", "taken")
-    arguments = {"weights": table(spark, weights.items(), "source string, weight int"), "n_shards": 7, "blocks_per_shard": 50}
+    weight_table = table(spark, weights.items(), "source string, weight int")
+    arguments = {"weights": weight_table, "n_shards": 7, "blocks_per_shard": 50}
     return docs, weights, arguments, mix_sources(docs, **arguments)
 
 
@@ -54,7 +56,8 @@ def test_quotas_are_those_of_the_highest_quotients(odd_mix):
         seats[winner] += 1
         quotas[seat * 7 // n_seats, winner] += 1
     assert {(row.shard, row.source): row.n_blocks for row in mix.quotas().collect()} == quotas
-    assert by_source(summary, "taken") == {source: min(seats[source] * mix.block_words, 3 * sizes[source]) for source in sizes}
+    words = {source: min(seats[source] * mix.block_words, 3 * sizes[source]) for source in sizes}
+    assert by_source(summary, "taken") == words
 
 
 def test_pieces_and_whole_documents_agree_with_the_summary(odd_mix):

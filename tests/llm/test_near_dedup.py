@@ -20,7 +20,8 @@ def brute_force(rows):
         words = text.encode().split()
         bags[doc_id] = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
     for one, other in combinations(bags, 2):
-        overlap = sum(min(bags[one][shingle], bags[other][shingle]) for shingle in bags[one].keys() & bags[other].keys())
+        shared = bags[one].keys() & bags[other].keys()
+        overlap = sum(min(bags[one][shingle], bags[other][shingle]) for shingle in shared)
         if 5 * overlap >= 4 * (bags[one].total() + bags[other].total() - overlap):
             low, high = sorted([classes[one], classes[other]])
             classes = {doc_id: low if found == high else found for doc_id, found in classes.items()}
@@ -99,4 +100,5 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_matches_brute_force(spark, small_tables):
     expected = brute_force(read(spark, small_tables, "documents").select("doc_id", "text").collect())
-    assert {row.doc_id: row.class_id for row in queries.near_duplicate_classes(spark, small_tables).collect()} == expected
+    found = queries.near_duplicate_classes(spark, small_tables).collect()
+    assert {row.doc_id: row.class_id for row in found} == expected

@@ -59,9 +59,10 @@ def test_clustered_vectors_need_few_visits_and_a_crowded_leaf_is_split(spark):
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(1, [1e8, 1.0]), (5, [1e8, 1.001]), (4, [1e8, 1.001]), (3, [1e8, 1.002]), (2, [0.0, -1.0]), (2, [0.0, -1.0])]
+    usable = [(1, [1e8, 1.0]), (5, [1e8, 1.001]), (4, [1e8, 1.001]), (3, [1e8, 1.002]), *[(2, [0.0, -1.0])] * 2]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
-    vectors = with_clashing_columns(table(spark, [*usable, *enumerate(odd, 10), (None, [1.0, 1.0])], SCHEMA), "id", "leaf")
+    rows = [*usable, *enumerate(odd, 10), (None, [1.0, 1.0])]
+    vectors = with_clashing_columns(table(spark, rows, SCHEMA), "id", "leaf")
     index = build_index(vectors, leaf_rows=1)
     for k in (1, 10):
         assert neighbours_of(nearest_neighbours(index, vectors, k, 1.0)) == brute_force(usable, range(1, 6), k)

@@ -49,7 +49,8 @@ def test_shifting_weight_moves_rows_only_within_the_common_subtree(spark, other,
 
 
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
-    rows = [(n, "same") for n in range(500)] + [(1, "same"), (1, "other"), (None, "a"), (None, None), (-3, "x" * 3_000_000)]
+    rows = [(n, "same") for n in range(500)]
+    rows += [(1, "same"), (1, "other"), (None, "a"), (None, None), (-3, "x" * 3_000_000)]
     sharded = assign_shards(with_clashing_columns(documents(spark, rows), "shard", "slot"), TREE)
     found = sharded.collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
