@@ -210,7 +210,8 @@ def _forecast(args: argparse.Namespace, output: TableStore) -> None:
 
 def _best_forecast(args: argparse.Namespace, output: TableStore) -> None:
     """Compare the seven models on held-out listings, refit the best and score the announced games with it."""
-    forecast.forecast_with_best_model(_table(args, output), _table(args, output, "announced_games"), output, _rule(args))
+    announced = _table(args, output, "announced_games")
+    forecast.forecast_with_best_model(_table(args, output), announced, output, _rule(args))
 
 
 def _query(args: argparse.Namespace, output: TableStore) -> None:

@@ -89,7 +89,9 @@ def write_report_from_csv(
     return reduce(DataFrame.union, starmap(figures, written.items()))
 
 
-def _write_report_tables(raw: DataFrame, output: TableStore, rule: SplitRule, protocol: Protocol) -> dict[str, DataFrame]:
+def _write_report_tables(
+    raw: DataFrame, output: TableStore, rule: SplitRule, protocol: Protocol
+) -> dict[str, DataFrame]:
     raw = raw.withColumnsRenamed({name: free_name(name, raw.columns) for name in (TIER, IS_TEST)})
     loaded, split = load(raw), split_listings(stage(null_non_finite(raw)), rule)
     return output.write_all(

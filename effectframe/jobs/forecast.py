@@ -48,7 +48,8 @@ def forecast_with_best_model(
 
     choice = constant([row.asDict() for row in winners], "array<struct<model_id int, penalty double, rmse double>>")
     forecasts = _predictions(require_columns(announced, "announced_games"), output).select("*", F.inline(choice))
-    return output.write("forecasts", forecasts.selectExpr("game_id", "model_id", "penalty", "rmse holdout_rmse", "prediction"))
+    columns = ["game_id", "model_id", "penalty", "rmse AS holdout_rmse", "prediction"]
+    return output.write("forecasts", forecasts.selectExpr(*columns))
 
 
 def _predictions(announced: DataFrame, store: TableStore) -> DataFrame:

@@ -26,7 +26,7 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = sorted(columns)
     pairs = list(combinations(range(len(names)), 2))
     values = [f"x{slot}" for slot in range(len(names))]
-    moments = ", ".join(f"struct(avg({x}) AS mean, var_pop({x}) AS var, min({x}) AS min, max({x}) AS max)" for x in values)
+    moments = ", ".join(map("struct(avg({0}) AS mean, var_pop({0}) AS var, min({0}) min, max({0}) max)".format, values))
     patterns = _as_values(df, names).groupBy(*map(F.isnull, values)).agg(
         F.expr("count(*) AS n"),
         F.expr(f"array({moments}) AS moments"),

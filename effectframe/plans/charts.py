@@ -73,7 +73,8 @@ def sales_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total every region's sales by platform, genre, publisher and year, in every combination, with all subtotals."""
-    dimensions, amounts = ["platform", "genre", "publisher", "year_of_release"], ["n_rows", "n_top_tier", *SALES_COLUMNS]
+    dimensions = ["platform", "genre", "publisher", "year_of_release"]
+    amounts = ["n_rows", "n_top_tier", *SALES_COLUMNS]
     # The cube copies its input sixteen times, so it is taken over the finest groups rather than the listings.
     finest = staged_releases(spark, tables_dir).groupBy(*dimensions)
     finest = finest.agg(F.count("*"), F.count_if(F.col(TARGET) >= TIER_BOUNDS[-1]), *map(F.sum, SALES_COLUMNS))

@@ -38,7 +38,7 @@ def csv_header_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = load_by_header(scraped_files(spark, tables_dir), TableStore.scratch(spark, "headers"))
     fields = sorted(records.drop(ROW_ID).dtypes)
     lists = (
-        F.array(*(quoted(name) for name, found in fields if found == data_type)).cast(f"array<{data_type}>").alias(label)
+        F.array(*(quoted(name) for name, kind in fields if kind == data_type)).cast(f"array<{data_type}>").alias(label)
         for label, data_type in {"numbers": "double", "texts": "string"}.items()
     )
     return records.select(ROW_ID, *lists)

@@ -98,7 +98,7 @@ def restore_files(archive: DataFrame, path: str) -> None:
 
 
 def as_csv_fields(df: DataFrame) -> DataFrame:
-    """The table with what CSV cannot hold replaced: nested values by JSON, bytes by Base64, NaN and infinity by null."""
+    """Replace what CSV cannot hold: nested values by JSON, bytes by Base64, NaN and infinity by null."""
     as_text = {ArrayType: F.to_json, MapType: F.to_json, StructType: F.to_json, BinaryType: F.base64}
     converted = {field.name: as_text.get(type(field.dataType)) for field in df.schema}
     return null_non_finite(df).withColumns({name: write(quoted(name)) for name, write in converted.items() if write})

@@ -24,7 +24,8 @@ def parse_by_header(spark: SparkSession, csv_dir: str, required: str) -> tuple[D
     ``no_header``. Records are the other well-quoted lines with as many fields, except copies of the
     header. They have text in the columns of their file's names, and all other lines keep theirs.
     """
-    lines = scan_lines(spark, csv_dir).where(~is_blank(F.col(LINE))).withColumn("line_no", F.monotonically_increasing_id())
+    lines = scan_lines(spark, csv_dir).where(~is_blank(F.col(LINE)))
+    lines = lines.withColumn("line_no", F.monotonically_increasing_id())
     headers = _headers(lines, required)
     names = _names_in_order(name_files(headers.frame, csv_dir))
     slots = F.transform(constant(names, "array<string>"), lambda name: F.array_position("names", name).cast("int") - 1)
@@ -45,7 +46,7 @@ def parse_by_header(spark: SparkSession, csv_dir: str, required: str) -> tuple[D
     split = bound.withColumn("n_fields", once(count_fields(line))).withColumn("kind", kind)
     split = split.withColumn("texts", once(F.when(is_record, split_fields(line))))
     columns = {name: f"field_{number}" for number, name in enumerate(names)}
-    fields = (F.expr(f"nullif(get(texts, slots[{n}]), '{MISSING}') AS {column}") for n, column in enumerate(columns.values()))
+    fields = (F.expr(f"nullif(get(texts, slots[{n}]), '{MISSING}') AS {columns[name]}") for n, name in enumerate(names))
     return split.select(*STRETCH[1:], "kind", "n_fields", F.when(~is_record, line).alias(LINE), *fields), columns
 
 
@@ -54,7 +55,8 @@ def _headers(lines: DataFrame, required: str) -> Snapshot:
     first = F.min_by(LINE, F.struct("part_no", "byte_offset", "line_no")).alias("header")
     files = lines.groupBy("file_key").agg(first, F.count("*").alias("n_file_lines"))
     header, names = F.col("header"), F.col("names")
-    is_usable = (F.size(F.array_remove(F.array_distinct(names), "")) == count_fields(header)) & F.array_contains(names, required)
+    n_proper = F.size(F.array_remove(F.array_distinct(names), ""))
+    is_usable = (n_proper == count_fields(header)) & F.array_contains(names, required)
     named = files.withColumn("names", F.transform(split_fields(header), lambda name: F.lower(F.trim(name))))
     return snapshot(named.withColumn("names", F.when(is_usable, names)))
 

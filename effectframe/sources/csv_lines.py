@@ -75,7 +75,7 @@ class CsvLayout:
         return lines.withColumn("n_fields", once(count_fields(line))).withColumn("kind", kind)
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """``classify`` and ``records`` in one pass. Only named records lose their text; other lines have null fields."""
+        """``classify`` and ``records`` in one pass. Named records lose their text; other lines have null fields."""
         texts = F.when(F.col("kind") == RECORD, split_fields(F.col(LINE)))
         parsed = self._with_fields(self.classify(lines).withColumn("_texts", once(texts)))
         return parsed.withColumn(LINE, F.when(F.col("kind") != RECORD, F.col(LINE)))
@@ -108,7 +108,8 @@ class CsvLayout:
         return coerce_numeric(self.records(lines), numbers)
 
     def _with_fields(self, split: DataFrame) -> DataFrame:
-        fields = (f"nullif(get(_texts, {slot}), '{MISSING}') AS {quoted(name)}" for slot, name in enumerate(self.fields))
+        names = map(quoted, self.fields)
+        fields = (f"nullif(get(_texts, {slot}), '{MISSING}') AS {name}" for slot, name in enumerate(names))
         return split.selectExpr("*", *fields).drop("_texts")
 
     def _split_records(self, lines: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def amount_changes(readings: DataFrame) -> DataFrame:
     readings = thin_out(readings.toDF(*_FIELDS), "key", ["time", "serial"])
     state = ", ".join(f"{name} array<{data_type}>" for name, data_type in _FIELDS.items())
     entries = readings.withColumn("entry", F.shiftright("key", _KEY_BITS_PER_ENTRY)).groupBy("entry")
-    return entries.applyInPandasWithState(_revise, ", ".join(map(" ".join, _CHANGES.items())), state, "update", "NoTimeout")
+    changes = ", ".join(map(" ".join, _CHANGES.items()))
+    return entries.applyInPandasWithState(_revise, changes, state, "update", "NoTimeout")
 
 
 def _thin_out(key: str, version: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

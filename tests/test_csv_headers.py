@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows
 FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*)'
 
 FILES = {
-    "b.csv": ["", " Name ,\"A.B\",row_id,Kind", "x,1,7,NA", " Name ,\"A.B\",row_id,Kind", "NA, 2e1 ,8,", "cut,off", '"x,1,2,3'],
+    "b.csv": ["", *[' Name ,"A.B",row_id,Kind', "x,1,7,NA"] * 2, "NA, 2e1 ,8,", "cut,off", '"x,1,2,3'],
     "a.csv": [None, "kind,name,only here", '"two, words",,1', '"two, words",,1', "1,2,3,4"],
     "no name.csv": ["title,kind", "x,y"],
     "twice.csv": ["name,NAME", "x,y"],
@@ -91,5 +91,6 @@ def test_the_report_from_reordered_columns_is_that_of_the_typed_table_with_more_
     assert {name: row.n_rows for name, row in figures.items()} == sizes | grown
     board, best = store.read("model_leaderboard").collect(), store.read("best_model").first()
     assert figures["model_leaderboard"].total == pytest.approx(sum(row.rmse for row in board))
-    assert [figures[name].total for name in ("head_rows", "tier_frequency", "top_n_with_ties")] == [21, 16, pytest.approx(14.77)]
+    totals = {"head_rows": 21, "tier_frequency": 16, "top_n_with_ties": 14.77}
+    assert {name: figures[name].total for name in totals} == pytest.approx(totals)
     assert {name: row.caption for name, row in figures.items() if row.caption} == {"best_model": best.caption}

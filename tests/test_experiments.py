@@ -22,7 +22,8 @@ def history(small_tables):
 @pytest.fixture(scope="module", params=["sales typed in units", "a huge mean"])
 def harsh_tables(request, small_tables, history, tmp_path_factory):
     """The small tables with sales deliberately corrupted, so that their squares dwarf every model's error."""
-    tables = {name: pq.read_table(table_path(small_tables, name)).to_pylist() for name in ("game_releases", "holdout_rows")}
+    names = ("game_releases", "holdout_rows")
+    tables = {name: pq.read_table(table_path(small_tables, name)).to_pylist() for name in names}
     drawn = brute_force.stratified(history)
     typo_id = drawn[drawn.is_test & history.is_test].nlargest(1, "na_sales").row_id.item()
     for row in tables["game_releases"]:
@@ -65,18 +66,21 @@ def test_leaderboards_are_true_next_to_huge_values(spark, harsh_tables):
 def test_sweeps_and_refits_are_true_next_to_huge_values(spark, harsh_tables):
     rows = brute_force.sales_history(harsh_tables)
     drawn, line_up = brute_force.stratified(rows), [FACTORS[:n] for n in (1, 2, 4, 5)]
-    curves = [(len(factors), penalty, train_rmse(drawn, factors, penalty)) for factors in line_up for penalty in PENALTIES]
+    curves = [(len(order), penalty, train_rmse(drawn, order, penalty)) for order in line_up for penalty in PENALTIES]
     assert_same_rows(leaderboards.penalty_sweep(spark, harsh_tables).select("n_factors", "penalty", "rmse"), curves)
 
     tuned = [(factors, tuned_penalty(rows, factors)) for factors in line_up]
-    scores = [(len(fit[0]), fit[1], *(score(rows, *fit) for score in (train_rmse, holdout_rmse, refit_rmse))) for fit in tuned]
+    scores = [
+        (len(factors), penalty, *(score(rows, factors, penalty) for score in (train_rmse, holdout_rmse, refit_rmse)))
+        for factors, penalty in tuned
+    ]
     assert_same_rows(leaderboards.refit_evaluate(spark, harsh_tables), scores)
 
 
 def test_a_later_factor_that_explains_nearly_everything_leaves_a_true_score(spark, tmp_path):
     rng = np.random.default_rng(0)
     listings = [
-        {"row_id": n, "name": "Made up", "platform": "One", "genre": str(n % 3), "na_sales": n % 3 * 1e6 + rng.random() / 100}
+        {"row_id": n, "name": "Made up", "genre": str(n % 3), "na_sales": n % 3 * 1e6 + rng.random() / 100}
         for n in range(300)
     ]
     tables_dir = made_up.write_tables(tmp_path, {"game_releases": listings})
@@ -86,7 +90,8 @@ def test_a_later_factor_that_explains_nearly_everything_leaves_a_true_score(spar
 
 def test_cross_validation_pools_the_errors_of_all_folds(spark, small_tables, history):
     folds = [history.assign(is_test=history.row_id % 5 == fold) for fold in range(5)]
-    curve = [rmse(pd.concat([residuals(fold, penalty=penalty)[fold.is_test] for fold in folds])) for penalty in PENALTIES]
+    errors = (pd.concat([residuals(fold, penalty=penalty)[fold.is_test] for fold in folds]) for penalty in PENALTIES)
+    curve = list(map(rmse, errors))
     expected = [(step, step / 4, score, step == np.argmin(curve)) for step, score in enumerate(curve)]
     assert_same_rows(experiments.cross_validated_penalty(spark, small_tables), expected)
 
@@ -128,7 +133,8 @@ def test_every_region_is_tuned_on_its_own_rows(spark, small_tables):
 
 def test_log_predictions_are_turned_back_before_scoring(spark, small_tables, history):
     logs, expected = np.log1p(history.na_sales.clip(0)), []
-    excess = {"raw": -residuals(history), "log": np.expm1(logs - residuals(history.assign(na_sales=logs))) - history.na_sales}
+    turned_back = np.expm1(logs - residuals(history.assign(na_sales=logs)))
+    excess = {"raw": -residuals(history), "log": turned_back - history.na_sales}
     for scale, errors in excess.items():
         errors = errors[history.is_test]
         expected.append((scale, rmse(errors), errors.abs().mean(), (errors > 0).mean()))
@@ -164,7 +170,8 @@ def test_predicted_tiers_give_the_confusion_counts_and_the_forecast_ranges(spark
     held_out, forecasts = rows[: len(history)].query("is_test"), rows[len(history) :]
 
     counts = held_out.groupby(["sales_rank", "predicted"]).size()
-    assert_same_rows(diagnostics.tier_confusion(spark, small_tables), [(*map(int, key), n) for key, n in counts.items()])
+    confusion = [(*map(int, key), n) for key, n in counts.items()]
+    assert_same_rows(diagnostics.tier_confusion(spark, small_tables), confusion)
     expected = []
     for game_id, prediction, tier in zip(games.game_id, forecasts.prediction, forecasts.predicted, strict=True):
         similar = held_out.na_sales[held_out.predicted == tier]

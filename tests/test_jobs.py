@@ -45,7 +45,8 @@ def test_files_of_one_name_in_several_folders_get_ids_of_their_own(spark, tmp_pa
 
 
 def test_further_columns_survive_every_job(spark, odd_tables, store):
-    raw = read_table(spark, odd_tables, "game_releases").selectExpr("*", "row_id AS `a.b`", "'own' status", "array(1) subset")
+    further = ["row_id AS `a.b`", "'own' AS status", "array(1) AS subset"]
+    raw = read_table(spark, odd_tables, "game_releases").selectExpr("*", *further)
     feed = read_table(spark, odd_tables, "release_feed").selectExpr("*", "scrape_id AS crawler")
     staged = stage_releases(raw, store)
     for table in (staged, split_releases(staged, store), export_table(raw, "releases", store)):
@@ -56,7 +57,8 @@ def test_further_columns_survive_every_job(spark, odd_tables, store):
     for table in (exported, store.read("merged"), store.read("split")):
         for row in table.collect():
             assert row.crawler == row.scrape_id
-            assert [row["a.b"], row.status, row.subset] == ([row.row_id, "own", [1]] if row.row_id in loaded_ids else [None] * 3)
+            expected = [row.row_id, "own", [1]] if row.row_id in loaded_ids else [None] * 3
+            assert [row["a.b"], row.status, row.subset] == expected
     assert_same_rows(export_table(exported, "again", store).select("scraped_at"), exported.select("scraped_at"))
 
 

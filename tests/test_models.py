@@ -53,7 +53,8 @@ def test_a_tiny_error_survives_next_to_a_huge_value_that_is_fitted_perfectly(spa
 @pytest.mark.parametrize("constant", [0.0, 0.1, 1e9 / 7])
 def test_backfitting_a_constant_target_gives_no_effects(spark, constant):
     rows = frame(spark, [("abc"[n % 3], n % 4, constant) for n in range(23)], SHOPS)
-    assert all(abs(row.effect) <= 1e-14 * constant for row in backfit(tally(rows, ["y"], ["shop", "size"]), 5).collect())
+    fitted = backfit(tally(rows, ["y"], ["shop", "size"]), PENALTY).collect()
+    assert all(abs(row.effect) <= 1e-14 * constant for row in fitted)
 
 
 def test_null_is_a_level_and_an_unseen_level_adds_nothing(either_spark, store):

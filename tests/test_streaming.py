@@ -119,7 +119,8 @@ def test_a_corrected_scrape_leaves_no_trace_in_the_platform_effects(spark, store
     readings = [(1, "A", 0.1), (2, "A", 1e300), (3, "Gone", 7.0), (2, None, 0.3), (3, "Gone", None)]
     for scrape_id, (row_id, platform, sales) in enumerate(readings):
         scrape = {"scrape_id": scrape_id, "row_id": row_id, "scraped_at": datetime(2021, 3, 1, tzinfo=UTC), "name": "x"}
-        made_up.write_table(landed / f"{scrape_id}.parquet", "release_feed", [scrape | {"platform": platform, "na_sales": sales}])
+        scrape |= {"platform": platform, "na_sales": sales}
+        made_up.write_table(landed / f"{scrape_id}.parquet", "release_feed", [scrape])
     arriving = stream_table(spark, str(tmp_path), "release_feed", max_files_per_batch=1)
     feed.track_platform_effects(arriving, store).awaitTermination()
     assert_same_rows(store.read(feed.PLATFORM_EFFECTS), [("A", 1, 0.2, -0.1 / 6), (None, 1, 0.2, 0.1 / 6)])
