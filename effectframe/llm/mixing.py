@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.llm.support.rows import KEY, column, pack_documents, unpack
+from effectframe.llm.support.rows import KEY, ROW, column, pack_documents, unpack
 from effectframe.llm.support.skew import hash_stretch, with_prefix_sum
 from effectframe.llm.support.texts import WORD_PATTERN
 from effectframe.llm.support.workspace import Workspace
@@ -52,8 +52,9 @@ class Mix:
     def whole_documents(self) -> DataFrame:
         """The input rows, each as often as the mix takes it. The one that a source's last block cuts is rounded."""
         copies = F.expr("explode(array_repeat(0, int(round(try_divide(taken, size)))))")
-        wanted = self._with_taken().select(*KEY, "source", copies)
-        return unpack(join_null_safe(wanted, self._rows.dropDuplicates([*KEY, "source"]), [*KEY, "source"], "inner"))
+        identity = F.struct(*KEY, "source").alias("identity")
+        distinct_rows = self._rows.select(identity, ROW).dropDuplicates(["identity"])
+        return unpack(self._with_taken().select(identity, copies).join(distinct_rows, "identity"))
 
     def _with_taken(self) -> DataFrame:
         # A source's bids fall from block to block, so the blocks that won are its first ones.
@@ -103,7 +104,7 @@ def mix_sources(
         total = round(sources.totals["words"] or 0)
         block_words = max(math.ceil(total / (n_shards * blocks_per_shard)), 1)
         seats = _apportion(_pieces(placed, block_words, max_epochs), round(total / block_words), n_shards)
-        return Mix(block_words, rows.drop("text"), placed, work.keep(seats), max_epochs)
+        return Mix(block_words, rows, placed, work.keep(seats), max_epochs)
 
 
 def _targets(sized: DataFrame, weights: DataFrame, budget: int | None, max_epochs: int) -> Snapshot:

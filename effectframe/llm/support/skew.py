@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from effectframe.operators.joins import join_null_safe
 from effectframe.settings import shuffle_partitions
 
 _ROWS_PER_SALT = 128
@@ -47,11 +46,12 @@ def with_prefix_sum(
     Rows come in the order of ``stretch``, then of ``order``. Every stretch is summed on its own,
     and only their subtotals meet, so that one group can span any number of tasks.
     """
-    keys = [*groups, "_stretch"]
-    rows = df.withColumns({"_stretch": stretch, "_amount": amount})
-    subtotals = rows.groupBy(*keys).agg(F.sum("_amount").alias("_amount"))
-    carried = subtotals.select(*keys, _sum_before(groups, ["_stretch"]).alias("_carried"))
-    summed = join_null_safe(rows, carried, keys).withColumn(name, F.col("_carried") + _sum_before(keys, order))
+    # Inside a struct null equals null, so the join and the window can share one plain key and one shuffle.
+    rows = df.withColumns({"_stretch": F.struct(*groups, stretch.alias("_part")), "_amount": amount})
+    subtotals = rows.groupBy("_stretch").agg(F.sum("_amount").alias("_amount"))
+    carried = _sum_before([f"_stretch.{group}" for group in groups], ["_stretch._part"])
+    summed = rows.join(subtotals.select("_stretch", carried.alias("_carried")), "_stretch", "left")
+    summed = summed.withColumn(name, F.col("_carried") + _sum_before(["_stretch"], order))
     return summed.drop("_stretch", "_amount", "_carried")
 
 
