@@ -41,7 +41,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near copies, named by its least id, at a weighted Jaccard similarity of 0.8."""
     classified = classify_near_duplicates(read(spark, tables_dir, "documents").select("doc_id", "text"))
-    return classified.select("doc_id", "class_id", "class_size")
+    return classified.select("doc_id", "class_id")
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

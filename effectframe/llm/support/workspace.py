@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from effectframe.settings import shared_folder
+from effectframe.sources.store import locate
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,9 +30,8 @@ class Workspace:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        context = self._spark.sparkContext
-        steps = context._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/steps")
-        steps.getFileSystem(context._jsc.hadoopConfiguration()).delete(steps, True)
+        file_system, steps = locate(self._spark, f"{self._folder}/steps")
+        file_system.delete(steps, True)
 
     def store(self, df: DataFrame) -> DataFrame:
         """Write a table that only this run needs, and return it as written."""
