@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 from effectframe.llm.bag_minhash import Bags, signatures
 from effectframe.llm.support.arrays import bounds_of, changes, owners, scramble
 from effectframe.llm.support.components import connected_components, relabel
-from effectframe.llm.support.rows import KEY, LAST_ID, attach, column, fetch, pack_documents, unpack
+from effectframe.llm.support.rows import KEY, LAST_ID, attach, column, pack_documents, texts_for, unpack
 from effectframe.llm.support.skew import salted_join
 from effectframe.llm.support.texts import CHUNK_BYTES, byte_lengths, chunks, whole_groups
 from effectframe.llm.support.workspace import Workspace
@@ -45,7 +45,7 @@ class Similarity:
     Texts are linked if the weighted Jaccard similarity of their bags of ``shingle_words`` words is at
     least ``threshold``. A pair at similarity s shares no band with probability
     ``(1 - s ** band_size) ** n_bands``: by default less than 5 in 100 million at the threshold.
-    ``tile_shingles`` is about how many shingles one task compares at a time.
+    A task compares up to about ``tile_shingles`` shingles at a time.
     """
 
     threshold: float = 0.8
@@ -123,11 +123,11 @@ class _Linker:
         members = store(members.withColumn("centrality", F.sum("n_members").over(Window.partitionBy("node"))))
 
         homes = self._deal_to_hubs(members)
-        candidates = store(homes.join(nodes.select("node", "first.*"), "node"))
-        candidates = store(fetch(texts, candidates).dropDuplicates(KEY).drop(*KEY))
+        candidates = homes.join(nodes.select("node", "first.*"), "node")
+        candidates = store(texts_for(texts, candidates).join(candidates, KEY).drop(*KEY))
         roots = connected_components(self._verify(candidates), self.work)
 
-        placed = store(relabel(homes.selectExpr("node", "tiles[0] AS home", "node AS class"), "class", roots))
+        placed = relabel(homes.selectExpr("node", "tiles[0] AS home", "node AS class"), "class", roots)
         suspects = self._unsettled(members.select("bucket", "node", "weight").join(placed, "node"))
         if not suspects.isEmpty():
             suspects = self._unsettled(self._viable(suspects, candidates))
@@ -139,9 +139,10 @@ class _Linker:
     def _deal_to_hubs(self, members: DataFrame) -> DataFrame:
         """Each node's ``tiles``: first one of its hub's, and if it is a hub, all of its own."""
         central = members.groupBy("bucket", "n_members").agg(F.expr("max(struct(centrality, node)).node AS hub"))
-        votes = salted_join(members.drop("n_members"), self.work.store(central), "bucket", size="n_members")
+        votes = salted_join(members.drop("n_members"), central, "bucket", size="n_members")
         followers = self.work.store(votes.groupBy("node", "weight").agg(F.mode("hub", True).alias("hub")))
-        hubs = followers.groupBy("hub").agg(self._n_blocks(F.lit(True), 1).alias("n_tiles"), F.count("*").alias("size"))
+        n_tiles = _n_blocks(F.lit(True), self._tile_load(followers))
+        hubs = followers.groupBy("hub").agg(n_tiles.alias("n_tiles"), F.count("*").alias("size"))
 
         dealt = salted_join(followers, hubs, "hub", size="size")
         dealt = dealt.join(hubs.selectExpr("hub AS node", "n_tiles AS n_own"), "node", "left")
@@ -181,8 +182,9 @@ class _Linker:
         largest = nodes.groupBy("family", "class").count().groupBy("family")
         nodes = salted_join(nodes, largest.agg(F.expr("max(struct(count, class)).class AS main")), "family")
         nodes = self.work.store(nodes.withColumn("is_stray", F.expr("class != main")))
+        is_stray, block_load = F.col("is_stray"), self._tile_load(nodes) / 2
         sizes = nodes.groupBy("family").agg(
-            self._n_blocks(F.col("is_stray"), 2).alias("n_stray"), self._n_blocks(~F.col("is_stray"), 2).alias("n_main")
+            _n_blocks(is_stray, block_load).alias("n_stray"), _n_blocks(~is_stray, block_load).alias("n_main")
         )
         block = "if(is_stray, pmod(xxhash64(node), n_stray), n_stray + pmod(xxhash64(node), n_main))"
         partners = "array_remove(sequence(0L, n_stray + if(is_stray, n_main, 0) - 1), block)"
@@ -190,9 +192,10 @@ class _Linker:
         blocks = salted_join(nodes, sizes, "family").withColumn("block", F.expr(block))
         return blocks.selectExpr("node", f"{tiles} AS tiles")
 
-    def _n_blocks(self, counts: Column, blocks_per_tile: int) -> Column:
-        load = F.sum(F.when(counts, F.col("weight") + _DOCUMENT_LOAD))
-        return F.least(F.ceil(load * blocks_per_tile / self.similarity.tile_shingles), F.count_if(counts))
+    def _tile_load(self, nodes: DataFrame) -> float:
+        """How much a tile holds: as much as it may, or down to a tenth of that where tasks would otherwise idle."""
+        per_task = (nodes.agg(F.sum(_load())).first()[0] or 0) / shuffle_partitions(nodes.sparkSession)
+        return min(max(per_task, self.similarity.tile_shingles / 10), self.similarity.tile_shingles)
 
     def _verify(self, texts: DataFrame) -> DataFrame:
         tiled = texts.select(F.explode("tiles").alias("tile"), "node", "text")
@@ -200,6 +203,14 @@ class _Linker:
         return tiled.mapInArrow(partial(_links, self.similarity), "node long, other long")
 
 
+def _load() -> Column:
+    return F.col("weight") + _DOCUMENT_LOAD
+
+
+def _n_blocks(is_counted: Column, block_load: float) -> Column:
+    return F.least(F.ceil(F.sum(F.when(is_counted, _load())) / block_load), F.count_if(is_counted))
+
+
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = similarity.n_bands * similarity.band_size
     for batch in batches:

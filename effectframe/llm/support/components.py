@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.llm.support.skew import salted_join
 from effectframe.llm.support.workspace import Workspace
+from effectframe.settings import small_table_bytes
+
+# What an edge takes in memory while its component is worked out there.
+_EDGE_BYTES = 128
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """For links in two integer columns, each ``node`` with its ``root``, the least node that it is connected to.
 
     Roots themselves are not listed. Every pass hooks each node to its least neighbour and contracts
-    the trees that this makes, which at least halves the nodes of a component in two passes.
+    the trees that this makes, which at least halves the nodes of a component in two passes. Once the
+    edges that are left are counted to be a small table, one task makes the remaining passes in memory.
     """
     edges = work.store(_ordered(links))
-    roots = edges.toDF("node", "root").limit(0)
-    while not edges.isEmpty():
-        hooks = edges.groupBy("high").agg(F.min("low")).toDF("node", "root")
-        roots = _flattened(work.store(hooks.union(roots)), work)
+    roots = None
+    while edges.count() * _EDGE_BYTES > small_table_bytes(links.sparkSession):
+        roots = _flattened(edges.groupBy("high").agg(F.min("low")).toDF("node", "root"), roots, work)
         edges = work.store(_ordered(relabel(relabel(edges, "high", roots), "low", roots)))
-    return roots
+    rest = edges.coalesce(1).mapInArrow(_roots_in_memory, "node long, root long")
+    return work.store(rest) if roots is None else _flattened(rest, roots, work)
 
 
 def relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -35,8 +44,21 @@ def _ordered(links: DataFrame) -> DataFrame:
     return edges.where("high != low").distinct()
 
 
-def _flattened(parents: DataFrame, work: Workspace) -> DataFrame:
-    """Point every node of a forest at its root, halving the depth in each step."""
+def _flattened(hooks: DataFrame, roots: DataFrame | None, work: Workspace) -> DataFrame:
+    """Add hooks to a forest and point every node at its root, halving the depth in each step."""
+    parents = work.store(hooks if roots is None else hooks.union(roots))
     while not parents.join(parents.select(F.col("root").alias("node")).distinct(), "node", "semi").isEmpty():
         parents = work.store(relabel(parents, "root", parents))
     return parents
+
+
+def _roots_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.array([batch["high"], batch["low"]]) for batch in batches)])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    parents = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while (parents[parents] != parents).any():
+            parents = parents[parents]
+        ends = parents[ends]
+    yield pa.record_batch({"node": nodes, "root": nodes[parents]}).filter(nodes != nodes[parents])

@@ -43,6 +43,12 @@ def pack_documents(docs: DataFrame, id_column: str, text_column: str, **working:
     return pack(docs, doc=doc, variant=F.xxhash64(utf8(text_column)), text=utf8(text_column), **working)
 
 
+def texts_for(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row per ``KEY`` to join with. If the ids in ``wanted`` are measured to be few, no other is shuffled."""
+    ids = IdList(wanted, "doc")
+    return (ids.listed(documents) if ids.is_small else documents).dropDuplicates(KEY)
+
+
 def fetch(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The inner join on ``KEY``. If the wanted ids are measured to be few, no other document is shuffled."""
     ids = IdList(wanted, "doc")
