@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from effectframe.llm.support.arrays import changes, gram_hashes, merge_spans, owners, ranges, sliding_min
-from effectframe.llm.support.rows import KEY, attach, fetch
-from effectframe.llm.support.skew import salted_join
+from effectframe.llm.support.rows import KEY, attach, texts_for
+from effectframe.llm.support.skew import count_pieces, salted_join
 from effectframe.llm.support.texts import CHUNK_BYTES, SPANS, Texts, Units, byte_lengths, chunks, whole_groups
 from effectframe.llm.support.workspace import Workspace
 from effectframe.settings import shuffle_partitions
 
-BLOCK_PASSAGES = 4096
+BLOCK_PASSAGES, _TINY_BLOCK = 4096, 128
 
 _PLACES = "doc long, variant long, anchor long, digest long, start int, size int, anchor_recurs boolean"
 _MATCHES = f"anchor long, digest long, first_doc long, copies long, in_first {SPANS}, in_later {SPANS}"
@@ -69,12 +69,13 @@ def _find_spans(texts: DataFrame, matcher: Matcher, anchor_sizes: list[int], wor
     anchors = places.groupBy("anchor").agg(F.expr("count(*) AS n_places"), F.expr("any(anchor_recurs) AS recurs"))
     shared = work.store(anchors.where("n_places > 1 OR recurs").drop("recurs"))
     places = work.store(salted_join(places.drop("anchor_recurs"), shared, "anchor", size="n_places"))
-    passages = work.store(_distinct_passages(texts, places, work))
+    passages = work.store(_distinct_passages(texts, places))
 
-    is_crowded = (F.col("n_places") > matcher.block_passages) & F.lit(bool(longer))
+    # A block must fit in memory, and unless it is tiny must be no more than a part of one task's share.
+    limit = min(max(places.count() // count_pieces(places), _TINY_BLOCK), matcher.block_passages)
+    is_crowded = (F.col("n_places") > limit) & F.lit(bool(longer))
     blocks = passages.where(~is_crowded).repartition(shuffle_partitions(texts.sparkSession), "anchor")
-    blocks = blocks.dropDuplicates(["anchor", "digest"]).sortWithinPartitions("anchor")
-    matches = blocks.mapInArrow(partial(_match, matcher), _MATCHES)
+    matches = blocks.sortWithinPartitions("anchor").mapInArrow(partial(_match, matcher), _MATCHES)
     if not passages.where(is_crowded).isEmpty():
         matches = matches.unionByName(_match_crowded(passages.where(is_crowded), matcher, longer, work))
 
@@ -86,7 +87,7 @@ def _find_spans(texts: DataFrame, matcher: Matcher, anchor_sizes: list[int], wor
     return spans.selectExpr(*KEY, "start + span.start AS start", "start + span.end AS end")
 
 
-def _distinct_passages(texts: DataFrame, places: DataFrame, work: Workspace) -> DataFrame:
+def _distinct_passages(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Each distinct passage with its ``text``, its number of ``copies`` and its first and last document."""
     distinct = places.groupBy("anchor", "digest", "n_places").agg(
         F.min(F.struct(*KEY, "start", "size")).alias("first"),
@@ -97,13 +98,13 @@ def _distinct_passages(texts: DataFrame, places: DataFrame, work: Workspace) ->
     wanted = distinct.groupBy("first.doc", "first.variant").agg(
         F.collect_list(F.struct(*facts, "first.start", "first.size")).alias("wanted")
     )
-    found = fetch(texts, work.store(wanted)).selectExpr("doc", "text", "inline(wanted)")
+    found = texts_for(texts, places).join(wanted, KEY).selectExpr("doc", "text", "inline(wanted)")
     return found.selectExpr(*facts, "doc AS first_doc", "substring(text, start + 1, size) AS text")
 
 
 def _match_crowded(passages: DataFrame, matcher: Matcher, anchor_sizes: list[int], work: Workspace) -> DataFrame:
     """Match the first and last copies of passages as a corpus of their own, with longer anchors."""
-    passages = work.store(passages.dropDuplicates(["anchor", "digest"]).withColumn("variant", F.col("digest")))
+    passages = passages.withColumn("variant", F.col("digest"))
     stand_ins = "explode(if(copies > 1, array(first_doc, last_doc), array(first_doc))) AS doc"
     spans = _merged(_find_spans(passages.selectExpr(stand_ins, "variant", "text"), matcher, anchor_sizes, work))
     for doc, found in {"first_doc": "in_first", "last_doc": "in_later"}.items():
@@ -114,9 +115,8 @@ def _match_crowded(passages: DataFrame, matcher: Matcher, anchor_sizes: list[int
 
 def _merged(spans: DataFrame) -> DataFrame:
     """One row per text, in which spans that overlap or touch have become one."""
-    edges = spans.groupBy(*KEY).agg(
-        F.expr("sort_array(collect_list(start)) AS starts"), F.expr("sort_array(collect_list(end)) AS ends")
-    )
+    gathered = spans.groupBy(*KEY).agg(F.expr("collect_set(struct(start, end)) AS spans"))
+    edges = gathered.selectExpr(*KEY, "sort_array(spans.start) AS starts", "sort_array(spans.end) AS ends")
     opening = "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])"
     closing = "filter(ends, (end, i) -> i + 1 = size(ends) OR starts[i + 1] > end)"
     return edges.select(*KEY, F.expr(f"arrays_zip({opening}, {closing})").cast(SPANS).alias("spans"))
@@ -125,7 +125,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _cut(matcher: Matcher, anchor_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The place of every passage of every text."""
     for batch in batches:
-        for rows in chunks(byte_lengths(batch["text"])):
+        for rows in chunks(byte_lengths(batch["text"]), CHUNK_BYTES):
             for origin, texts in _stretches(Texts.of(batch["text"][rows]), matcher):
                 places = _places(matcher.split(texts), matcher.window, anchor_size, origin)
                 text_numbers = places.pop("text_number")
@@ -177,7 +177,7 @@ def _places(units: Units, window: int, anchor_size: int, origin: int) -> dict[st
 
 def _match(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The duplicate spans of each distinct passage, in its first document and in any later one."""
-    for blocks in whole_groups(batches, "anchor"):
+    for blocks in whole_groups(batches, "anchor", CHUNK_BYTES // 4):
         firsts, has_copies = np.arange(len(blocks)), blocks["copies"].to_numpy() > 1
         lasts = np.where(has_copies, len(blocks) + np.cumsum(has_copies) - 1, firsts)
         texts = Texts.of(blocks["text"].take(np.concatenate([firsts, firsts[has_copies]])))

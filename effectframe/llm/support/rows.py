@@ -49,12 +49,6 @@ def texts_for(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return (ids.listed(documents) if ids.is_small else documents).dropDuplicates(KEY)
 
 
-def fetch(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The inner join on ``KEY``. If the wanted ids are measured to be few, no other document is shuffled."""
-    ids = IdList(wanted, "doc")
-    return (ids.listed(documents) if ids.is_small else documents).join(wanted, KEY)
-
-
 def attach(documents: DataFrame, found: DataFrame) -> DataFrame:
     """The left join on ``KEY``. If the found ids are measured to be few, no other document is shuffled."""
     ids = IdList(found, "doc")
