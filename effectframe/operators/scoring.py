@@ -13,6 +13,8 @@ from effectframe.operators.joins import lookup
 from effectframe.operators.ordering import running_totals
 from effectframe.operators.snapshot import snapshot
 
+_CELLS_PER_BLOCK = 16
+
 
 def score_predictors(df: DataFrame, target: str, predictors: Mapping[str, Column]) -> DataFrame:
     """Each ``predictor``'s ``rmse``, which one null spoils, and ``rmse_present``, which skips nulls."""
@@ -45,33 +47,36 @@ def bootstrap_rmse(
     the ordinary bootstrap, but the table is read once however many resamples there are.
     """
     squares = [f"squares_{number}" for number in range(len(errors))]
-    block = F.pmod(F.xxhash64(F.lit(seed), id_column), n_blocks).alias("block")
-    blocks = snapshot(
-        df.groupBy(block).agg(
-            F.expr("1 AS blocks"),
+    # Rows are hashed into finer cells first, and those dealt out in turn, so that few rows get a block each.
+    cell = F.pmod(F.xxhash64(F.lit(seed), id_column), _CELLS_PER_BLOCK * n_blocks).alias("cell")
+    sums = {name: F.sum(name).alias(name) for name in ["n", *squares]}
+    cells = snapshot(
+        df.groupBy(cell).agg(
+            F.expr("1 AS cells"),
             F.expr("count(*) AS n"),
             *(F.sum(error * error).alias(name) for name, error in zip(squares, errors.values(), strict=True)),
         ),
-        **{name: F.sum(name) for name in ["n", *squares]},
+        **sums,
     )
-    numbered = running_totals(blocks, [], ["block"], ["blocks"]).selectExpr("blocks_upto - 1 AS drawn", "n", *squares)
+    numbered = running_totals(cells, [], ["cell"], ["cells"])
+    blocks = numbered.groupBy(F.expr(f"(cells_upto - 1) % {n_blocks} AS drawn")).agg(*sums.values())
 
-    n_filled = max(blocks.n_rows, 1)
-    draws = df.sparkSession.range(n_resamples * blocks.n_rows).selectExpr(
+    n_filled = max(min(cells.n_rows, n_blocks), 1)
+    draws = df.sparkSession.range(n_resamples * n_filled).selectExpr(
         f"id div {n_filled} AS resample", f"pmod(xxhash64(id, {seed}), {n_filled}) AS drawn"
     )
     resampled = (
-        lookup(draws, blocks.derive(numbered), ["drawn"])
+        lookup(draws, cells.derive(blocks), ["drawn"])
         .groupBy("resample")
         .agg(*(F.expr(f"sqrt(sum({name}) / sum(n)) AS {name}") for name in squares))
     )
 
     tail = (1 - coverage) / 2
-    n_rows = F.lit(blocks.totals["n"] or 0).cast("bigint")
+    n_rows = F.lit(cells.totals["n"] or 0).cast("bigint")
     intervals = {
         model: [
             n_rows.alias("n_rows"),
-            F.sqrt(F.try_divide(F.lit(blocks.totals[name]).cast("double"), n_rows)).alias("rmse"),
+            F.sqrt(F.try_divide(F.lit(cells.totals[name]).cast("double"), n_rows)).alias("rmse"),
             F.expr(f"percentile_disc({tail}) WITHIN GROUP (ORDER BY {name})").alias("rmse_low"),
             F.expr(f"percentile_disc({1 - tail}) WITHIN GROUP (ORDER BY {name})").alias("rmse_high"),
         ]
