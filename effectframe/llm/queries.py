@@ -15,6 +15,7 @@ from effectframe.llm.near_dedup import classify_near_duplicates
 from effectframe.llm.neighbours import build_index, nearest_neighbours
 from effectframe.llm.sharding import assign_shards, grown, place
 from effectframe.llm.suffix_dedup import remove_repeated_bytes
+from effectframe.llm.support.rows import utf8
 from effectframe.llm.tables import is_held_out, read
 from effectframe.llm.toxicity import score_toxicity, train_toxicity
 
@@ -81,7 +82,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's place among forty shards, which its id alone decides, and its shard once one more is added."""
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    text = F.coalesce(utf8("text"), F.lit(b""))
     docs = read(spark, tables_dir, "documents").select(
         "doc_id",
         (F.octet_length(text).cast("long") + presets.RECORD_OVERHEAD_BYTES).alias("size"),
