@@ -20,7 +20,7 @@ from effectframe.sales.splitting import IS_TEST, STANDARD_SPLIT, SplitRule, spli
 from effectframe.sales.staging import CHART_CSV, TIER, load, stage
 from effectframe.sources.csv_lines import CsvLayout
 from effectframe.sources.store import Derived, TableRecipe, TableStore
-from effectframe.sources.tables import LISTING_COLUMNS, SALES_COLUMNS, require_columns
+from effectframe.sources.tables import SALES_COLUMNS, SCHEMAS, require_columns
 
 # The column whose sum serves as the control total of a report table, where that is not its ``rmse``.
 _TOTALLED = {
@@ -78,7 +78,8 @@ def write_report_from_csv(
     with its ``n_rows`` and a control ``total`` of its main column, and the best model's ``caption``.
     """
     records = load_by_header(csv_dir, output)
-    absent = {name: F.lit(None).cast("double") for name in LISTING_COLUMNS if name not in records.columns}
+    declared = SCHEMAS["game_releases"]
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in records.columns}
     written = _write_report_tables(coerce_numeric(records.withColumns(absent), SALES_COLUMNS), output, rule, protocol)
 
     def figures(name: str, table: DataFrame) -> DataFrame:

@@ -95,5 +95,6 @@ def sales_histograms(listings: DataFrame, names: Sequence[str] = HISTOGRAMS) ->
 
 
 def correlations(listings: DataFrame) -> DataFrame:
-    """The correlation matrix of all numeric columns, undefined wherever a value is missing."""
-    return correlation.correlation_matrix(listings, numeric_columns(listings, exclude=[ROW_ID]))
+    """The correlation matrix of all numeric columns that are not labels, undefined wherever a value is missing."""
+    labels = [ROW_ID, "name", "platform", "genre", "publisher"]
+    return correlation.correlation_matrix(listings, numeric_columns(listings, exclude=labels))
