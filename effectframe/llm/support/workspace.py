@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from effectframe.settings import shared_folder
 from effectframe.sources.store import locate
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Nothing reads the shuffles behind a written table again, so Spark may free them at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are worked on in small chunks, so larger batches would only take memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 class Workspace:
@@ -43,11 +49,10 @@ class Workspace:
 
     def _write(self, df: DataFrame, kind: str) -> DataFrame:
         path = f"{self._folder}/{kind}/{next(self._numbers)}"
-        # Nothing reads the shuffles behind a written table again, so Spark may free them at once.
-        before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, True)
-        try:
+        conf = self._spark.conf
+        with ExitStack() as restore:
+            for key, value in _WHILE_WRITING.items():
+                restore.callback(conf.set, key, conf.get(key))
+                conf.set(key, value)
             df.write.parquet(path, compression="zstd")
-        finally:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, before)
         return self._spark.read.schema(df.schema).parquet(path)

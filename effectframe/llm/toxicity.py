@@ -178,13 +178,15 @@ def _occurring(texts: pa.Array, may_matter: np.ndarray | None = None) -> tuple[n
                 keys.append(rows[starts] << _FEATURE_BITS | features[starts])
             if size > 1:
                 in_one_word &= last != ord(" ")
-        found.append(_distinct(np.concatenate(keys), "quicksort"))
-    return np.divmod(_distinct(np.concatenate(found), "stable"), 1 << _FEATURE_BITS)
+        found.append(_tallied(np.concatenate(keys))[0])
+    return np.divmod(_tallied(np.concatenate(found), nearly_sorted=True)[0], 1 << _FEATURE_BITS)
 
 
-def _distinct(keys: np.ndarray, algorithm: str) -> np.ndarray:
-    keys.sort(kind=algorithm)
-    return keys[changes(keys)[:-1]]
+def _tallied(keys: np.ndarray, nearly_sorted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and their counts. The keys are sorted in place."""
+    keys.sort(stable=nearly_sorted)
+    bounds = changes(keys)
+    return keys[bounds[:-1]], np.diff(bounds)
 
 
 def _occurring_slots(features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -200,10 +202,11 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """In how many documents of either label each feature occurs, summed over a bounded stretch of rows at a time."""
 
     def summed(marked: list[np.ndarray]) -> pa.RecordBatch:
-        features, is_toxic = np.divmod(np.sort(np.concatenate(marked)), 2)
+        keys, counts = _tallied(np.concatenate(marked))
+        features, is_toxic = np.divmod(keys, 2)
         bounds = changes(features)
-        toxic = np.diff(bounds_of(is_toxic)[bounds])
-        return pa.record_batch({"feature": features[bounds[:-1]], "clean": np.diff(bounds) - toxic, "toxic": toxic})
+        clean, toxic = (np.diff(bounds_of(counts * (is_toxic == label))[bounds]) for label in (0, 1))
+        return pa.record_batch({"feature": features[bounds[:-1]], "clean": clean, "toxic": toxic})
 
     held = []
     for batch in batches:
