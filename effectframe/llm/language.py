@@ -30,8 +30,8 @@ from effectframe.llm.support.workspace import Workspace
 UNDETERMINED = "und"
 
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
-_TEXT_BYTES = 8 << 20
-_LATTICE_CELLS = 1 << 19
+_TEXT_BYTES = 4 << 20
+_LATTICE_CELLS = 1 << 18
 # The recursion takes a step per byte, so a longer word is spelled in stretches of this size, side by side.
 _STRETCH_BYTES = 1024
 
