@@ -29,6 +29,7 @@ from effectframe.llm.support.workspace import Workspace
 from effectframe.settings import shuffle_partitions
 
 _LLOYD_STEPS = 12
+_SMALL_CELL_ROWS = 256
 _DISTANCES_AT_ONCE = 1 << 21
 
 
@@ -119,7 +120,7 @@ def build_index(
 ) -> VectorIndex:
     """Index all vectors under a tree that is fitted on a sample of at most ``sample_values`` numbers.
 
-    A task searches about ``cell_values`` numbers at a time. Rows take no part if their id is null,
+    A task searches up to ``cell_values`` numbers at a time. Rows take no part if their id is null,
     or if their vector is null, all zero, holds a null or non-finite number or has another length
     than most. Repeated rows are indexed as often as they occur. An empty table gives an empty index.
     """
@@ -135,7 +136,8 @@ def build_index(
         filed = work.keep(usable.withColumn("leaf", leaf("vector")))
     sizes = dict(filed.groupBy("leaf").count().collect())
     leaf_bounds = bounds_of([sizes.get(leaf, 0) for leaf in tree.leaves.values()])
-    cell_rows = max(cell_values // length, 1)
+    rows_per_task = max(n_rows // shuffle_partitions(vectors.sparkSession), _SMALL_CELL_ROWS)
+    cell_rows = min(rows_per_task, max(cell_values // length, 1))
     bounds = constant(leaf_bounds.tolist(), "array<long>")
     first, end = bounds[F.col("leaf")], bounds[F.col("leaf") + 1]
     cell = F.floor((first + F.pmod(F.xxhash64("id"), end - first)) / cell_rows)
