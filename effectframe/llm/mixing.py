@@ -85,8 +85,8 @@ def mix_sources(
 
     Words are the runs between ASCII white space; texts that are null or have none are never taken.
     Null is a source like any other. A source without a positive weight gives nothing, and weights
-    given twice add up. Equal bids go to the source that sorts first, null last. Repeated rows and
-    rows without an id count like any others.
+    given twice add up. Equal bids go to the source that sorts first, null last. Ids are integers;
+    repeated rows and rows without an id count like any others.
     """
     if min(max_epochs, n_shards, blocks_per_shard) < 1 or (budget or 0) < 0:
         raise ValueError("Epochs, shards and blocks must be positive, and the budget not negative.")

@@ -74,8 +74,8 @@ def classify_near_duplicates(
     null comes after all others. Unlike texts under one id stay in classes of their own.
     """
     rows = _with_classes(docs, similarity, id_column, text_column)
-    class_id = F.nullif(F.coalesce("leader.doc", "doc"), F.lit(LAST_ID))
-    return unpack(rows, class_id=F.coalesce(class_id, "id"), class_size=F.coalesce("class_size", F.lit(1)))
+    class_id = F.coalesce(F.nullif("leader.doc", F.lit(LAST_ID)), "id")
+    return unpack(rows, class_id=class_id, class_size=F.coalesce("class_size", F.lit(1)))
 
 
 def drop_near_duplicates(
