@@ -20,21 +20,36 @@ from effectframe.operators.snapshot import snapshot
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per pair ``col_a < col_b``, correlated over the ``n_pairs`` rows that have both.
 
-    One scan reduces the rows to their moments per pattern of nulls, all pairs side by side. A pair's
-    moments are then pooled from the patterns that have both of its columns.
+    One scan reduces each column's values to their moments per pattern of nulls, next to their
+    covariances with half of the other columns. All pairs in one group would be too wide for Spark to
+    compile. A pair's moments are then pooled from the patterns that have both of its columns.
     """
-    names = sorted(columns)
-    pairs = list(combinations(range(len(names)), 2))
-    values = [f"x{slot}" for slot in range(len(names))]
-    moments = ", ".join(map("struct(avg({0}) AS mean, var_pop({0}) AS var, min({0}) min, max({0}) max)".format, values))
-    patterns = _as_values(df, names).groupBy(*map(F.isnull, values)).agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"array({moments}) AS moments"),
-        F.array(*(F.covar_pop(values[a], values[b]) for a, b in pairs)).cast("array<double>").alias("covariances"),
+    names, n_columns = sorted(columns), len(columns)
+    flags = [f"shiftleft(bigint(x{slot} IS NULL), {slot % 64})" for slot in range(n_columns)]
+    pattern = {f"nulls_{first}": F.expr(" | ".join(flags[first : first + 64])) for first in range(0, n_columns, 64)}
+    values = _as_values(df, names).selectExpr("*", "array(*) AS row").withColumns(pattern)
+    partners = (F.expr(f"get(row, (slot + {step}) % {n_columns})") for step in range(1, max(n_columns // 2, 1) + 1))
+    moments = F.struct(
+        F.count("*").alias("n"),
+        *(F.expr(moment) for moment in ("avg(x) AS mean", "var_pop(x) AS var", "min(x) AS min", "max(x) AS max")),
+        F.array(*(F.covar_pop("x", partner) for partner in partners)).alias("covariances"),
     )
-    slots = [{"pair": pair, "a": a, "b": b, "col_a": names[a], "col_b": names[b]} for pair, (a, b) in enumerate(pairs)]
-    parts = patterns.select("*", F.inline(constant(slots, "array<struct<pair int, a int, b int>>")))
-    parts = parts.selectExpr("pair", "n", "moments[a] AS x", "moments[b] AS y", "covariances[pair] AS covariance")
+    patterns = (
+        values.selectExpr("*", "posexplode(row) AS (slot, x)")
+        .where("x IS NOT NULL")
+        .groupBy(*pattern, "slot")
+        .agg(moments.alias("moments"))
+        .groupBy(*pattern)
+        .agg(F.expr("map_from_entries(collect_list(struct(slot, moments))) AS moments"))
+    )
+
+    slots = []
+    for pair, (a, b) in enumerate(combinations(range(n_columns), 2)):
+        own, other = (a, b) if b - a <= n_columns // 2 else (b, a)
+        slots.append({"pair": pair, "own": own, "other": other, "col_a": names[a], "col_b": names[b]})
+    parts = patterns.select("*", F.inline(constant(slots, "array<struct<pair int, own int, other int>>")))
+    covariance = f"moments[own].covariances[pmod(other - own, {n_columns}) - 1] AS covariance"
+    parts = parts.selectExpr("pair", "moments[own].n AS n", "moments[own] AS x", "moments[other] AS y", covariance)
 
     spreads = (f"sqrt({pooled_products_sql('n', f'{x}.mean', f'{x}.mean', f'n * {x}.var')})" for x in "xy")
     correlation = f"try_divide({pooled_products_sql('n', 'x.mean', 'y.mean', 'n * covariance')}, {' * '.join(spreads)})"
