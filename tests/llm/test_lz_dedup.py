@@ -90,8 +90,8 @@ def test_a_text_of_several_chunks_loses_a_passage_at_their_seam(spark):
     assert check(spark, [(1, seam), (2, long_text), (3, "x" * 3_000_000)], 50)[2].n_removed > 50
 
 
-def test_kept_text_keeps_its_white_space_and_other_columns_pass(spark):
-    docs = with_clashing_columns(documents(spark, [(1, "a b c"), (2, "x\ty a b  c\nz")]), "n_words")
+def test_kept_text_keeps_its_white_space_and_other_columns_pass(either_spark):
+    docs = with_clashing_columns(documents(either_spark, [(1, "a b c"), (2, "x\ty a b  c\nz")]), "n_words")
     result = remove_repeated_passages(docs, 3).orderBy("doc_id")
     assert [row.kept_text for row in result.collect()] == ["a b c", "x\ty \nz"]
     assert_clashing_columns_survive(result)
