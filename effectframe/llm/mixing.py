@@ -53,8 +53,10 @@ class Mix:
         """The input rows, each as often as the mix takes it. The one that a source's last block cuts is rounded."""
         copies = F.expr("explode(array_repeat(0, int(round(try_divide(taken, size)))))")
         identity = F.struct(*KEY, "source").alias("identity")
-        distinct_rows = self._rows.select(identity, ROW).dropDuplicates(["identity"])
-        return unpack(self._with_taken().select(identity, copies).join(distinct_rows, "identity"))
+        wanted = self._with_taken().select(identity, copies)
+        # With keys of exactly one type, the join can use the shuffle that made the rows distinct.
+        rows = self._rows.select(identity.cast(wanted.schema["identity"].dataType), ROW)
+        return unpack(wanted.join(rows.dropDuplicates(["identity"]), "identity"))
 
     def _with_taken(self) -> DataFrame:
         # A source's bids fall from block to block, so the blocks that won are its first ones.
