@@ -56,6 +56,7 @@ def format_chats(
     * ``n_repeated`` and ``n_new``: how many turns of either kind it holds.
     * ``loss_spans``: the half-open ranges of code points that are the texts of new assistant turns.
     * ``over_budget``: whether one new turn, which is never cut, was too long even without history.
+    * ``section``: the run of ``section_turns`` turns that its new ones are in, and ``is_split``: if there are others.
 
     No task gathers more than ``section_turns`` new turns of a conversation, so a window also ends
     at every multiple of that.
@@ -81,6 +82,8 @@ def format_chats(
         "before[n_pinned] + before[stop] - before[recalled] AS n_tokens",
         "n_pinned + first - recalled AS n_repeated",
         "stop - first AS n_new",
+        "section",
+        "is_split",
     )
     head, tail = len(f"{TURN_START}assistant{TEXT_START}"), len(TURN_END)
     targets = "filter(sequence(n_repeated, size(turns) - 1), i -> turns[i].is_target)"
@@ -93,6 +96,8 @@ def format_chats(
         "n_new",
         f"transform({targets}, i -> struct(offsets[i] + {head} AS start, offsets[i + 1] - {tail} AS end)) loss_spans",
         f"n_tokens > {budget} AS over_budget",
+        "section",
+        "is_split",
     )
 
 
@@ -132,8 +137,9 @@ def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataF
 
     gathered = F.expr("sort_array(collect_list(struct(is_own, message, may_open))) AS rows")
     return (
-        short.unionByName(long)
-        .groupBy("conv_id", "section")
+        short.withColumn("is_split", F.lit(False))
+        .unionByName(long.withColumn("is_split", F.lit(True)))
+        .groupBy("conv_id", "section", "is_split")
         .agg(gathered, F.expr("int(count_if(NOT is_own)) AS n_lent"))
         .selectExpr("*", "rows.message messages", "int(rows[0].may_open AND rows[0].message.role = 'system') n_system")
     )

@@ -109,11 +109,13 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     lines = F.transform(new_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     masked = loss_texts(F.col("text"), F.col("loss_spans"))
     read_back = F.struct("first_turn", lines.alias("turns"), masked.alias("loss"))
-    conversations = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("windows"), F.sum(F.length("text")).alias("formatted_chars")
-    )
+    in_order = F.sort_array(F.collect_list(read_back)).alias("windows")
+    n_chars = F.sum(F.length("text")).alias("formatted_chars")
+    # The windows of an unsplit conversation already lie in one task, so only the others are shuffled again.
+    unsplit = windows.where("NOT is_split").groupBy("conv_id", "section", "is_split").agg(in_order, n_chars)
+    split = windows.where("is_split").groupBy("conv_id").agg(in_order, n_chars)
     turns, loss = F.flatten("windows.turns"), F.array_join(F.flatten("windows.loss"), "")
-    return conversations.select(
+    return split.union(unsplit.select(split.columns)).select(
         "conv_id",
         F.size(turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),

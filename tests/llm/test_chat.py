@@ -98,6 +98,12 @@ def test_odd_rows_come_back_exactly(spark, section_turns):
     assert digests_of(format_chats(turns, budget=40, section_turns=section_turns)) == digests_by_hand(rows)
 
 
+def test_unsplit_conversations_are_formatted_and_regrouped_in_one_shuffle(spark, medium_tables):
+    windows = format_chats(read(spark, medium_tables, "conversations")).where("NOT is_split")
+    regrouped = windows.groupBy("conv_id", "section", "is_split").agg(F.collect_list("text"))
+    assert regrouped._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table_gives_no_windows(spark):
     assert format_chats(table(spark, [], SCHEMA)).collect() == []
 
