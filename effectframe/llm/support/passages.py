@@ -62,14 +62,18 @@ def with_duplicate_spans(documents: DataFrame, matcher: Matcher, job: str) -> Da
     return attach(documents, spans).withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
-def _find_spans(texts: DataFrame, matcher: Matcher, anchor_sizes: list[int], work: Workspace) -> DataFrame:
+def _find_spans(
+    texts: DataFrame, matcher: Matcher, anchor_sizes: list[int], work: Workspace, are_crowded: bool = False
+) -> DataFrame:
     """The ``start`` and ``end`` of duplicate spans, which may overlap, under the ``KEY`` of their text."""
     anchor_size, *longer = anchor_sizes
     places = work.store(texts.mapInArrow(partial(_cut, matcher, anchor_size), _PLACES))
     anchors = places.groupBy("anchor").agg(F.expr("count(*) AS n_places"), F.expr("any(anchor_recurs) AS recurs"))
     shared = work.store(anchors.where("n_places > 1 OR recurs").drop("recurs"))
     places = work.store(salted_join(places.drop("anchor_recurs"), shared, "anchor", size="n_places"))
-    passages = work.store(_distinct_passages(texts, places))
+    # Nearly every crowded passage shares a longer anchor too, so sifting those before the join would not pay.
+    holders = texts.dropDuplicates(KEY) if are_crowded else texts_for(texts, places)
+    passages = work.store(_distinct_passages(holders, places))
 
     # A block must fit in memory, and unless it is tiny must be no more than a part of one task's share.
     limit = min(max(places.count() // count_pieces(places), _TINY_BLOCK), matcher.block_passages)
@@ -87,7 +91,7 @@ def _find_spans(texts: DataFrame, matcher: Matcher, anchor_sizes: list[int], wor
     return spans.selectExpr(*KEY, "start + span.start AS start", "start + span.end AS end")
 
 
-def _distinct_passages(texts: DataFrame, places: DataFrame) -> DataFrame:
+def _distinct_passages(holders: DataFrame, places: DataFrame) -> DataFrame:
     """Each distinct passage with its ``text``, its number of ``copies`` and its first and last document."""
     distinct = places.groupBy("anchor", "digest", "n_places").agg(
         F.min(F.struct(*KEY, "start", "size")).alias("first"),
@@ -98,7 +102,7 @@ def _distinct_passages(texts: DataFrame, places: DataFrame) -> DataFrame:
     wanted = distinct.groupBy("first.doc", "first.variant").agg(
         F.collect_list(F.struct(*facts, "first.start", "first.size")).alias("wanted")
     )
-    found = texts_for(texts, places).join(wanted, KEY).selectExpr("doc", "text", "inline(wanted)")
+    found = holders.join(wanted, KEY).selectExpr("doc", "text", "inline(wanted)")
     return found.selectExpr(*facts, "doc AS first_doc", "substring(text, start + 1, size) AS text")
 
 
@@ -106,11 +110,15 @@ def _match_crowded(passages: DataFrame, matcher: Matcher, anchor_sizes: list[int
     """Match the first and last copies of passages as a corpus of their own, with longer anchors."""
     passages = passages.withColumn("variant", F.col("digest"))
     stand_ins = "explode(if(copies > 1, array(first_doc, last_doc), array(first_doc))) AS doc"
-    spans = _merged(_find_spans(passages.selectExpr(stand_ins, "variant", "text"), matcher, anchor_sizes, work))
-    for doc, found in {"first_doc": "in_first", "last_doc": "in_later"}.items():
-        passages = passages.join(spans.toDF(doc, "variant", found), [doc, "variant"], "left")
-        passages = passages.withColumn(found, F.coalesce(found, F.array().cast(SPANS)))
-    return passages.select("anchor", "digest", "first_doc", "copies", "in_first", "in_later")
+    texts = passages.selectExpr(stand_ins, "variant", "text")
+    # A variant is one short passage, so a single shuffle serves both aggregations and the join.
+    spans = _merged(_find_spans(texts, matcher, anchor_sizes, work, are_crowded=True).repartition("variant"))
+    found = spans.groupBy("variant").agg(F.expr("map_from_entries(collect_list(struct(doc, spans))) AS by_doc"))
+    in_copies = (
+        F.coalesce(F.try_element_at("by_doc", F.col(doc)), F.array().cast(SPANS)).alias(name)
+        for doc, name in {"first_doc": "in_first", "last_doc": "in_later"}.items()
+    )
+    return passages.join(found, "variant", "left").select("anchor", "digest", "first_doc", "copies", *in_copies)
 
 
 def _merged(spans: DataFrame) -> DataFrame:
