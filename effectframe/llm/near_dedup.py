@@ -7,7 +7,8 @@
    all copies, however many there are, while each text moves once.
 3. A bucket that still holds several classes, from several tiles, may hide a link. Its nodes leave it
    if too few of their shingles occur in any other class: that rules out mere shared boilerplate.
-4. The near misses that remain are checked block against block, so that no candidate is dropped.
+4. The near misses that remain form *families*, which are checked block against block, so that no
+   candidate is dropped. A large family that only small buckets hold together is checked bucket by bucket.
 
 Pairs are never listed: a tile returns only enough links to connect each of its classes.
 """
@@ -133,7 +134,7 @@ class _Linker:
             suspects = self._unsettled(self._viable(suspects, candidates))
         if suspects.isEmpty():
             return roots
-        late_links = self._verify(self._pair_blocks(suspects).join(candidates.drop("tiles"), "node"))
+        late_links = self._verify(self._meetings(suspects).join(candidates.drop("tiles"), "node"))
         return connected_components(late_links.union(roots), self.work)
 
     def _deal_to_hubs(self, members: DataFrame) -> DataFrame:
@@ -158,6 +159,8 @@ class _Linker:
             F.min("class").alias("least_class"),
             F.min("weight").alias("least_weight"),
             F.count("*").alias("n_members"),
+            (F.sum(_load()) <= self.similarity.tile_shingles).alias("fits_tile"),
+            F.bit_xor(F.xxhash64("node")).alias("membership"),
         )
         return self.work.store(salted_join(members, buckets.where("is_open"), "bucket", size="n_members"))
 
@@ -174,8 +177,25 @@ class _Linker:
         best_partner = F.greatest("overlap", "least_weight")
         return bounded.where(self.similarity.is_reached(F.col("overlap"), F.col("weight"), best_partner))
 
-    def _pair_blocks(self, suspects: DataFrame) -> DataFrame:
-        """``tiles`` in which any two suspects meet that buckets connect, unless both are of the largest class there."""
+    def _meetings(self, suspects: DataFrame) -> DataFrame:
+        """``tiles`` in which any two suspects of different classes meet if they share a bucket.
+
+        Pairing blocks copies a text once per block of its family, and a chain of overlapping texts is
+        one family however long it is. Where that exceeds a copy per band, each small bucket is a tile
+        of its own instead, and only the large ones still make families.
+        """
+        nodes, sizes = self._families(suspects)
+        sprawls = F.col("n_stray") > self.similarity.n_bands
+        if sizes.where(sprawls).isEmpty():
+            return _pair_blocks(nodes, sizes)
+        sprawling = salted_join(nodes, sizes.where(sprawls), "family", size="n_nodes")
+        sprawling = self.work.store(suspects.join(sprawling, "node", "semi"))
+        small_buckets = sprawling.where("fits_tile").groupBy("node").agg(F.collect_set("membership").alias("tiles"))
+        large_buckets = _pair_blocks(*self._families(sprawling.where("NOT fits_tile")))
+        return _pair_blocks(nodes, sizes.where(~sprawls)).union(small_buckets).union(large_buckets)
+
+    def _families(self, suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The nodes with the ``family`` that buckets join them to, and how many blocks each family fills."""
         families = connected_components(suspects.select("class", "least_class"), self.work)
         nodes = suspects.selectExpr("node", "weight", "class", "class AS family").distinct()
         nodes = self.work.store(relabel(nodes, "family", families))
@@ -183,14 +203,11 @@ class _Linker:
         nodes = salted_join(nodes, largest.agg(F.expr("max(struct(count, class)).class AS main")), "family")
         nodes = self.work.store(nodes.withColumn("is_stray", F.expr("class != main")))
         is_stray, block_load = F.col("is_stray"), self._tile_load(nodes) / 2
-        sizes = nodes.groupBy("family").agg(
-            _n_blocks(is_stray, block_load).alias("n_stray"), _n_blocks(~is_stray, block_load).alias("n_main")
+        return nodes, nodes.groupBy("family").agg(
+            _n_blocks(is_stray, block_load).alias("n_stray"),
+            _n_blocks(~is_stray, block_load).alias("n_main"),
+            F.count("*").alias("n_nodes"),
         )
-        block = "if(is_stray, pmod(xxhash64(node), n_stray), n_stray + pmod(xxhash64(node), n_main))"
-        partners = "array_remove(sequence(0L, n_stray + if(is_stray, n_main, 0) - 1), block)"
-        tiles = f"transform({partners}, other -> xxhash64(family, least(block, other), greatest(block, other)))"
-        blocks = salted_join(nodes, sizes, "family").withColumn("block", F.expr(block))
-        return blocks.selectExpr("node", f"{tiles} AS tiles")
 
     def _tile_load(self, nodes: DataFrame) -> float:
         """How much a tile holds: as much as it may, or down to a tenth of that where tasks would otherwise idle."""
@@ -203,6 +220,15 @@ class _Linker:
         return tiled.mapInArrow(partial(_links, self.similarity), "node long, other long")
 
 
+def _pair_blocks(nodes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``tiles`` in which any two nodes of a family in ``sizes`` meet, unless both are of its main class."""
+    block = "if(is_stray, pmod(xxhash64(node), n_stray), n_stray + pmod(xxhash64(node), n_main))"
+    partners = "array_remove(sequence(0L, n_stray + if(is_stray, n_main, 0) - 1), block)"
+    tiles = f"transform({partners}, other -> xxhash64(family, least(block, other), greatest(block, other)))"
+    blocks = salted_join(nodes, sizes, "family", size="n_nodes").withColumn("block", F.expr(block))
+    return blocks.selectExpr("node", f"{tiles} AS tiles")
+
+
 def _load() -> Column:
     return F.col("weight") + _DOCUMENT_LOAD
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from effectframe.llm import queries
+from effectframe.llm import near_dedup, queries
 from effectframe.llm.bag_minhash import Bags, signatures
 from effectframe.llm.near_dedup import Similarity, classify_near_duplicates, drop_near_duplicates
 from effectframe.llm.tables import read
@@ -68,6 +68,26 @@ def test_no_link_is_lost_among_near_misses_however_tiles_are_cut(spark, tile_shi
     assert {row.class_id: row.class_size for row in found} == Counter(expected.values())
 
 
+def test_a_long_chain_of_near_misses_keeps_its_links_without_pairing_all_blocks(spark, monkeypatch):
+    words, rng = prose(1, 8000).split(), np.random.default_rng(0)
+    chain = [" ".join(words[start : start + 100]) for start in np.cumsum(rng.integers(6, 15, 500))]
+    # A dense family hangs on the chain's end, and a small one stands apart.
+    dense = [edited(chain[-1], seed, 1 + seed % 3) for seed in range(40)]
+    apart = [edited(prose(2, 100), seed, 1 + seed % 3) for seed in range(20)]
+    rows = list(enumerate([*chain, *dense, *apart]))
+
+    copies, verify = [], near_dedup._Linker._verify
+
+    def counting(linker, texts):
+        copies.append(texts.selectExpr("sum(size(tiles))").first()[0])
+        return verify(linker, texts)
+
+    monkeypatch.setattr(near_dedup._Linker, "_verify", counting)
+    found = classify_near_duplicates(documents(spark, rows), Similarity(tile_shingles=1500)).collect()
+    assert {row.doc_id: row.class_id for row in found} == brute_force(rows)
+    assert len(copies) == 2 and copies[-1] < 10 * len(rows)
+
+
 def test_odd_rows_get_their_stated_classes_and_one_of_each_stays(spark):
     long_text = prose(1, 200_000)
     classes = [
