@@ -26,28 +26,46 @@ from effectframe.settings import session_builder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones, finds toxic."""
+    """Drop the documents that a classifier, trained on the labelled ones, finds toxic.
+
+    Each row is judged by its whole text alone, so repeated rows share their fate. Null and empty texts
+    get the score of a text without telling n-grams, and a score at the threshold is toxic.
+    """
     model = train_toxicity(docs, read(spark, sf_dir, "labels").where(~is_held_out()))
     return unpack(score_toxicity(_shielded(docs), model).where(F.col("toxicity") < presets.TOXICITY_THRESHOLD))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Whole texts are compared. Repeated rows are copies, and so are all texts without words. Null texts
+    all stay, and a null id comes after all others.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item, since the text around a question often gives away its answer."""
+    """Drop the documents that quote a benchmark item, since the text around a question often gives away its answer.
+
+    Each row is judged by its whole text alone. Null and empty texts stay, and an empty benchmark drops nothing.
+    """
     return unpack(decontaminate(_shielded(docs), read(spark, sf_dir, "benchmark")).where("NOT contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight's share of the words."""
+    """Repeat or leave out documents until each source has its weight's share of the words.
+
+    Documents are never cut, and those without words are left out. Null is a source like any other,
+    repeated rows count as often as they occur, and equal bids go to the source that sorts first.
+    """
     return mix_sources(docs, presets.cycling_weights(docs)).whole_documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's region, rack, shard and slot."""
+    """Add each document's region, rack, shard and slot.
+
+    Every row stays. Rows of one id, null included, share a shard and get slots of their own.
+    """
     return assign_shards(docs, presets.SHARDS)
 
 
@@ -65,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     All columns pass through, except that the four of the last stage replace any of their names.
     Null texts pass the filters and leave in the mix, as all texts without words do. Repeated rows
-    are copies. Null ids and sources are kept, and an empty table gives an empty result.
+    are copies. Null ids and sources are kept, and every stage leaves an empty table empty.
     """
     docs = read(spark, sf_dir, "documents")
     with Workspace(spark, "corpus-pipeline") as work:

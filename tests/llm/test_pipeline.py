@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from effectframe.sources.tables import table_path
 from tests.llm.corpus import assert_clashing_columns_survive, edited, prose, table, with_clashing_columns
@@ -41,6 +43,24 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert_clashing_columns_survive(docs)
 
 
+@pytest.mark.parametrize(
+    ("name", "removed"),
+    [("toxicity", [4]), ("near_dedup", [2, 4, 5]), ("decontamination", [4]), ("mixing", [0, 1, 2]), ("sharding", [])],
+)
+def test_each_stage_alone_treats_odd_rows_as_stated(spark, tmp_path, name, removed):
+    # "zorgwump" stands in for an insult. The second long text has it and a benchmark item at its very end.
+    long_text, item = prose(1, 60_000), prose(2, 12)
+    texts = [None, "", " \n", long_text, f"{long_text} {item} zorgwump", prose(3, 30)]
+    odd = [*((n, text, None) for n, text in enumerate(texts)), (5, texts[5], None), (None, prose(4, 30), None)]
+    labelled = [(n, prose(n, 20) + " zorgwump" * (n % 4 == 0), None) for n in range(100, 300)]
+    labels = [(n, int(n % 4 == 0)) for n in range(100, 300)]
+    docs = write_corpus(spark, tmp_path, odd + labelled, labels, [(1, item), (None, None)])
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    kept = Counter(row.doc_id for row in result.where("doc_id IS NULL OR doc_id < 100").collect())
+    assert kept == Counter(row[0] for row in odd) - Counter(removed)
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     docs = write_corpus(spark, tmp_path, [], [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
