@@ -5,6 +5,9 @@ into blocks of equally many words. Block k bids the quotient ``target / (2k + 1)
 bids win the seats. Any run of consecutive seats is itself in proportion, so cutting the seats into
 shards gives every shard an integer quota for each source, filled by that source's next blocks.
 
+Blocks stay small, so the seats grow in number with the corpus. To count each source's seats, only the
+bids near the last seat need ranking. All bids are ranked only where the seats themselves are asked for.
+
 Texts are read once, to count their words. All other steps are DataFrame operations on numbers.
 """
 
@@ -12,8 +15,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.llm.support.rows import KEY, ROW, column, pack_documents, unpack
@@ -24,6 +28,9 @@ from effectframe.operators.joins import join_null_safe, lookup
 from effectframe.operators.ordering import number_rows, running_totals
 from effectframe.operators.snapshot import Snapshot, snapshot
 
+# Targets are met to about a block, so a block is small both in words and next to the least target.
+_MAX_BLOCK_WORDS, _MIN_BLOCKS_PER_TARGET = 128, 100
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -32,7 +39,9 @@ class Mix:
     block_words: int
     _rows: DataFrame
     _placed: DataFrame
-    _seats: DataFrame
+    _won: Snapshot
+    _n_seats: int
+    _n_shards: int
     _max_epochs: int
 
     def quotas(self) -> DataFrame:
@@ -58,12 +67,15 @@ class Mix:
         rows = self._rows.select(identity.cast(wanted.schema["identity"].dataType), ROW)
         return unpack(wanted.join(rows.dropDuplicates(["identity"]), "identity"))
 
+    @cached_property
+    def _seats(self) -> DataFrame:
+        return _apportion(_pieces(self._placed, self.block_words, self._max_epochs), self._n_seats, self._n_shards)
+
     def _with_taken(self) -> DataFrame:
         # A source's bids fall from block to block, so the blocks that won are its first ones.
-        won = snapshot(self._seats.groupBy("source").agg((F.count("*") * self.block_words).alias("won")))
         in_epoch = "least(greatest(coalesce(won, 0) - epoch * source_size - offset, 0), size)"
         taken = f"aggregate(sequence(0, {self._max_epochs - 1}), 0L, (taken, epoch) -> taken + {in_epoch})"
-        return lookup(self._placed, won, ["source"]).withColumn("taken", F.expr(taken))
+        return lookup(self._placed, self._won, ["source"]).withColumn("taken", F.expr(taken))
 
 
 def mix_sources(
@@ -82,7 +94,9 @@ def mix_sources(
 
     ``weights`` has the columns ``source`` and ``weight``. No target exceeds ``max_epochs`` times its
     source's size; the excess is shared among the other sources by weight. A source's words come to
-    about one block of its target, and there are at most ``n_shards * blocks_per_shard`` blocks.
+    about one block of its target. There are about ``n_shards * blocks_per_shard`` blocks, or as many
+    more as keep a block within 128 words and a hundredth of the least positive target. Words are never
+    cut, so a target below one word may come to nothing.
     The same seed gives the same mix, however the input is partitioned.
 
     Words are the runs between ASCII white space; texts that are null or have none are never taken.
@@ -104,13 +118,15 @@ def mix_sources(
         placed = work.keep(lookup(shuffled.drop("draw"), sources, ["source"]))
 
         total = round(sources.totals["words"] or 0)
-        block_words = max(math.ceil(total / (n_shards * blocks_per_shard)), 1)
-        seats = _apportion(_pieces(placed, block_words, max_epochs), round(total / block_words), n_shards)
-        return Mix(block_words, rows, placed, work.keep(seats), max_epochs)
+        finest = math.floor((sources.totals["least"] or 0) / _MIN_BLOCKS_PER_TARGET)
+        block_words = max(min(math.ceil(total / (n_shards * blocks_per_shard)), _MAX_BLOCK_WORDS, finest), 1)
+        n_seats = round(total / block_words)
+        won = _words_won(sources, block_words, n_seats, max_epochs)
+        return Mix(block_words, rows, placed, won, n_seats, n_shards, max_epochs)
 
 
 def _targets(sized: DataFrame, weights: DataFrame, budget: int | None, max_epochs: int) -> Snapshot:
-    """Each source's ``source_size`` and ``target``, with the sum of the targets as ``words``."""
+    """Each source's ``source_size`` and ``target``, with the targets' sum, ``words``, and ``least`` positive one."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.where("weight > 0 AND NOT isnan(weight)").groupBy("source")
     sources = join_null_safe(sizes, weights.agg(F.sum("weight").cast("double").alias("weight")), ["source"])
@@ -124,7 +140,32 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: int | None, max_epoch
     left, sharing = budget - F.expr("cap_upto - cap"), F.expr("weight_total - weight_upto + weight")
     level = filled.agg(F.max(left / sharing)).first()[0] or 0.0
     target = F.least(F.col("cap").cast("double"), F.zeroifnull("weight") * level)
-    return snapshot(sources.frame.select("source", "source_size", target.alias("target")), words=F.sum("target"))
+    targets = sources.frame.select("source", "source_size", target.alias("target"))
+    return snapshot(targets, words=F.sum("target"), least=F.expr("min(if(target > 0, target, NULL))"))
+
+
+def _words_won(sources: Snapshot, block_words: int, n_seats: int, max_epochs: int) -> Snapshot:
+    """The words in the seats that each source has ``won``, at a cost that does not depend on the number of seats."""
+    n_blocks = F.expr(f"(source_size * {max_epochs} + {block_words - 1}) div {block_words}")
+    bidders = sources.frame.where("target > 0").withColumn("n_blocks", n_blocks)
+
+    def n_bids(scale: float) -> Column:
+        return F.floor(F.least(F.col("target") * (max(scale, 0) / block_words) + 0.5, "n_blocks"))
+
+    # Rounding all targets at one scale counts the bids above one quotient. Two scales enclose the last seat's.
+    margin = (sources.n_rows + 1) / max(n_seats, 1)
+    while True:
+        counted = bidders.withColumns({"sure": n_bids(1 - margin), "most": n_bids(1 + margin)})
+        bounds = snapshot(counted, sure=F.zeroifnull(F.sum("sure")), most=F.zeroifnull(F.sum("most")))
+        if bounds.totals["most"] >= n_seats:
+            break
+        margin *= 4
+
+    blocks = "explode(sequence(sure, least(most, n_blocks - 1))) AS block"
+    close = bounds.frame.where("sure < n_blocks").selectExpr("source", "target", blocks)
+    winners = _highest_bids(close, n_seats - bounds.totals["sure"]).selectExpr("source", "1L AS seats")
+    seats = bounds.frame.selectExpr("source", "sure AS seats").unionByName(winners)
+    return snapshot(seats.groupBy("source").agg((F.sum("seats") * block_words).alias("won")))
 
 
 def _pieces(placed: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
@@ -141,7 +182,12 @@ def _pieces(placed: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
 
 def _apportion(pieces: DataFrame, n_seats: int, n_shards: int) -> DataFrame:
     """The blocks with the highest quotients, each with its ``seat`` from 1 and its ``shard``."""
-    bids = pieces.where("edge >= 0").selectExpr("source", "block", "target / (2 * block + 1) AS quotient")
-    ranked = number_rows(bids, [F.desc("quotient"), F.asc_nulls_last("source"), "block"], "seat")
     shard = f"int((seat - 1) * {n_shards} div {max(n_seats, 1)}) AS shard"
-    return ranked.where(F.col("seat") <= n_seats).selectExpr("source", "block", "seat", shard)
+    return _highest_bids(pieces.where("edge >= 0"), n_seats).selectExpr("source", "block", "seat", shard)
+
+
+def _highest_bids(blocks: DataFrame, n_seats: int) -> DataFrame:
+    """The ``n_seats`` of the given blocks that bid most, each with its ``seat`` from 1."""
+    bids = blocks.selectExpr("source", "block", "target / (2 * block + 1) AS quotient")
+    ranked = number_rows(bids, [F.desc("quotient"), F.asc_nulls_last("source"), "block"], "seat")
+    return ranked.where(F.col("seat") <= n_seats)

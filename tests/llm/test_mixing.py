@@ -85,6 +85,34 @@ def test_the_seed_and_not_the_partitioning_decides(odd_mix):
     assert Counter(mix_sources(docs, seed=1, **arguments).summary().collect()) != chosen
 
 
+def mix_of_sizes(spark, sizes, weights, **options):
+    rows = [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())]
+    weight_table = table(spark, weights.items(), "source string, weight double")
+    return mix_sources(table(spark, rows, SCHEMA), weight_table, **options)
+
+
+def test_a_tiny_source_beside_a_very_large_one_meets_its_target(spark):
+    mix = mix_of_sizes(spark, {"large": 1_000_000, "tiny": 2}, {"large": 1, "tiny": 1})
+    assert by_source(mix.summary().collect(), "taken") == {"large": 999_996, "tiny": 6}
+    assert Counter(row.source for row in mix.whole_documents().collect()) == {"large": 1, "tiny": 3}
+
+
+def test_every_source_of_a_long_tail_gets_its_words(spark):
+    sizes = {f"site {n}": 3 for n in range(45_000)}
+    assert by_source(mix_of_sizes(spark, sizes, dict.fromkeys(sizes, 1)).summary().collect(), "taken") == sizes
+
+
+def test_seats_that_a_used_up_source_cannot_fill_go_to_the_next_bids(spark):
+    sizes = {"used up": 20_000} | {f"site {n}": 1000 for n in range(10)}
+    weights = dict.fromkeys(sizes, 1) | {"used up": 1000}
+    mix = mix_of_sizes(spark, sizes, weights, budget=70_040, n_shards=2, blocks_per_shard=5)
+    seats = {"used up": 6000} | {f"site {n}": 100 + (n < 4) for n in range(10)}
+    assert mix.block_words == 10 and by_source(mix.quotas().collect(), "n_blocks") == seats
+    assert by_source(mix.summary().collect(), "taken") == {source: 10 * n for source, n in seats.items()}
+    pieces = mix.pieces().selectExpr("source", "end_word - first_word AS words").collect()
+    assert by_source(pieces, "words") == {source: 10 * n for source, n in seats.items()}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, "a")]])
 def test_no_words_give_an_empty_mix(spark, rows):
     mix = mix_sources(table(spark, rows, SCHEMA), table(spark, [("a", 1)], "source string, weight int"))
