@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from effectframe.llm.support.arrays import GOLDEN, bounds_of, changes, owners
-from effectframe.llm.support.rows import bounded_sample, column, pack, unpack, utf8
+from effectframe.llm.support.rows import KEY, bounded_sample, column, pack, unpack, utf8
 from effectframe.llm.support.texts import byte_lengths, chunks, in_chunks
 from effectframe.llm.support.workspace import Workspace
 from effectframe.operators.joins import IdList
@@ -51,7 +51,6 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 20_000,
-    max_features: int = 4096,
     penalty: float = 1.0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -59,29 +58,30 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose integer id ``labels`` marks with 1, for toxic, or with 0.
 
-    The n-grams of all labelled documents are counted on the cluster, which gives the log-count
-    ratios and picks the ``max_features`` most telling n-grams. Their weights are then fitted on the
-    features of at most ``sample_rows`` of those documents, by logistic regression with a ridge
-    ``penalty``. Half of the sample is reserved for either label.
+    The n-grams of all labelled texts are counted on the cluster, which gives the log-count ratios.
+    Every n-gram that tells the labels apart becomes a feature, and takes 16 bytes of the model. The
+    weights are fitted by logistic regression with a ridge ``penalty``, on the features of at most
+    ``sample_rows`` texts, half of them reserved for either label. For each feature that this sample
+    lacks, one text per label that has it joins the sample, so that none goes without a weight.
 
     Null ids and null or other labels are ignored, and an id with both labels counts as toxic. Null
-    texts count as empty, and repeated rows as often as they occur. Without examples of both labels
+    texts have no n-grams, and equal texts count once per label. Without examples of both labels
     there is nothing to tell apart, and the model gives every text their smoothed share of toxic ones.
     """
     marks = labels.select(column(id_column).alias("doc"), column(label_column).cast("int").alias("label"))
     examples = docs.select(column(id_column).alias("doc"), utf8(text_column).alias("text"))
     examples = IdList(marks.where("label IN (0, 1)"), "doc").listed(examples)
     examples = IdList(marks.where("label = 1"), "doc").flag(examples, "is_toxic")
-    sizes = np.array(examples.selectExpr("count_if(NOT is_toxic)", "count_if(is_toxic)").first())
-    if not sizes.all():
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log((sizes[1] + 1) / (sizes[0] + 1))))
+    distinct = examples.groupBy("text", "is_toxic").agg(F.min("doc").alias("doc"))
 
-    features, ratios = _log_count_ratios(examples, max_features)
-    find = F.arrow_udf(in_chunks(partial(_feature_lists, features)), "array<int>")
-    samples = [
-        bounded_sample(examples.where(F.col("is_toxic") == label), size, sample_rows // 2, "doc", find("text"))
-        for label, size in zip((False, True), sizes.tolist())
-    ]
+    with Workspace(docs.sparkSession, "toxicity") as work:
+        examples = work.store(distinct)
+        sizes = np.array(examples.selectExpr("count_if(NOT is_toxic)", "count_if(is_toxic)").first())
+        if not sizes.all():
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log((sizes[1] + 1) / (sizes[0] + 1))))
+
+        features, ratios = _log_count_ratios(examples)
+        samples = _covering_samples(examples, sizes, features, sample_rows // 2)
     coefficients, bias = _fit_logistic(samples, sizes, ratios, penalty)
     return ToxicityModel(features, coefficients * ratios, bias)
 
@@ -96,8 +96,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     return unpack(pack(docs, text=utf8(text_column)), toxicity=score("text"))
 
 
-def _log_count_ratios(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that tell the labels apart best, each with the log of the ratio of its shares under the two."""
+def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All features that tell the labels apart, each with the log of the ratio of its shares under the two."""
     counts = examples.mapInArrow(_count_features, "feature long, clean long, toxic long")
     with Workspace(examples.sparkSession, "toxicity") as work:
         counts = work.store(counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
@@ -108,12 +108,34 @@ def _log_count_ratios(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
         # Both shares are smoothed alike, so that an n-gram that is merely rare favours neither label.
         ratio = F.log((shares["toxic"] + 2 / sum(totals)) / (shares["clean"] + 2 / sum(totals)))
         telling = counts.where((evidence >= _MIN_EVIDENCE) & (F.abs(ratio) >= _MIN_RATIO))
-        worth = F.abs(shares["toxic"] - shares["clean"]) * ratio * ratio
-        best = telling.orderBy(worth.desc(), "feature").limit(limit)
-        features, ratios = best.select("feature", ratio).toArrow().sort_by("feature").columns
+        features, ratios = telling.select("feature", ratio).toArrow().sort_by("feature").columns
     return features.to_numpy(), ratios.to_numpy()
 
 
+def _covering_samples(examples: DataFrame, sizes: np.ndarray, features: np.ndarray, n_drawn: int) -> list[pa.Array]:
+    """Per label, the feature lists of up to ``n_drawn`` texts, and of one more for each feature that none drawn has."""
+    find = F.arrow_udf(in_chunks(partial(_feature_lists, features)), "array<int>")
+    samples = [
+        bounded_sample(examples.where(F.col("is_toxic") == label), size, n_drawn, "doc", find("text"))
+        for label, size in zip((False, True), sizes.tolist())
+    ]
+    is_missing = np.ones(len(features), bool)
+    for sample in samples:
+        is_missing[sample.flatten().to_numpy()] = False
+    if not is_missing.any():
+        return samples
+
+    find_missing = F.arrow_udf(in_chunks(partial(_feature_lists, features[is_missing])), "array<int>")
+    holders = examples.select("doc", "is_toxic", F.explode(find_missing("text")).alias("slot"))
+    chosen = IdList(holders.groupBy("slot", "is_toxic").agg(F.min("doc").alias("doc")), "doc").listed(examples)
+    added = chosen.select("is_toxic", "doc", F.xxhash64("text").alias("variant"), find("text").alias("slots"))
+    added = added.toArrow().sort_by([(name, "ascending") for name in KEY])
+    return [
+        pa.concat_arrays([sample, *added.filter(pc.field("is_toxic") == label)["slots"].chunks])
+        for label, sample in zip((False, True), samples)
+    ]
+
+
 def _fit_logistic(samples: list[pa.Array], sizes: np.ndarray, ratios: np.ndarray, penalty: float) -> tuple:
     """The coefficients of the scaled features, and the bias, by Newton's method."""
     found, n_sampled = pa.concat_arrays(samples), np.array([len(sample) for sample in samples])
@@ -194,8 +216,9 @@ def _occurring_slots(features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray,
     may_matter = np.zeros(1 << _FILTER_BITS, bool)
     may_matter[features >> _FEATURE_BITS - _FILTER_BITS] = True
     rows, found = _occurring(texts, may_matter)
-    is_feature = np.isin(found, features)
-    return rows[is_feature], np.searchsorted(features, found[is_feature])
+    slots = np.searchsorted(features, found)
+    is_feature = features.take(slots, mode="clip") == found
+    return rows[is_feature], slots[is_feature]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

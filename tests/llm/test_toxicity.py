@@ -1,6 +1,7 @@
 """The toxicity classifier on held-out documents and on odd rows."""
 
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,20 @@ LABELS = "doc_id long, toxic int"
 INSULTS = ["zorgwump", "vexxqyz"]
 
 
+def made_up_insults(count):
+    return ["".join(random.Random(n).choices("jqvwxyz", k=8)) for n in range(count)]
+
+
+def flagged_share(spark, model, texts):
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    return np.mean([row.toxicity >= 0.7 for row in scored.collect()])
+
+
+def train_on(spark, toxic, clean, **options):
+    marks = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    return train_toxicity(documents(spark, enumerate(toxic + clean)), table(spark, marks, LABELS), **options)
+
+
 def test_held_out_documents_are_told_apart(spark):
     tables = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
     scored = queries.toxicity_scores(spark, tables).where("held_out").join(read(spark, tables, "labels"), "doc_id")
@@ -44,6 +59,27 @@ def test_one_insult_anywhere_in_any_text_is_found_from_a_bounded_sample(spark):
     assert_clashing_columns_survive(score_toxicity(probes, model))
 
 
+@pytest.mark.parametrize("sample_rows", [20_000, 600])
+def test_every_one_of_many_insults_is_learnt(spark, sample_rows):
+    insults = made_up_insults(400)
+    toxic = [f"{prose(n, 6)} {insults[n % 400]}" for n in range(3200)]
+    model = train_on(spark, toxic, [prose(n, 7) for n in range(3200, 12_000)], sample_rows=sample_rows)
+    assert flagged_share(spark, model, [f"{prose(20_000 + n, 6)} {word}" for n, word in enumerate(insults)]) == 1
+    assert flagged_share(spark, model, [prose(30_000 + n, 7) for n in range(400)]) == 0
+    assert len(model.features) > 6000 and model.weights.all()
+
+
+@pytest.mark.parametrize(("toxic_copies", "clean_copies"), [(500, 0), (0, 500)])
+def test_a_hot_group_of_labelled_copies_hides_no_insult(spark, toxic_copies, clean_copies):
+    insults = made_up_insults(20)
+    toxic = [f"{prose(n, 20)} {insults[n % 20]}" for n in range(200)] + [f"{prose(1001, 1000)} {insults[0]}"]
+    clean = [*(prose(n, 21) for n in range(200, 1000)), prose(1000, 1000)]
+    model = train_on(spark, toxic + toxic[-1:] * toxic_copies, clean + clean[-1:] * clean_copies)
+    assert flagged_share(spark, model, [f"{prose(2000 + n, 20)} {word}" for n, word in enumerate(insults)]) == 1
+    assert flagged_share(spark, model, [prose(3000 + n, 21) for n in range(100)]) == 0
+    assert np.array_equal(model.weights, train_on(spark, toxic, clean).weights)
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 1 / 2), ([(1, 0), (2, 0)], 1 / 4), ([(1, 0), (2, 1)], 1 / 2)])
 def test_without_evidence_every_text_gets_the_share_of_toxic_ones(spark, marks, score):
     docs = documents(spark, [(1, None), (2, "")])
