@@ -18,7 +18,7 @@ from effectframe.sales.splitting import STANDARD_SPLIT, SplitRule
 from effectframe.sales.staging import CATEGORY_COLUMNS, CHART_CSV, stage
 from effectframe.settings import session_builder
 from effectframe.sources.csv_files import stream_lines
-from effectframe.sources.store import TableStore
+from effectframe.sources.store import TableStore, scratch_scope
 from effectframe.sources.tables import read_checked, stream_table
 from effectframe.streaming import feed, landing
 
@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("effectframe").setLevel(logging.INFO)
     spark = session_builder(f"effectframe {args.command}").getOrCreate()
-    args.run(args, TableStore(spark, args.output))
+    with scratch_scope(spark):
+        args.run(args, TableStore(spark, args.output))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,8 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     csv_files, tables = "folder of scraped CSV files", "folder of Parquet input tables"
     add("analysis", _analysis, csv_files, _layout_options, _split_options, _protocol_options)
     add("ingest", _ingest, csv_files, _layout_options)
-    add("load-csv", _load_csv, csv_files)
-    add("csv-report", _csv_report, csv_files, _split_options, _protocol_options)
+    add("load-csv", _load_csv, csv_files, _record_options)
+    add("import-csv", _import_csv, "folder of exported CSV files that have a row_id")
+    add("csv-report", _csv_report, csv_files, _record_options, _split_options, _protocol_options)
     add("report", _report, tables, _split_options, _protocol_options)
     add("stage", _stage, tables)
     add("split", _split, tables, _split_options)
@@ -77,6 +79,10 @@ def _layout_options(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _record_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--multiline", action="store_true", help="let quoted fields span lines")
+
+
 def _split_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--test-share", type=_share, default=STANDARD_SPLIT.test_share, help="of each quartile (default: %(default)s)"
@@ -147,13 +153,19 @@ def _ingest(args: argparse.Namespace, output: TableStore) -> None:
 
 def _load_csv(args: argparse.Namespace, output: TableStore) -> None:
     """Load CSV files by their headers, whatever their columns, and infer the types."""
-    ingest.load_by_header(args.input, output)
+    ingest.load_by_header(args.input, output, args.multiline)
+    _check_load(output, "records")
+
+
+def _import_csv(args: argparse.Namespace, output: TableStore) -> None:
+    """Load exported CSV files by their headers, keeping their ids and the fields that span lines."""
+    ingest.load_exported(args.input, output)
     _check_load(output, "records")
 
 
 def _csv_report(args: argparse.Namespace, output: TableStore) -> None:
     """Write the tables behind the sales report from CSV files, read by their headers."""
-    figures = analysis.write_report_from_csv(args.input, output, _rule(args), Protocol(args.protocol))
+    figures = analysis.write_report_from_csv(args.input, output, _rule(args), Protocol(args.protocol), args.multiline)
     _check_load(output, "records")
     figures.show(truncate=False)
 

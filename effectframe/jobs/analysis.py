@@ -70,14 +70,18 @@ def write_report(
 
 
 def write_report_from_csv(
-    csv_dir: str, output: TableStore, rule: SplitRule = STANDARD_SPLIT, protocol: Protocol = Protocol.ORIGINAL
+    csv_dir: str,
+    output: TableStore,
+    rule: SplitRule = STANDARD_SPLIT,
+    protocol: Protocol = Protocol.ORIGINAL,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Load CSV files by their headers and write the whole report on all of their columns.
+    """Load CSV files as ``load_by_header`` does and write the whole report on all of their columns.
 
     Usual columns that no file has are null. Returns, from the written tables, each ``table_name``
     with its ``n_rows`` and a control ``total`` of its main column, and the best model's ``caption``.
     """
-    records = load_by_header(csv_dir, output)
+    records = load_by_header(csv_dir, output, multiline)
     declared = SCHEMAS["game_releases"]
     absent = {field.name: F.lit(None).cast(field.dataType) for field in declared if field.name not in records.columns}
     written = _write_report_tables(coerce_numeric(records.withColumns(absent), SALES_COLUMNS), output, rule, protocol)

@@ -1,8 +1,8 @@
-"""Load scraped CSV files into a table, by a declared layout or by their headers."""
+"""Load scraped or exported CSV files into a table, by a declared layout or by their headers."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from effectframe.operators.ordering import number_runs
 from effectframe.sales.staging import CHART_CSV, ROW_ID, stage
 from effectframe.sources.csv_files import STRETCH, name_files, scan_lines
 from effectframe.sources.csv_headers import parse_by_header
-from effectframe.sources.csv_lines import WELL_FORMED, CsvLayout, rejected, value_kind
-from effectframe.sources.store import TableStore
+from effectframe.sources.csv_lines import RECORD, WELL_FORMED, CsvLayout, rejected, value_kind
+from effectframe.sources.store import TableStore, scratch_scope
 
 
 def ingest_csv(csv_dir: str, output: TableStore, layout: CsvLayout = CHART_CSV) -> DataFrame:
@@ -24,28 +24,55 @@ def ingest_csv(csv_dir: str, output: TableStore, layout: CsvLayout = CHART_CSV)
     records use up a number before they are quarantined along with the malformed lines. Fields of
     the ``layout`` beyond the standard ones pass through as text.
     """
-    lines = _stored(layout.parse(scan_lines(output.spark, csv_dir)), csv_dir)
-    tables = {"staged": lambda: stage(_numbered(lines, layout.fields)), "quarantine": lambda: rejected(lines)}
-    return output.write_all(tables)["staged"]
+    with scratch_scope(output.spark):
+        lines = _stored(layout.parse(scan_lines(output.spark, csv_dir)), csv_dir)
+        tables = {"staged": lambda: stage(_numbered(lines, layout.fields)), "quarantine": lambda: rejected(lines)}
+        return output.write_all(tables)["staged"]
 
 
-def load_by_header(csv_dir: str, output: TableStore) -> DataFrame:
+def load_by_header(csv_dir: str, output: TableStore, multiline: bool = False) -> DataFrame:
     """Write the tables ``records`` and ``quarantine`` from files with any columns in any order, and return the first.
 
     Every file must have a column ``name``. The table has the columns of all files, null where a
     file lacks one, and numbers the records as ``ingest_csv`` does; nameless ones stay. A column is
     read as numbers unless some value of it, in any file, is text. A ``row_id`` of the files' own
     gets an underscore added.
+
+    With ``multiline``, quoted fields may span lines. Leave it off for scrapes, in which a line that
+    was cut off inside quotes would take the lines after it into quarantine.
     """
-    parsed, columns = parse_by_header(output.spark, csv_dir, required="name")
-    lines, fields = _stored(parsed, csv_dir), list(columns.values())
+    with scratch_scope(output.spark):
+        parsed, columns = parse_by_header(output.spark, csv_dir, "name", multiline)
+        lines = _stored(parsed, csv_dir)
+        columns = {free_name(name, columns) if name == ROW_ID else name: field for name, field in columns.items()}
+        return _write_records(lines, _numbered(lines, columns.values()), columns, output)
+
+
+def load_exported(csv_dir: str, output: TableStore) -> DataFrame:
+    """``load_by_header`` for exported files, which bring their own ``row_id`` and whose quoted fields may span lines.
+
+    No other column need be known. The ids stay exact, repeated ones included, and a record whose id
+    is not a 64-bit integer is quarantined. Files of any size are read by many tasks.
+    """
+    with scratch_scope(output.spark):
+        parsed, columns = parse_by_header(output.spark, csv_dir, ROW_ID, multiline=True, is_keyed=True)
+        lines = _stored(parsed, csv_dir)
+        row_id = F.col(columns.pop(ROW_ID)) if columns else F.lit(None)
+        records = lines.where(F.col("kind") == RECORD).withColumn(ROW_ID, row_id.cast("long"))
+        return _write_records(lines, records, columns, output)
+
+
+def _write_records(lines: DataFrame, records: DataFrame, columns: Mapping[str, str], output: TableStore) -> DataFrame:
+    """Write the ``records``, with their fields named and typed, and the other lines as ``quarantine``."""
+    fields = list(columns.values())
 
-    def records() -> DataFrame:
-        has_text = lines.agg(F.array(*(F.bool_or(value_kind(F.col(field)) == "text") for field in fields))).first()[0]
-        typed = coerce_numeric(_numbered(lines, fields), [field for field, found in zip(fields, has_text) if not found])
-        return typed.toDF(ROW_ID, *(free_name(name, columns) if name == ROW_ID else name for name in columns))
+    def typed() -> DataFrame:
+        verdicts = F.array(*(F.bool_or(value_kind(F.col(field)) == "text") for field in fields))
+        has_text = lines.agg(verdicts).first()[0] if fields else []
+        numbers = [field for field, found in zip(fields, has_text) if not found]
+        return coerce_numeric(records.select(ROW_ID, *fields), numbers).toDF(ROW_ID, *columns)
 
-    return output.write_all({"records": records, "quarantine": lambda: rejected(lines)})["records"]
+    return output.write_all({"records": typed, "quarantine": lambda: rejected(lines)})["records"]
 
 
 def _stored(parsed: DataFrame, csv_dir: str) -> DataFrame:

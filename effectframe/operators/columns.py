@@ -45,6 +45,21 @@ def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return stacked.withColumn("value", F.expr("double(value)"))
 
 
+def list_by_type(df: DataFrame, key: str) -> DataFrame:
+    """The ``key`` of each row, its doubles as ``numbers`` and its strings as ``texts``, both by column name."""
+    fields = sorted(df.dtypes)
+    lists = (
+        F.array(*(quoted(name) for name, kind in fields if kind == data_type)).cast(f"array<{data_type}>").alias(label)
+        for label, data_type in {"numbers": "double", "texts": "string"}.items()
+    )
+    return df.select(key, *lists)
+
+
+def once(value: Column) -> Column:
+    """The value as a one-row generator, which Spark does not copy into every filter or lambda that uses it."""
+    return F.explode(F.array(value))
+
+
 def labelled_rows(label: str, rows: Mapping[str, Sequence[Column]]) -> Column:
     """A generator of one row per entry: the key in the column ``label``, then its aliased columns."""
     return F.inline(F.array(*(F.struct(F.lit(key).alias(label), *row) for key, row in rows.items())))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectframe.functions.literals import quoted
 from effectframe.jobs.ingest import ingest_csv, load_by_header
 from effectframe.jobs.prepare import export_table, merge_feed, refresh
-from effectframe.operators.columns import coerce_numeric
+from effectframe.operators.columns import coerce_numeric, list_by_type
 from effectframe.operators.profile import summarize_columns
 from effectframe.plans.inputs import raw_releases, scraped_files
 from effectframe.sales.staging import CHART_CSV, NUMERIC_COLUMNS, ROW_ID, TEXT_NUMBER_COLUMNS, TIER, named
@@ -36,12 +35,7 @@ def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_header_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the scraped files by their headers, and list each record's numbers and texts by column name."""
     records = load_by_header(scraped_files(spark, tables_dir), TableStore.scratch(spark, "headers"))
-    fields = sorted(records.drop(ROW_ID).dtypes)
-    lists = (
-        F.array(*(quoted(name) for name, kind in fields if kind == data_type)).cast(f"array<{data_type}>").alias(label)
-        for label, data_type in {"numbers": "double", "texts": "string"}.items()
-    )
-    return records.select(ROW_ID, *lists)
+    return list_by_type(records, ROW_ID)
 
 
 def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,9 +53,12 @@ def stream_lines(spark: SparkSession, csv_dir: str, max_files_per_batch: int | N
     return name_files(_placed(reader.text(csv_dir), csv_dir), csv_dir)
 
 
-def scan_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """``read_lines`` without ``file_name``, whose lookup may shuffle; so each stretch is sure to be in file order."""
-    return _placed(spark.read.option("recursiveFileLookup", True).text(csv_dir), csv_dir)
+def scan_lines(spark: SparkSession, csv_dir: str, separator: str | None = None) -> DataFrame:
+    """``read_lines`` without ``file_name``, whose lookup may shuffle; so each stretch is sure to be in file order.
+
+    Lines end at the ``separator``, or by default at a line feed, a carriage return or both.
+    """
+    return _placed(spark.read.text(csv_dir, lineSep=separator, recursiveFileLookup=True), csv_dir)
 
 
 def name_files(lines: DataFrame, csv_dir: str) -> DataFrame:

@@ -6,32 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.literals import constant
+from effectframe.functions.numeric import WHOLE_NUMBER_PATTERN
+from effectframe.operators.columns import once
 from effectframe.operators.joins import lookup
 from effectframe.operators.snapshot import Snapshot, snapshot
 from effectframe.sources import csv_lines
 from effectframe.sources.csv_files import STRETCH, name_files, scan_lines
-from effectframe.sources.csv_lines import LINE, MISSING, count_fields, is_blank, once, split_fields
+from effectframe.sources.csv_lines import LINE, MISSING, count_fields, is_blank, split_fields, split_record
+from effectframe.sources.csv_records import scan_records
 
 # The most different column names that the files of one load may have between them.
 MAX_COLUMNS = 2000
 
 
-def parse_by_header(spark: SparkSession, csv_dir: str, required: str) -> tuple[DataFrame, dict[str, str]]:
-    """The lines of a folder that are not blank, in file order, and the column that holds each header name's field.
+def parse_by_header(
+    spark: SparkSession, csv_dir: str, required: str, multiline: bool = False, is_keyed: bool = False
+) -> tuple[DataFrame, dict[str, str]]:
+    """The lines of a folder that are not blank, and the column that holds each header name's field.
 
     A file's header is its first such line. Its names are trimmed and put in lower case, and must be
     distinct, not empty and include ``required``; otherwise all its lines are of the ``kind``
     ``no_header``. Records are the other well-quoted lines with as many fields, except copies of the
     header. They have text in the columns of their file's names, and all other lines keep theirs.
+
+    With ``multiline``, the lines that a quoted field spans count as one. If the files are
+    keyed, a record's ``required`` field must be a 64-bit integer. If not, the lines of each stretch
+    come in one task and in the order of their file, ready to be numbered.
     """
-    lines = scan_lines(spark, csv_dir).where(~is_blank(F.col(LINE)))
-    lines = lines.withColumn("line_no", F.monotonically_increasing_id())
+    if multiline:
+        lines = scan_records(spark, csv_dir).where(~is_blank(F.col(LINE)))
+    else:
+        lines = scan_lines(spark, csv_dir).where(~is_blank(F.col(LINE)))
+        lines = lines.withColumns({"line_no": F.monotonically_increasing_id(), "is_whole": F.lit(True)})
     headers = _headers(lines, required)
     names = _names_in_order(name_files(headers.frame, csv_dir))
     slots = F.transform(constant(names, "array<string>"), lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = snapshot(headers.frame.withColumns({"slots": slots, "width": F.array_size("names")}).drop("names"))
     bound = lookup(lines, layouts, ["file_key"], weight="n_file_lines")
-    if not layouts.is_small:
+    if not is_keyed and (multiline or not layouts.is_small):
         bound = bound.repartition(*STRETCH[1:]).sortWithinPartitions(*STRETCH[1:], "line_no")
 
     line, n_fields, is_record = F.col(LINE), F.col("n_fields"), F.col("kind") == csv_lines.RECORD
@@ -43,8 +55,13 @@ def parse_by_header(spark: SparkSession, csv_dir: str, required: str) -> tuple[D
         .when(n_fields > F.col("width"), csv_lines.TOO_MANY)
         .otherwise(csv_lines.RECORD)
     )
-    split = bound.withColumn("n_fields", once(count_fields(line))).withColumn("kind", kind)
-    split = split.withColumn("texts", once(F.when(is_record, split_fields(line))))
+    split = bound.withColumn("n_fields", once(F.when(F.col("is_whole"), count_fields(line)))).withColumn("kind", kind)
+    split = split.withColumn("texts", once(F.when(is_record, split_record(line) if multiline else split_fields(line))))
+    if is_keyed and names:
+        key = F.expr(f"get(texts, slots[{names.index(required)}])")
+        is_integer = key.rlike(WHOLE_NUMBER_PATTERN) & key.try_cast("long").isNotNull()
+        split = split.withColumn("kind", F.when(is_record & ~is_integer, csv_lines.BAD_ID).otherwise(F.col("kind")))
+        split = split.withColumn("texts", once(F.when(is_record, F.col("texts"))))
     columns = {name: f"field_{number}" for number, name in enumerate(names)}
     fields = (F.expr(f"nullif(get(texts, slots[{n}]), '{MISSING}') AS {columns[name]}") for n, name in enumerate(names))
     return split.select(*STRETCH[1:], "kind", "n_fields", F.when(~is_record, line).alias(LINE), *fields), columns
@@ -57,7 +74,7 @@ def _headers(lines: DataFrame, required: str) -> Snapshot:
     header, names = F.col("header"), F.col("names")
     n_proper = F.size(F.array_remove(F.array_distinct(names), ""))
     is_usable = (n_proper == count_fields(header)) & F.array_contains(names, required)
-    named = files.withColumn("names", F.transform(split_fields(header), lambda name: F.lower(F.trim(name))))
+    named = files.withColumn("names", F.transform(split_record(header), lambda name: F.lower(F.trim(name))))
     return snapshot(named.withColumn("names", F.when(is_usable, names)))
 
 

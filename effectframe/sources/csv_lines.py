@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.literals import quoted
 from effectframe.functions.numeric import NUMBER_PATTERN, WHOLE_NUMBER_PATTERN
-from effectframe.operators.columns import coerce_numeric
+from effectframe.operators.columns import coerce_numeric, once
 from effectframe.operators.joins import complete
 
 LINE = "line_text"
@@ -25,7 +25,7 @@ LINE = "line_text"
 MISSING = "NA"
 
 # What a line can turn out to be.
-BLANK, HEADER, RECORD, NO_NAME = "blank", "header", "record", "no_name"
+BLANK, HEADER, RECORD, NO_NAME, BAD_ID = "blank", "header", "record", "no_name", "bad_id"
 QUOTING, TOO_FEW, TOO_MANY, NO_HEADER = "quoting", "too_few", "too_many", "no_header"
 WELL_FORMED = (RECORD, NO_NAME)
 MALFORMED = (QUOTING, TOO_FEW, TOO_MANY)
@@ -35,6 +35,7 @@ MALFORMED = (QUOTING, TOO_FEW, TOO_MANY)
 _QUOTED = r'(?:"[^"]*+")++'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_LINE = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 
 # In a well-quoted line with a comma added: a field without its outer quotes, up to the next comma.
 _FIELD_CONTENT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+,'
@@ -119,7 +120,7 @@ class CsvLayout:
 
 def rejected(classified: DataFrame, columns: Sequence[str] = ("file_name", LINE)) -> DataFrame:
     """Some columns of the classified lines that cannot be loaded, each with its ``reason`` and ``n_fields``."""
-    faulty = classified.where(F.col("kind").isin(*MALFORMED, NO_NAME, NO_HEADER))
+    faulty = classified.where(F.col("kind").isin(*MALFORMED, NO_NAME, NO_HEADER, BAD_ID))
     return faulty.select(*columns, F.expr("kind AS reason"), "n_fields")
 
 
@@ -135,9 +136,9 @@ def count_fields(line: Column) -> Column:
     )
 
 
-def once(value: Column) -> Column:
-    """The value as a one-row generator, which Spark does not copy into every filter that uses it."""
-    return F.explode(F.array(value))
+def ends_in_open_field(line: Column) -> Column:
+    """Whether a line is well quoted except that its last field, a quoted one, is not closed."""
+    return line.contains('"') & line.rlike(_OPEN_LINE)
 
 
 def split_fields(line: Column) -> Column:
@@ -148,6 +149,13 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
+def split_record(record: Column) -> Column:
+    """``split_fields`` for text whose quoted fields may hold line feeds."""
+    contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT))
+    unquoted = F.transform(contents, lambda content: F.replace(content, F.lit('""'), F.lit('"')))
+    return F.when(record.contains("\n"), unquoted).otherwise(split_fields(record))
+
+
 def _count_unquoted(unquoted: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -24,6 +25,9 @@ from effectframe.settings import shared_folder
 _COMPLETE, _OWN_TABLES, _PART = "_SUCCESS", "_tables", "stream_part"
 _CONCURRENT_WRITES = 8
 
+# The thread's Spark property that holds the folder of the innermost ``scratch_scope``.
+_SCOPE = "effectframe.scratchScope"
+
 _log = logging.getLogger(__name__)
 
 
@@ -50,6 +54,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def scratch_folder(spark: SparkSession, job: str) -> str:
+    """An unused path inside the session's shared folder, and inside the current ``scratch_scope`` if there is one."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or f"{shared_folder(spark).rstrip('/')}/effectframe"
+    return f"{parent}/{job}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch tables that this thread makes in a new folder, and remove that folder on leaving.
+
+    DataFrames that the library returns may read scratch tables, so write or collect them inside the block.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 class TableStore:
     """The tables under one folder of any file system that Spark can write to."""
 
@@ -60,7 +87,7 @@ class TableStore:
     @classmethod
     def scratch(cls, spark: SparkSession, job: str) -> TableStore:
         """An empty store for one run of a job, inside the session's shared folder."""
-        return cls(spark, f"{shared_folder(spark).rstrip('/')}/effectframe/{job}-{uuid.uuid4().hex}")
+        return cls(spark, scratch_folder(spark, job))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with ``df``, as Parquet, and return the table as written. ``df`` may read that table."""

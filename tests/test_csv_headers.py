@@ -41,7 +41,11 @@ def load_by_hand(lines):
             names.update(columns)
             parsed = (fields_of(line) or [] for line in others if line != header)
             records += [dict(zip(columns, fields)) for fields in parsed if len(fields) == len(columns)]
+    return typed_lists(range(1, len(records) + 1), records, names)
 
+
+def typed_lists(ids, records, names):
+    """Each id with the numbers and the texts of its record, given as fields by name."""
     table = {name: [record.get(name, "NA") for record in records] for name in sorted(names)}
     numbers, texts = [], []
     for values in table.values():
@@ -49,7 +53,7 @@ def load_by_hand(lines):
             numbers.append([None if math.isnan(x) else x for x in map(brute_force.number, values)])
         else:
             texts.append([None if value == "NA" else value for value in values])
-    return [(n + 1, [column[n] for column in numbers], [column[n] for column in texts]) for n in range(len(records))]
+    return [(key, [column[n] for column in numbers], [column[n] for column in texts]) for n, key in enumerate(ids)]
 
 
 def archive(folder, files):
