@@ -1,9 +1,9 @@
-"""Fit and score a whole grid of effects models from one tally, without going back to the rows."""
+"""Fit and score a whole grid of effects models from one tally, going back to the rows only to keep errors true."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.literals import constant, double_sql
 from effectframe.models.levelgraph import LevelGraph
+from effectframe.models.rescoring import squared_errors
 from effectframe.models.tally import MEAN, SIDES, Tally
+from effectframe.operators.joins import join_null_safe, lookup
+from effectframe.operators.snapshot import Snapshot, checkpoint, snapshot
 
 _VARIANT = ("order_no", "penalty_step")
 
+# A squared error below this share of the terms that it is the difference of has lost too many digits.
+_TRUSTED_SHARE = 1e-3
+
 
 def check_penalty(penalty: float) -> float:
     """The penalty as a float, provided that it is finite and not negative."""
@@ -51,7 +57,7 @@ class ModelGrid:
     """Fitted models, one for each fit of a tally, order of factors and penalty.
 
     ``levels`` has a row for every model and level: the ``turn`` at which its factor was fitted,
-    its row counts and residual sums at that point, and its ``effect``.
+    its row counts and residual sums at that point, and its ``effect``. ``rescan`` is the tally's.
     """
 
     levels: DataFrame
@@ -60,6 +66,7 @@ class ModelGrid:
     by: Sequence[str]
     orders: Sequence[Sequence[str]]
     penalties: Sequence[float]
+    rescan: Callable[[], DataFrame]
 
     def effects(self) -> DataFrame:
         """Every model's ``effect`` and ``n_rows`` per ``factor`` and ``level``; the mean has a null factor."""
@@ -79,17 +86,13 @@ class ModelGrid:
         changes none of the earlier effects, so those models come for free.
 
         The errors of the mean and of the first factor are summed from the spread within levels.
-        Later factors take their gains off the latter, and leave ``share_left`` of it on the side where
-        that is less. Each power of ten by which it is below 1 costs the errors one digit.
+        Later factors take their gains off the latter, which cancels digits if little is left. Models
+        that would lose more than three are scored on the rows instead, all in one more pass. The
+        grid is solved at once to find them, so the result is cheap to read any number of times.
         """
-        lengths = [len(order) for order in self.orders]
-        errors = {side: ", ".join(_error_after(turn, side) for turn in range(max(lengths) + 1)) for side in SIDES}
-        models = self.levels.groupBy(*self.by, "fit", *_VARIANT).agg(
-            *(F.expr(f"sum(IF(turn = 0, {name}, 0)) AS {name}") for name in ("effect", "n_train", "n_test")),
-            *(F.expr(f"array({sums}) AS errors_{side}") for side, sums in errors.items()),
-        )
-        shares = (f"try_divide(errors_{side}[n_factors], errors_{side}[least(n_factors, 1)])" for side in SIDES)
-        length = constant(lengths, "array<int>")[F.col("order_no")]
+        estimates = self._estimates()
+        models = self._rescored(estimates) if estimates.totals["n_doubtful"] else estimates.frame
+        length = constant([len(order) for order in self.orders], "array<int>")[F.col("order_no")]
         return models.withColumn("n_factors", F.explode(F.sequence(F.lit(0), length)) if prefixes else length).select(
             *self._model_columns(),
             "n_factors",
@@ -98,9 +101,32 @@ class ModelGrid:
             F.expr("IF(n_train > 0, effect, NULL) AS mean"),
             F.expr(f"{_rmse_sql('test', '0')} AS baseline_rmse"),
             *(F.expr(f"{_rmse_sql(side, 'n_factors')} AS {side}_rmse") for side in SIDES),
-            F.least(F.lit(1.0), *map(F.expr, shares)).alias("share_left"),
         )
 
+    @property
+    def _keys(self) -> list[str]:
+        return [*self.by, "fit", *_VARIANT]
+
+    def _estimates(self) -> Snapshot:
+        """Each model's squared errors after every turn, from the tally alone, and whether any ``is_doubtful``."""
+        turns = range(max(map(len, self.orders)) + 1)
+        doubts = " OR ".join(["false", *(_doubt_sql(turn, side) for turn in turns[2:] for side in SIDES)])
+        models = self.levels.groupBy(*self._keys).agg(
+            *(F.expr(f"sum(IF(turn = 0, {name}, 0)) AS {name}") for name in ("effect", "n_train", "n_test")),
+            *(F.array(*(F.expr(_error_after(turn, side)) for turn in turns)).alias(f"errors_{side}") for side in SIDES),
+            F.expr(f"coalesce({doubts}, false) AS is_doubtful"),
+        )
+        return snapshot(models, n_doubtful=F.count_if("is_doubtful"))
+
+    def _rescored(self, estimates: Snapshot) -> DataFrame:
+        """The estimates, with the errors of all doubtful models measured in one pass over the rows."""
+        doubtful = estimates.frame.where("is_doubtful").drop(*(f"errors_{side}" for side in SIDES))
+        effects = lookup(self.levels, estimates.derive(doubtful.select(*self._keys)), self._keys, "inner")
+        orders = [[MEAN, *(self.factors.index(factor) + 1 for factor in order)] for order in self.orders]
+        measured = squared_errors(self.rescan(), effects, [*self.by, "fit"], orders, len(self.penalties))
+        trusted = estimates.frame.where("NOT is_doubtful")
+        return checkpoint(trusted.unionByName(join_null_safe(doubtful, measured, self._keys)))
+
     def _model_columns(self) -> list[Column | str]:
         """The columns that say which model a result row belongs to."""
         fit = constant(self.fits, "array<struct<sample string, target string>>")[F.col("fit")]
@@ -122,9 +148,15 @@ def _error_after(turn: int, side: str) -> str:
     return f"{_error_after(1, side)} - sum(IF(turn BETWEEN 2 AND {turn}, {_gain_sql(side)}, 0))"
 
 
+def _doubt_sql(turn: int, side: str) -> str:
+    """SQL that aggregates a model's levels into whether ``_error_after`` is a small difference of large terms."""
+    terms = f"sum(IF(turn BETWEEN 2 AND {turn}, abs(2 * effect * sum_{side}) + n_{side} * effect * effect, 0))"
+    return f"{_error_after(turn, side)} < {_TRUSTED_SHARE} * ({_error_after(1, side)} + {terms})"
+
+
 def _rmse_sql(side: str, n_factors: str) -> str:
-    # Rounding can leave the error of a perfect fit on either side of zero.
-    return f"IF(n_train > 0, sqrt(try_divide(abs(errors_{side}[{n_factors}]), n_{side})), NULL)"
+    # Rounding can leave the spread of equal values just below zero.
+    return f"IF(n_train > 0, sqrt(try_divide(greatest(errors_{side}[{n_factors}], 0), n_{side})), NULL)"
 
 
 def fit_grid(tally: Tally, penalties: Sequence[float], orders: Sequence[Sequence[str]] | None = None) -> ModelGrid:
@@ -152,7 +184,7 @@ def fit_grid(tally: Tally, penalties: Sequence[float], orders: Sequence[Sequence
             receives=f"{variants.turn_sql('to_factor')} > {turn}",
         )
     levels = state.selectExpr("*", f"{variants.effect_sql()} AS effect", f"{own_turn} AS turn")
-    return ModelGrid(levels, tally.factors, tally.fits, tally.by, orders, variants.penalties)
+    return ModelGrid(levels, tally.factors, tally.fits, tally.by, orders, variants.penalties, tally.rescan)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from effectframe.functions.aggregates import SCORE_DECIMALS
 from effectframe.functions.literals import constant_rows, double_sql
 from effectframe.functions.text import level_text
 from effectframe.models.solver import ModelGrid, check_penalty, effect_sql, error_sql, penalty_sql
-from effectframe.models.tally import HOLDOUT, MEAN
+from effectframe.models.tally import HOLDOUT, MEAN, tally_combinations
 from effectframe.operators.levels import aggregate_levels, lookup_level
 from effectframe.operators.snapshot import checkpoint, snapshot
 from effectframe.sources.store import TableStore
@@ -50,6 +51,7 @@ def append_factor(grid: ModelGrid, rows: DataFrame, factor: str) -> ModelGrid:
         levels=grid.levels.unionByName(levels, allowMissingColumns=True),
         factors=(*grid.factors, factor),
         orders=[(*order, factor)],
+        rescan=partial(tally_combinations, rows, [fit["target"]], (*grid.factors, factor), [HOLDOUT]),
     )
 
 

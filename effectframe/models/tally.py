@@ -9,8 +9,9 @@ and partial aggregation keeps crowded levels out of the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,8 @@ from effectframe.functions.literals import quoted
 from effectframe.functions.text import level_text
 from effectframe.operators.joins import lookup
 from effectframe.operators.ordering import running_totals
-from effectframe.operators.snapshot import snapshot
+from effectframe.operators.snapshot import Snapshot, checkpoint, snapshot
+from effectframe.settings import shuffle_partitions
 
 # Factors are numbered from 1. The overall mean is factor 0, with one level that every row has.
 MEAN = 0
@@ -33,6 +35,9 @@ SIDES = ("train", "test")
 # A row's membership in the samples is kept in the bits of one 64-bit integer.
 _MAX_SAMPLES = 31
 
+# About as many cells as one run of a backtest gives each task.
+_CELLS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -55,12 +60,15 @@ class Tally:
     ``factor``. Cells from ``MEAN`` are thus single levels, and the one cell without a
     ``from_factor`` is the whole sample. There is a set of cells for each value of the ``by``
     columns and each ``fit``, which is a position in ``fits``.
+
+    ``rescan`` goes back to the rows, for the same figures as ``tally_combinations`` gives them.
     """
 
     table: DataFrame
     factors: Sequence[str]
     fits: Sequence[Mapping[str, str]]
     by: Sequence[str]
+    rescan: Callable[[], DataFrame]
 
     def numbers(self, order: Sequence[str]) -> list[int]:
         """The numbers that stand for some of the factors in the table."""
@@ -83,54 +91,87 @@ def tally(
         raise ValueError(f"Expected 1 to {_MAX_SAMPLES} samples, got {len(samples)}.")
     fits = [{"sample": sample.name, "target": target} for sample in samples for target in targets]
 
-    # Rows are dealt out to the fits only after aggregation, so more samples cost no more scans.
-    shares = (
-        _cells(rows, targets, factors, samples, by)
-        .selectExpr("*", f"explode(sequence(0, {len(fits) - 1})) AS fit")
-        .selectExpr("*", f"moments[fit % {len(targets)}] AS own", f"fit div {len(targets)} * 2 AS bit_no")
-        .selectExpr("*", *(f"bit_get(membership, bit_no + {bit}) = 1 AS in_{side}" for bit, side in enumerate(SIDES)))
-        .where("own.n > 0 AND (in_train OR in_test)")
-    )
+    shares = _shares(_cells(_narrow(rows, targets, factors, samples, by), targets, factors, by), targets, samples)
     if not by:
         # An empty whole-sample cell for every fit, so that a fit without rows is still reported.
         wholes = rows.sparkSession.range(len(fits), numPartitions=1).selectExpr("int(id) AS fit", f"{MEAN} AS factor")
         shares = shares.unionByName(wholes, allowMissingColumns=True)
-    sums = []
-    for side in SIDES:
-        mean = f"IF(in_{side}, own.sum / own.n, NULL)"
-        sums += [F.expr(f"sum(IF(in_{side}, own.{moment}, 0)) AS {moment}_{side}") for moment in ("n", "sum")]
-        sums.append(F.expr(f"{pooled_products_sql('own.n', mean, mean, 'own.squares')} AS squares_{side}"))
-    return Tally(shares.groupBy(*by, "fit", *CELL).agg(*sums), tuple(factors), fits, tuple(by))
+    rescan = partial(tally_combinations, rows, targets, factors, samples, by)
+    return Tally(_pooled(shares, [*by, "fit", *CELL]), tuple(factors), fits, tuple(by), rescan)
 
 
-def _cells(
+def tally_combinations(
+    rows: DataFrame, targets: Sequence[str], factors: Sequence[str], samples: Sequence[Sample], by: Sequence[str] = ()
+) -> DataFrame:
+    """The figures of a tally for the rows that share their ``levels`` of all factors, instead of two.
+
+    This table can be nearly as long as ``rows``, so it is made only where a tally does not suffice.
+    """
+    narrow = _narrow(rows, targets, factors, samples, by)
+    levels = F.array(*_levels_as_text(narrow, factors).values()).alias("levels")
+    grouped = narrow.groupBy(*by, "membership", levels).agg(_moments(targets))
+    return _pooled(_shares(grouped, targets, samples), [*by, "fit", "levels"])
+
+
+def _narrow(
     rows: DataFrame, targets: Sequence[str], factors: Sequence[str], samples: Sequence[Sample], by: Sequence[str]
 ) -> DataFrame:
-    """Each target's ``moments`` by ``membership`` in the samples and by cell, a cell in several parts."""
+    """The ``by`` columns, each row's ``membership`` in the samples, and its factors and targets under their numbers."""
     conditions = [condition for sample in samples for condition in (sample.train, sample.test)]
     membership = " + ".join(f"IF({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))
-    columns = {number: f"factor_{number}" for number in range(1, len(factors) + 1)}
-    narrow = rows.selectExpr(
+    return rows.selectExpr(
         *map(quoted, by),
         f"{membership} AS membership",
-        *(f"{quoted(factor)} AS {column}" for factor, column in zip(factors, columns.values(), strict=True)),
+        *(f"{quoted(factor)} AS factor_{number}" for number, factor in enumerate(factors, start=1)),
         *(f"double({quoted(target)}) AS target_{slot}" for slot, target in enumerate(targets)),
     )
+
+
+def _levels_as_text(narrow: DataFrame, factors: Sequence[str]) -> dict[str, Column]:
+    names = (f"factor_{number}" for number in range(1, len(factors) + 1))
+    return {name: level_text(F.col(name), narrow.schema[name].dataType) for name in names}
+
+
+def _moments(targets: Sequence[str]) -> Column:
     moments = ", ".join(
         f"struct(count({y}) AS n, sum({y}) AS sum, var_pop({y}) * count({y}) AS squares)"
         for y in (f"target_{slot}" for slot in range(len(targets)))
     )
-    groupings = list(combinations(columns, min(2, len(columns))))
+    return F.expr(f"array({moments}) AS moments")
+
+
+def _cells(narrow: DataFrame, targets: Sequence[str], factors: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each target's ``moments`` by ``membership`` in the samples and by cell, a cell in several parts."""
+    as_text = _levels_as_text(narrow, factors)
+    groupings = list(combinations(range(1, len(factors) + 1), min(2, len(factors))))
     always = [*by, "membership"]
     grouped = narrow.groupingSets(
-        [[*always, *(columns[number] for number in grouping)] for grouping in groupings], *always, *columns.values()
-    ).agg(F.expr("grouping_id() AS grouping"), F.expr(f"array({moments}) AS moments"))
+        [[*always, *(f"factor_{number}" for number in grouping)] for grouping in groupings], *always, *as_text
+    ).agg(F.expr("grouping_id() AS grouping"), _moments(targets))
 
-    as_text = {column: level_text(F.col(column), narrow.schema[column].dataType) for column in columns.values()}
     cases = " ".join(f"WHEN {_grouping_id(pair, len(factors))} THEN {_cells_of(pair)}" for pair in groupings)
     return grouped.withColumns(as_text).select(*always, "moments", F.expr(f"inline(CASE grouping {cases} END)"))
 
 
+def _shares(grouped: DataFrame, targets: Sequence[str], samples: Sequence[Sample]) -> DataFrame:
+    """Each group's ``own`` moments for every ``fit`` that it is in. Done after aggregation, it costs no scans."""
+    return (
+        grouped.selectExpr("*", f"explode(sequence(0, {len(samples) * len(targets) - 1})) AS fit")
+        .selectExpr("*", f"moments[fit % {len(targets)}] AS own", f"fit div {len(targets)} * 2 AS bit_no")
+        .selectExpr("*", *(f"bit_get(membership, bit_no + {bit}) = 1 AS in_{side}" for bit, side in enumerate(SIDES)))
+        .where("own.n > 0 AND (in_train OR in_test)")
+    )
+
+
+def _pooled(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = []
+    for side in SIDES:
+        mean = f"IF(in_{side}, own.sum / own.n, NULL)"
+        sums += [F.expr(f"sum(IF(in_{side}, own.{moment}, 0)) AS {moment}_{side}") for moment in ("n", "sum")]
+        sums.append(F.expr(f"{pooled_products_sql('own.n', mean, mean, 'own.squares')} AS squares_{side}"))
+    return shares.groupBy(*keys).agg(*sums)
+
+
 def _grouping_id(grouping: Sequence[int], n_factors: int) -> int:
     """Spark's ``grouping_id``: one bit for each factor that is left out, the last factor lowest."""
     return sum(1 << (n_factors - number) for number in range(1, n_factors + 1) if number not in grouping)
@@ -156,20 +197,37 @@ def _cells_of(grouping: Sequence[int]) -> str:
     return "array({})".format(", ".join(f"struct({end(start, 'from_')}, {end(stop, '')})" for start, stop in cells))
 
 
-def train_on_earlier_periods(periodic: Tally) -> Tally:
-    """Turn a tally by one period column into a backtest.
+def train_on_earlier_periods(periodic: Tally, cells_per_run: int | None = None) -> Iterator[Tally]:
+    """Turn a tally by one period column into a backtest, given as one tally for each run of periods.
 
     Each period's train rows become its test rows, and it trains on those of all earlier periods.
-    These are running sums of the tally, so the facts are not read once per period.
+    These are running sums of the tally, so the facts are not read once per period. But every period
+    needs all cells seen so far. A run therefore has only as many periods as come to about
+    ``cells_per_run``, which by default follows the session's number of shuffle partitions.
     """
     (period,) = periodic.by
-    cells = snapshot(periodic.table).frame
-    periods = snapshot(cells.groupBy(period).agg(F.expr("1 AS periods"), F.expr("count(*) AS n_cells")))
-    numbered = periods.derive(
+    cells = snapshot(periodic.table, n_distinct=F.approx_count_distinct(F.struct("fit", *CELL).cast("string")))
+    periods = snapshot(cells.frame.groupBy(period).agg(F.expr("1 AS periods"), F.expr("count(*) AS n_cells")))
+    steps = periods.derive(
         running_totals(periods, [], [period], ["periods"]).select(period, "n_cells", F.expr("periods_upto AS step"))
     )
+    cells_per_run = cells_per_run or _CELLS_PER_TASK * shuffle_partitions(periodic.table.sparkSession)
+    run_length = max(cells_per_run // max(cells.totals["n_distinct"], 1), 1)
+    accumulated = _accumulate(cells.frame, CELL, period, steps)
+    if periods.n_rows > run_length:
+        accumulated = checkpoint(accumulated)
+
+    def rescan(run: range) -> DataFrame:
+        return _fill(_accumulate(periodic.rescan(), ["levels"], period, steps), ["levels"], steps, run)
+
+    for first in range(1, max(periods.n_rows, 1) + 1, run_length):
+        run = range(first, first + run_length)
+        yield replace(periodic, table=_fill(accumulated, CELL, steps, run), rescan=partial(rescan, run))
 
-    history = Window.partitionBy("fit", *CELL).orderBy("step")
+
+def _accumulate(cells: DataFrame, keys: Sequence[str], period: str, steps: Snapshot) -> DataFrame:
+    """Add each cell's sums over the earlier periods, its ``own_step`` and the ``next_step`` in which it has rows."""
+    history = Window.partitionBy("fit", *keys).orderBy("step")
 
     def earlier(amount: str) -> Column:
         return F.zeroifnull(F.sum(amount).over(history.rowsBetween(Window.unboundedPreceding, -1)))
@@ -177,21 +235,26 @@ def train_on_earlier_periods(periodic: Tally) -> Tally:
     # A period adds its own squares, and those of the distance between its mean and that of the earlier ones.
     distance = "zeroifnull(try_divide(sum_train, n_train) - try_divide(earlier_sum, earlier_n))"
     added_squares = f"squares_train + pow({distance}, 2) * n_train * earlier_n / greatest(n_train + earlier_n, 1)"
-    added = {"n": "n_train", "sum": "sum_train", "squares": "added_squares"}
-    accumulated = (
-        lookup(cells, numbered, [period], weight="n_cells")
+    return (
+        lookup(cells, steps, [period], weight="n_cells")
         .withColumns({"earlier_n": earlier("n_train"), "earlier_sum": earlier("sum_train")})
         .withColumn("added_squares", F.expr(added_squares))
         .withColumn("earlier_squares", earlier("added_squares"))
-        .withColumn("next_step", F.lead("step", default=periods.n_rows + 1).over(history))
+        .withColumn("next_step", F.lead("step", default=steps.n_rows + 1).over(history))
         .withColumnRenamed("step", "own_step")
     )
-    # A cell's sums stand until the next period in which it has rows.
-    filled = accumulated.selectExpr("*", "explode(sequence(own_step, next_step - 1)) AS step").selectExpr(
+
+
+def _fill(accumulated: DataFrame, keys: Sequence[str], steps: Snapshot, run: range) -> DataFrame:
+    """The cells of each period of a run. A cell's sums stand until the next period in which it has rows."""
+    added = {"n": "n_train", "sum": "sum_train", "squares": "added_squares"}
+    first, last = f"greatest(own_step, {run[0]})", f"least(next_step - 1, {run[-1]})"
+    standing = accumulated.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last})) AS step")
+    filled = standing.selectExpr(
         "step",
         "fit",
-        *CELL,
+        *keys,
         *(f"earlier_{name} + IF(step > own_step, {added[name]}, 0) AS {name}_train" for name in MOMENTS),
         *(f"IF(step = own_step, {name}_train, 0) AS {name}_test" for name in MOMENTS),
     )
-    return replace(periodic, table=lookup(filled, numbered, ["step"]).select(*periodic.table.columns))
+    return lookup(filled, steps, ["step"]).drop("step", "n_cells")

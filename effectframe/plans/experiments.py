@@ -6,6 +6,7 @@ and factor orders that they ask of one tally, so the listings are read once.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,7 +171,7 @@ def yearly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     year = "year_of_release"
     dated = sales_history(spark, tables_dir).where(f"{year} IS NOT NULL")
     yearly = tally(dated, [TARGET], [factor for factor in FACTORS if factor != year], by=[year])
-    errors = fit_grid(train_on_earlier_periods(yearly), [PENALTY]).errors()
+    errors = reduce(DataFrame.union, (fit_grid(run, [PENALTY]).errors() for run in train_on_earlier_periods(yearly)))
     return errors.where("n_train > 0").selectExpr(year, "n_train", "n_test", "baseline_rmse", "test_rmse AS model_rmse")
 
 

@@ -7,16 +7,16 @@ from dataclasses import asdict, dataclass
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from effectframe.functions.aggregates import SCORE_DECIMALS, best, rmse, value_where
-from effectframe.functions.literals import constant, constant_rows
+from effectframe.functions.aggregates import SCORE_DECIMALS, best, value_where
+from effectframe.functions.literals import constant
 from effectframe.functions.text import format_significant
 from effectframe.models.effects import EffectsModel
 from effectframe.models.solver import fit_grid
 from effectframe.models.tally import HOLDOUT, Sample, tally
-from effectframe.sales.staging import ROW_ID, TARGET
+from effectframe.sales.staging import TARGET
 
 # The factors, in the order in which they are fitted.
 FACTORS = ("platform", "genre", "critic_score", "user_score", "year_of_release")
@@ -27,9 +27,6 @@ PENALTY = 5.0
 
 _TEST_ONLY = Sample("refit", train=HOLDOUT.test)
 
-# A squared error that is less than this share of the one it was subtracted from is measured on the rows instead.
-_TRUSTED_SHARE = 1e-3
-
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -91,8 +88,7 @@ def evaluate_models(split: DataFrame, models: Sequence[ModelSpec] = MODELS) -> D
 
     Each row has a model's fields, ``n_train``, ``n_test``, its ``penalty`` (if tuned, the one with
     the lowest train error), the ``train_rmse`` and ``holdout_rmse`` of its fit on train, and the
-    ``refit_rmse`` and ``test_mean`` of a new fit on test alone. A model whose later factors leave
-    almost no error is scored row by row, because the tally would give it too few correct digits.
+    ``refit_rmse`` and ``test_mean`` of a new fit on test alone.
     """
     factors = FACTORS[: max(1, *(model.n_factors for model in models))]
     penalties = PENALTY_GRID if any(model.is_tuned for model in models) else [0.0]
@@ -103,44 +99,27 @@ def evaluate_models(split: DataFrame, models: Sequence[ModelSpec] = MODELS) -> D
         .where("n_factors = model.n_factors AND (model.is_tuned OR penalty = 0)")
     )
     reported_penalty = F.expr("IF(n_factors > 0, penalty, NULL) AS penalty")
-    scores = F.struct(reported_penalty, "train_rmse", "holdout_rmse", "refit_rmse", "test_mean", "share_left")
-    chosen = (
+    scores = F.struct(reported_penalty, "train_rmse", "holdout_rmse", "refit_rmse", "test_mean")
+    return (
         candidates.groupBy("n_factors", "model", "n_train", "n_test")
         .agg(best(scores, F.expr("IF(model.is_tuned, train_rmse, 0)"), F.col("penalty")).alias("scores"))
         .select("model.*", "n_train", "n_test", "scores.*")
     )
-    rows = [model.asDict() | _corrections(split, model) for model in chosen.collect()]
-    return constant_rows(split.sparkSession, rows, ", ".join(map(" ".join, chosen.drop("share_left").dtypes)))
-
-
-def _corrections(split: DataFrame, model: Row) -> dict[str, float | None]:
-    """A model's three errors from each listing's sales and prediction, if those from the tally cannot be trusted."""
-    if model.share_left is None or model.share_left >= _TRUSTED_SHARE:
-        return {}
-
-    def score(fitted: EffectsModel, listings: DataFrame) -> float | None:
-        return fitted.predict(listings).agg(rmse(F.col(TARGET) - F.col("prediction"))).first()[0]
-
-    factors = FACTORS[: model.n_factors]
-    train, test = (split.where(side).select(ROW_ID, TARGET, *factors) for side in (HOLDOUT.train, HOLDOUT.test))
-    fit, refit = (EffectsModel.fit(listings, TARGET, factors, model.penalty) for listings in (train, test))
-    return {"train_rmse": score(fit, train), "holdout_rmse": score(fit, test), "refit_rmse": score(refit, test)}
 
 
 def _penalty_curves(split: DataFrame, factors: Sequence[str], penalties: Sequence[float]) -> DataFrame:
     """The fit on train next to the fit on test, for each ``n_factors`` and ``penalty``."""
     errors = fit_grid(tally(split, [TARGET], factors, [HOLDOUT, _TEST_ONLY]), penalties).errors(prefixes=True)
     on_train, on_test = partial(value_where, sample=HOLDOUT.name), partial(value_where, sample=_TEST_ONLY.name)
-    # One shuffle serves both this aggregation and the choice of a penalty that follows.
+    # There is a row per model whatever the data, so one task can also choose the penalties, without a shuffle.
     return (
-        errors.repartition("n_factors")
+        errors.coalesce(1)
         .groupBy("n_factors", "penalty")
         .agg(
             *(on_train(name).alias(name) for name in ("n_train", "n_test", "train_rmse")),
             on_train("test_rmse").alias("holdout_rmse"),
             on_test("train_rmse").alias("refit_rmse"),
             on_test("mean").alias("test_mean"),
-            F.min("share_left").alias("share_left"),
         )
     )
 

@@ -12,6 +12,7 @@ from effectframe.plans import charts, diagnostics, effects, experiments, inputs,
 from effectframe.sales.leaderboard import FACTORS, PENALTY_GRID
 from effectframe.sales.staging import TARGET
 from effectframe.sources.store import TableStore
+from tests import made_up
 
 
 def explained(df):
@@ -82,6 +83,14 @@ def test_a_large_lookup_table_is_joined_with_salt(large_spark, odd_tables, plans
     assert re.search(r"SortMergeJoin\s+Left keys.*_salt", plans)
 
 
+def test_all_models_whose_errors_are_in_doubt_share_one_more_scan(spark, tmp_path, plans_of):
+    listings = [{"row_id": n, "name": "Made up", "genre": str(n % 3), "na_sales": n % 3 * 1e6} for n in range(3000)]
+    tables_dir = made_up.write_tables(tmp_path, {"game_releases": listings})
+    plans = plans_of(experiments.cross_validated_penalty, spark, tables_dir)
+    assert len(re.findall(r"Location: .*game_releases", plans)) == 2
+    assert not re.search("CartesianProduct|NestedLoop|Python|Pandas|Arrow", plans)
+
+
 def test_a_csv_load_scans_the_text_once(spark, odd_tables, plans_of):
     assert len(re.findall(r"\) Scan text", plans_of(loading.csv_ingest, spark, odd_tables))) == 1
 
@@ -105,6 +114,6 @@ def test_a_short_holdout_list_is_broadcast_and_a_long_one_is_not(spark, large_sp
 
 def test_the_plan_does_not_grow_with_the_penalty_grid(spark, odd_tables):
     tallied = tally(inputs.sales_history(spark, odd_tables), [TARGET], FACTORS)
-    one, many = (explained(fit_grid(tallied, penalties).errors()) for penalties in ([5.0], PENALTY_GRID))
+    one, many = (explained(fit_grid(tallied, penalties).levels) for penalties in ([5.0], PENALTY_GRID))
     for operator in ("Join", "HashAggregate", "Scan"):
         assert one.count(operator) == many.count(operator)
