@@ -52,10 +52,10 @@ def sales_history(tables_dir: str) -> pd.DataFrame:
     return staged_listings(tables_dir).dropna(subset="na_sales").astype({"sales_rank": int})
 
 
-def stratified(rows: pd.DataFrame) -> pd.DataFrame:
+def stratified(rows: pd.DataFrame, seed: int = 1) -> pd.DataFrame:
     """The rows with ``is_test`` for the first fifth, by MD5, of each sales quartile."""
     stratum = np.searchsorted(np.unique(rows.na_sales.quantile([0, 0.25, 0.5, 0.75, 1])), rows.na_sales).clip(1)
-    draws = rows.row_id.map(lambda row_id: hashlib.md5(f"1:{row_id}".encode()).hexdigest()).groupby(stratum)
+    draws = rows.row_id.map(lambda row_id: hashlib.md5(f"{seed}:{row_id}".encode()).hexdigest()).groupby(stratum)
     return rows.assign(is_test=draws.rank() <= np.ceil(draws.transform("size") / 5))
 
 

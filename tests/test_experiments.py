@@ -1,6 +1,7 @@
 """Leaderboards, experiments and diagnostics against row-by-row calculations that use neither Spark nor SQL."""
 
 import math
+from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
@@ -104,6 +105,62 @@ def test_the_backtest_learns_from_earlier_years_only(spark, harsh_tables):
     assert_same_rows(experiments.yearly_backtest(spark, harsh_tables), expected)
 
 
+def test_each_factor_is_tried_alone_and_left_out(spark, small_tables, history):
+    without = {factor: holdout_rmse(history, [other for other in FACTORS if other != factor]) for factor in FACTORS}
+    expected = [(factor, holdout_rmse(history, [factor]), without[factor], holdout_rmse(history)) for factor in FACTORS]
+    assert_same_rows(experiments.factor_ablation(spark, small_tables), expected)
+
+
+def test_every_order_of_the_factors_is_scored_on_all_rows(spark, small_tables, history):
+    scores = {",".join(order): train_rmse(history.assign(is_test=False), order) for order in permutations(FACTORS)}
+    winner = min(scores, key=lambda order: (round(scores[order], 12), order))
+    expected = [(order, score, order == winner) for order, score in scores.items()]
+    assert_same_rows(experiments.factor_order_search(spark, small_tables), expected)
+
+
+def test_every_seed_draws_its_own_split(spark, small_tables, history):
+    draws = {seed: brute_force.stratified(history, seed) for seed in range(1, 6)}
+    expected = [(seed, rows.is_test.sum(), holdout_rmse(rows, []), holdout_rmse(rows)) for seed, rows in draws.items()]
+    assert_same_rows(experiments.repeated_split_rmse(spark, small_tables), expected)
+
+
+def test_the_holdout_error_is_shared_out_by_true_tier(spark, small_tables, history):
+    held_out, expected = history.assign(error=residuals(history)).query("is_test"), []
+    for tier, rows in held_out.groupby("sales_rank"):
+        means = rows.na_sales.mean(), (rows.na_sales - rows.error).mean()
+        expected.append((tier, len(rows), *means, rmse(rows.error), (rows.error**2).sum() / (held_out.error**2).sum()))
+    assert_same_rows(experiments.error_by_tier(spark, small_tables), expected)
+
+
+def test_the_holdout_winner_is_refitted_on_all_history_for_the_forecast(spark, small_tables, history):
+    drawn = brute_force.stratified(history)
+    holdout = {model_id: score for model_id, protocol, score in scores_by_hand(drawn) if protocol == "holdout"}
+    winner = min(holdout, key=lambda model_id: round(holdout[model_id], 12))
+    factors = FACTORS[: [0, 1, 2, 1, 2, 4, 5][winner - 1]]
+    penalty = tuned_penalty(drawn, factors) if winner > 3 else 0.0
+
+    games = brute_force.staged(small_tables, "announced_games").assign(na_sales=0.0, is_test=True)
+    rows = pd.concat([history.assign(is_test=False), games], ignore_index=True)
+    forecasts = zip(games.game_id, -residuals(rows, factors, penalty)[len(history) :], strict=True)
+    expected = [(game_id, winner, penalty if factors else None, holdout[winner], sales) for game_id, sales in forecasts]
+    assert_same_rows(leaderboards.forecast_run(spark, small_tables), expected)
+
+
+def test_the_market_is_totalled_for_every_subset_of_its_dimensions(spark, small_tables):
+    dimensions, groups = ["platform", "genre", "publisher", "year_of_release"], {}
+    subsets = [subset for size in range(5) for subset in combinations(dimensions, size)]
+    for row in brute_force.staged_listings(small_tables).replace(np.nan, None).to_dict("records"):
+        for subset in subsets:
+            key = (",".join(subset) or "all", *(row[name] if name in subset else None for name in dimensions))
+            groups.setdefault(key, []).append(row)
+    expected = []
+    for key, rows in groups.items():
+        sales = [[row[name] for row in rows if row[name] is not None] for name in SALES_COLUMNS]
+        totals = (math.fsum(values) if values else None for values in sales)
+        expected.append((*key, len(rows), sum(value >= 1 for value in sales[0]), *totals))
+    assert_same_rows(charts.market_breakdown(spark, small_tables), expected)
+
+
 def test_segments_are_fitted_apart_and_together(spark, small_tables, history):
     cut, pooled = history.na_sales[~history.is_test].quantile(0.75), residuals(history)
     expected = [
