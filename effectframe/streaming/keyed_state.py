@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -22,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _KEY_BITS_PER_ENTRY = 8
 
 _FIELDS = {"key": "long", "time": "long", "serial": "long", "label": "string", "amount": "double"}
+_READING = np.dtype({"names": [*_FIELDS, "is_new"], "formats": ["i8", "i8", "i8", object, "f8", bool]})
 _CHANGES = {"label": "string", "exponent": "int", "n_rows": "long", "units": "long"}
 
 
@@ -54,24 +54,30 @@ def _thin_out(key: str, version: Sequence[str], batches: Iterator[pa.RecordBatch
 
 
 def _revise(_entry: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = {reading[0]: reading for reading in zip(*state.get)} if state.exists else {}
-    after = dict(before)
+    before = latest = _readings(state.get if state.exists else [[]] * len(_FIELDS), is_new=False)
     for batch in batches:
-        for reading in zip(*(batch[name].tolist() for name in _FIELDS)):
-            if reading[0] not in after or reading[1:3] > after[reading[0]][1:3]:
-                after[reading[0]] = reading
-
-    changes = []
-    for key, reading in after.items():
-        if reading is not before.get(key):
-            changes += [*_counted(reading, 1), *_counted(before.get(key), -1)]
-    state.update(tuple(map(list, zip(*after.values()))))
-    yield pd.DataFrame(changes, columns=list(_CHANGES))
-
-
-def _counted(reading: tuple | None, sign: int) -> list[tuple]:
-    if reading is None or math.isnan(reading[-1]):
-        return []
-    fraction, exponent = math.frexp(reading[-1])
-    digits = sys.float_info.mant_dig
-    return [(reading[-2], exponent - digits, sign, sign * int(math.ldexp(fraction, digits)))]
+        both = np.concatenate([latest, _readings([batch[name] for name in _FIELDS], is_new=True)])
+        # A copy of a stored reading sorts after it, and so changes nothing.
+        newest_first = both[np.lexsort([~both["is_new"], both["serial"], both["time"]])[::-1]]
+        latest = newest_first[np.unique(newest_first["key"], return_index=True)[1]]
+
+    added = latest[latest["is_new"]]
+    if len(added):
+        state.update(tuple(latest[name].tolist() for name in _FIELDS))
+        yield _changes(np.concatenate([added, before[np.isin(before["key"], added["key"])]]))
+
+
+def _readings(columns: Sequence[Sequence], is_new: bool) -> np.ndarray:
+    readings = np.empty(len(columns[0]), _READING)
+    for name, values in zip(_READING.names, [*columns, is_new], strict=True):
+        readings[name] = values
+    return readings
+
+
+def _changes(readings: np.ndarray) -> pd.DataFrame:
+    """Count the new readings in and the others out, as far as they have an amount."""
+    counted = readings[~np.isnan(readings["amount"])]
+    signs, digits = np.where(counted["is_new"], 1, -1), sys.float_info.mant_dig
+    fractions, exponents = np.frexp(counted["amount"])
+    units = signs * np.ldexp(fractions, digits).astype(np.int64)
+    return pd.DataFrame(dict(zip(_CHANGES, [counted["label"], exponents - digits, signs, units], strict=True)))
