@@ -17,7 +17,7 @@ CHUNK_BYTES = 1 << 20
 
 SPANS = "array<struct<start: int, end: int>>"
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+WORD_PATTERN, SPACE_PATTERN = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
 _IS_NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 

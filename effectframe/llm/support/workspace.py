@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-from contextlib import ExitStack
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from effectframe.settings import shared_folder
-from effectframe.sources.store import locate
+from effectframe.sources.store import locate, scratch_folder
 
 _WHILE_WRITING = {
     # Nothing reads the shuffles behind a written table again, so Spark may free them at once.
@@ -18,18 +19,23 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
 
+# Each session's writes in progress, and its own settings from before the first of them.
+_writes: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+_switching = threading.Lock()
+
 
 class Workspace:
     """A new folder, inside the session's shared one, for the tables of one run of an operator.
 
     Writing a table cuts its lineage, so a lost executor costs only the step in progress. Leaving
     the ``with`` block removes the tables from ``store``. Those from ``keep`` stay, because the
-    DataFrame that the operator returns reads them.
+    DataFrame that the operator returns reads them; a ``scratch_scope`` around its use removes them too.
     """
 
     def __init__(self, spark: SparkSession, job: str) -> None:
         self._spark = spark
-        self._folder = f"{shared_folder(spark).rstrip('/')}/effectframe/{job}-{uuid.uuid4().hex}"
+        self._folder = scratch_folder(spark, job)
         self._numbers = count()
 
     def __enter__(self) -> Workspace:
@@ -49,10 +55,30 @@ class Workspace:
 
     def _write(self, df: DataFrame, kind: str) -> DataFrame:
         path = f"{self._folder}/{kind}/{next(self._numbers)}"
-        conf = self._spark.conf
-        with ExitStack() as restore:
-            for key, value in _WHILE_WRITING.items():
-                restore.callback(conf.set, key, conf.get(key))
-                conf.set(key, value)
+        with _write_settings(self._spark):
             df.write.parquet(path, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Keep ``_WHILE_WRITING`` in force until the last of the session's concurrent writes has ended."""
+    with _switching:
+        if not _writes[spark]:
+            _own_settings[spark] = _swap(spark, _WHILE_WRITING)
+        _writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _switching:
+            _writes[spark] -= 1
+            if not _writes[spark]:
+                del _writes[spark]
+                _swap(spark, _own_settings.pop(spark))
+
+
+def _swap(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return before

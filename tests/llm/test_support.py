@@ -9,9 +9,11 @@ from urllib.parse import urlparse
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from effectframe.llm.support import workspace
 from effectframe.llm.support.components import connected_components
 from effectframe.llm.support.skew import salted_join, with_prefix_sum
 from effectframe.llm.support.workspace import Workspace
+from effectframe.sources.store import scratch_scope
 from tests.llm.corpus import table
 
 
@@ -45,3 +47,22 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_its_own_steps(sp
         step, result = (Path(urlparse(write(spark.range(3)).inputFiles()[0]).path) for write in (work.store, work.keep))
         assert step.exists() and step.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert result.exists() and not step.exists()
+
+
+def test_a_scope_releases_the_tables_that_results_read(spark):
+    with scratch_scope(spark):
+        with Workspace(spark, "test") as work:
+            result = Path(urlparse(work.keep(spark.range(3)).inputFiles()[0]).path)
+        assert result.exists()
+    assert not result.exists()
+
+
+def test_overlapping_writes_leave_the_session_settings_as_they_were(spark):
+    key, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    session.conf.set(key, "77m")
+    first, second = workspace._write_settings(session), workspace._write_settings(session)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(key) != "77m"
+    assert session.conf.get(key) == "77m"
