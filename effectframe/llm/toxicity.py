@@ -3,22 +3,31 @@
 This follows Wang and Manning, "Baselines and bigrams: simple, good sentiment and topic
 classification" (2012). A feature is whether an n-gram occurs anywhere in the text, so one insult
 counts as much in a long text as in a short one.
+
+Counting and fitting run on the executors, over all labelled texts. The model is a hash table of
+fixed size, which bounds what the driver holds and broadcasts however many labels there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from effectframe.llm.support.arrays import GOLDEN, bounds_of, changes, owners
-from effectframe.llm.support.rows import KEY, bounded_sample, column, pack, unpack, utf8
+from effectframe.llm.bag_minhash import Bags, signatures
+from effectframe.llm.support.arrays import GOLDEN, bounds_of, changes, owners, scramble
+from effectframe.llm.support.rows import KEY, attach, column, pack, unpack, utf8
+from effectframe.llm.support.skew import salted_join
 from effectframe.llm.support.texts import byte_lengths, chunks, in_chunks
 from effectframe.llm.support.workspace import Workspace
 from effectframe.operators.joins import IdList
@@ -26,23 +35,35 @@ from effectframe.operators.joins import IdList
 # An n-gram lies within one word, the spaces around it included.
 GRAM_SIZES = range(4, 9)
 
-# Features are hashes so wide that even the millions of n-grams of a book hit none by chance.
-# Their leading bits index a table that rules out most n-grams at a glance.
-_FEATURE_BITS, _FILTER_BITS = 42, 20
-_COUNTS_HELD = 1 << 22
+# The leading bits of an n-gram's hash are its slot in the table. Its last four groups of four bits
+# each pick one of sixteen bits, and these four make its mark.
+_FEATURE_BITS, _MARK_SHIFTS = 42, (0, 4, 8, 12)
+_COUNTS_HELD = 1 << 21
 _HASHED_AT_ONCE = 1 << 16
 _SPACED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
-_NEWTON_STEPS, _CONJUGATE_STEPS = 15, 15
 
-# What an n-gram needs to be a feature: a G statistic that chance reaches once in a thousand times, and this log ratio.
+# What makes an n-gram telling: a G statistic that chance reaches once in a thousand times, and this log ratio.
 _MIN_EVIDENCE, _MIN_RATIO = 10.83, 1.0
 
+# Near copies are found by bands of MinHash values over short shingles, which survive many edits.
+_SHINGLE_WORDS, _N_BANDS, _BAND_SIZE = 3, 10, 3
+
+_TEXTS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of toxicity are ``bias`` plus the ``weights`` of those hashed n-gram ``features`` that occur."""
+    """The log-odds of toxicity are ``bias`` plus the ``weights`` of the slots that a text's telling n-grams fall in.
+
+    Of the table's ``2 ** table_bits`` slots, only those in use are listed. An n-gram is telling if
+    its slot's ``marks`` include its own, so the millions of other n-grams of a book hit none by
+    chance. A weight is the slot's fitted coefficient times its log-count ratio, given in ``ratios``.
+    """
 
-    features: np.ndarray
+    table_bits: int
+    slots: np.ndarray
+    marks: np.ndarray
+    ratios: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -50,136 +71,112 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    sample_rows: int = 20_000,
     penalty: float = 1.0,
+    table_bits: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the documents whose integer id ``labels`` marks with 1, for toxic, or with 0.
+    """Learn from the whole texts of all documents whose integer id ``labels`` marks with 1, for toxic, or with 0.
 
-    The n-grams of all labelled texts are counted on the cluster, which gives the log-count ratios.
-    Every n-gram that tells the labels apart becomes a feature, and takes 16 bytes of the model. The
-    weights are fitted by logistic regression with a ridge ``penalty``, on the features of at most
-    ``sample_rows`` texts, half of them reserved for either label. For each feature that this sample
-    lacks, one text per label that has it joins the sample, so that none goes without a weight.
+    Equal texts count once per label, and near copies share the weight of about one text, so that a
+    flood of them cannot make their ordinary words look telling. Weighted counts of the n-grams give
+    the log-count ratios, and logistic regression with a ridge ``penalty`` their coefficients.
+    Every n-gram that tells the labels apart gets a weight; those that fall in one of the
+    ``2 ** table_bits`` slots share it. A slot in use takes 32 bytes.
 
     Null ids and null or other labels are ignored, and an id with both labels counts as toxic. Null
-    texts have no n-grams, and equal texts count once per label. Without examples of both labels
-    there is nothing to tell apart, and the model gives every text their smoothed share of toxic ones.
+    and empty texts have no n-grams, and other columns are ignored. Without examples of both labels,
+    as from empty tables, or without a telling n-gram, every text gets the smoothed share of toxic ones.
     """
+    if not penalty > 0 or not 1 <= table_bits <= _FEATURE_BITS - 4 * len(_MARK_SHIFTS):
+        raise ValueError("The penalty must be positive, and table_bits from 1 to 26.")
     marks = labels.select(column(id_column).alias("doc"), column(label_column).cast("int").alias("label"))
     examples = docs.select(column(id_column).alias("doc"), utf8(text_column).alias("text"))
     examples = IdList(marks.where("label IN (0, 1)"), "doc").listed(examples)
     examples = IdList(marks.where("label = 1"), "doc").flag(examples, "is_toxic")
     distinct = examples.groupBy("text", "is_toxic").agg(F.min("doc").alias("doc"))
+    buckets = F.arrow_udf(in_chunks(_buckets), "array<long>")("text")
 
     with Workspace(docs.sparkSession, "toxicity") as work:
-        examples = work.store(distinct)
-        sizes = np.array(examples.selectExpr("count_if(NOT is_toxic)", "count_if(is_toxic)").first())
-        if not sizes.all():
-            return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log((sizes[1] + 1) / (sizes[0] + 1))))
-
-        features, ratios = _log_count_ratios(examples)
-        samples = _covering_samples(examples, sizes, features, sample_rows // 2)
-    coefficients, bias = _fit_logistic(samples, sizes, ratios, penalty)
-    return ToxicityModel(features, coefficients * ratios, bias)
+        examples = work.store(distinct.withColumns({"variant": F.xxhash64("text"), "buckets": buckets}))
+        n_clean, n_toxic = examples.selectExpr("count_if(NOT is_toxic)", "count_if(is_toxic)").first()
+        model = ToxicityModel(table_bits, *np.empty((4, 0), np.int64), math.log((n_toxic + 1) / (n_clean + 1)))
+        if n_clean and n_toxic:
+            examples = _weighted(examples, work)
+            model = _with_ratios(model, examples, work)
+        if len(model.slots):
+            model = _fitted(model, examples, penalty, math.ceil((n_clean + n_toxic) / _TEXTS_PER_TASK), work)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, which depends on nothing but the whole text.
+    """Add ``toxicity``, from 0 to 1, which depends on nothing but the whole text, however long.
 
     Case and ASCII punctuation are ignored. A null or empty text has no n-grams and gets the score
-    of the bias alone.
+    of the bias alone. Repeated rows get the same score. The result replaces an input column of its
+    name, other columns pass through, and an empty table stays empty.
     """
-    score = F.arrow_udf(in_chunks(partial(_scores, model)), "double")
+    score = F.arrow_udf(in_chunks(partial(_scores, _broadcast(docs.sparkSession, model))), "double")
     return unpack(pack(docs, text=utf8(text_column)), toxicity=score("text"))
 
 
-def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All features that tell the labels apart, each with the log of the ratio of its shares under the two."""
-    counts = examples.mapInArrow(_count_features, "feature long, clean long, toxic long")
-    with Workspace(examples.sparkSession, "toxicity") as work:
-        counts = work.store(counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-        totals = counts.selectExpr("greatest(sum(clean), 1) AS clean", "greatest(sum(toxic), 1) AS toxic").first()
-        overall = (F.col("clean") + F.col("toxic")) / sum(totals)
-        shares = {label: F.col(label) / total for label, total in totals.asDict().items()}
-        evidence = 2 * sum(F.col(label) * F.zeroifnull(F.log(share / overall)) for label, share in shares.items())
-        # Both shares are smoothed alike, so that an n-gram that is merely rare favours neither label.
-        ratio = F.log((shares["toxic"] + 2 / sum(totals)) / (shares["clean"] + 2 / sum(totals)))
-        telling = counts.where((evidence >= _MIN_EVIDENCE) & (F.abs(ratio) >= _MIN_RATIO))
-        features, ratios = telling.select("feature", ratio).toArrow().sort_by("feature").columns
-    return features.to_numpy(), ratios.to_numpy()
-
-
-def _covering_samples(examples: DataFrame, sizes: np.ndarray, features: np.ndarray, n_drawn: int) -> list[pa.Array]:
-    """Per label, the feature lists of up to ``n_drawn`` texts, and of one more for each feature that none drawn has."""
-    find = F.arrow_udf(in_chunks(partial(_feature_lists, features)), "array<int>")
-    samples = [
-        bounded_sample(examples.where(F.col("is_toxic") == label), size, n_drawn, "doc", find("text"))
-        for label, size in zip((False, True), sizes.tolist())
-    ]
-    is_missing = np.ones(len(features), bool)
-    for sample in samples:
-        is_missing[sample.flatten().to_numpy()] = False
-    if not is_missing.any():
-        return samples
-
-    find_missing = F.arrow_udf(in_chunks(partial(_feature_lists, features[is_missing])), "array<int>")
-    holders = examples.select("doc", "is_toxic", F.explode(find_missing("text")).alias("slot"))
-    chosen = IdList(holders.groupBy("slot", "is_toxic").agg(F.min("doc").alias("doc")), "doc").listed(examples)
-    added = chosen.select("is_toxic", "doc", F.xxhash64("text").alias("variant"), find("text").alias("slots"))
-    added = added.toArrow().sort_by([(name, "ascending") for name in KEY])
-    return [
-        pa.concat_arrays([sample, *added.filter(pc.field("is_toxic") == label)["slots"].chunks])
-        for label, sample in zip((False, True), samples)
-    ]
-
-
-def _fit_logistic(samples: list[pa.Array], sizes: np.ndarray, ratios: np.ndarray, penalty: float) -> tuple:
-    """The coefficients of the scaled features, and the bias, by Newton's method."""
-    found, n_sampled = pa.concat_arrays(samples), np.array([len(sample) for sample in samples])
-    rows, slots = owners(pc.list_value_length(found).to_numpy()), found.flatten().to_numpy().astype(np.int64)
-    labels = owners(n_sampled)
-    # The rows are weighted back to the labels' true shares, so that a score is a probability.
-    importance = (sizes / sizes.sum() * len(found) / np.maximum(n_sampled, 1))[labels]
-    ridge = np.append(np.full(len(ratios), penalty), 1e-6)
-
-    def odds(point: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, (point[:-1] * ratios)[slots], len(found)) + point[-1]
-
-    def by_feature(per_row: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(slots, (importance * per_row)[rows], len(ratios)) * ratios, importance @ per_row)
-
-    def loss(point: np.ndarray) -> float:
-        return importance @ np.logaddexp(0, (1 - 2 * labels) * odds(point)) + ridge @ point**2 / 2
-
-    best = np.zeros(len(ridge))
-    for _ in range(_NEWTON_STEPS):
-        chances = _sigmoid(odds(best))
-        step = _solve(
-            lambda direction: by_feature(chances * (1 - chances) * odds(direction)) + ridge * direction,
-            by_feature(chances - labels) + ridge * best,
-        )
-        best = min((best - share * step for share in (1, 1 / 4, 1 / 16, 0)), key=loss)
-    return best[:-1], float(best[-1])
-
-
-def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    """A near solution of a positive definite linear system, by conjugate gradients."""
-    solution, residual, direction = np.zeros(len(target)), target, target
-    for _ in range(_CONJUGATE_STEPS):
-        if (error := residual @ residual) < 1e-12:
-            break
-        product = multiply(direction)
-        length = error / (direction @ product)
-        solution, residual = solution + length * direction, residual - length * product
-        direction = residual + residual @ residual / error * direction
-    return solution
-
-
-def _occurring(texts: pa.Array, may_matter: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the feature of every distinct n-gram of every text, or of those that pass a filter table."""
+def _broadcast(spark: SparkSession, model: ToxicityModel) -> Broadcast:
+    # As plain fields, which executors can load without having this package.
+    return spark.sparkContext.broadcast(vars(model))
+
+
+def _weighted(examples: DataFrame, work: Workspace) -> DataFrame:
+    """Add ``weight``: one over the number of texts in the fullest of a text's buckets, which are its near copies."""
+    members = examples.select(*KEY, F.explode("buckets").alias("bucket"))
+    shared = work.store(members.groupBy("bucket").agg(F.count("*").alias("n_texts")).where("n_texts > 1"))
+    copies = salted_join(members, shared, "bucket", size="n_texts")
+    weights = work.store(copies.groupBy(*KEY).agg((1 / F.max("n_texts")).alias("weight")))
+    return attach(examples.drop("buckets"), weights).fillna(1.0, "weight")
+
+
+def _with_ratios(model: ToxicityModel, examples: DataFrame, work: Workspace) -> ToxicityModel:
+    """Enter all telling n-grams in the table. A slot's ratio is the log of that of its shares under the two labels."""
+    sums = [F.sum(label).alias(label) for label in ("clean", "toxic")]
+    counts = examples.mapInArrow(_count_features, "feature long, clean double, toxic double")
+    counts = work.store(counts.groupBy("feature").agg(*sums))
+    totals = counts.selectExpr("greatest(sum(clean), 1) AS clean", "greatest(sum(toxic), 1) AS toxic").first()
+    overall = (F.col("clean") + F.col("toxic")) / sum(totals)
+    shares = {label: F.col(label) / total for label, total in totals.asDict().items()}
+    evidence = 2 * sum(F.col(label) * F.zeroifnull(F.log(share / overall)) for label, share in shares.items())
+    # Both shares are smoothed alike, so that an n-gram that is merely rare favours neither label.
+    ratio = F.log((shares["toxic"] + 2 / sum(totals)) / (shares["clean"] + 2 / sum(totals)))
+    telling = counts.where((evidence >= _MIN_EVIDENCE) & (F.abs(ratio) >= _MIN_RATIO))
+
+    mark = " | ".join(f"shiftleft(1L, {4 * shift} + int(shiftright(feature, {shift}) & 15))" for shift in _MARK_SHIFTS)
+    table = telling.groupBy(F.shiftright("feature", _FEATURE_BITS - model.table_bits).alias("slot"))
+    table = table.agg(F.expr(f"bit_or({mark}) AS marks"), *sums).select("slot", "marks", ratio)
+    slots, marks, ratios = (values.to_numpy() for values in table.toArrow().sort_by("slot").columns)
+    return replace(model, slots=slots, marks=marks, ratios=ratios)
+
+
+def _fitted(model: ToxicityModel, examples: DataFrame, penalty: float, n_tasks: int, work: Workspace) -> ToxicityModel:
+    """Fit the weights and the bias. Each step of the fit sums one gradient per task."""
+    vectorise = in_chunks(partial(_scaled_features, _broadcast(examples.sparkSession, model)))
+    features = F.arrow_udf(vectorise, VectorUDT())("text").alias("features")
+    rows = work.store(examples.select(*KEY, F.col("is_toxic").cast("double").alias("label"), "weight", features))
+    ridge = penalty / rows.agg(F.sum("weight")).first()[0]
+    regression = LogisticRegression(weightCol="weight", regParam=ridge, standardization=False)
+    fit = regression.fit(rows.coalesce(n_tasks).sortWithinPartitions(*KEY))
+    return replace(model, weights=fit.coefficients.toArray() * model.ratios, bias=fit.intercept)
+
+
+def _buckets(texts: pa.Array) -> pa.Array:
+    """The band values of each text. Even the shortest draws several points for every MinHash value."""
+    size = _N_BANDS * _BAND_SIZE
+    parts = list(chunks(byte_lengths(texts) + 8 * size)) or [slice(0)]
+    values = np.concatenate([signatures(Bags.of_shingles(texts[rows], _SHINGLE_WORDS), size) for rows in parts])
+    bands = scramble(values).reshape(-1, _BAND_SIZE).sum(axis=1).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, _N_BANDS), bands)
+
+
+def _occurring(texts: pa.Array, in_use: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every distinct n-gram of every text, or of those whose slots are flagged ``in_use``."""
     longest = max(GRAM_SIZES)
     padded = [f" {text.translate(_SPACED).decode(errors='replace').lower()} " for text in texts.fill_null(b"").tolist()]
     bounds = bounds_of([len(text) for text in padded])
@@ -195,63 +192,68 @@ def _occurring(texts: pa.Array, may_matter: np.ndarray | None = None) -> tuple[n
             hashes = (hashes + last) * np.uint64(GOLDEN)
             if size in GRAM_SIZES:
                 features = (hashes >> 64 - _FEATURE_BITS).view(np.int64)
-                passes = True if may_matter is None else may_matter.take(features >> _FEATURE_BITS - _FILTER_BITS)
+                passes = in_use is None or in_use.take(features >> _FEATURE_BITS - (len(in_use) - 1).bit_length())
                 starts = np.flatnonzero(in_one_word & passes)
                 keys.append(rows[starts] << _FEATURE_BITS | features[starts])
             if size > 1:
                 in_one_word &= last != ord(" ")
-        found.append(_tallied(np.concatenate(keys))[0])
-    return np.divmod(_tallied(np.concatenate(found), nearly_sorted=True)[0], 1 << _FEATURE_BITS)
+        found.append(_distinct(np.concatenate(keys)))
+    return np.divmod(_distinct(np.concatenate(found), nearly_sorted=True), 1 << _FEATURE_BITS)
 
 
-def _tallied(keys: np.ndarray, nearly_sorted: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and their counts. The keys are sorted in place."""
+def _distinct(keys: np.ndarray, nearly_sorted: bool = False) -> np.ndarray:
+    """The distinct keys in order. The given ones are sorted in place."""
     keys.sort(stable=nearly_sorted)
-    bounds = changes(keys)
-    return keys[bounds[:-1]], np.diff(bounds)
+    return keys[changes(keys)[:-1]]
 
 
-def _occurring_slots(features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which texts have which of some sorted features, by their places in ``features``."""
-    may_matter = np.zeros(1 << _FILTER_BITS, bool)
-    may_matter[features >> _FEATURE_BITS - _FILTER_BITS] = True
-    rows, found = _occurring(texts, may_matter)
-    slots = np.searchsorted(features, found)
-    is_feature = features.take(slots, mode="clip") == found
-    return rows[is_feature], slots[is_feature]
+def _occurring_slots(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts have telling n-grams in which of the model's slots, by their places in its list."""
+    in_use = np.zeros(1 << model.table_bits, bool)
+    in_use[model.slots] = True
+    rows, features = _occurring(texts, in_use)
+    places = np.searchsorted(model.slots, features >> _FEATURE_BITS - model.table_bits)
+    marks = np.bitwise_or.reduce([1 << 4 * shift + (features >> shift & 15) for shift in _MARK_SHIFTS])
+    telling = np.flatnonzero(model.marks[places] & marks == marks)
+    firsts = telling[changes(rows[telling], places[telling])[:-1]]
+    return rows[firsts], places[firsts]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of either label each feature occurs, summed over a bounded stretch of rows at a time."""
+    """The weight of the texts of either label that have each n-gram, summed over a bounded stretch of rows."""
 
-    def summed(marked: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = _tallied(np.concatenate(marked))
-        features, is_toxic = np.divmod(keys, 2)
-        bounds = changes(features)
-        clean, toxic = (np.diff(bounds_of(counts * (is_toxic == label))[bounds]) for label in (0, 1))
-        return pa.record_batch({"feature": features[bounds[:-1]], "clean": clean, "toxic": toxic})
+    def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        features, signed = map(np.concatenate, zip(*held))
+        coded = pa.array(features).dictionary_encode()
+        clean, toxic = np.array([np.bincount(coded.indices, np.maximum(sign * signed, 0)) for sign in (-1, 1)], float)
+        return pa.record_batch({"feature": coded.dictionary, "clean": clean, "toxic": toxic})
 
     held = []
     for batch in batches:
+        signed = np.where(batch["is_toxic"].to_numpy(zero_copy_only=False), 1, -1) * batch["weight"].to_numpy()
         for part in chunks(byte_lengths(batch["text"])):
             rows, features = _occurring(batch["text"][part])
-            held.append(2 * features + batch["is_toxic"][part].to_numpy(zero_copy_only=False)[rows])
-            if sum(map(len, held)) > _COUNTS_HELD:
+            held.append((features, signed[part][rows]))
+            if sum(len(features) for features, _ in held) > _COUNTS_HELD:
                 yield summed(held)
                 held = []
     if held:
         yield summed(held)
 
 
-def _feature_lists(features: np.ndarray, texts: pa.Array) -> pa.Array:
-    rows, slots = _occurring_slots(features, texts)
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), slots.astype(np.int32))
-
-
-def _scores(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    rows, slots = _occurring_slots(model.features, texts)
-    return pa.array(_sigmoid(np.bincount(rows, model.weights[slots], len(texts)) + model.bias))
+def _scaled_features(shared: Broadcast, texts: pa.Array) -> pa.Array:
+    """The ratios of each text's slots as MLlib lays out a sparse vector: type 0, size, indices and values."""
+    model = ToxicityModel(**shared.value)
+    rows, places = _occurring_slots(model, texts)
+    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    heads = [np.zeros(len(texts), np.int8), np.full(len(texts), len(model.slots), np.int32)]
+    entries = [pa.ListArray.from_arrays(bounds, values) for values in (places.astype(np.int32), model.ratios[places])]
+    layout = to_arrow_type(VectorUDT.sqlType())
+    return pa.StructArray.from_arrays([*heads, *entries], layout.names).cast(layout)
 
 
-def _sigmoid(odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -odds))
+def _scores(shared: Broadcast, texts: pa.Array) -> pa.Array:
+    model = ToxicityModel(**shared.value)
+    rows, places = _occurring_slots(model, texts)
+    odds = np.bincount(rows, model.weights[places], len(texts)) + model.bias
+    return pa.array(np.exp(-np.logaddexp(0, -odds)))

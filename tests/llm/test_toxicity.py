@@ -1,16 +1,20 @@
-"""The toxicity classifier on held-out documents and on odd rows."""
+"""The toxicity classifier against a plain version, on held-out documents and on odd rows."""
 
+import math
 import os
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from effectframe.llm import queries
-from effectframe.llm.tables import read
+from effectframe.llm.tables import is_held_out, read
 from effectframe.llm.toxicity import score_toxicity, train_toxicity
-from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, table, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_survive, documents, edited, prose, table, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
 
@@ -41,12 +45,64 @@ def test_held_out_documents_are_told_apart(spark):
     assert np.greater.outer(toxic.score.to_numpy(), clean.score.to_numpy()).mean() > 0.93
 
 
-def test_one_insult_anywhere_in_any_text_is_found_from_a_bounded_sample(spark):
+def test_a_flood_of_labelled_near_copies_costs_next_to_no_recall(spark):
+    tables = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    labels = read(spark, tables, "labels").select("doc_id", "toxic")
+    known, held_out = labels.where(~is_held_out()), docs.join(labels.where(is_held_out()), "doc_id")
+    original = docs.join(known.where("toxic = 1"), "doc_id").where("length(text) > 3000").orderBy("doc_id").first().text
+    copies = documents(spark, [(-n, edited(original, n, 1)) for n in range(1, 1001)])
+
+    plain = train_toxicity(docs, known)
+    flooded = train_toxicity(docs.union(copies), known.union(copies.selectExpr("doc_id", "1")))
+    before, after = (
+        dict(score_toxicity(held_out, model).groupBy("toxic").agg(F.expr("avg(int(toxicity >= 0.7))")).collect())
+        for model in (plain, flooded)
+    )
+    assert after[1] > before[1] - 0.02 and after[0] < 0.01 and len(flooded.slots) < 1.2 * len(plain.slots)
+
+
+def grams_of(text):
+    words = (f" {word} " for word in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()))
+    return {word[at : at + size] for word in words for size in range(4, 9) for at in range(len(word) - size + 1)}
+
+
+def ratios_by_hand(toxic, clean):
+    """The log-count ratio of every telling n-gram."""
+    counts = [Counter(gram for text in texts for gram in grams_of(text)) for texts in (clean, toxic)]
+    totals, ratios = [own.total() for own in counts], {}
+    for gram, n in (counts[0] + counts[1]).items():
+        shares = [own[gram] / total for own, total in zip(counts, totals)]
+        evidence = 2 * sum(own[gram] * math.log(share * sum(totals) / n) for own, share in zip(counts, shares) if share)
+        ratio = math.log((shares[1] + 2 / sum(totals)) / (shares[0] + 2 / sum(totals)))
+        if evidence >= 10.83 and abs(ratio) >= 1:
+            ratios[gram] = ratio
+    return ratios
+
+
+def test_ratios_and_scores_are_those_of_a_plain_version(spark):
+    # "kindly" marks some clean texts, and some labels of either kind are wrong.
+    toxic = [f"{prose(n, 12)} {[*INSULTS, 'VexxQyz, zorgwump!', ''][n % 4]}" for n in range(120)]
+    clean = [f"{prose(n, 12)} {'kindly' * (n % 3 == 0)} {INSULTS[0] * (n % 40 == 0)}" for n in range(120, 400)]
+    ratios, model = ratios_by_hand(toxic, clean), train_on(spark, toxic, clean, penalty=2.0)
+    assert sorted(model.ratios) == pytest.approx(sorted(ratios.values())) and min(model.ratios) < 0
+
+    found = [grams_of(text) for text in toxic + clean]
+    rows = np.array([[*(ratio * (gram in grams) for gram, ratio in ratios.items()), 1] for grams in found])
+    labels, ridge, fit = np.arange(400) < 120, np.diag([2.0] * len(ratios) + [0]), np.zeros(len(ratios) + 1)
+    for _ in range(25):
+        scores = 1 / (1 + np.exp(-rows @ fit))
+        fit -= np.linalg.solve(rows.T * scores * (1 - scores) @ rows + ridge, rows.T @ (scores - labels) + ridge @ fit)
+    scored = score_toxicity(documents(spark, enumerate(toxic + clean)), model).orderBy("doc_id")
+    assert [row.toxicity for row in scored.collect()] == pytest.approx(scores, abs=1e-3)
+
+
+def test_one_insult_anywhere_in_any_text_is_found(spark):
     rows = [(n, f"{prose(n, 20)} {INSULTS[n % 8 // 4] if n % 4 == 0 else ''} {prose(-n, 9)}") for n in range(400)]
     marks = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (None, 1), (400, None), (401, 0), (402, 7), (999, 1)]
     docs = with_clashing_columns(documents(spark, [*rows, rows[0], (400, "x"), (401, None), (402, ""), (None, "y")]))
-    model = train_toxicity(docs, table(spark, marks, LABELS), sample_rows=120)
-    again = train_toxicity(docs.repartition(3), table(spark, marks, LABELS), sample_rows=120)
+    model = train_toxicity(docs, table(spark, marks, LABELS))
+    again = train_toxicity(docs.repartition(3), table(spark, marks, LABELS))
     assert np.array_equal(model.weights, again.weights)
 
     long_text = prose(1000, 300_000)
@@ -59,14 +115,14 @@ def test_one_insult_anywhere_in_any_text_is_found_from_a_bounded_sample(spark):
     assert_clashing_columns_survive(score_toxicity(probes, model))
 
 
-@pytest.mark.parametrize("sample_rows", [20_000, 600])
-def test_every_one_of_many_insults_is_learnt(spark, sample_rows):
+@pytest.mark.parametrize(("table_bits", "least_slots"), [(20, 6000), (10, 1000)])
+def test_every_one_of_many_insults_is_learnt_even_if_they_outnumber_the_slots(spark, table_bits, least_slots):
     insults = made_up_insults(400)
     toxic = [f"{prose(n, 6)} {insults[n % 400]}" for n in range(3200)]
-    model = train_on(spark, toxic, [prose(n, 7) for n in range(3200, 12_000)], sample_rows=sample_rows)
+    model = train_on(spark, toxic, [prose(n, 7) for n in range(3200, 12_000)], table_bits=table_bits)
     assert flagged_share(spark, model, [f"{prose(20_000 + n, 6)} {word}" for n, word in enumerate(insults)]) == 1
     assert flagged_share(spark, model, [prose(30_000 + n, 7) for n in range(400)]) == 0
-    assert len(model.features) > 6000 and model.weights.all()
+    assert least_slots < len(model.slots) <= 2**table_bits and model.weights.all()
 
 
 @pytest.mark.parametrize(("toxic_copies", "clean_copies"), [(500, 0), (0, 500)])
