@@ -1,103 +1,55 @@
 """Approximate nearest neighbours through a hierarchical k-means tree, searched best bin first.
 
-See Muja and Lowe, "Scalable nearest neighbor algorithms for high dimensional data" (2014). The tree
-is fitted on a bounded sample, and every vector is filed under one of its leaves. A query walks the
-tree with a priority queue and is sent to the leaves that it reaches first. How many that must be
-is calibrated on some of the queries, against their exact neighbours.
+See Muja and Lowe, "Scalable nearest neighbor algorithms for high dimensional data" (2014). Here the
+tree is a table of *pages*, subtrees that one task can fit and walk. Each vector length has a root
+page. A page over too many vectors is fitted on a sample of them, and each of its leaves becomes a page
+of the next tier. The bottom pages see all of their vectors, so leaves stay small however large the table.
+
+A query descends tier by tier. In each page it takes the first leaves that a priority queue yields,
+and of those from all pages it keeps the nearest. How many that must be is calibrated on some of
+the queries, against their exact neighbours. Only those few queries ever reach the driver.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby, pairwise
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import FloatType, StructType
 
-from effectframe.functions.literals import constant
-from effectframe.llm.support.arrays import bounds_of, changes, owners
-from effectframe.llm.support.rows import bounded_sample, column
+from effectframe.llm.kmeans_tree import KMeansTree
+from effectframe.llm.support.arrays import owners, ranges
+from effectframe.llm.support.rows import column
 from effectframe.llm.support.workspace import Workspace
-from effectframe.settings import shuffle_partitions
+from effectframe.operators.joins import lookup
+from effectframe.operators.snapshot import Snapshot, snapshot
 
-_LLOYD_STEPS = 12
-_SMALL_CELL_ROWS = 256
-_DISTANCES_AT_ONCE = 1 << 21
-
-
-@dataclass(frozen=True)
-class KMeansTree:
-    """Node ``i`` lies at ``centres[i]`` and has either ``children[i]`` or the number ``leaves[i]``. 0 is the root."""
-
-    centres: np.ndarray
-    children: list[list[int]]
-    leaves: dict[int, int]
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_rows: int, seed: int) -> KMeansTree:
-        """Split a sample by k-means until no leaf has more than ``leaf_rows`` different vectors of it."""
-        rng = np.random.default_rng(seed)
-        centres, children, leaves = [np.zeros(sample.shape[1])], [[]], {}
-        unsplit = [(0, np.unique(sample, axis=0))]
-        while unsplit:
-            node, points = unsplit.pop()
-            n_clusters = min(branching, math.ceil(len(points) / leaf_rows))
-            clusters = _k_means(points, n_clusters, rng) if n_clusters > 1 else []
-            if len(clusters) < 2:
-                leaves[node] = len(leaves)
-                continue
-            for centre, cluster in clusters:
-                children[node].append(len(centres))
-                unsplit.append((len(centres), cluster))
-                centres.append(centre)
-                children.append([])
-        return cls(np.array(centres), children, leaves)
-
-    def file(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf that each vector reaches by going to the nearest centre at every level."""
-        leaves, descending = np.empty(len(vectors), np.int32), [(0, np.arange(len(vectors)))]
-        while descending:
-            node, rows = descending.pop()
-            if node in self.leaves:
-                leaves[rows] = self.leaves[node]
-            else:
-                nearest = _nearest(vectors[rows], self.centres[self.children[node]])
-                descending += [(self.children[node][slot], rows[nearest == slot]) for slot in np.unique(nearest)]
-        return leaves
-
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, by descending to the nearest centres and then resuming at the nearest branch not yet taken."""
-        queue = [(0.0, 0)]
-        while queue:
-            _, node = heapq.heappop(queue)
-            while children := self.children[node]:
-                distances = np.square(self.centres[children] - query).sum(axis=1)
-                (_, node), *others = sorted(zip(distances.tolist(), children))
-                for branch in others:
-                    heapq.heappush(queue, branch)
-            yield self.leaves[node]
+_MIN_PAGE_ROWS = 64
+_FIRST_WIDTH = 1024
+_PAGE = "page long, is_bottom boolean, centres array<double>, parents array<int>"
+_BINS = "id long, width long, page long, leaf int, is_bottom boolean, gap double, needed long"
+_FOUND = "query_id long, vec_id long, distance double, page long, leaf int"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector (``id``, ``vector``) with its ``leaf`` and its ``cell``.
+    """The pages of each of the ``tiers``, and the usable ``rows`` under them.
 
-    The leaves are laid end to end, from ``leaf_bounds[i]`` to ``leaf_bounds[i + 1]``, and cut into
-    cells of ``cell_rows``. So small leaves share a task, and a crowded one is spread over many.
+    A row has its ``id``, its ``vector``, its number of ``copies`` and its bottom ``page`` and ``leaf``.
     """
 
     rows: DataFrame
-    tree: KMeansTree
-    leaf_bounds: np.ndarray
-    cell_rows: int
+    tiers: list[DataFrame]
+    page_values: int
 
 
 @dataclass(frozen=True)
@@ -112,36 +64,38 @@ def build_index(
     vectors: DataFrame,
     branching: int = 32,
     leaf_rows: int = 64,
-    sample_values: int = 1 << 21,
-    cell_values: int = 1 << 19,
+    page_values: int = 1 << 20,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> VectorIndex:
-    """Index all vectors under a tree that is fitted on a sample of at most ``sample_values`` numbers.
+    """Index all vectors, those of each length on their own, in leaves of at most ``leaf_rows`` different ones.
 
-    A task searches up to ``cell_values`` numbers at a time. Rows take no part if their id is null,
-    or if their vector is null, all zero, holds a null or non-finite number or has another length
-    than most. Repeated rows are indexed as often as they occur. An empty table gives an empty index.
+    A page is fitted on about ``page_values`` numbers at most, and a task holds a few times that.
+    Rows take no part if their id is null, or if their vector is null, empty or all zero, or holds a
+    null or non-finite number. Repeated rows count as often as they occur. Other columns are
+    ignored, and an empty table gives an empty index.
     """
-    usable = _usable(vectors, id_column, vector_column)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("vector") == length)
-    sample = bounded_sample(usable, n_rows, max(sample_values // length, 1), "id", F.col("vector"))
-    tree = KMeansTree.fit(_matrix(sample, length), branching, leaf_rows, seed)
-
+    if branching < 2 or min(leaf_rows, page_values) < 1:
+        raise ValueError("A node needs two branches, and leaves and pages must not be empty.")
+    rows = _usable(vectors, id_column, vector_column).groupBy("id", "vector").agg(F.count("*").alias("copies"))
+    capacity = _page_rows(page_values)
+    tiers, filed = [], []
     with Workspace(vectors.sparkSession, "neighbours") as work:
-        leaf = F.arrow_udf(lambda batch: pa.array(tree.file(_matrix(batch, length))), "int")
-        filed = work.keep(usable.withColumn("leaf", leaf("vector")))
-    sizes = dict(filed.groupBy("leaf").count().collect())
-    leaf_bounds = bounds_of([sizes.get(leaf, 0) for leaf in tree.leaves.values()])
-    rows_per_task = max(n_rows // shuffle_partitions(vectors.sparkSession), _SMALL_CELL_ROWS)
-    cell_rows = min(rows_per_task, max(cell_values // length, 1))
-    bounds = constant(leaf_bounds.tolist(), "array<long>")
-    first, end = bounds[F.col("leaf")], bounds[F.col("leaf") + 1]
-    cell = F.floor((first + F.pmod(F.xxhash64("id"), end - first)) / cell_rows)
-    return VectorIndex(filed.withColumn("cell", cell), tree, leaf_bounds, cell_rows)
+        rows = work.store(rows.withColumn("page", _root_page()))
+        schema = StructType([*rows.schema]).add("leaf", "integer").add("is_bottom", "boolean")
+        while not tiers or not rows.isEmpty():
+            n_points = F.count_distinct(F.xxhash64("vector")).alias("n_points")
+            loads = snapshot(rows.groupBy("page").agg(n_points, *_page_load(page_values)))
+            is_drawn = F.pmod(F.xxhash64("page", "vector"), "n_points") < capacity
+            sample = lookup(rows, loads, ["page"], weight="n_visitors").where(is_drawn)
+            sample = sample.select("page", "n_points", capacity.alias("capacity"), "vector").distinct().groupBy("page")
+            tiers.append(work.keep(sample.applyInArrow(lambda drawn: _fit(branching, leaf_rows, seed, drawn), _PAGE)))
+
+            rows = work.store(_meet(tiers[-1], rows, loads, _file, schema))
+            filed.append(rows.where("is_bottom").drop("is_bottom"))
+            rows = rows.where("NOT is_bottom").withColumn("page", _page_below()).drop("leaf", "is_bottom")
+        return VectorIndex(work.keep(reduce(DataFrame.union, filed)), tiers, page_values)
 
 
 def nearest_neighbours(
@@ -149,18 +103,20 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     target_recall: float = 0.95,
+    n_visits: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
-    """Each query's ``k`` nearest vectors found, visiting as many leaves as ``calibrate`` finds needed.
+    """Each query's ``k`` nearest vectors of its length in ``n_visits`` leaves, by default as ``calibrate`` finds.
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``, the Euclidean one
     in double precision. Ties go to the smaller id. Rows with the query's own id are passed over,
     and a query gets fewer than ``k`` only if there are no more. Queries that could not be indexed
     get no rows, and of several under one id the least vector is searched.
     """
-    n_visits = calibrate(index, queries, k, target_recall, id_column=id_column, vector_column=vector_column).n_visits
-    return _search(index, _queries(index, queries, id_column, vector_column), k, n_visits).drop("leaf")
+    with Workspace(queries.sparkSession, "neighbours") as work:
+        search = _Search(index, _usable(queries, id_column, vector_column), k, work)
+        return work.keep(search.neighbours(n_visits or search.calibrate(target_recall).n_visits))
 
 
 def calibrate(
@@ -173,127 +129,208 @@ def calibrate(
     vector_column: str = "embedding",
 ) -> Calibration:
     """Widen the search, leaf by leaf, until up to ``n_queries`` of the queries find enough of their true neighbours."""
-    if k < 1 or not 0 < target_recall <= 1:
-        raise ValueError("k must be positive, and the target recall above 0 and at most 1.")
-    probes = _queries(index, queries, id_column, vector_column).orderBy(F.xxhash64("id")).limit(n_queries).toArrow()
-    n_leaves = len(index.tree.leaves)
-    true_leaves = defaultdict(list)
-    for found in _search(index, queries.sparkSession.createDataFrame(probes), k, n_leaves).collect():
-        true_leaves[found.query_id].append(found.leaf)
-    if not true_leaves:
-        return Calibration(1, 1.0)
-
-    found_at_visit = np.zeros(n_leaves)
-    for probe in probes.to_pylist():
-        in_leaf = np.bincount(np.array(true_leaves[probe["id"]], int), minlength=n_leaves)
-        found_at_visit += in_leaf[list(index.tree.best_bins(np.array(probe["vector"])))]
-    recalls = np.cumsum(found_at_visit) / found_at_visit.sum()
-    last_visit = int(np.argmax(recalls >= target_recall))
-    return Calibration(last_visit + 1, float(recalls[last_visit]))
+    with Workspace(queries.sparkSession, "neighbours") as work:
+        return _Search(index, _usable(queries, id_column, vector_column), k, work).calibrate(target_recall, n_queries)
+
+
+class _Search:
+    """The search of one index for the ``k`` nearest neighbours of some usable queries."""
+
+    def __init__(self, index: VectorIndex, queries: DataFrame, k: int, work: Workspace) -> None:
+        if k < 1:
+            raise ValueError("k must be positive.")
+        self._index, self._k, self._work = index, k, work
+        # No leaf is empty, so k leaves, and one for each row of the query's own, are sure to hold k others.
+        own = index.rows.groupBy("id").agg((F.count("*") + k).alias("width"))
+        queries = queries.groupBy("id").agg(F.min("vector").alias("vector")).join(own, "id", "left")
+        self._queries = work.store(queries.fillna(k, "width"))
+        self._may_crowd = (self._queries.agg(*_page_load(index.page_values)).first().n_salts or 0) > 1
+        # Of equal vectors only the least ids can be among the nearest; one of them may be the query's own.
+        place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        contenders = index.rows.withColumn("place", place).where(F.col("place") <= k + 1)
+        copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k))))
+        self._candidates = work.store(contenders.withColumn("copy", copy).select("id", "vector", "page", "leaf"))
+
+    def calibrate(self, target_recall: float, n_queries: int = 256) -> Calibration:
+        """The fewest visits with which some of the queries reach the leaves of enough of their exact neighbours."""
+        if not 0 < target_recall <= 1:
+            raise ValueError("The target recall must be above 0 and at most 1.")
+        spark, probes = self._queries.sparkSession, self._queries.orderBy(F.xxhash64("id")).limit(n_queries).toArrow()
+        exact = self._ranked(self._candidates.mapInArrow(partial(_scan, self._k, probes), _FOUND))
+        truth = exact.selectExpr("query_id AS id", "page", "leaf").toArrow()
+        if not len(truth):
+            return Calibration(1, 1.0)
+
+        n_wanted, width, needed = math.ceil(target_recall * len(truth)), _FIRST_WIDTH, []
+        while len(needed) < n_wanted:
+            leaves = self._descend(spark.createDataFrame(probes), width)
+            reached = leaves.join(F.broadcast(spark.createDataFrame(truth)), truth.column_names)
+            width, needed = 8 * width, np.sort(reached.select("needed").toArrow()[0].to_numpy())
+        n_visits = int(needed[n_wanted - 1])
+        return Calibration(n_visits, float((needed <= n_visits).sum() / len(truth)))
+
+    def neighbours(self, n_visits: int) -> DataFrame:
+        """The nearest rows in each query's best leaves. A query moves once to each page that has some of them."""
+        stops = self._descend(self._queries, n_visits).groupBy("id", "page")
+        visitors = stops.agg(F.collect_list("leaf").alias("leaves")).join(self._queries.select("id", "vector"), "id")
+        found = self._visit(self._candidates, visitors, partial(_search_leaves, self._k), _FOUND)
+        return self._ranked(found).select("query_id", "rank", "vec_id", "distance")
+
+    def _descend(self, queries: DataFrame, width: int) -> DataFrame:
+        """Each query's best ``width`` bottom leaves, each with the width that is ``needed`` to reach it."""
+        visitors = queries.withColumns(
+            {"width": F.greatest("width", F.lit(width)), "page": _root_page(), "needed": F.lit(0).cast("long")}
+        )
+        place, settled = F.row_number().over(Window.partitionBy("id").orderBy("gap", "page", "leaf")), []
+        for pages in self._index.tiers:
+            bins = reduce(DataFrame.unionByName, settled, self._visit(pages, visitors, _walk, _BINS))
+            bins = bins.withColumn("needed", F.greatest("needed", place)).where("needed <= width")
+            if pages is not self._index.tiers[-1]:
+                bins = self._work.store(bins)
+                settled = [bins.where("is_bottom")]
+                onward = bins.where("NOT is_bottom").select("id", "width", _page_below().alias("page"), "needed")
+                visitors = onward.join(queries.select("id", "vector"), "id")
+        return bins
+
+    def _visit(self, hosts: DataFrame, visitors: DataFrame, work_on: Callable[..., dict], schema: str) -> DataFrame:
+        loads = None
+        if self._may_crowd:
+            visitors = self._work.store(visitors)
+            loads = snapshot(visitors.groupBy("page").agg(*_page_load(self._index.page_values)))
+        return _meet(hosts, visitors, loads, work_on, StructType.fromDDL(schema))
+
+    def _ranked(self, found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= self._k)
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(column(id_column).cast("long").alias("id"), column(vector_column).alias("vector"))
+    if rows.schema["vector"].dataType.elementType != FloatType():
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     # Spark orders NaN above infinity, and a null component makes the first condition null.
     return rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
 
 
-def _queries(index: VectorIndex, queries: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """One usable vector per id, with ``n_own``, the number of indexed rows that it has to pass over."""
-    usable = _usable(queries, id_column, vector_column).where(F.size("vector") == index.tree.centres.shape[1])
-    own = index.rows.groupBy("id").agg(F.count("*").alias("n_own"))
-    return usable.groupBy("id").agg(F.min("vector").alias("vector")).join(own, "id", "left").fillna(0, "n_own")
-
-
-def _search(index: VectorIndex, queries: DataFrame, k: int, n_visits: int) -> DataFrame:
-    """Each task loads one cell at a time and streams past it the queries that visit its leaves."""
-    n_tasks = shuffle_partitions(queries.sparkSession)
-    route = partial(_route, index.tree, index.leaf_bounds, index.cell_rows, n_visits)
-    stops = F.arrow_udf(lambda *columns: route(*columns), "array<struct<cell: long, leaves: array<int>>>")
-    visits = queries.select("id", "vector", F.inline(stops("vector", F.col("n_own") + k)))
-    meetings = index.rows.unionByName(visits, allowMissingColumns=True).repartition(n_tasks, "cell")
-    meetings = meetings.sortWithinPartitions("cell", F.asc_nulls_last("leaf"))
-    found = meetings.mapInArrow(partial(_search_cells, k), "query_id long, vec_id long, distance double, leaf int")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "distance", "leaf").where(F.col("rank") <= k)
-
-
-def _route(
-    tree: KMeansTree, leaf_bounds: np.ndarray, cell_rows: int, n_visits: int, queries: pa.Array, min_rows: pa.Array
-) -> pa.Array:
-    """For each query the cells that it visits and its leaves in them: ``n_visits``, or more to reach ``min_rows``."""
-    bounds, routes = leaf_bounds.tolist(), []
-    for query, n_missing in zip(_matrix(queries, tree.centres.shape[1]), min_rows.to_pylist()):
-        stops = defaultdict(list)
-        for visit, leaf in enumerate(tree.best_bins(query), start=1):
-            for cell in range(bounds[leaf] // cell_rows, (bounds[leaf + 1] - 1) // cell_rows + 1):
-                stops[cell].append(leaf)
-            n_missing -= bounds[leaf + 1] - bounds[leaf]
-            if visit >= n_visits and n_missing <= 0:
-                break
-        routes.append(list(stops.items()))
-    return pa.array(routes, pa.list_(pa.struct({"cell": pa.int64(), "leaves": pa.list_(pa.int32())})))
-
-
-def _search_cells(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        bounds = changes(batch["cell"].to_numpy(), batch["leaf"].is_null().to_numpy(zero_copy_only=False))
-        return (batch[start:end] for start, end in pairwise(bounds))
-
-    for _, parts in groupby((part for batch in batches for part in stretches(batch)), lambda part: part["cell"][0]):
-        members = []
-        for part in parts:
-            if not part["leaf"].null_count:
-                members.append(part)
-            elif members:
-                cell = pa.concat_batches(members)
-                step = max(_DISTANCES_AT_ONCE // len(cell), 1)
-                yield from (_search_cell(cell, part[first : first + step], k) for first in range(0, len(part), step))
-
-
-def _search_cell(cell: pa.RecordBatch, visitors: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """Each visitor's ``k`` nearest among the rows of the leaves that it visits in this cell."""
-    length, ids, leaves = len(cell["vector"][0]), cell["id"].to_numpy(), cell["leaf"].to_numpy()
-    vectors, queries = _matrix(cell["vector"], length), _matrix(visitors["vector"], length)
-    visited = visitors["leaves"].flatten().to_numpy()
-    visitor = owners(pc.list_value_length(visitors["leaves"]).to_numpy())
-    norms = np.square(vectors).sum(axis=1)
-    rough = np.full((len(queries), len(vectors)), np.inf)
-    for start, end in pairwise(changes(leaves)):
-        here = visitor[visited == leaves[start]]
-        rough[here, start:end] = norms[start:end] - 2 * queries[here] @ vectors[start:end].T
-    rough[visitors["id"].to_numpy()[:, None] == ids] = np.inf
-
-    # Products lose digits, so all rows within their error of the k-th are measured again by their differences.
-    error = 1e-15 * length * (norms.max() + np.square(queries).sum(axis=1))
-    last = min(k, len(vectors)) - 1
-    cutoffs = np.partition(rough, last, axis=1)[:, last] + error
-    nearest, distances = [], []
-    for query, estimates, cutoff in zip(queries, rough, cutoffs):
-        close = np.flatnonzero((estimates <= cutoff) & (estimates < np.inf))
-        exact = np.sqrt(np.square(vectors[close] - query).sum(axis=1))
-        best = np.lexsort([ids[close], exact])[:k]
-        nearest.append(close[best])
-        distances.append(exact[best])
-    rows, query_ids = np.concatenate(nearest), visitors["id"].take(owners([len(rows) for rows in nearest]))
-    return pa.record_batch(
-        {"query_id": query_ids, "vec_id": ids[rows], "distance": np.concatenate(distances), "leaf": leaves[rows]}
-    )
+def _root_page() -> Column:
+    return F.size("vector").cast("long")
+
+
+def _page_below() -> Column:
+    return F.xxhash64("page", "leaf")
+
+
+def _page_rows(page_values: int) -> Column:
+    return F.greatest(F.expr(f"{page_values} div size(vector)"), F.lit(_MIN_PAGE_ROWS))
+
+
+def _page_load(page_values: int) -> list[Column]:
+    """Aggregates over the vectors that go to a page: their number, and into how many groups they must be cut."""
+    return [F.count("*").alias("n_visitors"), F.ceil(F.count("*") / F.min(_page_rows(page_values))).alias("n_salts")]
+
+
+def _meet(
+    hosts: DataFrame, visitors: DataFrame, loads: Snapshot | None, work_on: Callable[..., dict], schema: StructType
+) -> DataFrame:
+    """Let ``work_on`` make columns from a page's ``hosts`` and ``visitors``, the latter in groups as ``loads`` says."""
+    result = to_arrow_schema(schema)
+
+    def salted(df: DataFrame, salt: str) -> DataFrame:
+        if loads is None:
+            return df.withColumn("salt", F.lit(0))
+        return lookup(df, loads, ["page"], "inner", "n_visitors").selectExpr(*df.columns, f"{salt} AS salt")
+
+    def work_on_group(own: pa.Table, visiting: pa.Table) -> pa.Table:
+        return pa.table(work_on(own, visiting), result) if len(own) and len(visiting) else result.empty_table()
+
+    hosts = salted(hosts, "explode(sequence(0L, n_salts - 1))")
+    visitors = salted(visitors, "pmod(xxhash64(id, vector), n_salts)")
+    return hosts.groupBy("page", "salt").cogroup(visitors.groupBy("page", "salt")).applyInArrow(work_on_group, schema)
+
+
+def _fit(branching: int, leaf_rows: int, seed: int, sample: pa.Table) -> pa.Table:
+    """One page. Above the bottom, leaves are sized to make pages half full, as far as the sample can tell."""
+    page, n_points, capacity = (sample[name][0].as_py() for name in ("page", "n_points", "capacity"))
+    if n_points > capacity:
+        leaf_rows = max(len(sample) * capacity // (2 * n_points), min(leaf_rows, capacity // 8))
+    tree = KMeansTree.fit(_matrix(sample), branching, leaf_rows, seed)
+    is_bottom = n_points <= capacity or len(tree.leaves) == 1
+    parents = pa.array([tree.parents], pa.list_(pa.int32()))
+    return pa.table({"page": [page], "is_bottom": [is_bottom], "centres": [tree.centres.ravel()], "parents": parents})
+
 
+def _tree(page: pa.Table) -> KMeansTree:
+    parents = page["parents"][0].as_py()
+    return KMeansTree(page["centres"][0].values.to_numpy().reshape(len(parents), -1), parents)
 
-def _k_means(points: np.ndarray, n_clusters: int, rng: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Up to ``n_clusters`` centres, each with the points that are nearest to it."""
-    clusters = [(point, point[None]) for point in rng.choice(points, n_clusters, replace=False)]
-    for _ in range(_LLOYD_STEPS):
-        centres = np.array([members.mean(axis=0) for _, members in clusters])
-        nearest = _nearest(points, centres)
-        clusters = [(centres[slot], points[nearest == slot]) for slot in np.unique(nearest)]
-    return clusters
 
+def _file(page: pa.Table, rows: pa.Table) -> dict:
+    placed = {"leaf": _tree(page).file(_matrix(rows)), "is_bottom": pa.repeat(page["is_bottom"][0], len(rows))}
+    return dict(zip(rows.column_names, rows.columns)) | placed
 
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (np.square(centres).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
 
+def _walk(page: pa.Table, visitors: pa.Table) -> dict:
+    """The first leaves of a page that each visitor reaches."""
+    tree, widths = _tree(page), visitors["width"].to_pylist()
+    walks = [np.array(list(islice(tree.best_bins(query), width))) for query, width in zip(_matrix(visitors), widths)]
+    lengths, (gaps, leaves) = np.array([len(walk) for walk in walks]), np.concatenate(walks).T
+    bins = visitors.drop_columns("vector").take(owners(lengths))
+    return {name: bins[name] for name in ("id", "width", "page")} | {
+        "leaf": leaves.astype(np.int32),
+        "is_bottom": pa.repeat(page["is_bottom"][0], len(bins)),
+        "gap": gaps,
+        "needed": np.maximum(bins["needed"].to_numpy(), ranges(1, lengths)),
+    }
 
-def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, length)
+
+def _search_leaves(k: int, rows: pa.Table, visitors: pa.Table) -> dict:
+    """Each visitor's ``k`` nearest among the rows of the leaves that it visits in one page."""
+    rows = rows.sort_by("leaf")
+    leaves = rows["leaf"].to_numpy()
+
+    def rows_of(visited: pa.ListScalar) -> np.ndarray:
+        starts, ends = (np.searchsorted(leaves, visited.values.to_numpy(), side) for side in ("left", "right"))
+        return ranges(starts, ends - starts)
+
+    return _closest(k, rows, visitors, map(rows_of, visitors["leaves"]))
+
+
+def _scan(k: int, probes: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each probe's ``k`` nearest among all rows of its length, batch by batch."""
+    length_of = pc.list_value_length(pc.field("vector"))
+    by_length = {n: probes.filter(length_of == n) for n in pc.list_value_length(probes["vector"]).unique().to_pylist()}
+    for batch in batches:
+        for length, asking in by_length.items():
+            if not len(rows := pa.table(batch).filter(length_of == length)):
+                continue
+            vectors, queries = _matrix(rows), _matrix(asking)
+            norms = np.square(vectors).sum(axis=1)
+            rough = norms - 2 * queries @ vectors.T
+            rough[asking["id"].to_numpy()[:, None] == rows["id"].to_numpy()] = np.inf
+            # Products lose digits, so all rows within their error of the k-th are measured again by their differences.
+            error, last = 1e-15 * length * (norms.max() + np.square(queries).sum(axis=1)), min(k, len(rows)) - 1
+            is_far = rough > (np.partition(rough, last, axis=1)[:, last] + error)[:, None]
+            yield from pa.table(_closest(k, rows, asking, map(np.flatnonzero, ~is_far))).to_batches()
+
+
+def _closest(k: int, rows: pa.Table, queries: pa.Table, choices: Iterator[np.ndarray]) -> dict:
+    """The ``k`` nearest of the rows that each query has to choose from."""
+    vectors, ids, nearest, distances = _matrix(rows), rows["id"].to_numpy(), [], []
+    for query_id, query, choice in zip(queries["id"].to_pylist(), _matrix(queries), choices):
+        choice = choice[ids[choice] != query_id]
+        exact = np.sqrt(np.square(vectors[choice] - query).sum(axis=1))
+        best = np.lexsort([ids[choice], exact])[:k]
+        nearest.append(choice[best])
+        distances.append(exact[best])
+    found = rows.drop_columns("vector").take(np.concatenate(nearest))
+    return {
+        "query_id": queries["id"].take(owners([len(best) for best in nearest])),
+        "vec_id": found["id"],
+        "distance": np.concatenate(distances),
+        "page": found["page"],
+        "leaf": found["leaf"],
+    }
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,8 @@ def pack(df: DataFrame, **working: Column) -> DataFrame:
 def unpack(df: DataFrame, **results: Column) -> DataFrame:
     """The packed columns, less those that a result replaces, followed by the results."""
     kept = (F.col(ROW)[name].alias(name) for name in df.schema[ROW].dataType.names if name.lower() not in results)
-    return df.select(*kept, *(value.alias(name) for name, value in results.items()))
+    # The results come first, because inside a lambda a name could otherwise mean an unpacked column.
+    return df.select(ROW, *(value.alias(name) for name, value in results.items())).select(*kept, *results)
 
 
 def pack_documents(docs: DataFrame, id_column: str, text_column: str, **working: Column) -> DataFrame:
@@ -55,10 +55,3 @@ def attach(documents: DataFrame, found: DataFrame) -> DataFrame:
     if not ids.is_small:
         return documents.join(found, KEY, "left")
     return ids.listed(documents).join(found, KEY, "left").unionByName(ids.unlisted(documents), allowMissingColumns=True)
-
-
-def bounded_sample(df: DataFrame, n_rows: int, limit: int, key: str, value: Column) -> pa.Array:
-    """Collect a value from the rows whose keys hash lowest: all ``n_rows`` of them, or about and at most ``limit``."""
-    highest = -LAST_ID + 2 * LAST_ID * min(limit, n_rows) // max(n_rows, 1)
-    drawn = df.where(F.xxhash64(key) <= highest).select(F.xxhash64(key).alias("_draw"), value.alias("value"))
-    return drawn.orderBy("_draw", "value").limit(limit).toArrow()["value"].combine_chunks()

@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from effectframe.llm import queries
-from effectframe.llm.neighbours import KMeansTree, build_index, calibrate, nearest_neighbours
+from effectframe.llm.kmeans_tree import KMeansTree
+from effectframe.llm.neighbours import build_index, calibrate, nearest_neighbours
 from effectframe.llm.tables import read
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -15,11 +17,11 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 
 def brute_force(rows, query_ids, k):
-    vectors = dict(rows)
-    return {
-        query: sorted((math.dist(vectors[query], vector), vec_id) for vec_id, vector in rows if vec_id != query)[:k]
-        for query in query_ids
-    }
+    vectors, nearest = dict(rows), {}
+    for query in query_ids:
+        others = ((vec_id, vector) for vec_id, vector in rows if vec_id != query and len(vector) == len(vectors[query]))
+        nearest[query] = sorted((math.dist(vectors[query], vector), vec_id) for vec_id, vector in others)[:k]
+    return nearest
 
 
 def neighbours_of(result):
@@ -37,25 +39,55 @@ def recall(found, expected):
 def test_best_bin_first_starts_at_a_vectors_own_leaf_and_reaches_all():
     points = np.random.default_rng(0).normal(size=(600, 5))
     tree = KMeansTree.fit(points, branching=3, leaf_rows=10, seed=0)
-    orders = [list(tree.best_bins(point)) for point in points[:50]]
+    orders = [[leaf for _, leaf in tree.best_bins(point)] for point in points[:50]]
     assert [order[0] for order in orders] == tree.file(points[:50]).tolist()
-    assert all(sorted(order) == list(range(len(tree.leaves))) for order in orders)
+    assert all(sorted(order) == tree.leaves for order in orders)
     assert np.bincount(tree.file(points)).max() <= 10
 
 
-def test_clustered_vectors_need_few_visits_and_a_crowded_leaf_is_split(spark):
+def clustered(n_rows, n_clusters):
     rng = np.random.default_rng(1)
-    points = rng.normal(size=(40, 8))[rng.integers(40, size=2400)] * 10 + rng.normal(size=(2400, 8))
+    return rng.normal(size=(n_clusters, 8))[rng.integers(n_clusters, size=n_rows)] * 10 + rng.normal(size=(n_rows, 8))
+
+
+def leaf_sizes(index):
+    return [row[-1] for row in index.rows.groupBy("page", "leaf").agg(F.count_distinct("vector")).collect()]
+
+
+def test_clustered_vectors_need_few_visits_beside_a_vector_that_fills_a_third_of_the_rows(spark):
+    points = clustered(2400, 40)
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     vectors = table(spark, rows, SCHEMA)
-    index = build_index(vectors, branching=4, leaf_rows=8, sample_values=8 * 900, cell_values=8 * 100)
-    assert index.rows.groupBy("cell").count().agg({"count": "max"}).first()[0] < 200
+    index = build_index(vectors, branching=4, leaf_rows=8, page_values=8 * 300)
+    assert index.rows.count() == 2400 and len(index.tiers) > 1
 
     asked = vectors.where("vec_id % 7 = 0")
     calibration = calibrate(index, asked)
-    assert calibration.recall >= 0.95 and calibration.n_visits < len(index.tree.leaves) / 5
-    assert recall(neighbours_of(nearest_neighbours(index, asked)), brute_force(rows, range(0, 2400, 7), 10)) >= 0.9
+    assert calibration.recall >= 0.95 and calibration.n_visits < len(leaf_sizes(index)) / 5
+    found, expected = neighbours_of(nearest_neighbours(index, asked)), brute_force(rows, range(0, 2400, 7), 10)
+    assert recall(found, expected) >= 0.9 and all(found[query] == expected[query] for query in range(0, 2400, 21))
+
+
+def test_the_rows_compared_hardly_grow_with_the_table_and_unseen_queries_reach_the_recall(spark):
+    compared = []
+    for n_rows in (2000, 16_000):
+        rows = list(enumerate(clustered(n_rows, n_rows // 50).tolist()))
+        vectors = table(spark, rows, SCHEMA)
+        index = build_index(vectors, branching=8, leaf_rows=16, page_values=8 * 1000)
+        n_visits = calibrate(index, vectors.where("vec_id BETWEEN 1000 AND 1255")).n_visits
+        assert max(leaf_sizes(index)) <= 16
+        compared.append(16 * max(n_visits, 11))
+    found = neighbours_of(nearest_neighbours(index, vectors.where("vec_id < 100"), n_visits=n_visits))
+    assert compared[1] < 2 * compared[0] and recall(found, brute_force(rows, range(100), 10)) >= 0.9
+
+
+def test_every_length_is_searched_on_its_own(either_spark):
+    rng = np.random.default_rng(2)
+    rows = [(n, rng.normal(size=4 if n < 150 else 6).tolist()) for n in range(250)]
+    vectors = table(either_spark, rows, SCHEMA)
+    found = neighbours_of(nearest_neighbours(build_index(vectors), vectors.where("vec_id % 100 = 0")))
+    assert found == brute_force(rows, [0, 100, 200], 10)
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
