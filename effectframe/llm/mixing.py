@@ -5,8 +5,9 @@ into blocks of equally many words. Block k bids the quotient ``target / (2k + 1)
 bids win the seats. Any run of consecutive seats is itself in proportion, so cutting the seats into
 shards gives every shard an integer quota for each source, filled by that source's next blocks.
 
-Blocks stay small, so the seats grow in number with the corpus. To count each source's seats, only the
-bids near the last seat need ranking. All bids are ranked only where the seats themselves are asked for.
+Blocks stay small, so the seats grow in number with the corpus, and they are never listed. At each
+shard's last seat, a search for the divisor counts the seats that every source holds so far, and
+ranks only the few bids near it. The quotas are the differences of those counts.
 
 Texts are read once, to count their words. All other steps are DataFrame operations on numbers.
 """
@@ -15,17 +16,17 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from effectframe.functions.literals import constant, quoted
 from effectframe.llm.support.rows import KEY, ROW, column, pack_documents, unpack
 from effectframe.llm.support.skew import hash_stretch, with_prefix_sum
-from effectframe.llm.support.texts import WORD_PATTERN
+from effectframe.llm.support.texts import SPACE_PATTERN, WORD_PATTERN
 from effectframe.llm.support.workspace import Workspace
 from effectframe.operators.joins import join_null_safe, lookup
-from effectframe.operators.ordering import number_rows, running_totals
+from effectframe.operators.ordering import running_totals
 from effectframe.operators.snapshot import Snapshot, snapshot
 
 # Targets are met to about a block, so a block is small both in words and next to the least target.
@@ -34,48 +35,70 @@ _MAX_BLOCK_WORDS, _MIN_BLOCKS_PER_TARGET = 128, 100
 
 @dataclass(frozen=True)
 class Mix:
-    """What ``mix_sources`` has chosen."""
+    """What ``mix_sources`` has chosen. Every view of it follows from the quotas."""
 
     block_words: int
     _rows: DataFrame
     _placed: DataFrame
-    _won: Snapshot
-    _n_seats: int
-    _n_shards: int
+    _quotas: Snapshot
     _max_epochs: int
+    _text_column: str
 
     def quotas(self) -> DataFrame:
-        """The ``n_blocks`` that each ``shard`` gets from each ``source``."""
-        return self._seats.groupBy("shard", "source").agg(F.count("*").alias("n_blocks"))
+        """The ``n_blocks`` that each ``shard`` gets from each ``source``, if it gets any."""
+        return self._quotas.frame.select("source", F.inline("runs")).select("shard", "source", "n_blocks")
 
     def pieces(self) -> DataFrame:
-        """What fills each ``seat`` of each ``shard``: words ``first_word`` up to ``end_word`` of ``doc_id``."""
-        pieces = _pieces(self._placed, self.block_words, self._max_epochs)
-        seated = join_null_safe(pieces, self._seats, ["source", "block"], "inner")
-        return seated.select("shard", "seat", "source", "doc_id", "epoch", "first_word", "end_word")
+        """What fills each ``shard``: words ``first_word`` up to ``end_word`` of ``doc_id``, in an ``epoch``."""
+        return self._with_pieces().select("source", "doc_id", F.inline("pieces"))
 
     def summary(self) -> DataFrame:
         """Per input row its ``doc_id`` and ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
-        return self._with_taken().select("doc_id", "size", "source_size", "target", "taken", "source")
-
-    def whole_documents(self) -> DataFrame:
-        """The input rows, each as often as the mix takes it. The one that a source's last block cuts is rounded."""
-        copies = F.expr("explode(array_repeat(0, int(round(try_divide(taken, size)))))")
+        return self._with_pieces().select("doc_id", "size", "source_size", "target", "taken", "source")
+
+    def documents(self, length_column: str | None = None) -> DataFrame:
+        """The input rows, each as often as the mix takes it, so that they hold exactly the words ``taken``.
+
+        A source's last block may end inside a document. That one copy ends there too, and its
+        ``length_column``, if one is named, is set to its new number of characters.
+        """
+        ends = "explode(transform(sequence(0L, taken - 1, size), before -> least(taken - before, size))) AS end_word"
+        copies = self._with_pieces().where("taken > 0").selectExpr(*KEY, "source", "size", "0L AS first_word", ends)
+        return unpack(self._with_texts(copies, length_column))
+
+    def sharded(self, length_column: str | None = None) -> DataFrame:
+        """The ``pieces`` as rows like those of ``documents``, with their ``shard`` and ``epoch`` added."""
+        pieces = self._with_pieces().select(*KEY, "source", "size", F.inline("pieces"))
+        return unpack(self._with_texts(pieces, length_column), shard=F.col("shard"), epoch=F.col("epoch"))
+
+    def _with_pieces(self) -> DataFrame:
+        """Lay each document, in every epoch, against the runs of blocks that the shards take from its source."""
+        begin = "(epoch * source_size + offset)"
+        first_word = f"greatest(run.first_block * {self.block_words} - {begin}, 0)"
+        end_word = f"least((run.first_block + run.n_blocks) * {self.block_words} - {begin}, size)"
+        pieces = f"""flatten(transform(sequence(0, {self._max_epochs - 1}), epoch -> transform(
+            filter(coalesce(runs, array()), run -> {first_word} < {end_word}),
+            run -> struct(run.shard AS shard, epoch AS epoch, {first_word} AS first_word, {end_word} AS end_word))))"""
+        taken = "aggregate(pieces, 0L, (words, piece) -> words + piece.end_word - piece.first_word)"
+        placed = lookup(self._placed, self._quotas, ["source"])
+        return placed.withColumn("pieces", F.expr(pieces)).withColumn("taken", F.expr(taken))
+
+    def _with_texts(self, pieces: DataFrame, length_column: str | None) -> DataFrame:
+        """Add each piece's packed row, whose text is cut down to the piece's words unless they are all."""
         identity = F.struct(*KEY, "source").alias("identity")
-        wanted = self._with_taken().select(identity, copies)
+        pieces = pieces.select("*", identity).drop(*KEY, "source")
         # With keys of exactly one type, the join can use the shuffle that made the rows distinct.
-        rows = self._rows.select(identity.cast(wanted.schema["identity"].dataType), ROW)
-        return unpack(wanted.join(rows.dropDuplicates(["identity"]), "identity"))
-
-    @cached_property
-    def _seats(self) -> DataFrame:
-        return _apportion(_pieces(self._placed, self.block_words, self._max_epochs), self._n_seats, self._n_shards)
+        rows = self._rows.select(identity.cast(pieces.schema["identity"].dataType), ROW).dropDuplicates(["identity"])
 
-    def _with_taken(self) -> DataFrame:
-        # A source's bids fall from block to block, so the blocks that won are its first ones.
-        in_epoch = "least(greatest(coalesce(won, 0) - epoch * source_size - offset, 0), size)"
-        taken = f"aggregate(sequence(0, {self._max_epochs - 1}), 0L, (taken, epoch) -> taken + {in_epoch})"
-        return lookup(self._placed, self._won, ["source"]).withColumn("taken", F.expr(taken))
+        # The text is split after each word, so every part is a word with the white space before it.
+        words = F.split(F.col(ROW)[self._text_column].cast("string"), rf"(?<!\A|{SPACE_PATTERN})(?={SPACE_PATTERN})")
+        text = F.array_join(F.slice(words, F.expr("int(first_word + 1)"), F.expr("int(end_word - first_word)")), "")
+        cut = F.col(ROW)
+        for name, value in {self._text_column: text, length_column: F.length(text)}.items():
+            if name is not None:
+                cut = cut.withField(quoted(name), value.cast(rows.schema[ROW].dataType[name].dataType))
+        row = F.when(F.expr("end_word - first_word < size"), cut).otherwise(F.col(ROW))
+        return pieces.join(rows, "identity").withColumn(ROW, row)
 
 
 def mix_sources(
@@ -102,7 +125,9 @@ def mix_sources(
     Words are the runs between ASCII white space; texts that are null or have none are never taken.
     Null is a source like any other. A source without a positive weight gives nothing, and weights
     given twice add up. Equal bids go to the source that sorts first, null last. Ids are integers;
-    repeated rows and rows without an id count like any others.
+    repeated rows and rows without an id count like any others. A text longer than its source's
+    target gives its first words. Other columns pass through whatever their names, and an empty table
+    gives an empty mix.
     """
     if min(max_epochs, n_shards, blocks_per_shard) < 1 or (budget or 0) < 0:
         raise ValueError("Epochs, shards and blocks must be positive, and the budget not negative.")
@@ -121,8 +146,9 @@ def mix_sources(
         finest = math.floor((sources.totals["least"] or 0) / _MIN_BLOCKS_PER_TARGET)
         block_words = max(min(math.ceil(total / (n_shards * blocks_per_shard)), _MAX_BLOCK_WORDS, finest), 1)
         n_seats = round(total / block_words)
-        won = _words_won(sources, block_words, n_seats, max_epochs)
-        return Mix(block_words, rows, placed, won, n_seats, n_shards, max_epochs)
+        houses = [-(n_seats * (shard + 1) // -n_shards) for shard in range(n_shards)]
+        quotas = _quotas(sources, block_words, houses, max_epochs)
+        return Mix(block_words, rows, placed, quotas, max_epochs, text_column)
 
 
 def _targets(sized: DataFrame, weights: DataFrame, budget: int | None, max_epochs: int) -> Snapshot:
@@ -144,50 +170,53 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: int | None, max_epoch
     return snapshot(targets, words=F.sum("target"), least=F.expr("min(if(target > 0, target, NULL))"))
 
 
-def _words_won(sources: Snapshot, block_words: int, n_seats: int, max_epochs: int) -> Snapshot:
-    """The words in the seats that each source has ``won``, at a cost that does not depend on the number of seats."""
-    n_blocks = F.expr(f"(source_size * {max_epochs} + {block_words - 1}) div {block_words}")
-    bidders = sources.frame.where("target > 0").withColumn("n_blocks", n_blocks)
+def _quotas(sources: Snapshot, block_words: int, houses: list[int], max_epochs: int) -> Snapshot:
+    """Each source's ``runs``: the ``n_blocks`` that it gives to a ``shard``, from its ``first_block`` on.
 
-    def n_bids(scale: float) -> Column:
-        return F.floor(F.least(F.col("target") * (max(scale, 0) / block_words) + 0.5, "n_blocks"))
+    ``houses`` has the number of seats up to the end of each shard. The cost is a few rows per source
+    and shard, whatever the number of seats.
+    """
+    bounds, vacancies = _enclose_last_seats(sources, block_words, houses, max_epochs)
+    close = bounds.where("sure < most").selectExpr("*", "explode(sequence(sure, most - 1)) AS block")
+    bids = snapshot(close.selectExpr("shard", "source", "block", "target / (2 * block + 1) AS quotient", "1L AS seats"))
+    ranked = running_totals(bids, ["shard"], [F.desc("quotient"), F.asc_nulls_last("source"), "block"], ["seats"])
+    winners = ranked.where(F.col("seats_upto") <= _per_shard(vacancies)).select("source", "shard", "seats")
+
+    held = bounds.select("source", "shard", "sure").union(winners).groupBy("source", "shard")
+    held = held.agg(F.sum("sure").alias("seats")).groupBy("source")
+    held = held.agg(F.expr("array_prepend(sort_array(collect_list(struct(shard, seats))).seats, 0L) AS held"))
+    run = "struct(shard AS shard, held[shard] AS first_block, held[shard + 1] - held[shard] AS n_blocks)"
+    runs = f"filter(transform(sequence(0, {len(houses) - 1}), shard -> {run}), run -> run.n_blocks > 0) AS runs"
+    return snapshot(held.selectExpr("source", runs))
+
+
+def _enclose_last_seats(
+    sources: Snapshot, block_words: int, houses: list[int], max_epochs: int
+) -> tuple[DataFrame, list[int]]:
+    """The seats that each source holds for ``sure`` and at ``most`` after each ``shard``, and those still vacant.
+
+    Rounding every source's share of some number of seats counts its bids above one quotient, and
+    misses that number by at most half a seat per source. So two such counts enclose a shard's last
+    seat. Only where sources run out of blocks must the upper one be searched for further up.
+    """
+    n_blocks = f"(source_size * {max_epochs} + {block_words - 1}) div {block_words} AS n_blocks"
+    shards = f"explode(sequence(0, {len(houses) - 1})) AS shard"
+    bidders = sources.frame.where("target > 0").selectExpr("*", n_blocks, shards)
 
-    # Rounding all targets at one scale counts the bids above one quotient. Two scales enclose the last seat's.
-    margin = (sources.n_rows + 1) / max(n_seats, 1)
+    def n_bids(seats: list[int]) -> Column:
+        return F.floor(F.least(F.col("target") / (sources.totals["words"] or 1) * _per_shard(seats) + 0.5, "n_blocks"))
+
+    margin = sources.n_rows // 2 + 2
+    fewer, more = [max(house - margin, 0) for house in houses], [house + margin for house in houses]
     while True:
-        counted = bidders.withColumns({"sure": n_bids(1 - margin), "most": n_bids(1 + margin)})
-        bounds = snapshot(counted, sure=F.zeroifnull(F.sum("sure")), most=F.zeroifnull(F.sum("most")))
-        if bounds.totals["most"] >= n_seats:
-            break
-        margin *= 4
-
-    blocks = "explode(sequence(sure, least(most, n_blocks - 1))) AS block"
-    close = bounds.frame.where("sure < n_blocks").selectExpr("source", "target", blocks)
-    winners = _highest_bids(close, n_seats - bounds.totals["sure"]).selectExpr("source", "1L AS seats")
-    seats = bounds.frame.selectExpr("source", "sure AS seats").unionByName(winners)
-    return snapshot(seats.groupBy("source").agg((F.sum("seats") * block_words).alias("won")))
-
-
-def _pieces(placed: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
-    """The part of each document that falls into each ``block`` of its source, in every ``epoch``."""
-    epochs = placed.where("size > 0 AND target > 0").selectExpr("*", f"explode(sequence(0, {max_epochs - 1})) AS epoch")
-    blocks = f"explode(sequence(begin div {block_words}, (begin + size - 1) div {block_words})) AS block"
-    return (
-        epochs.withColumn("begin", F.expr("epoch * source_size + offset"))
-        .selectExpr("*", blocks)
-        .withColumn("edge", F.expr(f"block * {block_words} - begin"))
-        .selectExpr("*", "greatest(edge, 0) AS first_word", f"least(edge + {block_words}, size) AS end_word")
-    )
-
-
-def _apportion(pieces: DataFrame, n_seats: int, n_shards: int) -> DataFrame:
-    """The blocks with the highest quotients, each with its ``seat`` from 1 and its ``shard``."""
-    shard = f"int((seat - 1) * {n_shards} div {max(n_seats, 1)}) AS shard"
-    return _highest_bids(pieces.where("edge >= 0"), n_seats).selectExpr("source", "block", "seat", shard)
-
-
-def _highest_bids(blocks: DataFrame, n_seats: int) -> DataFrame:
-    """The ``n_seats`` of the given blocks that bid most, each with its ``seat`` from 1."""
-    bids = blocks.selectExpr("source", "block", "target / (2 * block + 1) AS quotient")
-    ranked = number_rows(bids, [F.desc("quotient"), F.asc_nulls_last("source"), "block"], "seat")
-    return ranked.where(F.col("seat") <= n_seats)
+        bounds = bidders.withColumns({"sure": n_bids(fewer), "most": n_bids(more)})
+        totals = sorted(bounds.groupBy("shard").agg(F.sum("sure"), F.sum("most")).collect())
+        short = [shard for shard, _, most in totals if most < houses[shard]]
+        if not short:
+            return bounds, [houses[shard] - sure for shard, sure, _ in totals]
+        for shard in short:
+            more[shard] += 3 * (more[shard] - houses[shard])
+
+
+def _per_shard(numbers: list[int]) -> Column:
+    return constant(numbers, "array<long>")[F.col("shard")]

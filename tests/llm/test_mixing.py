@@ -1,11 +1,13 @@
 """Mixing against handing out seats one at a time."""
 
+import math
 from collections import Counter
 
 import pytest
 
-from effectframe.llm import queries
+from effectframe.llm import presets, queries
 from effectframe.llm.mixing import mix_sources
+from effectframe.llm.tables import read
 from tests.llm.corpus import assert_clashing_columns_survive, assert_native, prose, table, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, source string"
@@ -43,41 +45,70 @@ def odd_mix(spark):
     return docs, weights, arguments, mix_sources(docs, **arguments)
 
 
-def test_quotas_are_those_of_the_highest_quotients(odd_mix):
-    _, weights, _, mix = odd_mix
-    summary = mix.summary().collect()
+def assert_seat_by_seat(mix, summary, weights, n_shards):
     sizes, targets = by_source(summary, "size"), {row.source: row.target for row in summary}
     assert targets == pytest.approx(capped_targets(sizes, weights))
 
-    n_seats, seats, quotas = round(sum(targets.values()) / mix.block_words), Counter(), Counter()
+    n_seats, seats, quotas = round(round(sum(targets.values())) / mix.block_words), Counter(), Counter()
     for seat in range(n_seats):
         bidders = [source for source in targets if seats[source] * mix.block_words < 3 * sizes[source]]
         winner = min(bidders, key=lambda source: (-targets[source] / (2 * seats[source] + 1), source is None, source))
         seats[winner] += 1
-        quotas[seat * 7 // n_seats, winner] += 1
+        quotas[seat * n_shards // n_seats, winner] += 1
     assert {(row.shard, row.source): row.n_blocks for row in mix.quotas().collect()} == quotas
     words = {source: min(seats[source] * mix.block_words, 3 * sizes[source]) for source in sizes}
     assert by_source(summary, "taken") == words
 
 
-def test_pieces_and_whole_documents_agree_with_the_summary(odd_mix):
+def words_by(rows, *names):
+    totals = Counter()
+    for row in rows:
+        totals[tuple(row[name] for name in names)] += len(row.text.split())
+    return totals
+
+
+def test_quotas_are_those_of_the_highest_quotients(odd_mix):
+    _, weights, _, mix = odd_mix
+    assert_seat_by_seat(mix, mix.summary().collect(), weights, n_shards=7)
+
+
+def test_pieces_and_documents_agree_with_the_summary(odd_mix):
     docs, _, _, mix = odd_mix
     summary, taken, in_pieces, copies = mix.summary().collect(), Counter(), Counter(), Counter()
     assert len(summary) == docs.count() and all(0 <= row.taken <= 3 * row["size"] for row in summary)
     for row in summary:
-        taken[row.doc_id] += row.taken
-        copies[row.doc_id] += int(row.taken / max(row["size"], 1) + 0.5)
+        taken[(row.doc_id,)] += row.taken
+        copies[row.doc_id] += math.ceil(row.taken / max(row["size"], 1))
     for piece in mix.pieces().collect():
-        in_pieces[piece.doc_id] += piece.end_word - piece.first_word
+        in_pieces[(piece.doc_id,)] += piece.end_word - piece.first_word
     assert in_pieces == taken
 
-    mixed = mix.whole_documents()
-    assert mixed.columns == docs.columns and Counter(row.doc_id for row in mixed.collect()) == copies
+    mixed, texts = mix.documents(), {row.doc_id: row.text for row in docs.collect()}
+    rows = mixed.collect()
+    assert mixed.columns == docs.columns and Counter(row.doc_id for row in rows) == copies
+    assert words_by(rows, "doc_id") == taken and all(texts[row.doc_id].startswith(row.text) for row in rows)
     assert (copies[404], copies[None], copies[401], copies[405]) == (6, 3, 0, 0)
     assert_clashing_columns_survive(mixed)
     assert_native(mixed)
 
 
+def test_each_shard_holds_its_quotas_and_together_they_hold_the_documents(odd_mix):
+    *_, mix = odd_mix
+    rows = mix.sharded().collect()
+    quotas = {(row.shard, row.source): row.n_blocks * mix.block_words for row in mix.quotas().collect()}
+    assert words_by(rows, "shard", "source") == quotas
+    pieces = sorted((row.epoch, row.shard, row.text) for row in rows if row.doc_id == 403)
+    whole = sorted((row.text for row in mix.documents().where("doc_id = 403").collect()), key=len, reverse=True)
+    assert len(pieces) >= 7 and "".join(text for *_, text in pieces) == "".join(whole)
+
+
+def test_the_routes_for_many_sources_give_the_same_mix(large_spark, odd_mix):
+    docs, _, arguments, mix = odd_mix
+    docs, weights = (large_spark.createDataFrame(df.toArrow()) for df in (docs, arguments["weights"]))
+    again = mix_sources(docs, **arguments | {"weights": weights})
+    assert Counter(again.pieces().collect()) == Counter(mix.pieces().collect())
+
+
 def test_the_seed_and_not_the_partitioning_decides(odd_mix):
     docs, _, arguments, mix = odd_mix
     chosen = Counter(mix.summary().collect())
@@ -94,7 +125,14 @@ def mix_of_sizes(spark, sizes, weights, **options):
 def test_a_tiny_source_beside_a_very_large_one_meets_its_target(spark):
     mix = mix_of_sizes(spark, {"large": 1_000_000, "tiny": 2}, {"large": 1, "tiny": 1})
     assert by_source(mix.summary().collect(), "taken") == {"large": 999_996, "tiny": 6}
-    assert Counter(row.source for row in mix.whole_documents().collect()) == {"large": 1, "tiny": 3}
+    assert Counter(row.source for row in mix.documents().collect()) == {"large": 1, "tiny": 3}
+    assert mix.block_words == 1 and mix.quotas().count() == mix.pieces().count() == 40 + 6
+
+
+def test_a_cut_keeps_the_white_space_and_corrects_the_length(spark):
+    docs = table(spark, [(1, " \né\u00a0a\t\tb 😀\r\nd ", "x", 0)], f"{SCHEMA}, length int")
+    mix = mix_sources(docs, table(spark, [("x", 1)], "source string, weight int"), budget=7)
+    assert sorted(mix.documents("length").collect()) == [(1, " \né\u00a0a\t\tb 😀", "x", 10), *docs.collect()]
 
 
 def test_every_source_of_a_long_tail_gets_its_words(spark):
@@ -117,12 +155,16 @@ def test_seats_that_a_used_up_source_cannot_fill_go_to_the_next_bids(spark):
 def test_no_words_give_an_empty_mix(spark, rows):
     mix = mix_sources(table(spark, rows, SCHEMA), table(spark, [("a", 1)], "source string, weight int"))
     assert [row.taken for row in mix.summary().collect()] == [0] * len(rows)
-    assert mix.whole_documents().count() == mix.quotas().count() == 0
+    assert mix.documents().count() == mix.quotas().count() == 0
 
 
-def test_the_query_meets_its_targets(spark, small_tables):
+def test_the_query_meets_its_targets_seat_by_seat(spark, small_tables):
     rows = queries.source_mix(spark, small_tables).collect()
     sizes = by_source(rows, "size")
-    targets = capped_targets(sizes, {source: place % 3 + 1 for place, source in enumerate(sorted(sizes))})
+    weights = {source: place % 3 + 1 for place, source in enumerate(sorted(sizes))}
+    targets, docs = capped_targets(sizes, weights), read(spark, small_tables, "documents")
+    n_words = {row.doc_id: len(row.text.encode().split()) for row in docs.collect()}
+    assert {row.doc_id: row["size"] for row in rows} == n_words
+    assert_seat_by_seat(mix_sources(docs, presets.cycling_weights(docs)), rows, weights, n_shards=40)
     assert all((row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source])) for row in rows)
     assert by_source(rows, "taken") == pytest.approx(targets, abs=3)

@@ -61,6 +61,16 @@ def test_each_stage_alone_treats_odd_rows_as_stated(spark, tmp_path, name, remov
     assert kept == Counter(row[0] for row in odd) - Counter(removed)
 
 
+def test_a_source_of_one_long_document_meets_its_target(spark):
+    rows = [(0, prose(0, 10_000), "a"), *((n, prose(n, 100), "bc"[n % 2]) for n in range(1, 101))]
+    docs = table(spark, rows, "doc_id long, text string, source string").selectExpr("*", "length(text) AS n_chars")
+    mixed, words = corpus_pipeline.mix(spark, docs, ""), Counter()
+    for row in mixed.collect():
+        words[row.source] += len(row.text.split())
+        assert row.n_chars == len(row.text) and rows[row.doc_id][1].startswith(row.text)
+    assert mixed.dtypes == docs.dtypes and words == {"a": 3333, "b": 6667, "c": 10_000}
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     docs = write_corpus(spark, tmp_path, [], [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
