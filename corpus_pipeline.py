@@ -23,6 +23,7 @@ from effectframe.llm.support.workspace import Workspace
 from effectframe.llm.tables import is_held_out, read
 from effectframe.llm.toxicity import score_toxicity, train_toxicity
 from effectframe.settings import session_builder
+from effectframe.sources.store import scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its weight's share of the words.
 
-    Documents are never cut, and those without words are left out. Null is a source like any other,
+    The copy in which a source's share ends is cut after that word, so even a source of one very long
+    text meets its target. Documents without words are left out. Null is a source like any other,
     repeated rows count as often as they occur, and equal bids go to the source that sorts first.
     """
-    return mix_sources(docs, presets.cycling_weights(docs)).whole_documents()
+    length_column = "n_chars" if "n_chars" in docs.columns else None
+    return mix_sources(docs, presets.cycling_weights(docs), n_shards=len(presets.SHARDS)).documents(length_column)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,9 +90,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read(spark, sf_dir, "documents")
     with Workspace(spark, "corpus-pipeline") as work:
-        for _, stage in STAGES[:-1]:
-            docs = work.store(stage(spark, docs, sf_dir))
-        return work.keep(STAGES[-1][1](spark, docs, sf_dir))
+        for number, (_, stage) in enumerate(STAGES, start=1):
+            write = work.store if number < len(STAGES) else work.keep
+            with scratch_scope(spark):
+                docs = write(stage(spark, docs, sf_dir))
+    return docs
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -102,4 +107,6 @@ if __name__ == "__main__":
     parser.add_argument("tables_dir", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="a new folder for the shards")
     options = parser.parse_args()
-    write_shards(run(session_builder("corpus-pipeline").getOrCreate(), options.tables_dir), options.output_dir)
+    session = session_builder("corpus-pipeline").getOrCreate()
+    with scratch_scope(session):
+        write_shards(run(session, options.tables_dir), options.output_dir)
