@@ -9,13 +9,18 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from effectframe.llm.support import packing
 from effectframe.llm.support.skew import with_prefix_sum
-from effectframe.operators.joins import lookup
+from effectframe.llm.support.workspace import Workspace
+from effectframe.operators.columns import once
+from effectframe.operators.joins import join_null_safe, lookup
 from effectframe.operators.snapshot import snapshot
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
@@ -56,10 +61,11 @@ def format_chats(
     * ``n_repeated`` and ``n_new``: how many turns of either kind it holds.
     * ``loss_spans``: the half-open ranges of code points that are the texts of new assistant turns.
     * ``over_budget``: whether one new turn, which is never cut, was too long even without history.
-    * ``section``: the run of ``section_turns`` turns that its new ones are in, and ``is_split``: if there are others.
+    * ``section``: the run of ``section_turns`` turns that its first new one is in.
+    * ``is_split``: whether the conversation has several such runs.
 
-    No task gathers more than ``section_turns`` new turns of a conversation, so a window also ends
-    at every multiple of that.
+    A task gathers one section or one window of a conversation, never all of it. The windows are
+    those of packing the whole conversation turn by turn, whatever ``section_turns`` is.
 
     A null role or text counts as empty. Turns without a number come last, and those with the same
     number go by role and text; repeated rows are all kept. Rows without a ``conv_id`` are one
@@ -67,24 +73,26 @@ def format_chats(
     """
     if budget < 1 or history_tokens < 0 or not 0 <= history_turns < section_turns:
         raise ValueError("The budget must be positive, and the history not negative and shorter than a section.")
+    measured = partial(_measured, section_turns, count_tokens, budget, history_turns, history_tokens)
+    contents = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", F.struct(F.isnull("turn").alias("is_last"), "turn", *contents).alias("message"))
+    long_ones = rows.groupBy("conv_id").agg(F.count("*").alias("n_turns")).where(F.col("n_turns") > section_turns)
+    long_ones = snapshot(long_ones, longest=F.max("n_turns"))
+    rows = lookup(rows, long_ones, ["conv_id"], weight="n_turns")
+
+    short = _gathered(rows.where("n_turns IS NULL").selectExpr("*", "true AS is_own", "true AS may_open"), "conv_id")
+    short = short.withColumns({"section": F.expr("0L"), "state": packing.no_window()})
+    windows = _fragments(measured(short)).withColumn("is_split", F.lit(False))
+    if long_ones.n_rows:
+        with Workspace(turns.sparkSession, "chat") as work:
+            dealt = _dealt(rows.where("n_turns IS NOT NULL"), section_turns, history_turns)
+            sections = work.store(measured(_gathered(dealt, "conv_id", "section")))
+            n_sections = math.ceil(long_ones.totals["longest"] / section_turns)
+            stretches = sections.withColumn("stretch", packing.joined(F.col("items"), budget))
+            states = packing.entry_states(stretches, "conv_id", n_sections, max(section_turns, 2), budget, work)
+            fragments = _fragments(join_null_safe(sections, states, ["conv_id", "section"]))
+            windows = windows.unionByName(work.keep(_reunited(fragments)).withColumn("is_split", F.lit(True)))
 
-    def formatted(message: Column) -> Column:
-        head = F.concat(F.lit(TURN_START), escape(message["role"]), F.lit(TEXT_START))
-        text = F.concat(head, escape(message["text"]), F.lit(TURN_END))
-        return F.struct(text.alias("text"), (message["role"] == "assistant").alias("is_target"))
-
-    sections = _sections(turns, section_turns, history_turns).withColumn("turns", F.transform("messages", formatted))
-    sections = sections.withColumn("before", _prefix_sums(F.transform("turns.text", count_tokens)))
-    windows = _choose_windows(sections, budget, history_turns, history_tokens).selectExpr(
-        "conv_id",
-        f"section * {section_turns} + first - n_lent AS first_turn",
-        "concat(slice(turns, 1, n_pinned), slice(turns, recalled + 1, stop - recalled)) AS turns",
-        "before[n_pinned] + before[stop] - before[recalled] AS n_tokens",
-        "n_pinned + first - recalled AS n_repeated",
-        "stop - first AS n_new",
-        "section",
-        "is_split",
-    )
     head, tail = len(f"{TURN_START}assistant{TEXT_START}"), len(TURN_END)
     targets = "filter(sequence(n_repeated, size(turns) - 1), i -> turns[i].is_target)"
     return windows.withColumn("offsets", _prefix_sums(F.transform("turns.text", F.length))).selectExpr(
@@ -117,51 +125,99 @@ def loss_texts(text: Column, loss_spans: Column) -> Column:
     return F.transform(masked, unescape)
 
 
-def _sections(turns: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
-    """The ordered ``messages`` of each section, the first ``n_lent`` from earlier ones, and ``n_system``, 0 or 1."""
-    contents = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", F.struct(F.isnull("turn").alias("is_last"), "turn", *contents).alias("message"))
-    long_ones = rows.groupBy("conv_id").agg(F.count("*").alias("n_turns")).where(F.col("n_turns") > section_turns)
-    rows = lookup(rows, snapshot(long_ones), ["conv_id"], weight="n_turns")
-    short = rows.where("n_turns IS NULL").selectExpr("conv_id", "0L section", "true is_own", "message", "true may_open")
-
+def _dealt(rows: DataFrame, section_turns: int, history_turns: int) -> DataFrame:
+    """Each turn of the long conversations in its own ``section``, and lent to every later one that may repeat it."""
     stretch = F.struct("message.is_last", F.floor(F.col("message.turn") / section_turns).alias("range"))
-    long = rows.where("n_turns IS NOT NULL")
-    numbered = with_prefix_sum(long, "position", F.lit(1), ["conv_id"], stretch, ["message"])
-    # A turn is lent to every later section whose windows may repeat it.
+    numbered = with_prefix_sum(rows, "position", F.lit(1), ["conv_id"], stretch, ["message"])
     own = f"position div {section_turns}"
     reach = f"if(position = 0 AND message.role = 'system', n_turns, position + {history_turns})"
     furthest = f"least({reach}, n_turns - 1) div {section_turns}"
     dealt = numbered.selectExpr("*", f"explode(sequence({own}, {furthest})) AS section")
-    long = dealt.selectExpr("conv_id", "section", f"section = {own} AS is_own", "message", "position = 0 AS may_open")
+    return dealt.selectExpr("conv_id", "section", f"section = {own} AS is_own", "message", "position = 0 AS may_open")
+
 
+def _gathered(dealt: DataFrame, *keys: str) -> DataFrame:
+    """The ordered ``messages`` of each section, the first ``n_lent`` from earlier ones, and ``n_system``, 0 or 1."""
     gathered = F.expr("sort_array(collect_list(struct(is_own, message, may_open))) AS rows")
     return (
-        short.withColumn("is_split", F.lit(False))
-        .unionByName(long.withColumn("is_split", F.lit(True)))
-        .groupBy("conv_id", "section", "is_split")
+        dealt.groupBy(*keys)
         .agg(gathered, F.expr("int(count_if(NOT is_own)) AS n_lent"))
         .selectExpr("*", "rows.message messages", "int(rows[0].may_open AND rows[0].message.role = 'system') n_system")
     )
 
 
-def _choose_windows(sections: DataFrame, budget: int, history_turns: int, history_tokens: int) -> DataFrame:
-    """One row per window: ``n_pinned`` system turns, history from ``recalled``, new turns from ``first`` to ``stop``.
+def _measured(
+    section_turns: int,
+    count_tokens: Callable[[Column], Column],
+    budget: int,
+    history_turns: int,
+    history_tokens: int,
+    sections: DataFrame,
+) -> DataFrame:
+    """The formatted ``turns`` of each section, and its own ones as ``items`` to pack.
 
-    ``before[i]`` is the number of tokens before turn i, so every choice is a comparison of two prefix sums.
+    ``before[i]`` is the number of tokens before turn i, so every choice is a comparison of two
+    prefix sums. A window that turn i opens repeats the history from turn ``recall[i]`` on.
     """
+
+    def formatted(message: Column) -> Column:
+        head = F.concat(F.lit(TURN_START), escape(message["role"]), F.lit(TEXT_START))
+        text = F.concat(head, escape(message["text"]), F.lit(TURN_END))
+        return F.struct(text.alias("text"), (message["role"] == "assistant").alias("is_target"))
+
+    def item(turn: Column) -> Column:
+        before, position = F.col("before"), F.col("section") * section_turns + turn - F.col("n_lent")
+        used = before[F.least("n_system", turn)] + before[turn + 1] - before[F.col("recall")[turn]]
+        return packing.single_item(before[turn + 1] - before[turn], packing.window_state(budget - used, position))
+
     room = f"{budget} - before[least(n_system, first)]"
     recall = f"""transform(sequence(0, size(turns) - 1), first -> array_min(filter(
         sequence(greatest(first - {history_turns}, least(n_system, first)), first),
         i -> i = first
             OR before[first] - before[i] <= {history_tokens} AND before[first + 1] - before[i] <= {room})))"""
-    stop = f"greatest(first + 1, size(filter(before, tokens -> tokens - before[recall[first]] <= {room})) - 1)"
-    window = f"struct(least(n_system, first) AS n_pinned, recall[first] AS recalled, first AS first, {stop} AS stop)"
-    windows = f"""aggregate(
-        sequence(n_lent, size(turns) - 1),
-        cast(array() AS array<struct<n_pinned: int, recalled: int, first: int, stop: int>>),
-        (chosen, first) -> if(first < try_element_at(chosen, -1).stop, chosen, array_append(chosen, {window})))"""
-    return sections.withColumn("recall", F.expr(recall)).selectExpr("*", f"inline({windows})")
+    return (
+        sections.withColumn("turns", F.transform("messages", formatted))
+        .withColumn("before", _prefix_sums(F.transform("turns.text", count_tokens)))
+        .withColumn("recall", F.expr(recall))
+        .withColumn("items", F.transform(F.expr("sequence(n_lent, size(turns) - 1)"), item))
+        .drop("rows", "messages")
+    )
+
+
+def _fragments(sections: DataFrame) -> DataFrame:
+    """A row for each window's turns in a section that packing enters in ``state``. Its first one has the repeats."""
+    opens = "states[first - n_lent + 1].first != states[first - n_lent].first"
+    firsts = f"filter(sequence(n_lent, size(turns) - 1), first -> first = n_lent OR {opens})"
+    fragment = f"""struct(
+        states[first - n_lent + 1].first AS first_turn,
+        if({opens}, least(n_system, first), 0) AS n_pinned,
+        if({opens}, recall[first], first) AS recalled,
+        first AS first,
+        coalesce(get(firsts, number + 1), size(turns)) AS stop)"""
+    return (
+        sections.withColumn("states", once(packing.states_along(F.col("items"), F.col("state"))))
+        .withColumn("firsts", once(F.expr(firsts)))
+        .selectExpr("*", f"inline(transform(firsts, (first, number) -> {fragment}))")
+        .selectExpr(
+            "conv_id",
+            "first_turn",
+            "concat(slice(turns, 1, n_pinned), slice(turns, recalled + 1, stop - recalled)) AS turns",
+            "before[n_pinned] + before[stop] - before[recalled] AS n_tokens",
+            "n_pinned + first - recalled AS n_repeated",
+            "stop - first AS n_new",
+            "section",
+        )
+    )
+
+
+def _reunited(fragments: DataFrame) -> DataFrame:
+    """Whole windows from their fragments in neighbouring sections. The budget bounds each group."""
+    return fragments.groupBy("conv_id", "first_turn").agg(
+        F.expr("flatten(sort_array(collect_list(struct(section, turns))).turns) AS turns"),
+        F.sum("n_tokens").alias("n_tokens"),
+        *(F.sum(name).cast("int").alias(name) for name in ("n_repeated", "n_new")),
+        F.min("section").alias("section"),
+    )
 
 
 def _prefix_sums(amounts: Column) -> Column:

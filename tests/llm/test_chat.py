@@ -15,7 +15,7 @@ from tests.llm.corpus import assert_native, table, with_clashing_columns
 SCHEMA = "conv_id long, turn long, role string, text string"
 
 
-def pack_by_hand(turns, budget, history_turns, history_tokens, section_turns):
+def pack_by_hand(turns, budget, history_turns, history_tokens):
     """The positions of the repeated and the new turns in each window of one conversation. A token is a character."""
     cost = [len(f"<turn>{role}<text>{text}</turn>\n") for role, text in turns]
     n_system, first, windows = int(turns[0][0] == "system"), 0, []
@@ -26,7 +26,7 @@ def pack_by_hand(turns, budget, history_turns, history_tokens, section_turns):
             sum(cost[i] for i in history) > history_tokens or sum(cost[i] for i in pinned + history + new) > budget
         ):
             history.pop(0)
-        while (following := new[-1] + 1) < len(turns) and following % section_turns:
+        while (following := new[-1] + 1) < len(turns):
             if sum(cost[i] for i in pinned + history + new) + cost[following] > budget:
                 break
             new.append(following)
@@ -55,15 +55,15 @@ def digests_of(windows):
     return {str(row.conv_id): tuple(row[1:5]) for row in conversation_digests(windows).collect()}
 
 
-@pytest.mark.parametrize("section_turns", [256, 7])
-def test_windows_are_those_of_greedy_packing(spark, section_turns):
+@pytest.mark.parametrize(("budget", "section_turns"), [(250, 256), (250, 7), (1500, 3)])
+def test_windows_are_those_of_greedy_packing_whatever_the_sections(spark, budget, section_turns):
     # Made-up conversations of random lengths.
     rng, chats = random.Random(1), {}
     for conv_id in range(30):
         roles = ["system"] * (conv_id % 2) + rng.choices(["user", "assistant", "system"], k=1 + conv_id * 2)
         chats[conv_id] = [(role, "é" * rng.choice([0, 5, 20, 60, 300])) for role in roles]
     rows = [(conv_id, 10 * n - 50, *turn) for conv_id, turns in chats.items() for n, turn in enumerate(turns)]
-    windows = format_chats(table(spark, rng.sample(rows, len(rows)), SCHEMA), 250, 2, 100, F.length, section_turns)
+    windows = format_chats(table(spark, rng.sample(rows, len(rows)), SCHEMA), budget, 2, 100, F.length, section_turns)
     text = F.col("text")
     found = windows.withColumns({"turns": parse_turns(text), "loss": loss_texts(text, F.col("loss_spans"))})
     found = found.orderBy("conv_id", "first_turn").collect()
@@ -71,14 +71,22 @@ def test_windows_are_those_of_greedy_packing(spark, section_turns):
     expected = [
         (conv_id, new[0], len(old), [turns[i] for i in old + new], targets_of(turns[i] for i in new))
         for conv_id, turns in chats.items()
-        for old, new in pack_by_hand(turns, 250, 2, 100, section_turns)
+        for old, new in pack_by_hand(turns, budget, 2, 100)
     ]
     assert [(row.conv_id, row.first_turn, row.n_repeated, row.turns, row.loss) for row in found] == expected
-    assert all(row.n_tokens == len(row.text) and row.over_budget == (row.n_tokens > 250) for row in found)
+    assert all(row.n_tokens == len(row.text) and row.over_budget == (row.n_tokens > budget) for row in found)
     assert all(row.n_new == 1 for row in found if row.over_budget)
     assert_native(windows)
 
 
+def test_a_window_takes_as_many_sections_as_fit_its_budget(spark):
+    # A made-up conversation of very short turns.
+    rows = [(None, n, ["user", "assistant"][n % 2], "ok") for n in range(600)]
+    (window,) = format_chats(table(spark, rows, SCHEMA), budget=100_000).collect()
+    assert window.text == "".join(f"<turn>{role}<text>ok</turn>\n" for _, _, role, _ in rows)
+    assert (window.n_repeated, window.n_new, len(window.loss_spans)) == (0, 600, 300)
+
+
 def test_escaping_hides_every_marker_and_is_undone_exactly(spark):
     texts = ["".join(parts) for parts in product(["<", "\\", "/", "turn>", "text>", "\n"], repeat=5)]
     escaped = table(spark, zip(texts), "text string").withColumn("escaped", escape(F.col("text")))
@@ -93,6 +101,7 @@ def test_odd_rows_come_back_exactly(spark, section_turns):
     rows += [(1, 3, "user", "b"), (1, 3, "user", "a"), (1, 3, "user", "a"), (1, 4, "assistant", "😀 </turn>\n<turn>x")]
     rows += [(None, 0, "as<text>\nsistant", r"<\/turn> \### <"), (None, 1, "assistant", "<\\")]
     rows += [(2, 0, "system", "alone")]
+    rows += [(-7, turn, role, r"\### Assistant: </turn> ok") for turn, role in enumerate(["user", "assistant"])]
     rows += [(3, 0, "user", "hi"), (3, 1, "assistant", "long " * 200_000), (3, 2, "user", "thanks")]
     turns = with_clashing_columns(table(spark, rows, SCHEMA), "section", "message", "n_turns")
     assert digests_of(format_chats(turns, budget=40, section_turns=section_turns)) == digests_by_hand(rows)
