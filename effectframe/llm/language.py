@@ -32,7 +32,6 @@ UNDETERMINED = "und"
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 _TEXT_BYTES = 4 << 20
 _LATTICE_CELLS = 1 << 18
-# The recursion takes a step per byte, so a longer word is spelled in stretches of this size, side by side.
 _STRETCH_BYTES = 1024
 
 
@@ -60,6 +59,19 @@ class Vocabulary:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
         return cls.of([base64.b64decode(line.split()[0]) for line in file.read_bytes().splitlines() if line])
 
+    def occurrences(self, texts: Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each size that pieces occur in, with the last byte and the piece of every occurrence within a text."""
+        starts, nodes, size = np.arange(len(texts.data)), 0, 0
+        remaining = np.repeat(texts.offsets[1:], np.diff(texts.offsets)) - starts
+        while len(starts):
+            edges = nodes * 256 + texts.data[starts + size]
+            nodes, size = np.searchsorted(self.edges, edges, "right"), size + 1
+            is_prefix = self.edges[nodes - 1] == edges
+            if len(found := np.flatnonzero(is_prefix & (self.piece_at[nodes] >= 0))):
+                yield size, starts[found] + size - 1, self.piece_at[nodes[found]]
+            goes_on = is_prefix & (remaining[starts] > size)
+            starts, nodes = starts[goes_on], nodes[goes_on]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -114,7 +126,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """Add ``lang_pred``, the likeliest language of the whole text, and ``lang_score``, its posterior probability.
 
     Case, ASCII digits and ASCII punctuation are ignored. A text that is null or has no letter is
-    ``UNDETERMINED``, with score 0. A tie goes to the language that sorts first.
+    ``UNDETERMINED``, with score 0. A tie goes to the language that sorts first. Texts and words of any
+    length are summed over all segmentations, and repeated rows get the same result. Results replace
+    input columns of their names, other columns pass through, and an empty table stays empty.
     """
     best = F.arrow_udf(in_chunks(partial(_identify, model), _TEXT_BYTES), "lang string, score double")("text")
     return unpack(
@@ -125,59 +139,90 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
 
 class Lattice:
-    """All occurrences of pieces in some words, as edges between the places before and after their bytes."""
+    """All occurrences of pieces in some words, as edges between the places before and after their bytes.
+
+    The recursion takes a step per byte, so a long word is cut into stretches that advance side by
+    side. Each has a *lead*, copies of the last places before it, from which pieces cross into it.
+    Its *exit*, its own last places, depends linearly on the lead. Those transfers are worked out
+    first and carry the values from stretch to stretch, so no result depends on ``stretch_bytes``.
+    """
 
-    def __init__(self, words: pa.Array, vocabulary: Vocabulary) -> None:
+    def __init__(self, words: pa.Array, vocabulary: Vocabulary, stretch_bytes: int = _STRETCH_BYTES) -> None:
         """Each word is spelled with a space in front, as the vocabulary's pieces expect."""
         texts = Texts.of(pc.binary_join_element_wise(b" ", words, b""))
         word_sizes = np.diff(texts.offsets)
-        n_stretches = -(word_sizes // -_STRETCH_BYTES)
-        self._words, self._word_bounds = owners(n_stretches), bounds_of(n_stretches)
-        sizes = np.minimum(word_sizes[self._words] - _STRETCH_BYTES * ranges(0, n_stretches), _STRETCH_BYTES)
-        self._bounds = bounds_of(sizes + 1)
-
+        n_stretches = -(word_sizes // -stretch_bytes)
+        word, number = owners(n_stretches), ranges(0, n_stretches)
+        sizes = np.minimum(word_sizes[word] - stretch_bytes * number, stretch_bytes)
         stretches, depths = owners(sizes), ranges(0, sizes)
-        remaining = sizes[stretches] - depths
-        starts, nodes, size, self._steps = np.arange(len(texts.data)), 0, 0, []
-        while len(starts):
-            edges = nodes * 256 + texts.data[starts + size]
-            nodes, size = np.searchsorted(vocabulary.edges, edges, "right"), size + 1
-            is_prefix = vocabulary.edges[nodes - 1] == edges
-            found = np.flatnonzero(is_prefix & (vocabulary.piece_at[nodes] >= 0))
-            found = found[np.argsort(depths[starts[found]].astype(np.uint16), kind="stable")]
-            places, pieces = starts[found], vocabulary.piece_at[nodes[found]]
-            sources, ends = places + stretches[places], depths[places] + size
+
+        found = list(vocabulary.occurrences(texts))
+        reach = max((size - int(depths[lasts].min()) for size, lasts, _ in found), default=1)
+        lead_sizes = np.where(n_stretches[word] > 1, reach, 1)
+        bounds, later = bounds_of(lead_sizes + sizes), np.flatnonzero(number)
+        self._n_places, self._ends = bounds[-1], bounds[np.cumsum(n_stretches)] - 1
+        self._leads = bounds[later, None] + np.arange(reach)
+        self._exits = bounds[later + 1, None] + np.arange(-reach, 0)
+
+        targets = (bounds[:-1] + lead_sizes)[stretches] + depths
+        turns = (depths + stretch_bytes * (number > 0)[stretches]).astype(np.min_scalar_type(2 * stretch_bytes))
+        steps = []
+        for size, lasts, pieces in found:
+            order = np.argsort(turns[lasts], kind="stable")
+            due, sources, pieces = turns[lasts[order]], targets[lasts[order]] - size, pieces[order]
             # The edges of one step have one size and end at one depth, so no two of them share a place.
-            self._steps += [(ends[a], size, sources[a:b], pieces[a:b]) for a, b in pairwise(changes(ends))]
-            goes_on = is_prefix & (remaining[starts] > size)
-            starts, nodes = starts[goes_on], nodes[goes_on]
-        self._steps.sort(key=lambda step: step[:2])
+            steps += [(int(due[a]), size, sources[a:b], pieces[a:b]) for a, b in pairwise(changes(due))]
+        steps.sort(key=lambda step: step[:2])
+        self._first_steps = [step[1:] for step in steps if step[0] < stretch_bytes]
+        self._later_steps = [step[1:] for step in steps if step[0] >= stretch_bytes]
 
     def log_likelihoods(self, log_pieces: np.ndarray) -> np.ndarray:
         """Each word's log probability, summed over its segmentations, under each column of ``log_pieces``."""
-        return np.add.reduceat(self._forward(log_pieces)[self._bounds[1:] - 1], self._word_bounds[:-1])
+        return self._forward_to_exits(log_pieces, self._transfers(log_pieces))[self._ends]
 
     def expected_counts(self, log_pieces: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, under one language, if the words occur this often."""
-        forward = self._forward(log_pieces)
-        backward, ends = np.full(len(forward), -np.inf), self._bounds[1:] - 1
-        backward[ends] = np.log(word_counts[self._words]) - forward[ends]
+        transfers = self._transfers(log_pieces)
+        forward = _advance(self._forward_to_exits(log_pieces, transfers), self._later_steps, log_pieces)
+        backward = np.full(self._n_places, -np.inf)
+        backward[self._ends] = np.log(word_counts) - forward[self._ends]
+        for lead, exits, transfer in zip(self._leads[::-1], self._exits[::-1], transfers[::-1]):
+            backward[lead - len(lead)] = np.logaddexp.reduce(transfer + backward[exits], axis=1)
         counts = np.zeros(len(log_pieces))
-        for _, size, sources, pieces in reversed(self._steps):
+        for size, sources, pieces in reversed(self._first_steps + self._later_steps):
             onward = log_pieces[pieces] + backward[sources + size]
             backward[sources] = np.logaddexp(backward[sources], onward)
             np.add.at(counts, pieces, np.exp(forward[sources] + onward))
         return counts
 
-    def _forward(self, log_pieces: np.ndarray) -> np.ndarray:
-        forward = np.zeros((self._bounds[-1], *log_pieces.shape[1:]))
-        for _, size, sources, pieces in self._steps:
-            arriving = forward.take(sources, axis=0) + log_pieces.take(pieces, axis=0)
-            # Every byte is a piece, so the edges of size 1 are the first to arrive at each place.
-            forward[sources + size] = arriving if size == 1 else np.logaddexp(forward[sources + size], arriving)
+    def _transfers(self, log_pieces: np.ndarray) -> np.ndarray:
+        """For each later stretch, the log probability of getting from each place of its lead to each of its exit."""
+        n_later, reach = self._leads.shape
+        transfers = np.empty((n_later, reach, reach, *log_pieces.shape[1:]))
+        for entry in range(reach if n_later else 0):
+            trial = np.full((self._n_places, *log_pieces.shape[1:]), -np.inf)
+            trial[self._leads[:, entry]] = 0
+            transfers[:, entry] = _advance(trial, self._later_steps, log_pieces)[self._exits]
+        return transfers
+
+    def _forward_to_exits(self, log_pieces: np.ndarray, transfers: np.ndarray) -> np.ndarray:
+        """The forward values of the words' first stretches, and of the leads and exits of their later ones."""
+        forward = _advance(np.zeros((self._n_places, *log_pieces.shape[1:])), self._first_steps, log_pieces)
+        for lead, exits, transfer in zip(self._leads, self._exits, transfers):
+            forward[lead] = forward[lead - len(lead)]
+            forward[exits] = np.logaddexp.reduce(forward[lead][:, None] + transfer, axis=0)
         return forward
 
 
+def _advance(forward: np.ndarray, steps: list[tuple], log_pieces: np.ndarray) -> np.ndarray:
+    """Take steps of the forward recursion, in place."""
+    for size, sources, pieces in steps:
+        arriving = forward.take(sources, axis=0) + log_pieces.take(pieces, axis=0)
+        # Every byte is a piece, so the edges of size 1 are the first to arrive at each place.
+        forward[sources + size] = arriving if size == 1 else np.logaddexp(forward[sources + size], arriving)
+    return forward
+
+
 def _text(name: str) -> Column:
     return F.make_valid_utf8(column(name).cast("string"))
 

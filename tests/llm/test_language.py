@@ -1,5 +1,8 @@
 """Language identification against listing all segmentations, and on held-out documents."""
 
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -23,9 +26,9 @@ def segmentations(text):
     return [[NUMBERS[head], *rest] for head in heads for rest in segmentations(text[len(head) :])]
 
 
-@settings(max_examples=100, deadline=None)
-@given(st.lists(st.text("abé", min_size=1, max_size=9).map(str.encode), min_size=1, max_size=5))
-def test_the_lattice_sums_over_all_segmentations(words):
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("abé", min_size=1, max_size=9).map(str.encode), min_size=1, max_size=5), st.integers(1, 20))
+def test_the_lattice_sums_over_all_segmentations_whatever_the_stretches(words, stretch_bytes):
     chances = np.random.default_rng(0).dirichlet(np.ones(len(NUMBERS)), size=2).T
     likelihoods, counts = [], np.zeros(len(NUMBERS))
     for n, word in enumerate(words, start=1):
@@ -33,11 +36,50 @@ def test_the_lattice_sums_over_all_segmentations(words):
         likelihoods.append(sum(chances[way].prod(axis=0) for way in ways))
         for way in ways:
             np.add.at(counts, way, n * chances[way, 0].prod() / likelihoods[-1][0])
-    lattice = Lattice(pa.array(words), VOCABULARY)
+    lattice = Lattice(pa.array(words), VOCABULARY, stretch_bytes)
     assert lattice.log_likelihoods(np.log(chances)) == pytest.approx(np.log(likelihoods))
     assert lattice.expected_counts(np.log(chances[:, 0]), np.arange(1, len(words) + 1)) == pytest.approx(counts)
 
 
+def test_a_long_word_scores_as_in_one_forward_pass():
+    word = "".join(random.Random(0).choices("ab", k=3000)).encode()
+    log_pieces = np.log(np.random.default_rng(0).dirichlet(np.ones(len(NUMBERS))))
+    spelled, forward = b" " + word, [0.0]
+    for end in range(1, len(spelled) + 1):
+        starts = (start for start in range(max(end - 4, 0), end) if spelled[start:end] in NUMBERS)
+        forward.append(np.logaddexp.reduce([forward[at] + log_pieces[NUMBERS[spelled[at:end]]] for at in starts]))
+    assert Lattice(pa.array([word]), VOCABULARY).log_likelihoods(log_pieces) == pytest.approx(forward[-1:], rel=1e-12)
+
+
+def spellings(text):
+    return [segmentations(b" " + word.encode()) for word in re.findall(r"[^\W\d_]+", text.lower())]
+
+
+def learn_by_hand(texts):
+    chances = np.full(len(NUMBERS), 1 / len(NUMBERS))
+    for _ in range(3):
+        counts = np.full(len(NUMBERS), 0.01)
+        for ways in spellings(" ".join(texts)):
+            for way in ways:
+                np.add.at(counts, way, chances[way].prod() / sum(chances[other].prod() for other in ways))
+        chances = counts / counts.sum()
+    return chances
+
+
+def test_training_and_prediction_are_those_of_listing_all_segmentations(spark):
+    # Two made-up languages.
+    corpus = {"x": ["Abab abba, aaaab", "ab aba", "ab aba"], "y": ["babb bb-abb é", "BBB aab 12 babba"]}
+    examples = [(text, lang) for lang, texts in corpus.items() for text in texts]
+    model = train_languages(table(spark, examples, "text string, lang string"), VOCABULARY)
+    chances = np.column_stack([learn_by_hand(texts) for texts in corpus.values()])
+    assert np.exp(model.log_pieces) == pytest.approx(chances)
+
+    for row in identify_languages(documents(spark, enumerate(["abb", "a", "b ab", "Aab bab", "éa"])), model).collect():
+        words = [sum(chances[way].prod(axis=0) for way in ways) for ways in spellings(row.text)]
+        joint = np.prod([[3 / 5, 2 / 5], *words], axis=0)
+        assert (row.lang_pred, row.lang_score) == ("xy"[joint.argmax()], pytest.approx(joint.max() / joint.sum()))
+
+
 def test_held_out_documents_get_their_language(spark, medium_tables):
     docs = read(spark, medium_tables, "documents")
     predicted = queries.predicted_languages(spark, medium_tables).join(docs, "doc_id")
