@@ -8,7 +8,10 @@
 3. A bucket that still holds several classes, from several tiles, may hide a link. Its nodes leave it
    if too few of their shingles occur in any other class: that rules out mere shared boilerplate.
 4. The near misses that remain form *families*, which are checked block against block, so that no
-   candidate is dropped. A large family that only small buckets hold together is checked bucket by bucket.
+   candidate is dropped. A large family is checked bucket by bucket instead, where its buckets are small.
+5. The nodes of its crowded buckets, such as pages from one template, are dealt anew by their rarest
+   shingles, under the length and prefix filters of Xiao et al., "Efficient similarity joins for
+   near duplicate detection" (2008). Both filters are exact, so no link is lost.
 
 Pairs are never listed: a tile returns only enough links to connect each of its classes.
 """
@@ -72,7 +75,9 @@ def classify_near_duplicates(
     Words are the runs between ASCII white space, compared as they are. A text with fewer words than
     a shingle is a copy only of the same words; so all texts without words are one class. A null
     text is a class of its own. Repeated rows are copies, and all are returned. Ids are integers, and
-    null comes after all others. Unlike texts under one id stay in classes of their own.
+    null comes after all others. Unlike texts under one id stay in classes of their own. Texts of
+    any length are compared whole. Results replace input columns of their names, other columns pass
+    through, and an empty table stays empty.
     """
     rows = _with_classes(docs, similarity, id_column, text_column)
     class_id = F.coalesce(F.nullif("leader.doc", F.lit(LAST_ID)), "id")
@@ -110,7 +115,7 @@ def _with_classes(docs: DataFrame, similarity: Similarity, id_column: str, text_
 
 @dataclass(frozen=True)
 class _Linker:
-    """The search for links among the nodes, in steps 2 to 4 of the module's description."""
+    """The search for links among the nodes, in steps 2 to 5 of the module's description."""
 
     similarity: Similarity
     work: Workspace
@@ -130,11 +135,13 @@ class _Linker:
 
         placed = relabel(homes.selectExpr("node", "tiles[0] AS home", "node AS class"), "class", roots)
         suspects = self._unsettled(members.select("bucket", "node", "weight").join(placed, "node"))
-        if not suspects.isEmpty():
-            suspects = self._unsettled(self._viable(suspects, candidates))
         if suspects.isEmpty():
             return roots
-        late_links = self._verify(self._meetings(suspects).join(candidates.drop("tiles"), "node"))
+        shared = self._shared_shingles(suspects, candidates)
+        suspects = self._unsettled(self._viable(suspects, shared))
+        if suspects.isEmpty():
+            return roots
+        late_links = self._verify(self._meetings(suspects, shared).join(candidates.drop("tiles"), "node"))
         return connected_components(late_links.union(roots), self.work)
 
     def _deal_to_hubs(self, members: DataFrame) -> DataFrame:
@@ -142,7 +149,8 @@ class _Linker:
         central = members.groupBy("bucket", "n_members").agg(F.expr("max(struct(centrality, node)).node AS hub"))
         votes = salted_join(members.drop("n_members"), central, "bucket", size="n_members")
         followers = self.work.store(votes.groupBy("node", "weight").agg(F.mode("hub", True).alias("hub")))
-        n_tiles = _n_blocks(F.lit(True), self._tile_load(followers))
+        # One more tile costs only one more copy of its hub, so these can be small enough to even out the tasks.
+        n_tiles = _n_blocks(F.lit(True), self._tile_load(followers, tiles_per_task=4, least_share=0.01))
         hubs = followers.groupBy("hub").agg(n_tiles.alias("n_tiles"), F.count("*").alias("size"))
 
         dealt = salted_join(followers, hubs, "hub", size="size")
@@ -164,25 +172,31 @@ class _Linker:
         )
         return self.work.store(salted_join(members, buckets.where("is_open"), "bucket", size="n_members"))
 
-    def _viable(self, suspects: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The suspects that could reach the threshold in their bucket with the shingles that other classes have too."""
+    def _shared_shingles(self, suspects: DataFrame, candidates: DataFrame) -> DataFrame:
+        """How often, ``n``, each suspect has each ``shingle`` that another class has too, and its ``n_nodes``."""
         texts = self.work.store(candidates.join(suspects.select("node", "class").distinct(), "node").drop("tiles"))
         shingles = texts.mapInArrow(partial(_shingles, self.similarity), "shingle long, node long, class long, n long")
         spread = shingles.groupBy("shingle").agg(
             F.count("*").alias("n_nodes"), F.expr("min(class) != max(class) AS is_shared")
         )
         shared = self.work.store(spread.where("is_shared"))
-        shared = salted_join(shingles.drop("class"), shared, "shingle", size="n_nodes")
-        bounded = suspects.join(shared.groupBy("node").agg(F.sum("n").alias("overlap")), "node")
-        best_partner = F.greatest("overlap", "least_weight")
-        return bounded.where(self.similarity.is_reached(F.col("overlap"), F.col("weight"), best_partner))
+        return salted_join(shingles.drop("class"), shared, "shingle", size="n_nodes")
+
+    def _viable(self, suspects: DataFrame, shared: DataFrame) -> DataFrame:
+        """The suspects that could reach the threshold in their bucket with the shingles that other classes have too."""
+        return suspects.join(shared.groupBy("node").agg(F.sum("n").alias("overlap")), "node").where(self._may_link())
+
+    def _may_link(self) -> Column:
+        """Whether a node could be linked through at most ``overlap`` to one of at least ``least_weight``."""
+        return self.similarity.is_reached(F.col("overlap"), F.col("weight"), F.greatest("overlap", "least_weight"))
 
-    def _meetings(self, suspects: DataFrame) -> DataFrame:
-        """``tiles`` in which any two suspects of different classes meet if they share a bucket.
+    def _meetings(self, suspects: DataFrame, shared: DataFrame) -> DataFrame:
+        """``tiles`` in which any two suspects of different classes meet if they share a bucket and could be linked.
 
-        Pairing blocks copies a text once per block of its family, and a chain of overlapping texts is
-        one family however long it is. Where that exceeds a copy per band, each small bucket is a tile
-        of its own instead, and only the large ones still make families.
+        Pairing blocks copies a text once per block of its family, and a chain of overlapping texts or
+        the pages of a template are one family however many they are. Where that exceeds a copy per
+        band, each small bucket is a tile of its own instead, and the large ones are dealt anew. Only
+        nodes that share even their rarest shingles with a crowd still make families.
         """
         nodes, sizes = self._families(suspects)
         sprawls = F.col("n_stray") > self.similarity.n_bands
@@ -190,9 +204,34 @@ class _Linker:
             return _pair_blocks(nodes, sizes)
         sprawling = salted_join(nodes, sizes.where(sprawls), "family", size="n_nodes")
         sprawling = self.work.store(suspects.join(sprawling, "node", "semi"))
-        small_buckets = sprawling.where("fits_tile").groupBy("node").agg(F.collect_set("membership").alias("tiles"))
-        large_buckets = _pair_blocks(*self._families(sprawling.where("NOT fits_tile")))
-        return _pair_blocks(nodes, sizes.where(~sprawls)).union(small_buckets).union(large_buckets)
+        meetings = _pair_blocks(nodes, sizes.where(~sprawls))
+        if not (crowded := sprawling.where("NOT fits_tile")).isEmpty():
+            dealt_anew = self._unsettled(self._by_rare_shingles(crowded, shared))
+            sprawling = sprawling.where("fits_tile").unionByName(dealt_anew)
+        if not (crowded := sprawling.where("NOT fits_tile")).isEmpty():
+            meetings = meetings.union(_pair_blocks(*self._families(crowded)))
+        return meetings.union(sprawling.where("fits_tile").groupBy("node").agg(F.collect_set("membership")))
+
+    def _by_rare_shingles(self, suspects: DataFrame, shared: DataFrame) -> DataFrame:
+        """The suspects in a ``bucket`` for each shingle that could be the rarest one that they share with a near copy.
+
+        Two nodes overlap in no more than what either has from their rarest common shingle on. So a node
+        stays only if that much suffices for the bucket's lightest node, and some node's suffices for it.
+        """
+        nodes = suspects.select("node", "weight", "home", "class").distinct()
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("n_nodes"), F.desc("shingle"))
+        members = shared.join(nodes, "node").withColumn("overlap", F.sum("n").over(commonest_first))
+        in_prefix = self.similarity.is_reached(F.col("overlap"), F.col("weight"), F.col("overlap"))
+        members = self.work.store(members.where(in_prefix).withColumnRenamed("shingle", "bucket"))
+
+        heaviest_partner = (F.col("overlap") + 1e-6) * (1 + 1 / self.similarity.threshold) - F.col("weight")
+        buckets = members.groupBy("bucket").agg(
+            F.min("weight").alias("least_weight"),
+            F.max(heaviest_partner).alias("most_weight"),
+            F.count("*").alias("n_members"),
+        )
+        members = salted_join(members, buckets.where("least_weight <= most_weight"), "bucket", size="n_members")
+        return members.where(self._may_link() & (F.col("weight") <= F.col("most_weight")))
 
     def _families(self, suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The nodes with the ``family`` that buckets join them to, and how many blocks each family fills."""
@@ -202,17 +241,17 @@ class _Linker:
         largest = nodes.groupBy("family", "class").count().groupBy("family")
         nodes = salted_join(nodes, largest.agg(F.expr("max(struct(count, class)).class AS main")), "family")
         nodes = self.work.store(nodes.withColumn("is_stray", F.expr("class != main")))
-        is_stray, block_load = F.col("is_stray"), self._tile_load(nodes) / 2
+        is_stray, block_load = F.col("is_stray"), self._tile_load(nodes, tiles_per_task=1, least_share=0.1) / 2
         return nodes, nodes.groupBy("family").agg(
             _n_blocks(is_stray, block_load).alias("n_stray"),
             _n_blocks(~is_stray, block_load).alias("n_main"),
             F.count("*").alias("n_nodes"),
         )
 
-    def _tile_load(self, nodes: DataFrame) -> float:
-        """How much a tile holds: as much as it may, or down to a tenth of that where tasks would otherwise idle."""
-        per_task = (nodes.agg(F.sum(_load())).first()[0] or 0) / shuffle_partitions(nodes.sparkSession)
-        return min(max(per_task, self.similarity.tile_shingles / 10), self.similarity.tile_shingles)
+    def _tile_load(self, nodes: DataFrame, tiles_per_task: int, least_share: float) -> float:
+        """How much a tile holds: as much as it may, or down to a share of that where tasks would get too few."""
+        most, n_tiles = self.similarity.tile_shingles, tiles_per_task * shuffle_partitions(nodes.sparkSession)
+        return min(max((nodes.agg(F.sum(_load())).first()[0] or 0) / n_tiles, least_share * most), most)
 
     def _verify(self, texts: DataFrame) -> DataFrame:
         tiled = texts.select(F.explode("tiles").alias("tile"), "node", "text")

@@ -68,21 +68,43 @@ def test_no_link_is_lost_among_near_misses_however_tiles_are_cut(spark, tile_shi
     assert {row.class_id: row.class_size for row in found} == Counter(expected.values())
 
 
-def test_a_long_chain_of_near_misses_keeps_its_links_without_pairing_all_blocks(spark, monkeypatch):
+@pytest.fixture
+def copies(monkeypatch):
+    """How many texts are dealt into tiles, for each time that links are verified."""
+    counts, verify = [], near_dedup._Linker._verify
+
+    def counting(linker, texts):
+        counts.append(texts.selectExpr("zeroifnull(sum(size(tiles)))").first()[0])
+        return verify(linker, texts)
+
+    monkeypatch.setattr(near_dedup._Linker, "_verify", counting)
+    return counts
+
+
+def test_pages_of_one_template_meet_only_through_their_rare_shingles(spark, copies):
+    # Every field recurs in a few pages. Two pages are near copies only if they share one.
+    template, fields = prose(1, 100), np.random.default_rng(0).integers(100, 1500, size=(800, 2)).tolist()
+    rows = [(n, f"{prose(one, 7)} {template} {prose(-other - 9000, 7)}") for n, (one, other) in enumerate(fields)]
+    found = classify_near_duplicates(documents(spark, rows), Similarity(tile_shingles=3000)).collect()
+    expected = brute_force(rows)
+    assert {row.doc_id: row.class_id for row in found} == expected and 100 < len(set(expected.values())) < 700
+    assert len(copies) == 2 and copies[-1] < 5 * len(rows)
+
+
+def test_pages_that_share_even_their_rarest_shingles_with_a_crowd_keep_their_links(spark):
+    template, fields = prose(1, 80), np.random.default_rng(0).integers(20, size=(500, 3)) + [100, 200, 300]
+    rows = [(n, " ".join([template, *(prose(field, 8) for field in own)])) for n, own in enumerate(fields.tolist())]
+    found = classify_near_duplicates(documents(spark, rows), Similarity(tile_shingles=2000)).collect()
+    assert {row.doc_id: row.class_id for row in found} == brute_force(rows)
+
+
+def test_a_long_chain_of_near_misses_keeps_its_links_without_pairing_all_blocks(spark, copies):
     words, rng = prose(1, 8000).split(), np.random.default_rng(0)
     chain = [" ".join(words[start : start + 100]) for start in np.cumsum(rng.integers(6, 15, 500))]
     # A dense family hangs on the chain's end, and a small one stands apart.
     dense = [edited(chain[-1], seed, 1 + seed % 3) for seed in range(40)]
     apart = [edited(prose(2, 100), seed, 1 + seed % 3) for seed in range(20)]
     rows = list(enumerate([*chain, *dense, *apart]))
-
-    copies, verify = [], near_dedup._Linker._verify
-
-    def counting(linker, texts):
-        copies.append(texts.selectExpr("sum(size(tiles))").first()[0])
-        return verify(linker, texts)
-
-    monkeypatch.setattr(near_dedup._Linker, "_verify", counting)
     found = classify_near_duplicates(documents(spark, rows), Similarity(tile_shingles=1500)).collect()
     assert {row.doc_id: row.class_id for row in found} == brute_force(rows)
     assert len(copies) == 2 and copies[-1] < 10 * len(rows)
