@@ -55,6 +55,8 @@ def decontaminate(
 
     Null texts have no words. Items without words match nothing, and one without an id is matched
     but not listed. Every row is judged by its text alone, so ids may be null and rows may repeat.
+    Texts of any length are streamed whole. Results replace input columns of their names, and other
+    columns pass through. An empty table stays empty, and an empty benchmark hits nothing.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1.")

@@ -38,6 +38,8 @@ def remove_repeated_passages(
 
     A null text counts as empty, and texts of fewer than ``min_words`` stay whole. Rows of one id,
     repeated or not, take nothing from each other. Ids are integers, and null comes after all others.
+    Texts of any length are parsed whole. Results replace input columns of their names, other columns
+    pass through, and an empty table stays empty.
     """
     matcher = Matcher(split_words, duplicate_spans, min_words, block_passages)
     marked = with_duplicate_spans(pack_documents(docs, id_column, text_column), matcher, "lz-dedup")

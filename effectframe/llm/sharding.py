@@ -81,6 +81,8 @@ def assign_shards(
 
     All rows are kept, whatever their other columns hold. Rows with a null key share a shard. Rows
     that repeat an id or have none get neighbouring slots, in the order of a hash of their content.
+    Null, empty and very long texts are placed like any others. Results replace input columns of
+    their names, other columns pass through, and an empty table stays empty.
     """
     rows = pack(df, shard=place(column(key_column), shards, seed), draw=F.xxhash64(column(id_column), F.lit(seed)))
     order = ["draw", F.xxhash64(F.col(ROW).cast("string"))]

@@ -44,6 +44,8 @@ def remove_repeated_bytes(
 
     A null text counts as empty, and texts shorter than ``min_bytes`` stay whole. A repeated row is
     another occurrence of its text. Ids are integers; null or repeated ones change no result.
+    Texts of any length are searched whole. Results replace input columns of their names, other
+    columns pass through, and an empty table stays empty.
     """
     matcher = Matcher(split_bytes, repeated_windows, min_bytes, block_passages)
     marked = with_duplicate_spans(pack_documents(docs, id_column, text_column), matcher, "suffix-dedup")

@@ -1,14 +1,18 @@
 """Placement in a weighted tree: shares, movement and slots."""
 
+import math
+import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from effectframe.functions.literals import quoted
-from effectframe.llm import queries
+from effectframe.llm import presets, queries
 from effectframe.llm.sharding import Shard, assign_shards, even_tree, grown, place, write_shards
+from effectframe.llm.tables import read
 from tests.llm.corpus import assert_clashing_columns_survive, documents, with_clashing_columns
 
 TREE = even_tree(3, 2, 2)
@@ -28,6 +32,32 @@ def assert_gapless(rows):
     assert all(sorted(found) == list(range(len(found))) for found in slots.values())
 
 
+def chained_hash(*parts):
+    """Spark's ``xxhash64`` without its sign: the hash of each part seeds that of the next, and 42 the first."""
+    state = 42
+    for part in parts:
+        state = xxh64_intdigest(part, state)
+    return state
+
+
+def descend_by_hand(key, shards):
+    path = []
+    for level in ("region", "rack", "number"):
+        weights = Counter()
+        for shard in shards:
+            weights[str(getattr(shard, level)).encode()] += shard.weight
+        draws = {name: chained_hash(str(key).encode(), bytes(4), *path, name) for name in +weights}
+        path.append(min(draws, key=lambda name: -math.log(((draws[name] >> 12) + 0.5) / 2**52) / weights[name]))
+        shards = [shard for shard in shards if str(getattr(shard, level)).encode() == path[-1]]
+    return shards[0].number
+
+
+def test_keys_descend_an_uneven_tree_as_they_do_by_hand(spark):
+    tree = [replace(shard, weight=shard.number % 5 / 2) for shard in TREE]
+    placed = dict(spark.range(-500, 500).select("id", place(F.col("id"), tree)).collect())
+    assert placed == {key: descend_by_hand(key, tree) for key in range(-500, 500)}
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     tree = [replace(shard, weight=shard.number % 5) for shard in TREE]
     total = sum(shard.weight for shard in tree)
@@ -84,3 +114,16 @@ def test_the_query_keeps_its_law(spark, medium_tables):
     assert {row.shard for row in rows} == set(range(40))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {40}
     assert_gapless(rows)
+
+
+def test_the_query_gives_the_rows_worked_out_by_hand(spark, medium_tables):
+    def signed_draw(row):
+        return chained_hash(row.doc_id.to_bytes(8, "little", signed=True), bytes(4)) ^ 1 << 63
+
+    expected, filled = [], Counter()
+    for row in sorted(read(spark, medium_tables, "documents").collect(), key=signed_draw):
+        shard, grown_shard = (descend_by_hand(row.doc_id, tree) for tree in (presets.SHARDS, grown(presets.SHARDS)))
+        data = (row.text or "").encode()
+        expected.append((row.doc_id, len(data) + 16, zlib.crc32(data), "key", shard, filled[shard], grown_shard))
+        filled[shard] += 1
+    assert sorted(row[:7] for row in queries.shard_slots(spark, medium_tables).collect()) == sorted(expected)
