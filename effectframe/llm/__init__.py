@@ -6,11 +6,14 @@
 ``near_dedup``      Group near copies with BagMinHash signatures and an exact overlap check.
 ``suffix_dedup``    Remove repeated byte strings, found with two-stage suffix arrays.
 ``lz_dedup``        Remove passages that earlier documents hold, by relative Lempel-Ziv parsing.
+``line_dedup``      Remove the lines that many documents share.
 ``decontamination`` Remove benchmark text, found with a generalised suffix automaton.
 ``mixing``          Mix sources to target weights by Sainte-Laguë apportionment.
 ``sharding``        Place rows in regions, racks and shards by weighted hash draws.
 ``chat``            Format conversations as budgeted windows with loss masks.
 ``neighbours``      Search embeddings through a hierarchical k-means tree.
+``clustering``      Cluster embeddings by k-means in exact integers.
+``divergence``      Compare the sources' use of terms through segment trees with shared nodes.
 ==================  ===========================================================================
 
 Operators on documents add their results to the rows they are given. A result replaces an input

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from effectframe.functions.aggregates import value_where
 from effectframe.llm import presets
 from effectframe.llm.chat import loss_texts, parse_turns
+from effectframe.llm.clustering import assign_clusters, describe_clusters, fit_clusters
 from effectframe.llm.decontamination import decontaminate
+from effectframe.llm.divergence import count_terms, distinctive_terms, source_divergences
 from effectframe.llm.language import Vocabulary, identify_languages, train_languages
+from effectframe.llm.line_dedup import remove_common_lines
 from effectframe.llm.lz_dedup import remove_repeated_passages
 from effectframe.llm.mixing import mix_sources
 from effectframe.llm.near_dedup import classify_near_duplicates
@@ -18,6 +22,7 @@ from effectframe.llm.suffix_dedup import remove_repeated_bytes
 from effectframe.llm.support.rows import utf8
 from effectframe.llm.tables import is_held_out, read
 from effectframe.llm.toxicity import score_toxicity, train_toxicity
+from effectframe.operators.snapshot import checkpoint
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +44,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when every line that ten documents have is removed."""
+    cleaned = remove_common_lines(read(spark, tables_dir, "documents").select("doc_id", "text"), min_documents=10)
+    n_dropped = F.size("dropped_lines").cast("long").alias("n_dropped")
+    return cleaned.select("doc_id", "n_lines", n_dropped, F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near copies, named by its least id, at a weighted Jaccard similarity of 0.8."""
     classified = classify_near_duplicates(read(spark, tables_dir, "documents").select("doc_id", "text"))
@@ -100,26 +112,49 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumnRenamed("distance", "score")
 
 
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each usable embedding's place among forty clusters after five rounds of k-means, and how tight they are."""
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_clusters(vectors, n_clusters=40, length=64, n_rounds=5, scale=256, seed=2)
+    assigned = checkpoint(assign_clusters(vectors, model).drop("embedding"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    clusters = describe_clusters(assigned, model).select("cluster", "cluster_inertia", "inertia", digest)
+    return assigned.join(F.broadcast(clusters), "cluster").select(*assigned.columns, *clusters.columns[1:])
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each language and source, how far it lies from every other source, and the ten terms that it overuses."""
+    found = count_terms(read(spark, tables_dir, "documents"), min_documents=10)
+    pairs = source_divergences(found).selectExpr("lang", "source", "'pair'", "other", "divergence", "rank")
+    terms = distinctive_terms(found, n_best=10).selectExpr("lang", "source", "'term'", "term", "divergence", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Read the result of ``format_chats`` back: per conversation, digests of its turns and of the text under its masks.
 
-    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, holds a conversation in one row.
+    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, holds each digested text in one row.
     """
     new_turns = F.slice(parse_turns(F.col("text")), F.col("n_repeated") + 1, F.col("n_new"))
     lines = F.transform(new_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    masked = loss_texts(F.col("text"), F.col("loss_spans"))
-    read_back = F.struct("first_turn", lines.alias("turns"), masked.alias("loss"))
-    in_order = F.sort_array(F.collect_list(read_back)).alias("windows")
-    n_chars = F.sum(F.length("text")).alias("formatted_chars")
-    # The windows of an unsplit conversation already lie in one task, so only the others are shuffled again.
-    unsplit = windows.where("NOT is_split").groupBy("conv_id", "section", "is_split").agg(in_order, n_chars)
-    split = windows.where("is_split").groupBy("conv_id").agg(in_order, n_chars)
-    turns, loss = F.flatten("windows.turns"), F.array_join(F.flatten("windows.loss"), "")
-    return split.union(unsplit.select(split.columns)).select(
-        "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+    masked = F.array_join(loss_texts(F.col("text"), F.col("loss_spans")), "")
+    parts = windows.withColumns({"lines": lines, "masked": masked, "n_chars": F.length("text")}).selectExpr(
+        "*", "stack(2, 'turns', size(lines), array_join(lines, ''), 'loss', length(masked), masked) AS (kind, n, part)"
     )
+
+    def digests(own: DataFrame, *keys: str) -> DataFrame:
+        in_order = F.expr("array_join(sort_array(collect_list(struct(first_turn, part))).part, '')")
+        sums = (F.sum(name).alias(name) for name in ("n", "n_chars"))
+        apart = own.groupBy(*keys, "kind").agg(F.sha2(in_order, 256).alias("digest"), *sums)
+        together = apart.groupBy(*keys).agg(
+            value_where("n", kind="turns").alias("n_turns"),
+            value_where("digest", kind="turns").alias("turns_sha256"),
+            value_where("n", kind="loss").alias("loss_chars"),
+            value_where("digest", kind="loss").alias("loss_sha256"),
+            F.max("n_chars").alias("formatted_chars"),
+        )
+        return together.drop(*keys[1:])
+
+    # The windows of an unsplit conversation already lie in one task, so only the others are shuffled again.
+    unsplit = digests(parts.where("NOT is_split"), "conv_id", "section", "is_split")
+    return unsplit.union(digests(parts.where("is_split"), "conv_id"))

@@ -1,4 +1,4 @@
-"""Two of the queries stated the plain way in DuckDB SQL, by listing every window, to check the operators against."""
+"""Some of the queries stated the plain way in DuckDB SQL, to check the operators against."""
 
 BENCHMARK_OVERLAP = r"""
 WITH texts AS (
@@ -48,3 +48,59 @@ FROM (SELECT doc_id, len(words) AS n_words FROM texts)
 LEFT JOIN (FROM words ANTI JOIN removed USING (doc_id, place)) USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+COMMON_LINES = r"""
+WITH texts AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line FROM texts),
+keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM lines
+),
+judged AS (SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS is_dropped FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_dropped), '')) AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+SOURCE_AUDIT = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+uses AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+),
+kept AS (SELECT lang, term, count(*) AS lang_n FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, lang_n, count(doc_id) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER own AS p,
+           1 + 1000000000 * (lang_n + 2) // sum(lang_n + 2) OVER own AS q
+    FROM counts
+    WINDOW own AS (PARTITION BY lang, source)
+),
+parts AS (
+    SELECT one.lang, one.source, 'pair' AS part, other.source AS item,
+           coalesce(sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)), 0) AS value
+    FROM sources one
+    JOIN sources other ON other.lang = one.lang AND other.source != one.source
+    LEFT JOIN shares a ON a.lang = one.lang AND a.source = one.source
+    LEFT JOIN shares b ON b.lang = one.lang AND b.source = other.source AND b.term = a.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 10
+"""

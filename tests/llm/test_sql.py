@@ -10,8 +10,13 @@ from tests.compare import assert_same_rows
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.benchmark_overlap, sql.BENCHMARK_OVERLAP), (queries.repeated_passages, sql.REPEATED_PASSAGES)],
-    ids=["benchmark_overlap", "repeated_passages"],
+    [
+        (queries.benchmark_overlap, sql.BENCHMARK_OVERLAP),
+        (queries.repeated_passages, sql.REPEATED_PASSAGES),
+        (queries.common_lines, sql.COMMON_LINES),
+        (queries.source_audit, sql.SOURCE_AUDIT),
+    ],
+    ids=["benchmark_overlap", "repeated_passages", "common_lines", "source_audit"],
 )
 def test_the_query_gives_the_rows_of_its_statement(spark, medium_tables, query, statement):
     with duckdb.connect() as connection:
