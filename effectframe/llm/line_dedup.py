@@ -54,8 +54,9 @@ def remove_common_lines(
 
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
+    # The losses grow with the corpus and compress well, so their file size is no reason to broadcast them.
     return unpack(
-        attach(rows, losses).withColumn("lines", once(lines)),
+        attach(rows, losses.hint("merge")).withColumn("lines", once(lines)),
         n_lines=F.size("lines").cast("long"),
         dropped_lines=dropped,
         kept_text=F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n"),
