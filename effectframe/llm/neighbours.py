@@ -35,6 +35,7 @@ from effectframe.operators.snapshot import Snapshot, snapshot
 
 _MIN_PAGE_ROWS = 64
 _FIRST_WIDTH = 1024
+_VECTOR = ["id", "vector", "length", "point"]
 _PAGE = "page long, is_bottom boolean, centres array<double>, parents array<int>"
 _BINS = "id long, width long, page long, leaf int, is_bottom boolean, gap double, needed long"
 _FOUND = "query_id long, vec_id long, distance double, page long, leaf int"
@@ -44,7 +45,8 @@ _FOUND = "query_id long, vec_id long, distance double, page long, leaf int"
 class VectorIndex:
     """The pages of each of the ``tiers``, and the usable ``rows`` under them.
 
-    A row has its ``id``, its ``vector``, its number of ``copies`` and its bottom ``page`` and ``leaf``.
+    A row has its ``id``, its ``vector`` with that one's ``length`` and hash, ``point``, its number of
+    ``copies`` and its bottom ``page`` and ``leaf``.
     """
 
     rows: DataFrame
@@ -82,14 +84,15 @@ def build_index(
     capacity = _page_rows(page_values)
     tiers, filed = [], []
     with Workspace(vectors.sparkSession, "neighbours") as work:
-        rows = work.store(rows.withColumn("page", _root_page()))
+        rows = work.store(_with_keys(rows).withColumn("page", _root_page()))
         schema = StructType([*rows.schema]).add("leaf", "integer").add("is_bottom", "boolean")
         while not tiers or not rows.isEmpty():
-            n_points = F.count_distinct(F.xxhash64("vector")).alias("n_points")
+            n_points = F.count_distinct("point").alias("n_points")
             loads = snapshot(rows.groupBy("page").agg(n_points, *_page_load(page_values)))
-            is_drawn = F.pmod(F.xxhash64("page", "vector"), "n_points") < capacity
+            is_drawn = F.pmod(F.xxhash64("page", "point"), "n_points") < capacity
             sample = lookup(rows, loads, ["page"], weight="n_visitors").where(is_drawn)
-            sample = sample.select("page", "n_points", capacity.alias("capacity"), "vector").distinct().groupBy("page")
+            sample = sample.select("page", "point", "n_points", capacity.alias("capacity"), "vector")
+            sample = sample.dropDuplicates(["page", "point"]).groupBy("page")
             tiers.append(work.keep(sample.applyInArrow(lambda drawn: _fit(branching, leaf_rows, seed, drawn), _PAGE)))
 
             rows = work.store(_meet(tiers[-1], rows, loads, _file, schema))
@@ -142,11 +145,11 @@ class _Search:
         self._index, self._k, self._work = index, k, work
         # No leaf is empty, so k leaves, and one for each row of the query's own, are sure to hold k others.
         own = index.rows.groupBy("id").agg((F.count("*") + k).alias("width"))
-        queries = queries.groupBy("id").agg(F.min("vector").alias("vector")).join(own, "id", "left")
+        queries = _with_keys(queries.groupBy("id").agg(F.min("vector").alias("vector"))).join(own, "id", "left")
         self._queries = work.store(queries.fillna(k, "width"))
         self._may_crowd = (self._queries.agg(*_page_load(index.page_values)).first().n_salts or 0) > 1
         # Of equal vectors only the least ids can be among the nearest; one of them may be the query's own.
-        place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        place = F.row_number().over(Window.partitionBy("point", "page", "leaf").orderBy("id"))
         contenders = index.rows.withColumn("place", place).where(F.col("place") <= k + 1)
         copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k))))
         self._candidates = work.store(contenders.withColumn("copy", copy).select("id", "vector", "page", "leaf"))
@@ -172,7 +175,7 @@ class _Search:
     def neighbours(self, n_visits: int) -> DataFrame:
         """The nearest rows in each query's best leaves. A query moves once to each page that has some of them."""
         stops = self._descend(self._queries, n_visits).groupBy("id", "page")
-        visitors = stops.agg(F.collect_list("leaf").alias("leaves")).join(self._queries.select("id", "vector"), "id")
+        visitors = stops.agg(F.collect_list("leaf").alias("leaves")).join(self._queries.select(*_VECTOR), "id")
         found = self._visit(self._candidates, visitors, partial(_search_leaves, self._k), _FOUND)
         return self._ranked(found).select("query_id", "rank", "vec_id", "distance")
 
@@ -189,7 +192,7 @@ class _Search:
                 bins = self._work.store(bins)
                 settled = [bins.where("is_bottom")]
                 onward = bins.where("NOT is_bottom").select("id", "width", _page_below().alias("page"), "needed")
-                visitors = onward.join(queries.select("id", "vector"), "id")
+                visitors = onward.join(queries.select(*_VECTOR), "id")
         return bins
 
     def _visit(self, hosts: DataFrame, visitors: DataFrame, work_on: Callable[..., dict], schema: str) -> DataFrame:
@@ -212,8 +215,13 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
 
 
+def _with_keys(rows: DataFrame) -> DataFrame:
+    """Add what stands in for a vector in keys. Spark would normalise an array of floats anew in every comparison."""
+    return rows.withColumns({"length": F.size("vector"), "point": F.xxhash64("vector")})
+
+
 def _root_page() -> Column:
-    return F.size("vector").cast("long")
+    return F.col("length").cast("long")
 
 
 def _page_below() -> Column:
@@ -221,7 +229,7 @@ def _page_below() -> Column:
 
 
 def _page_rows(page_values: int) -> Column:
-    return F.greatest(F.expr(f"{page_values} div size(vector)"), F.lit(_MIN_PAGE_ROWS))
+    return F.greatest(F.expr(f"{page_values} div length"), F.lit(_MIN_PAGE_ROWS))
 
 
 def _page_load(page_values: int) -> list[Column]:
@@ -244,7 +252,7 @@ def _meet(
         return pa.table(work_on(own, visiting), result) if len(own) and len(visiting) else result.empty_table()
 
     hosts = salted(hosts, "explode(sequence(0L, n_salts - 1))")
-    visitors = salted(visitors, "pmod(xxhash64(id, vector), n_salts)")
+    visitors = salted(visitors, "pmod(xxhash64(id, point), n_salts)")
     return hosts.groupBy("page", "salt").cogroup(visitors.groupBy("page", "salt")).applyInArrow(work_on_group, schema)
 
 
