@@ -18,8 +18,9 @@ Pairs are never listed: a tile returns only enough links to connect each of its
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -62,6 +63,24 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.n_bands, self.band_size, self.tile_shingles) < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and all sizes positive.")
 
+    @property
+    def miss_rate(self) -> float:
+        """The probability that a pair right at the threshold shares no band."""
+        return (1 - self.threshold**self.band_size) ** self.n_bands
+
+    def with_bands_for(self, miss_rate: float, n_values: int = 128) -> Similarity:
+        """The same similarity with the longest bands, and so the fewest chance candidates, that keep a ``miss_rate``.
+
+        A lower threshold needs this: at 0.5, the default bands miss one pair in eight. The signature
+        has at most ``n_values`` values, unless even bands of a single value need more.
+        """
+        if not 0 < miss_rate < 1 or n_values < 1:
+            raise ValueError("The miss rate must lie between 0 and 1, and a signature needs a value.")
+        for band_size in range(n_values, 0, -1):
+            if (banded := replace(self, band_size=band_size, n_bands=n_values // band_size)).miss_rate <= miss_rate:
+                return banded
+        return replace(self, band_size=1, n_bands=math.ceil(math.log(miss_rate) / math.log1p(-self.threshold)))
+
     def is_reached(self, overlap, weight, other_weight):
         """Whether bags of these sizes are linked at this overlap; for NumPy arrays and Spark columns alike."""
         return overlap + 1e-7 >= self.threshold * (weight + other_weight - overlap)

@@ -1,6 +1,7 @@
 """BagMinHash signatures, and classes of near copies against comparing all pairs."""
 
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +14,7 @@ from effectframe.llm.tables import read
 from tests.llm.corpus import assert_clashing_columns_survive, documents, edited, prose, with_clashing_columns
 
 
-def brute_force(rows):
+def brute_force(rows, threshold=Fraction(4, 5)):
     """Each id's class, for rows with distinct ids and texts that have words."""
     bags, classes = {}, {doc_id: doc_id for doc_id, _ in rows}
     for doc_id, text in rows:
@@ -22,7 +23,7 @@ def brute_force(rows):
     for one, other in combinations(bags, 2):
         shared = bags[one].keys() & bags[other].keys()
         overlap = sum(min(bags[one][shingle], bags[other][shingle]) for shingle in shared)
-        if 5 * overlap >= 4 * (bags[one].total() + bags[other].total() - overlap):
+        if overlap >= threshold * (bags[one].total() + bags[other].total() - overlap):
             low, high = sorted([classes[one], classes[other]])
             classes = {doc_id: low if found == high else found for doc_id, found in classes.items()}
     return classes
@@ -68,6 +69,21 @@ def test_no_link_is_lost_among_near_misses_however_tiles_are_cut(spark, tile_shi
     assert {row.class_id: row.class_size for row in found} == Counter(expected.values())
 
 
+@pytest.mark.parametrize(("threshold", "bands"), [(1.0, (1, 128)), (0.8, (32, 4)), (0.5, (64, 2)), (0.05, (315, 1))])
+def test_bands_are_the_longest_that_keep_the_miss_rate(threshold, bands):
+    similarity = Similarity(threshold).with_bands_for(1e-7)
+    assert (similarity.n_bands, similarity.band_size) == bands and similarity.miss_rate <= 1e-7
+
+
+def test_a_lower_threshold_links_heavily_edited_copies_and_no_others(spark):
+    # Each text has a copy with up to 24 of its 200 words changed.
+    rows = [(n, edited(prose(n // 2, 200), n, n % 2 * (1 + n // 8))) for n in range(192)]
+    found = classify_near_duplicates(documents(spark, rows), Similarity(0.5).with_bands_for(1e-7)).collect()
+    classes = {row.doc_id: row.class_id for row in found}
+    assert classes == brute_force(rows, Fraction(1, 2))
+    assert all(classes[n] == n - n % 2 for n in range(104)) and classes[191] == 191
+
+
 @pytest.fixture
 def copies(monkeypatch):
     """How many texts are dealt into tiles, for each time that links are verified."""
