@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -149,9 +150,15 @@ def _error_after(turn: int, side: str) -> str:
 
 
 def _doubt_sql(turn: int, side: str) -> str:
-    """SQL that aggregates a model's levels into whether ``_error_after`` is a small difference of large terms."""
-    terms = f"sum(IF(turn BETWEEN 2 AND {turn}, abs(2 * effect * sum_{side}) + n_{side} * effect * effect, 0))"
-    return f"{_error_after(turn, side)} < {_TRUSTED_SHARE} * ({_error_after(1, side)} + {terms})"
+    """SQL that aggregates a model's levels into whether ``_error_after`` is a small difference of large terms.
+
+    It is not if all that could be lost lies beyond the last digit of the target itself. So the rounding
+    noise of a constant target costs no pass over the rows, which could not do better.
+    """
+    gains = f"sum(IF(turn BETWEEN 2 AND {turn}, abs(2 * effect * sum_{side}) + n_{side} * effect * effect, 0))"
+    terms = f"({_error_after(1, side)} + {gains})"
+    noise = f"{double_sql(sys.float_info.epsilon)} * sum(IF(turn = 0, n_{side} * effect * effect, 0))"
+    return f"({_error_after(turn, side)} < {_TRUSTED_SHARE} * {terms} AND {terms} > {noise})"
 
 
 def _rmse_sql(side: str, n_factors: str) -> str:
