@@ -104,3 +104,39 @@ SELECT lang, source, part, item, value::BIGINT AS value,
 FROM parts
 QUALIFY part = 'pair' OR rank <= 10
 """
+
+_SQUARED_DISTANCE = "list_sum([(point[i] - centroid[i]) * (point[i] - centroid[i]) FOR i IN range(1, 65)])::BIGINT"
+
+EMBEDDING_CLUSTERS = f"""
+WITH RECURSIVE points AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point,
+           row_number() OVER (ORDER BY sha256('2:' || vec_id)) AS draw
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+centroids(step, cluster, centroid) AS (
+    SELECT 0, (draw - 1)::INTEGER, point FROM points WHERE draw <= 40
+    UNION ALL
+    SELECT step + 1, cluster, list(coalesce((total - (total % n + n) % n) // n, unmoved)::BIGINT ORDER BY axis)
+    FROM (
+        SELECT step, cluster, axis, any_value(centroid[axis]) AS unmoved,
+               sum(point[axis]) FILTER (place = 1) AS total, sum(1) FILTER (place = 1) AS n
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY {_SQUARED_DISTANCE}, cluster) AS place
+            FROM points, centroids
+            WHERE step < 5
+        ), range(1, 65) axes(axis)
+        GROUP BY step, cluster, axis
+    )
+    GROUP BY step, cluster
+),
+assigned AS (
+    SELECT vec_id, cluster, centroid, {_SQUARED_DISTANCE} AS distance
+    FROM points, centroids
+    WHERE step = 5
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned
+"""

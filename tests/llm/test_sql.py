@@ -15,12 +15,13 @@ from tests.compare import assert_same_rows
         (queries.repeated_passages, sql.REPEATED_PASSAGES),
         (queries.common_lines, sql.COMMON_LINES),
         (queries.source_audit, sql.SOURCE_AUDIT),
+        (queries.embedding_clusters, sql.EMBEDDING_CLUSTERS),
     ],
-    ids=["benchmark_overlap", "repeated_passages", "common_lines", "source_audit"],
+    ids=["benchmark_overlap", "repeated_passages", "common_lines", "source_audit", "embedding_clusters"],
 )
 def test_the_query_gives_the_rows_of_its_statement(spark, medium_tables, query, statement):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             connection.read_parquet(table_path(medium_tables, name)).create_view(name)
         expected, result = connection.sql(statement), query(spark, medium_tables)
         assert result.columns == expected.columns
