@@ -119,16 +119,19 @@ def _with_classes(docs: DataFrame, similarity: Similarity, id_column: str, text_
     with Workspace(docs.sparkSession, "near-dedup") as work:
         schema = "doc long, variant long, bag binary, weight long, bands array<long>"
         sketches = work.store(texts.mapInArrow(partial(_sketch, similarity), schema))
+        work.expect_rows(_total_load(sketches))
         nodes = sketches.groupBy("bag", "weight").agg(
             F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")
         )
         nodes = work.store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         roots = _Linker(similarity, work).roots(nodes, texts)
-        classed = work.store(relabel(nodes.selectExpr("bag", "first", "copies", "node AS class"), "class", roots))
-        classes = classed.groupBy("class").agg(F.min("first").alias("leader"), F.sum("copies").alias("class_size"))
-        copied = work.store(salted_join(classed.drop("first"), classes.where("class_size > 1"), "class"))
-        found = salted_join(sketches.select(*KEY, "bag"), copied, "bag", size="copies")
+        linked = roots.selectExpr("explode(array(node, root)) AS node", "root").distinct()
+        copied = nodes.join(linked, "node", "left").where("copies > 1 OR root IS NOT NULL")
+        copied = work.store(copied.selectExpr("bag", "first", "copies", "coalesce(root, node) AS class"))
+        classes = copied.groupBy("class").agg(F.min("first").alias("leader"), F.sum("copies").alias("class_size"))
+        found = salted_join(sketches.select(*KEY, "bag"), copied.drop("first"), "bag", size="copies")
+        found = salted_join(found.select(*KEY, "class"), classes, "class", size="class_size")
         return attach(rows, work.keep(found.select(*KEY, "leader", "class_size").distinct()))
 
 
@@ -152,7 +155,8 @@ class _Linker:
         candidates = store(texts_for(texts, candidates).join(candidates, KEY).drop(*KEY))
         roots = connected_components(self._verify(candidates), self.work)
 
-        placed = relabel(homes.selectExpr("node", "tiles[0] AS home", "node AS class"), "class", roots)
+        placed = homes.join(roots, "node", "left")
+        placed = placed.selectExpr("node", "tiles[0] AS home", "coalesce(root, node) AS class")
         suspects = self._unsettled(members.select("bucket", "node", "weight").join(placed, "node"))
         if suspects.isEmpty():
             return roots
@@ -270,7 +274,7 @@ class _Linker:
     def _tile_load(self, nodes: DataFrame, tiles_per_task: int, least_share: float) -> float:
         """How much a tile holds: as much as it may, or down to a share of that where tasks would get too few."""
         most, n_tiles = self.similarity.tile_shingles, tiles_per_task * shuffle_partitions(nodes.sparkSession)
-        return min(max((nodes.agg(F.sum(_load())).first()[0] or 0) / n_tiles, least_share * most), most)
+        return min(max(_total_load(nodes) / n_tiles, least_share * most), most)
 
     def _verify(self, texts: DataFrame) -> DataFrame:
         tiled = texts.select(F.explode("tiles").alias("tile"), "node", "text")
@@ -291,6 +295,10 @@ def _load() -> Column:
     return F.col("weight") + _DOCUMENT_LOAD
 
 
+def _total_load(nodes: DataFrame) -> int:
+    return nodes.agg(F.sum(_load())).first()[0] or 0
+
+
 def _n_blocks(is_counted: Column, block_load: float) -> Column:
     return F.least(F.ceil(F.sum(F.when(is_counted, _load())) / block_load), F.count_if(is_counted))
 

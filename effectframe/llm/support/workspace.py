@@ -10,6 +10,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from effectframe.settings import shuffle_partitions
 from effectframe.sources.store import locate, scratch_folder
 
 _WHILE_WRITING = {
@@ -19,6 +20,10 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
 
+# With both of these on, Spark itself merges the small partitions of a shuffle.
+_MERGING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_ROWS_PER_FILE = 4_000_000
+
 # Each session's writes in progress, and its own settings from before the first of them.
 _writes: Counter[SparkSession] = Counter()
 _own_settings: dict[SparkSession, dict[str, str]] = {}
@@ -37,6 +42,7 @@ class Workspace:
         self._spark = spark
         self._folder = scratch_folder(spark, job)
         self._numbers = count()
+        self._n_files: int | None = None
 
     def __enter__(self) -> Workspace:
         return self
@@ -45,6 +51,17 @@ class Workspace:
         file_system, steps = locate(self._spark, f"{self._folder}/steps")
         file_system.delete(steps, True)
 
+    def expect_rows(self, n_rows: int) -> None:
+        """Tell about how many rows the largest of the tables to come has, so that none is cut into tiny files.
+
+        A session that does not merge small partitions writes a file for each, however few its rows.
+        There the finished rows are dealt evenly into fewer files, one per core at least, if that
+        saves more than half of them. Large tables and other sessions get no such shuffle.
+        """
+        merges = all(self._spark.conf.get(key).lower() == "true" for key in _MERGING)
+        n_files = max(self._spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_FILE)
+        self._n_files = None if merges or 2 * n_files >= shuffle_partitions(self._spark) else n_files
+
     def store(self, df: DataFrame) -> DataFrame:
         """Write a table that only this run needs, and return it as written."""
         return self._write(df, "steps")
@@ -55,8 +72,9 @@ class Workspace:
 
     def _write(self, df: DataFrame, kind: str) -> DataFrame:
         path = f"{self._folder}/{kind}/{next(self._numbers)}"
+        dealt = df.repartition(self._n_files) if self._n_files else df
         with _write_settings(self._spark):
-            df.write.parquet(path, compression="zstd")
+            dealt.write.parquet(path, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(path)
 
 

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -49,6 +50,18 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_its_own_steps(sp
     assert result.exists() and not step.exists()
 
 
+@pytest.mark.parametrize(("n_rows", "files_per_core"), [(5000, 1), (10**13, 3)])
+def test_only_small_tables_are_gathered_into_fewer_files_than_partitions(spark, n_rows, files_per_core):
+    session, n_cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 3 * n_cores)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with Workspace(session, "test") as work:
+        work.expect_rows(n_rows)
+        stored = work.store(session.range(10_000).selectExpr("id div 2 AS half").distinct())
+        assert len(stored.inputFiles()) == files_per_core * n_cores
+        assert sorted(row.half for row in stored.collect()) == list(range(5000))
+
+
 def test_a_scope_releases_the_tables_that_results_read(spark):
     with scratch_scope(spark):
         with Workspace(spark, "test") as work:
