@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from effectframe.jobs import analysis, forecast, ingest, prepare
 from effectframe.models.effects import EffectsModel
 from effectframe.plans.catalogue import Query, named_queries, purpose
-from effectframe.sales.leaderboard import FACTORS, PENALTY, Protocol
+from effectframe.sales.leaderboard import FACTORS, PENALTY, TITLE_FOLDS, Protocol
 from effectframe.sales.splitting import STANDARD_SPLIT, SplitRule
 from effectframe.sales.staging import CATEGORY_COLUMNS, CHART_CSV, stage
 from effectframe.settings import session_builder
@@ -64,7 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     add("merge", _merge, tables)
     add("export", _export, tables)
     add("refresh", _refresh, tables, _split_options)
-    add("train", _train, tables, _model_options)
+    add("train", _train, tables, _factor_options, _penalty_options)
+    add("tune", _tune, tables, _factor_options, _fold_options)
     add("forecast", _forecast, tables)
     add("best-forecast", _best_forecast, tables, _split_options)
     add("query", _query, tables, _query_options)
@@ -99,11 +101,18 @@ def _protocol_options(command: argparse.ArgumentParser) -> None:
     )
 
 
-def _model_options(command: argparse.ArgumentParser) -> None:
+def _factor_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--factors", nargs="+", choices=CATEGORY_COLUMNS, default=FACTORS, help="in the order fitted")
+
+
+def _penalty_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--penalty", type=float, default=PENALTY, help="shrinks rare levels (default: %(default)s)")
 
 
+def _fold_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--folds", type=int, default=TITLE_FOLDS.count, help="dealt by title (default: %(default)s)")
+
+
 def _query_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("query", type=_named_query, help="one of those below")
     command.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -215,6 +224,11 @@ def _train(args: argparse.Namespace, output: TableStore) -> None:
     forecast.train_model(_table(args, output), output, args.factors, args.penalty)
 
 
+def _tune(args: argparse.Namespace, output: TableStore) -> None:
+    """Fit and store a sales model in which each factor has its own cross-validated penalty."""
+    forecast.train_tuned_model(_table(args, output), output, args.factors, replace(TITLE_FOLDS, count=args.folds))
+
+
 def _forecast(args: argparse.Namespace, output: TableStore) -> None:
     """Score the announced games with the model stored in the output folder."""
     forecast.forecast_sales(_table(args, output, "announced_games"), output)

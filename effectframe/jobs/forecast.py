@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from effectframe.functions.literals import constant
 from effectframe.models.effects import EffectsModel
-from effectframe.sales.leaderboard import FACTORS, PENALTY, evaluate_models, lowest_error_first
+from effectframe.models.tuning import Folds, tune_penalties
+from effectframe.sales.leaderboard import FACTORS, PENALTY, TITLE_FOLDS, evaluate_models, lowest_error_first
 from effectframe.sales.splitting import STANDARD_SPLIT, SplitRule, split_listings
 from effectframe.sales.staging import TARGET, stage, with_sales
 from effectframe.sources.store import TableStore
@@ -27,6 +28,18 @@ def train_model(
     return model
 
 
+def train_tuned_model(
+    raw: DataFrame, output: TableStore, factors: Sequence[str] = FACTORS, folds: Folds = TITLE_FOLDS
+) -> EffectsModel:
+    """Cross-validate a penalty for each factor; write the ``penalty_curves``, and the refit as ``sales_model``."""
+    history = stage(with_sales(raw))
+    tuning = tune_penalties(history, TARGET, factors, folds)
+    output.write("penalty_curves", tuning.curves)
+    model = EffectsModel.fit(history, TARGET, factors, PENALTY, tuning.penalties)
+    model.save(output, MODEL_TABLE)
+    return model
+
+
 def forecast_sales(announced: DataFrame, store: TableStore) -> DataFrame:
     """Score raw announced games with the store's ``sales_model``; write and return ``forecasts``."""
     return store.write("forecasts", _predictions(announced, store).select("game_id", "prediction", "n_unseen"))

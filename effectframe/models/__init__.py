@@ -6,5 +6,5 @@ leave unexplained in its rows, divided by its row count plus a penalty. Null is
 other, and a level that the model has never seen adds nothing.
 
 ``tally`` reads the rows once, ``solver`` fits and scores any number of models from the tally,
-and ``effects`` wraps one fitted model for scoring rows and for storage.
+``tuning`` chooses their penalties, and ``effects`` wraps one fitted model for scoring rows and for storage.
 """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,10 @@ from effectframe.operators.snapshot import Snapshot, snapshot
 from effectframe.sources.store import TableStore
 
 _EFFECTS_SCHEMA = "factor string, level string, n_rows bigint, effect double"
-_SETTINGS_SCHEMA = "target string, factors array<string>, factor_types array<string>, penalty double"
+_SETTINGS_SCHEMA = (
+    "target string, factors array<string>, factor_types array<string>, "
+    "penalty double, own_penalties map<string, double>"
+)
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,7 @@ class EffectsModel:
     """A mean and a distributed table of effects, one per factor and level.
 
     ``factor_types`` maps the factors, in the order fitted, to their Spark types. ``mean`` is
-    ``None`` if there were no rows to fit.
+    ``None`` if there were no rows to fit. ``penalty`` is that of the factors not in ``own_penalties``.
     """
 
     target: str
@@ -33,29 +36,42 @@ class EffectsModel:
     mean: float | None
     n_rows: int
     effects: Snapshot
+    own_penalties: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: DataFrame, target: str, factors: Sequence[str], penalty: float) -> EffectsModel:
+    def fit(
+        cls,
+        rows: DataFrame,
+        target: str,
+        factors: Sequence[str],
+        penalty: float,
+        own_penalties: Mapping[str, float] | None = None,
+    ) -> EffectsModel:
         """Fit the factors in the given order to the rows that have a target."""
-        return cls.fit_each(rows, [target], factors, penalty)[target]
+        return cls.fit_each(rows, [target], factors, penalty, own_penalties)[target]
 
     @classmethod
     def fit_each(
-        cls, rows: DataFrame, targets: Sequence[str], factors: Sequence[str], penalty: float
+        cls,
+        rows: DataFrame,
+        targets: Sequence[str],
+        factors: Sequence[str],
+        penalty: float,
+        own_penalties: Mapping[str, float] | None = None,
     ) -> dict[str, EffectsModel]:
         """Fit one model per target, all from one scan."""
         # A tally needs a factor, so the plain average is tallied by a constant.
         tallied = tally(rows, targets, factors) if factors else tally(rows.selectExpr("*", "0 _all"), targets, ["_all"])
-        fitted = fit_grid(tallied, [penalty], [factors]).effects()
+        fitted = fit_grid(tallied, [penalty], [factors], own_penalties).effects()
         fitted = snapshot(
             fitted.select("target", "factor", "level", "n_rows", "effect"),
             means=F.expr("collect_list(IF(factor IS NULL, struct(target, effect, n_rows), NULL))"),
         )
-        factor_types = _types(rows, factors)
+        factor_types, own = _types(rows, factors), dict(own_penalties or {})
         models = {}
         for target, mean, n_rows in fitted.totals["means"]:
             effects = fitted.frame.where((F.col("target") == target) & F.col("factor").isNotNull()).drop("target")
-            models[target] = cls(target, factor_types, float(penalty), mean, n_rows, fitted.derive(effects))
+            models[target] = cls(target, factor_types, float(penalty), mean, n_rows, fitted.derive(effects), own)
         return models
 
     def mean_column(self) -> Column:
@@ -101,6 +117,7 @@ class EffectsModel:
             "factors": list(self.factor_types),
             "factor_types": list(self.factor_types.values()),
             "penalty": self.penalty,
+            "own_penalties": dict(self.own_penalties),
         }
         mean = [{"factor": "mean", "n_rows": self.n_rows, "effect": self.mean, "settings": settings}]
         head = constant_rows(store.spark, mean, f"{_EFFECTS_SCHEMA}, settings struct<{_SETTINGS_SCHEMA}>")
@@ -111,8 +128,10 @@ class EffectsModel:
         """The model that was last saved under ``name``."""
         stored = store.read(name)
         head, effects = stored.where("settings IS NOT NULL").first(), stored.where("settings IS NULL").drop("settings")
-        target, factors, types, penalty = head.settings
-        return cls(target, dict(zip(factors, types, strict=True)), penalty, head.effect, head.n_rows, snapshot(effects))
+        settings = head.settings
+        types = dict(zip(settings.factors, settings.factor_types, strict=True))
+        own = settings.asDict().get("own_penalties", {})
+        return cls(settings.target, types, settings.penalty, head.effect, head.n_rows, snapshot(effects), own)
 
 
 def _types(rows: DataFrame, factors: Sequence[str]) -> dict[str, str]:

@@ -166,16 +166,27 @@ def _rmse_sql(side: str, n_factors: str) -> str:
     return f"IF(n_train > 0, sqrt(try_divide(greatest(errors_{side}[{n_factors}], 0), n_{side})), NULL)"
 
 
-def fit_grid(tally: Tally, penalties: Sequence[float], orders: Sequence[Sequence[str]] | None = None) -> ModelGrid:
+def fit_grid(
+    tally: Tally,
+    penalties: Sequence[float],
+    orders: Sequence[Sequence[str]] | None = None,
+    own_penalties: Mapping[str, float] | None = None,
+) -> ModelGrid:
     """Fit every combination of a penalty and an order of factors, by default the tally's own.
 
     Penalties and orders are grouping keys, so the plan has one join and one aggregation per
-    factor however large the grid is. An order may leave factors out.
+    factor however large the grid is. An order may leave factors out. A factor in ``own_penalties``
+    has that penalty in every model.
     """
     if not penalties:
         raise ValueError("Expected at least one penalty.")
     orders = [tuple(order) for order in orders or [tally.factors]]
-    variants = _Variants([[MEAN, *tally.numbers(order)] for order in orders], list(map(check_penalty, penalties)))
+    own = own_penalties or {}
+    variants = _Variants(
+        [[MEAN, *tally.numbers(order)] for order in orders],
+        list(map(check_penalty, penalties)),
+        {MEAN: 0.0} | dict(zip(tally.numbers(list(own)), map(check_penalty, own.values()), strict=True)),
+    )
     own_turn = variants.turn_sql("factor")
 
     graph = LevelGraph(tally, both_ways=variants.go_backwards)
@@ -200,6 +211,7 @@ class _Variants:
 
     orders: Sequence[list[int]]
     penalties: Sequence[float]
+    own_penalties: Mapping[int, float]
 
     def __len__(self) -> int:
         return len(self.orders) * len(self.penalties)
@@ -224,5 +236,6 @@ class _Variants:
         return f"int(array_position(array({orders})[order_no], {factor}) - 1)"
 
     def effect_sql(self) -> str:
-        """SQL for a level's effect under the row's penalty. The mean is not penalised."""
-        return effect_sql(f"IF(factor = {MEAN}, 0, {penalty_sql(self.penalties)})")
+        """SQL for a level's effect under its factor's own penalty, or else under the row's."""
+        own = " ".join(f"WHEN {factor} THEN {double_sql(penalty)}" for factor, penalty in self.own_penalties.items())
+        return effect_sql(f"CASE factor {own} ELSE {penalty_sql(self.penalties)} END")

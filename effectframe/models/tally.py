@@ -76,6 +76,10 @@ class Tally:
             raise ValueError(f"{list(order)} is not an order of some of {list(self.factors)}.")
         return [self.factors.index(factor) + 1 for factor in order]
 
+    def stored(self) -> Tally:
+        """The same tally, computed now, so that any number of grids can be fitted without reading the rows again."""
+        return replace(self, table=checkpoint(self.table))
+
 
 def tally(
     rows: DataFrame,

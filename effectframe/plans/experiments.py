@@ -6,6 +6,7 @@ and factor orders that they ask of one tally, so the listings are read once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from itertools import permutations
 
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectframe.functions.aggregates import best, rmse, value_where
-from effectframe.functions.literals import double_sql
+from effectframe.functions.literals import constant, double_sql
 from effectframe.models.effects import EffectsModel
 from effectframe.models.solver import fit_grid
 from effectframe.models.stepwise import append_factor, forward_selection
 from effectframe.models.tally import HOLDOUT, Sample, tally, train_on_earlier_periods
+from effectframe.models.tuning import cross_validated_curve, tune_penalties
 from effectframe.operators.columns import labelled_rows
 from effectframe.operators.joins import join_null_safe
 from effectframe.operators.quantiles import exact_quantile
@@ -33,7 +35,7 @@ from effectframe.plans.inputs import (
     sales_history,
     staged_releases,
 )
-from effectframe.sales.leaderboard import FACTORS, PENALTY, PENALTY_GRID, fit_sales_model
+from effectframe.sales.leaderboard import FACTORS, PENALTY, PENALTY_GRID, TITLE_FOLDS, fit_sales_model
 from effectframe.sales.splitting import IS_TEST, STANDARD_SPLIT, held_out_rows, train_rows
 from effectframe.sales.staging import CATEGORY_COLUMNS, ROW_ID, TARGET, TIER
 from effectframe.sources.tables import SALES_COLUMNS
@@ -49,11 +51,32 @@ def cross_validated_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Choose the five-factor model's penalty by its error pooled over five folds, rather than by train error."""
     fold = f"pmod({ROW_ID}, {N_FOLDS})"
     folds = [Sample(str(number), f"{fold} != {number}", f"{fold} = {number}") for number in range(N_FOLDS)]
-    errors = fit_grid(tally(sales_history(spark, tables_dir), [TARGET], FACTORS, folds), PENALTY_GRID).errors()
-    pooled = errors.groupBy("target", "penalty_step", "penalty").agg(
-        F.expr("sqrt(try_divide(sum(n_test * test_rmse * test_rmse), sum(n_test))) AS cv_rmse")
-    )
-    return mark_best(pooled, "cv_rmse", "penalty_step", by=["target"]).drop("target")
+    grid = fit_grid(tally(sales_history(spark, tables_dir), [TARGET], FACTORS, folds), PENALTY_GRID)
+    return cross_validated_curve(grid).drop("target")
+
+
+def factor_penalty_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace each factor's cross-validated error over doubling penalties, the earlier factors keeping their winners."""
+    return tune_penalties(train_rows(holdout_history(spark, tables_dir)), TARGET, FACTORS, TITLE_FOLDS).curves
+
+
+def factor_penalties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose a penalty for each factor, and compare the holdout error after each with that of the standard penalty.
+
+    The held-out listings have no part in the choice.
+    """
+    history = reusable_history(spark, tables_dir, TITLE_FOLDS.key, *FACTORS)
+    chosen = tune_penalties(train_rows(history), TARGET, FACTORS, TITLE_FOLDS).penalties
+    tallied = tally(history, [TARGET], FACTORS, [HOLDOUT]).stored()
+
+    def errors(name: str, own_penalties: Mapping[str, float]) -> DataFrame:
+        prefixes = fit_grid(tallied, [PENALTY], own_penalties=own_penalties).errors(prefixes=True)
+        return prefixes.where("n_factors > 0").selectExpr("n_factors AS turn", f"test_rmse AS {name}")
+
+    choices = [{"factor": factor, "penalty": penalty} for factor, penalty in chosen.items()]
+    choice = F.element_at(constant(choices, "array<struct<factor string, penalty double>>"), F.col("turn"))
+    both = errors("tuned_rmse", chosen).join(errors("standard_rmse", {}), "turn")
+    return both.withColumn("choice", choice).select("turn", "choice.*", "tuned_rmse", "standard_rmse")
 
 
 def publisher_penalty_curve(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from effectframe.functions.text import format_significant
 from effectframe.models.effects import EffectsModel
 from effectframe.models.solver import fit_grid
 from effectframe.models.tally import HOLDOUT, Sample, tally
+from effectframe.models.tuning import Folds
 from effectframe.sales.staging import TARGET
 
 # The factors, in the order in which they are fitted.
@@ -25,6 +26,9 @@ FACTORS = ("platform", "genre", "critic_score", "user_score", "year_of_release")
 PENALTY_GRID = tuple(step / 4 for step in range(41))
 PENALTY = 5.0
 
+# All listings of a title share a fold, so that a listing that was scraped twice is never scored on its own copy.
+TITLE_FOLDS = Folds("name")
+
 _TEST_ONLY = Sample("refit", train=HOLDOUT.test)
 
 

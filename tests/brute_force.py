@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -59,14 +59,15 @@ def stratified(rows: pd.DataFrame, seed: int = 1) -> pd.DataFrame:
     return rows.assign(is_test=draws.rank() <= np.ceil(draws.transform("size") / 5))
 
 
-def residuals(rows: pd.DataFrame, factors: Sequence[str] = FACTORS, penalty: float = 5) -> pd.Series:
+def residuals(rows: pd.DataFrame, factors: Sequence[str] = FACTORS, penalty: float | Mapping = 5) -> pd.Series:
     """Every row's sales less its prediction by the one-pass fit on the rows that are not ``is_test``."""
     train = ~rows.is_test
     left = rows.na_sales - rows.na_sales[train].mean()
     for factor in factors:
         levels, _ = pd.factorize(rows[factor], use_na_sentinel=False)
         sums, counts = np.bincount(levels, left * train), np.bincount(levels, train)
-        left = left - (sums / np.maximum(counts + penalty, 1))[levels]
+        own = penalty[factor] if isinstance(penalty, Mapping) else penalty
+        left = left - (sums / np.maximum(counts + own, 1))[levels]
     return left
 
 

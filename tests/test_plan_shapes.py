@@ -56,6 +56,7 @@ def plans_of(spark, monkeypatch):
     [
         (experiments.cross_validated_penalty, 1),
         (experiments.factor_order_search, 1),
+        (experiments.factor_penalty_sweep, 1),
         (experiments.regional_models, 1),
         (experiments.yearly_backtest, 1),
         (diagnostics.variance_explained, 1),

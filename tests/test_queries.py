@@ -83,6 +83,8 @@ ROWS_WITHOUT_INPUT = {
     "correlation_matrix": 121,
     "correlation_pairwise": 55,
     "factor_order_search": 120,
+    "factor_penalties": 5,
+    "factor_penalty_sweep": 90,
     "forward_factor_selection": 6,
     "penalty_sweep": 164,
     "refit_evaluate": 4,
