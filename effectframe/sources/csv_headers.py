@@ -69,15 +69,26 @@ def parse_by_header(
 
 def _headers(lines: DataFrame, required: str) -> Snapshot:
     """Each file's ``header`` line and its ``names``, which are null if they cannot be used."""
-    first = F.min_by(LINE, F.struct("part_no", "byte_offset", "line_no")).alias("header")
-    files = lines.groupBy("file_key").agg(first, F.count("*").alias("n_file_lines"))
-    header, names = F.col("header"), F.col("names")
+    files, header, names = _first_lines(lines), F.col("header"), F.col("names")
     n_proper = F.size(F.array_remove(F.array_distinct(names), ""))
     is_usable = (n_proper == count_fields(header)) & F.array_contains(names, required)
     named = files.withColumn("names", F.transform(split_record(header), lambda name: F.lower(F.trim(name))))
     return snapshot(named.withColumn("names", F.when(is_usable, names)))
 
 
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first line as ``header``, and its ``n_file_lines``."""
+    # Spark sorts all input of an aggregate that holds text. So the first lines are found by their
+    # hashes, and only the lines that have one of those hashes are compared with their text in hand.
+    hashed = lines.withColumn("hash", F.xxhash64(LINE))
+    splits = hashed.groupBy(*STRETCH[1:]).agg(F.expr("min_by(hash, line_no) AS hash"), F.expr("count(*) AS n_lines"))
+    first_hash = F.expr("min_by(hash, struct(part_no, byte_offset)) AS hash")
+    files = snapshot(splits.groupBy("file_key").agg(first_hash, F.sum("n_lines").alias("n_file_lines")))
+    candidates = lookup(hashed, files.derive(files.frame.select("hash").distinct()), ["hash"], "left_semi")
+    first = F.min_by(LINE, F.struct("part_no", "byte_offset", "line_no")).alias("header")
+    return candidates.groupBy("file_key").agg(first).join(files.frame.drop("hash"), "file_key")
+
+
 def _names_in_order(headers: DataFrame) -> list[str]:
     """All names, as they first occur when the headers are read by file name."""
     placed = headers.selectExpr("file_name", "posexplode(names) AS (slot, name)")

@@ -10,13 +10,24 @@ cannot tell whether it is inside quotes. But what a line does to that state foll
 So a line starts inside quotes if an odd number of swaps follows the last reset. Those are two running
 figures, which each split works out for itself and corrects by the totals of the splits before it.
 Thanks to the resets, a stray quote spoils one record and not the rest of its file.
+
+From its first reset on, a split needs no correction, so the task that reads it joins those records as
+they stream past. Lines are shuffled only for the records that span lines before that reset or across
+the end of a batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from effectframe.operators.joins import lookup
@@ -25,12 +36,21 @@ from effectframe.sources.csv_files import STRETCH, scan_lines
 from effectframe.sources.csv_lines import LINE, ends_in_open_field
 from effectframe.sources.store import TableStore
 
+# Tasks get this module's functions with their code, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
 _SPLIT = STRETCH[1:]
 _PLACE = (*_SPLIT[1:], "line_no")
 _SPAN = ["file_key", "span"]
 
+_NO_RESET = -1
+_COUNTED = (
+    f"file_key string, part_no int, byte_offset long, line_no long, {LINE} string, "
+    "swaps boolean, n_swaps long, last_reset long, total long, final long"
+)
+
 
 def scan_records(spark: SparkSession, csv_dir: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """``scan_lines``, but with the lines of each record joined, in no particular order.
@@ -40,7 +60,7 @@ def scan_records(spark: SparkSession, csv_dir: str, max_record_bytes: int = MAX_
     lines up to the next quote or the end of the file. If that comes to more than
     ``max_record_bytes``, the lines are not joined but returned one by one, with ``is_whole`` false.
     """
-    lines = _with_spans(scan_lines(spark, csv_dir, separator="\n"))
+    lines = _with_spans(scan_lines(spark, csv_dir, separator="\n"), max_record_bytes)
     spanning = lines.where("span IS NOT NULL")
     sizes = spanning.groupBy(*_SPAN).agg(F.sum(F.octet_length(LINE) + 1).alias("n_bytes"))
     spanning = lookup(spanning, snapshot(sizes.where(F.col("n_bytes") > max_record_bytes)), _SPAN, weight="n_bytes")
@@ -48,28 +68,29 @@ def scan_records(spark: SparkSession, csv_dir: str, max_record_bytes: int = MAX_
     parts = F.sort_array(F.collect_list(F.struct(*_PLACE, LINE))).alias("parts")
     joined = spanning.where("n_bytes IS NULL").groupBy(*_SPAN).agg(parts)
     joined = joined.selectExpr("file_key", *(f"parts[0].{name}" for name in _PLACE), f"array_join(parts.{LINE}, '\n')")
+    # Stored, so that each pass over the records does not shuffle these lines again.
+    joined = TableStore.scratch(spark, "records").write("joined", joined.toDF("file_key", *_PLACE, LINE))
     whole = lines.where("span IS NULL").drop("span").union(joined)
     trimmed = F.when(F.col(LINE).endswith("\r"), F.left(LINE, F.length(LINE) - 1)).otherwise(F.col(LINE))
     loose = spanning.where("n_bytes IS NOT NULL").select(*whole.columns, F.lit(False))
     return whole.withColumns({LINE: trimmed, "is_whole": F.lit(True)}).union(loose)
 
 
-def _with_spans(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` and ``span``, which the lines of a record share within their file if they are several."""
-    line, in_split = F.col(LINE), _before(_SPLIT, ["line_no"])
+def _with_spans(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Join what each task can, and add ``line_no`` and ``span``, which the lines of any other record share."""
+    line = F.col(LINE)
     resets = ~F.col("swaps") & line.contains('"') & ~ends_in_open_field(F.concat(F.lit('"'), line))
     counted = (
         lines.withColumns({"line_no": F.monotonically_increasing_id(), "swaps": ends_in_open_field(line)})
-        .withColumn("n_swaps", F.zeroifnull(F.sum(F.col("swaps").cast("int")).over(in_split)))
-        .withColumn("own_reset", F.when(resets, F.col("n_swaps")))
-        .withColumn("last_reset", F.max("own_reset").over(in_split))
+        .withColumn("resets", resets)
+        .mapInArrow(partial(_count_and_join, max_record_bytes), _COUNTED)
     )
     counted = TableStore.scratch(lines.sparkSession, "records").write("lines", counted)
 
-    in_file = _before(["file_key"], _SPLIT[1:])
+    in_file = Window.partitionBy("file_key").orderBy(*_SPLIT[1:]).rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         counted.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("n_lines"), F.count_if("swaps").alias("total"), F.max("own_reset").alias("final"))
+        .agg(F.count("*").alias("n_lines"), F.max("total").alias("total"), F.max("final").alias("final"))
         .withColumn("carried_swaps", F.zeroifnull(F.sum("total").over(in_file)))
         .withColumn("carried_reset", F.max(F.expr("carried_swaps + final")).over(in_file))
     )
@@ -79,5 +100,52 @@ def _with_spans(lines: DataFrame) -> DataFrame:
     return lookup(counted, snapshot(splits), _SPLIT, weight="n_lines").selectExpr("file_key", *_PLACE, LINE, span)
 
 
-def _before(within: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _count_and_join(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the two running figures of each split that a task reads, and join the records that they settle."""
+    split = None
+    for lines in chain.from_iterable(map(_by_split, batches)):
+        place = tuple(lines[name][0].as_py() for name in _SPLIT)
+        if place != split:
+            # A file begins outside quotes, as if after a reset.
+            split, total, final = place, 0, 0 if place[1:] == (0, 0) else _NO_RESET
+        swaps, resets = (lines[name].to_numpy(zero_copy_only=False) for name in ("swaps", "resets"))
+        n_swaps = np.cumsum(np.append(total, swaps))
+        last_reset = np.maximum.accumulate(np.append(final, np.where(resets, n_swaps[:-1], _NO_RESET)))
+        total, final = n_swaps[-1], last_reset[-1]
+        yield _join_settled(lines, n_swaps, last_reset, max_record_bytes)
+
+
+def _by_split(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever its task went on to another split."""
+    changes = [pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False) for name in _SPLIT]
+    cuts = [0, *np.flatnonzero(np.any(changes, axis=0)) + 1, batch.num_rows]
+    return (batch[start:end] for start, end in pairwise(cuts) if start < end)
+
+
+def _join_settled(
+    lines: pa.RecordBatch, n_swaps: np.ndarray, last_reset: np.ndarray, max_record_bytes: int
+) -> pa.RecordBatch:
+    """A row for each record that is known to start and end within these lines, and one for each other line.
+
+    The figures are those before each line and after the last. Only the other lines keep theirs;
+    every row has the last ones as ``total`` and ``final``.
+    """
+    text = lines[LINE]
+    is_outside = (last_reset != _NO_RESET) & ((n_swaps - last_reset) % 2 == 0)
+    bytes_before = np.cumsum(np.append(0, pc.binary_length(text).to_numpy() + 1))
+    fits = np.diff(bytes_before[is_outside]) <= max_record_bytes
+    is_settled = np.concatenate([[False], fits, [False]])[np.cumsum(is_outside[:-1])]
+    firsts = np.flatnonzero(is_outside[:-1] | ~is_settled)
+    parts = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(text)), pa.int32()), text)
+    is_record, final = is_settled[firsts], np.full(len(firsts), last_reset[-1])
+    return pa.record_batch(
+        {
+            **{name: lines[name].take(firsts) for name in (*_SPLIT, "line_no")},
+            LINE: pc.binary_join(parts, pa.scalar("\n", text.type)),
+            "swaps": pa.array(np.diff(n_swaps)[firsts] > 0, mask=is_record),
+            "n_swaps": pa.array(n_swaps[firsts], mask=is_record),
+            "last_reset": pa.array(last_reset[firsts], mask=is_record | (last_reset[firsts] == _NO_RESET)),
+            "total": pa.array(np.full(len(firsts), n_swaps[-1])),
+            "final": pa.array(final, mask=final == _NO_RESET),
+        }
+    )

@@ -100,6 +100,44 @@ def test_a_record_beyond_the_limit_is_never_gathered(spark, tmp_path):
     assert found == {('"short\none"', True): 1, ('"open', False): 1, ("more", False): 50}
 
 
+def test_records_are_joined_by_the_tasks_that_read_them(spark, tmp_path, monkeypatch):
+    session, n_stored, write = spark.newSession(), [], TableStore.write
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+
+    def counting_write(store, name, df):
+        stored = write(store, name, df)
+        n_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(TableStore, "write", counting_write)
+    records = [f'{n},"title {n}\n\nstudio"' for n in range(3000)]
+    found = scan_records(session, folder_of(tmp_path, {"a.csv": "\n".join(records)})).collect()
+    assert sorted(row.line_text for row in found) == sorted(records)
+    # Only a record that is cut by the end of a split may have its three lines stored as well.
+    n_cuts = len({row.byte_offset for row in found}) - 1
+    assert n_cuts > 1 and sum(n_stored) <= len(records) + 3 * n_cuts
+
+
+@pytest.mark.parametrize("batch_lines", [1, 7])
+def test_records_stay_whole_wherever_batches_end(spark, tmp_path, batch_lines):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    session.conf.set("spark.sql.files.maxPartitionNum", "3")
+    files = {
+        "awkward.csv": [as_csv([(n, text)], "").encode() for n, text in enumerate(awkward_texts(90))],
+        "only swaps.csv": [b'%d,"ends with a line feed\n",x' % n for n in range(60)],
+        "no quotes.csv": [b"%d,plain" % n for n in range(120)],
+        # Made up to be invalid UTF-8.
+        "latin.csv": [b'%d,"caf\xe9\n\xff"' % n for n in range(60)],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_bytes(b"\n".join(records))
+    found = scan_records(session, str(tmp_path)).orderBy("file_key", "byte_offset", "line_no")
+    texts = [row[0] for row in found.selectExpr("binary(line_text)").collect()]
+    assert texts == [record for name in sorted(files) for record in files[name]]
+
+
 def test_an_export_loads_without_its_schema(spark, store, tmp_path):
     rows = [(n, text, n / 7) for n, text in enumerate([None, *awkward_texts(60)])]
     write_csv(made_up.frame(spark, rows, "row_id long, name string, share double"), str(tmp_path / "csv"))

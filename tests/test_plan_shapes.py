@@ -11,6 +11,7 @@ from effectframe.models.tally import tally
 from effectframe.plans import charts, diagnostics, effects, experiments, inputs, leaderboards, loading, profiles
 from effectframe.sales.leaderboard import FACTORS, PENALTY_GRID
 from effectframe.sales.staging import TARGET
+from effectframe.sources.csv_records import scan_records
 from effectframe.sources.store import TableStore
 from tests import made_up
 
@@ -96,6 +97,19 @@ def test_a_csv_load_scans_the_text_once(spark, odd_tables, plans_of):
     assert len(re.findall(r"\) Scan text", plans_of(loading.csv_ingest, spark, odd_tables))) == 1
 
 
+def test_lines_are_neither_shuffled_nor_sorted_to_follow_their_quotes(spark, tmp_path, plans_of):
+    (tmp_path / "a.csv").write_text('row_id,name\n1,"made\nup"\n')
+    plans = plans_of(scan_records, spark, str(tmp_path)).split("== Physical Plan ==")
+    (scan,) = (plan for plan in plans if "Scan text" in plan)
+    assert not re.search("Exchange|Sort|Window", scan)
+
+
+def test_only_lines_like_a_first_line_are_sorted_to_find_the_headers(spark, odd_tables, plans_of):
+    plans = plans_of(loading.csv_header_load, spark, odd_tables).split("== Physical Plan ==")
+    (search,) = (plan for plan in plans if "min_by(line_text" in plan)
+    assert "BroadcastHashJoin LeftSemi" in search
+
+
 def test_filters_and_projections_reach_the_scan(spark, odd_tables):
     plan = explained(tally(inputs.sales_history(spark, odd_tables), [TARGET], ["platform"]).table)
     assert "ReadSchema: struct<name:string,platform:string,na_sales:double>" in plan
